@@ -1,0 +1,159 @@
+"""Checks of a fresh delivery, to run before it is loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from burdenmart.functions.aggregates import ratio
+from burdenmart.functions.codes import (
+    FACILITY_WIDTH,
+    MUNICIPALITY_WIDTH,
+    has_prefix,
+    is_admission_number,
+    is_digits,
+)
+from burdenmart.functions.parsing import parse_integer
+from burdenmart.operators.rows import load_counts
+from burdenmart.plans.records import with_numbers
+from burdenmart.session import run_together
+from burdenmart.sources.landing import ACCEPTED_BILLS, Delivery
+from burdenmart.sources.payloads import HTTP_OK, parse_payloads, read_payloads
+from burdenmart.sources.store import Store
+from burdenmart.sources.tables import (
+    ADMISSION_FIELDS,
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    FILE_COLUMNS,
+    FILE_MONTH,
+    SIH_LANDING,
+    TEXT,
+    Table,
+)
+from burdenmart.study import SMOKING, Study
+
+FILE_COUNTS = Table(
+    "file_counts",
+    {
+        **FILE_COLUMNS,
+        "listed": BOOLEAN,
+        "rows_read": BIGINT,
+        "by_primary": BIGINT,
+        "by_secondary_only": BIGINT,
+        "kept_share": DOUBLE,
+    },
+)
+CLEAN_ADMISSIONS = Table("clean_admissions", SIH_LANDING.columns)
+QUARANTINE = Table("quarantined_admissions", {**SIH_LANDING.columns, "reasons": TEXT})
+
+DIAGNOSIS_FORM = r"\A[A-Z][0-9]{2,3}\z"
+
+
+def load_counts_by_file(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
+) -> DataFrame:
+    """Store, for every listed or delivered file, its rows before and after the diagnosis filter."""
+    delivery, file, categories = Delivery(spark, data_dir), list(FILE_COLUMNS), study.categories
+    by_primary = has_prefix("diag_princ", categories)
+    counts = load_counts(
+        delivery.rows(),
+        file,
+        by_primary=by_primary,
+        by_secondary_only=~by_primary & has_prefix("diag_secun", categories),
+    )
+    listed = delivery.files().select(*file).distinct().withColumn("listed", F.lit(True))
+    kept = F.col("by_primary") + F.col("by_secondary_only")
+    audit = counts.join(listed, file, "full").fillna(0).fillna(False)
+    store = Store(spark, store_dir)
+    store.replace(FILE_COUNTS, audit.withColumn("kept_share", ratio(kept, "rows_read")))
+    return store.read(FILE_COUNTS)
+
+
+def quarantine_admissions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Split the delivered rows into a clean and a quarantine table; list the quarantined ones."""
+    checks = _row_checks()
+    failed = (F.when(passes, None).otherwise(name) for name, passes in checks.items())
+    rows = with_numbers(Delivery(spark, data_dir).rows())
+    rows = rows.withColumn("reasons", F.concat_ws(",", *failed))
+    store = Store(spark, store_dir)
+    run_together(
+        spark,
+        lambda: store.replace(CLEAN_ADMISSIONS, rows.where(F.col("reasons") == "")),
+        lambda: store.replace(QUARANTINE, rows.where(F.col("reasons") != "")),
+    )
+    return store.read(QUARANTINE).select(*FILE_COLUMNS, "n_aih", "reasons")
+
+
+def profile_landed_fields(
+    spark: SparkSession, data_dir: str, *, group: str = ACCEPTED_BILLS
+) -> DataFrame:
+    """Nulls, blanks, padding, distinct values and length of each field in each delivered month.
+
+    Rows are counted per value first, so each distinct value is shuffled and examined only once.
+    """
+    value = F.col("value")
+    trimmed = F.trim(value)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        Delivery(spark, data_dir)
+        .rows()
+        .where(F.col("file_group") == group)
+        .unpivot(FILE_MONTH, ADMISSION_FIELDS, "field_name", "value")
+        .groupBy(*FILE_MONTH, "field_name", "value")
+        .count()
+        .groupBy(*FILE_MONTH, "field_name")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            rows_where(value.isNull()).alias("n_null"),
+            rows_where(trimmed == "").alias("n_blank"),
+            rows_where((trimmed != "") & (trimmed != value)).alias("n_padded"),
+            F.count(value).alias("n_distinct"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+    )
+
+
+def check_population_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each answer of the population service if it can be loaded, and what it lacks."""
+    records = F.col("records")
+    n_records = F.array_size(records)
+    verdict = (
+        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "no_answer")
+        .when(records.isNull(), "malformed")
+        .when(n_records == 0, "empty")
+        .otherwise("ok")
+    )
+    without_value = F.filter(records, lambda record: parse_integer(record["V"]).isNull())
+    # As text the pairs are told apart by hashing; structs would be compared one by one.
+    pairs = F.transform(records, lambda record: F.to_json(F.array(record["D1C"], record["D2C"])))
+    checked = parse_payloads(read_payloads(spark, data_dir)).select(
+        "payload_id",
+        "fetch_id",
+        verdict.alias("verdict"),
+        n_records.cast("bigint").alias("n_records"),
+        F.array_size(without_value).cast("bigint").alias("n_without_value"),
+        (n_records - F.array_size(F.array_distinct(pairs))).cast("bigint").alias("n_repeated"),
+    )
+    all_sound = F.bool_and(F.isnotnull("n_records")).over(Window.partitionBy("fetch_id"))
+    return checked.withColumn("fetch_usable", all_sound)
+
+
+def _row_checks() -> dict[str, Column]:
+    """What a clean row satisfies, by the name that a failure is reported under. Null fails."""
+    return {
+        "number": is_admission_number("n_aih"),
+        "period": (F.col("nu_ano") == F.col("file_year")) & (F.col("nu_mes") == F.col("file_month")),
+        "residence": is_digits("munic_res", MUNICIPALITY_WIDTH),
+        "facility": is_digits("cnes", FACILITY_WIDTH),
+        "diagnosis": F.col("diag_princ").rlike(DIAGNOSIS_FORM),
+        "age": F.col("nu_idade") >= 0,
+        "stay": F.col("stay_days") >= 0,
+        "death": F.col("death_flag").isin(0, 1),
+        "cost": F.col("gross_cost") >= 0,
+    }

@@ -1,0 +1,133 @@
+"""Checks of the star: broken links, multiplied admissions, rates without a population."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from burdenmart.functions.aggregates import ratio
+from burdenmart.operators.lookups import PERIOD
+from burdenmart.operators.rows import project_as, union_batches
+from burdenmart.plans.records import staged_admissions, staged_population
+from burdenmart.plans.reports import measures as m
+from burdenmart.plans.warehouse.facts import countable_admissions
+from burdenmart.plans.warehouse.members import facility_members, locality_members
+from burdenmart.plans.warehouse.serving import built_store
+from burdenmart.plans.warehouse.star import open_star
+from burdenmart.session import small_table
+from burdenmart.sources.store import Store
+from burdenmart.sources.tables import FACTS, Table, dimensions_of
+from burdenmart.study import SMOKING, Study
+
+
+class BrokenStarError(RuntimeError):
+    """A fact holds keys without a member, or a dimension holds a key twice."""
+
+
+def star_integrity(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
+) -> DataFrame:
+    """Check each link of the stored star, failing on orphans and on repeated keys.
+
+    Members that no fact row uses are counted too, but they are normal.
+    """
+    store = built_store(spark, data_dir, store_dir, study)
+    counts = union_batches(_link_counts(store, fact) for fact in FACTS)
+    found = {(row.fact_name, row.dimension_name): row for row in counts.collect()}
+    broken = [row for row in found.values() if row.n_orphans or row.n_repeated_keys]
+    if broken:
+        raise BrokenStarError(f"broken links in {store.root}: {broken}")
+    links = [(fact.name, dimension.name) for fact in FACTS for dimension in dimensions_of(fact)]
+    rows = [found.get(link, (*link, 0, 0, 0, 0, 0)) for link in links]
+    return small_table(spark, rows, counts.schema)
+
+
+def dimension_fanout_audit(
+    spark: SparkSession, data_dir: str, *, study: Study = SMOKING
+) -> DataFrame:
+    """List the municipality and facility codes with several members, and the rows they multiply."""
+    staged, census = staged_admissions(spark, data_dir), staged_population(spark, data_dir)
+    key = ["dimension_name", "code"]
+    members = {
+        "locality": locality_members(staged, census),
+        "facility": facility_members(staged, census),
+    }
+    shared_codes = (
+        union_batches(
+            project_as(rows, {"dimension_name": F.lit(name), "code": rows.columns[0]})
+            for name, rows in members.items()
+        )
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_members"))
+        .where(F.col("n_members") > 1)
+    )
+    uses = (
+        countable_admissions(staged, study)
+        .withColumnsRenamed({rows.columns[0]: name for name, rows in members.items()})
+        .unpivot([], list(members), *key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return (
+        shared_codes.join(uses, key, "left")
+        .fillna(0, ["n_rows"])
+        .withColumn("extra_rows", F.col("n_rows") * (F.col("n_members") - 1))
+    )
+
+
+def population_coverage(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
+    """Per state and year, the admissions from municipalities without an estimate for their month.
+
+    They count in a rate's numerator but not in its denominator, and so inflate it.
+    """
+    star = open_star(spark, data_dir, study)
+    by = ["no_uf", "cd_municipio", *PERIOD]
+    uncovered = F.isnull("person_years")
+    return (
+        m.drill_across(star, by, [m.total_admissions, m.person_years])
+        .groupBy("no_uf", "nu_ano", "cd_municipio")
+        .agg(
+            F.sum("admissions").alias("admissions"),
+            F.sum(F.when(uncovered, F.col("admissions"))).alias("uncovered"),
+        )
+        .groupBy("no_uf", "nu_ano")
+        .agg(
+            F.sum("admissions").alias("admissions"),
+            F.zeroifnull(F.sum("uncovered")).alias("uncovered_admissions"),
+            F.count("*").alias("n_municipalities"),
+            F.count("uncovered").alias("n_uncovered"),
+        )
+        .withColumn("uncovered_share", ratio("uncovered_admissions", "admissions"))
+    )
+
+
+def _link_counts(store: Store, fact: Table) -> DataFrame:
+    """Tally, for each key of each dimension, its fact rows and its members, in one pass."""
+    dimensions = dimensions_of(fact)
+    in_fact = (
+        project_as(store.read(fact), {dimension.name: dimension.fact_key for dimension in dimensions})
+        .unpivot([], None, "dimension_name", "key")
+        .withColumn("is_member", F.lit(False))
+    )
+    in_dimensions = (
+        project_as(
+            store.read(dimension),
+            {"dimension_name": F.lit(dimension.name), "key": dimension.key, "is_member": F.lit(True)},
+        )
+        for dimension in dimensions
+    )
+    rows, members = F.col("rows"), F.col("members")
+    is_linked = F.isnotnull("key") & (rows > 0) & (members > 0)
+    return (
+        union_batches([in_fact, *in_dimensions])
+        .groupBy("dimension_name", "key")
+        .agg(F.count_if(~F.col("is_member")).alias("rows"), F.count_if("is_member").alias("members"))
+        .groupBy(F.lit(fact.name).alias("fact_name"), "dimension_name")
+        .agg(
+            F.sum(rows).alias("n_fact_rows"),
+            F.sum(members).alias("n_members"),
+            F.sum(F.when(is_linked, 0).otherwise(members)).alias("n_unused"),
+            F.sum(F.when(is_linked, 0).otherwise(rows)).alias("n_orphans"),
+            F.count_if(F.isnotnull("key") & (members > 1)).alias("n_repeated_keys"),
+        )
+    )

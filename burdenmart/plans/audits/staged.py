@@ -1,0 +1,110 @@
+"""Checks of the staged admissions: what the warehouse drops, repeats or misreads."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from burdenmart.functions.aggregates import ratio, sum_money
+from burdenmart.functions.labels import first_match
+from burdenmart.functions.parsing import completed_years, parse_date
+from burdenmart.operators.joins import Lookup, join_lookup
+from burdenmart.operators.lookups import PERIOD
+from burdenmart.operators.rows import drop_null_keys
+from burdenmart.plans.records import is_real_month, staged_admissions, with_numbers
+from burdenmart.sources.tables import ADMISSION_FIELDS
+from burdenmart.study import SMOKING, Study
+
+
+def fact_row_funnel(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
+    """Account for every staged row by year: 'kept' for the fact, or the first rule to drop it."""
+    requirements = {
+        "year": F.col("nu_ano").between(study.first_year, study.last_year),
+        "age": F.col("nu_idade") >= study.min_age,
+        "month": F.isnotnull("nu_mes"),
+        "residence": F.isnotnull("munic_res"),
+        "diagnosis": F.isnotnull("diag_princ"),
+        "facility": F.isnotnull("cnes"),
+    }
+    fate = first_match(((_is_not(met), rule) for rule, met in requirements.items()), "kept")
+    return (
+        with_numbers(staged_admissions(spark, data_dir))
+        .groupBy("nu_ano", fate.alias("fate"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull("n_aih")).alias("n_unnumbered"),
+            sum_money("gross_cost").alias("gross_cost"),
+        )
+    )
+
+
+def repeated_admission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the admission numbers with several staged rows, and what sets those rows apart.
+
+    One version in several loads is a reload; several versions or periods are further bills. The
+    numbers are found from their column alone, so only their few rows are compared in full.
+    """
+    numbered = drop_null_keys(staged_admissions(spark, data_dir), ["n_aih"])
+    repeated = Lookup.of(numbered.groupBy("n_aih").count().where(F.col("count") > 1).drop("count"))
+    return (
+        with_numbers(join_lookup(numbered, repeated, ["n_aih"], "left_semi"))
+        .groupBy("n_aih")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(F.struct(*ADMISSION_FIELDS)).alias("n_versions"),
+            F.count_distinct("data_carga").alias("n_loads"),
+            F.count_distinct(*PERIOD).alias("n_periods"),
+            sum_money("gross_cost").alias("gross_cost"),
+        )
+    )
+
+
+def age_field_audit(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
+    """Compare the age field with the age that the dates give, by year and unit of the field.
+
+    The warehouse reads the field as years even where its unit is days, months or years above 100.
+    This counts the admissions that the age limit therefore lets in or leaves out wrongly.
+    """
+    age, true_age = F.col("nu_idade"), F.col("true_age")
+    is_counted = age >= study.min_age
+    return (
+        with_numbers(staged_admissions(spark, data_dir))
+        .withColumn("true_age", completed_years("nasc", "dt_inter"))
+        .groupBy("nu_ano", "cod_idade")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(true_age).alias("n_dated"),
+            F.count_if(true_age.isNotNull() & _is_not(age == true_age)).alias("n_differing"),
+            F.count_if(is_counted & (true_age < study.min_age)).alias("wrongly_included"),
+            F.count_if(_is_not(is_counted) & (true_age >= study.min_age)).alias("wrongly_excluded"),
+        )
+    )
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of admission, how many records were reported how many months later."""
+    months = Window.partitionBy("admission_month")
+    reported = F.sum("n_rows").over(months.orderBy("delay_months"))
+    return delay_counts(staged_admissions(spark, data_dir)).withColumn(
+        "reported_share", ratio(reported, F.sum("n_rows").over(months))
+    )
+
+
+def delay_counts(admissions: DataFrame) -> DataFrame:
+    """Rows per `admission_month` and `delay_months`, without those reported before they began."""
+    month = F.col("admission_month")
+    delay = (F.col("nu_ano") - F.year(month)) * 12 + F.col("nu_mes") - F.month(month)
+    spellings = admissions.groupBy("dt_inter", "ano_cmpt", "mes_cmpt").count()
+    return (
+        with_numbers(spellings, *PERIOD)
+        .withColumn("admission_month", F.trunc(parse_date("dt_inter"), "month"))
+        .withColumn("delay_months", F.when(is_real_month(), delay))
+        .groupBy("admission_month", "delay_months")
+        .agg(F.sum(F.when(F.col("delay_months") >= 0, F.col("count"))).alias("n_rows"))
+        .where(F.isnotnull("n_rows"))
+    )
+
+
+def _is_not(condition: Column) -> Column:
+    """True where the condition is false or null."""
+    return ~condition.eqNullSafe(True)
