@@ -44,10 +44,6 @@ class Lookup:
         """Compute a table once and measure it."""
         return cls.of_stored(materialize(table))
 
-    @property
-    def is_empty(self) -> bool:
-        return self.size_bytes == 0
-
     @property
     def fits_in_memory(self) -> bool:
         settings = self.table.sparkSession.conf

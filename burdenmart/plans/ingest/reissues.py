@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import sum_money
 from burdenmart.functions.codes import is_admission_number
+from burdenmart.functions.parsing import strict_int
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.ranking import best_per_key
@@ -16,7 +17,7 @@ from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.records import staged_admissions, with_numbers
 from burdenmart.session import materialize, run_together
 from burdenmart.sources.landing import Delivery, Selection
-from burdenmart.sources.store import Store, grouped_by_partition, is_one_of, partitions_in
+from burdenmart.sources.store import Store, is_one_of, partitions_in
 from burdenmart.sources.tables import (
     ADMISSION_COLUMNS,
     ADMISSION_FIELDS,
@@ -67,9 +68,18 @@ def reload_months(
         lambda: store.replace_partitions(MISFILED, delivered.where(~in_own_file)),
     )
     is_reissued = is_one_of(PERIOD, months)
-    touched = list({*months, *partitions_in(staged.where(is_reissued), RAW_SIH)})
-    others = staged.where(is_one_of(FILE_MONTH, touched) & ~is_reissued)
-    store.update(RAW_SIH, union_batches([others, used]), touched)
+    has_others = {
+        (year, month): others
+        for year, month, reissued, others in staged.groupBy(*FILE_MONTH)
+        .agg(F.bool_or(is_reissued), F.bool_or(~is_reissued))
+        .collect()
+        if reissued or (year, month) in months
+    }
+    # A partition that keeps none of its rows is simply overwritten from the delivery.
+    mixed = [month for month, others in has_others.items() if others or month not in months]
+    is_mixed = is_one_of(FILE_MONTH, mixed)
+    store.update(RAW_SIH, union_batches([staged.where(~is_reissued), used]).where(is_mixed), mixed)
+    store.replace_partitions(RAW_SIH, used.where(~is_mixed))
     return (
         with_numbers(store.read(RAW_SIH))
         .groupBy(*PERIOD)
@@ -169,15 +179,14 @@ def _start_current_admissions(store: Store, data_dir: str) -> None:
         return
     staged = staged_admissions(store.spark, data_dir)
     store.replace(UNNUMBERED_STAGED, staged.where(~is_admission_number("n_aih")))
-    records = _latest_records(staged).withColumn("outcome", F.lit("kept"))
-    store.replace(CURRENT_ADMISSIONS, grouped_by_partition(records, CURRENT_ADMISSIONS))
+    store.replace(CURRENT_ADMISSIONS, _latest_records(staged).withColumn("outcome", F.lit("kept")))
 
 
 def _latest_records(admissions: DataFrame) -> DataFrame:
     order = [*PERIOD, "data_carga", "gross_cost"]
     numbered = with_numbers(admissions.where(is_admission_number("n_aih")))
     latest = best_per_key(numbered.select(*ADMISSION_FIELDS, *order), ["n_aih"], order)
-    issue_year = F.substring("n_aih", 3, 2).cast("int")
+    issue_year = strict_int(F.substring("n_aih", 3, 2))
     return latest.select(*ADMISSION_FIELDS, issue_year.alias("issue_year"))
 
 

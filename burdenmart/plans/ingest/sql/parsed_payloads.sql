@@ -1,8 +1,10 @@
 -- Each answer with its records after the header; null unless it is a sound array of objects.
+-- json_valid lets trailing commas, NaN and Infinity pass, so they are looked for outside strings.
 WITH parsed AS (
     SELECT
         *,
-        CASE WHEN json_valid(body) THEN
+        regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g') AS skeleton,
+        CASE WHEN json_valid(body) AND NOT regexp_matches(skeleton, '(?i),\s*[\]}]|nan|inf') THEN
             CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
         END AS elements
     FROM ibge_payloads

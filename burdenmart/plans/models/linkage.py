@@ -1,13 +1,11 @@
 """Linking the admissions of one person, although no record says who the patient is.
 
-Two stays are linked if they agree on all fields of some rule and lie close enough in time. Each
-rule leaves out one thing that may be wrong or may have changed. How close is close enough follows
-Fellegi and Sunter (1969): a return of the same person must be several times likelier than a
-stranger with the same values, so rare values link across years and very common ones not at all.
-
-Stays that agree on a rule's fields are put in order of time and each is compared only with the one
-before it. That joins the same stays as comparing all pairs would, and the commonest values, whose
-groups would be the largest, never reach that step.
+Each rule names fields that must agree and leaves out one that may be wrong or may have changed.
+Under each rule a stay is compared with the nearest earlier stay that agrees, which is its likeliest
+match, so the work is a sort and never all pairs. Following Fellegi and Sunter (1969), the two are
+linked if a return of the same person after that gap is several times likelier than a stranger with
+the same values. Rare values therefore link across years and very common ones not at all. How often
+people return with each kind of fault is learnt from the records themselves.
 """
 
 from __future__ import annotations
@@ -38,27 +36,27 @@ from burdenmart.study import SMOKING, Study
 
 
 class LinkRule(NamedTuple):
-    """The fields that must agree, the one that need not, and the share of returns like that."""
+    """The fields that must agree, and the one that need not."""
 
     fields: tuple[str, ...]
     forgives: str
-    share: float
 
 
 LINK_RULES = (
-    LinkRule(("born", "sex", "home", "category"), "race", 0.6),
-    LinkRule(("born", "sex", "home", "race"), "diagnosis", 0.15),
-    LinkRule(("born", "sex", "treated_in", "race", "diagnosis"), "home", 0.02),
-    LinkRule(("born", "home", "diagnosis"), "sex", 0.01),
-    LinkRule(("birthday", "sex", "home", "race", "diagnosis"), "born", 0.005),
-    LinkRule(("age", "sex", "home", "race", "diagnosis"), "born", 0.005),
+    LinkRule(("born", "sex", "home", "category"), forgives="race"),
+    LinkRule(("born", "sex", "home", "race"), forgives="diagnosis"),
+    LinkRule(("born", "sex", "treated_in", "race", "diagnosis"), forgives="home"),
+    LinkRule(("born", "home", "diagnosis"), forgives="sex"),
+    LinkRule(("birthday", "sex", "home", "race", "diagnosis"), forgives="born"),
+    LinkRule(("age", "sex", "home", "race", "diagnosis"), forgives="born"),
 )
-# A field that is missing contradicts nothing, so the rule that forgives it gets this share.
-SHARE_IF_MISSING = 0.5
-# The share of stays that are followed by another, and the median days until then.
-RETURN_SHARE = 0.2
-MEDIAN_RETURN_DAYS = 45
 MIN_ODDS = 4
+MEDIAN_RETURN_DAYS = 45
+MAX_RETURN_RATE = 0.5
+# Returns per stay that are assumed until the records outweigh PRIOR_STAYS, by whether the
+# forgiven field contradicts the link.
+PRIOR_RETURN_RATES = {False: 0.1, True: 0.001}
+PRIOR_STAYS = 500
 
 AGE_IN_YEARS = "4"
 MAX_AGE = 120
@@ -113,37 +111,42 @@ def with_patient_ids(admissions: DataFrame) -> DataFrame:
 
 
 def _identifying_fields(records: DataFrame) -> DataFrame:
-    """The fields that rules compare, tidied, as text, and null where they say nothing."""
-    born = F.when(parse_date("nasc").isNotNull(), F.col("nasc"))
+    """The fields that rules compare, tidied and hashed, and null where they say nothing."""
+    has_birth_day = parse_date("nasc").isNotNull()
     month, day = F.substring("nasc", 5, 2), F.substring("nasc", 7, 2)
     stated_age = F.when(F.col("cod_idade") == AGE_IN_YEARS, parse_integer("idade"))
-    age = F.coalesce(
-        F.when(stated_age.between(0, MAX_AGE), stated_age), completed_years("nasc", "dt_inter")
-    )
+    stated_age = F.when(stated_age.between(0, MAX_AGE), stated_age)
     diagnosis = F.nullif(F.replace(F.upper(F.trim("diag_princ")), F.lit(".")), F.lit(""))
-    return project_as(
-        records,
-        {
-            "stay_id": "stay_id",
-            "day": F.unix_date(parse_date("dt_inter")),
-            "died": parse_integer("morte").eqNullSafe(1),
-            "born": born,
-            # Without the year, and the same whether or not day and month were swapped.
-            "birthday": F.when(born.isNotNull(), F.concat(F.least(month, day), F.greatest(month, day))),
-            "age": age.cast("string"),
-            "sex": F.when(F.trim("sexo").isin(*SEXES), F.trim("sexo")),
-            "race": decode_race("raca_cor"),
-            "home": F.when(is_digits("munic_res", MUNICIPALITY_WIDTH), F.col("munic_res")),
-            "treated_in": state_code("munic_mov"),
-            "diagnosis": diagnosis,
-            "category": diagnosis_category(diagnosis),
-        },
-    )
+    tidy = {
+        "stay_id": "stay_id",
+        "day": F.unix_date(parse_date("dt_inter")),
+        "died": parse_integer("morte").eqNullSafe(1),
+        "born": F.when(has_birth_day, F.col("nasc")),
+        # Without the year, and the same whether or not day and month were swapped.
+        "birthday": F.when(has_birth_day, F.concat(F.least(month, day), F.greatest(month, day))),
+        "age": F.coalesce(stated_age, completed_years("nasc", "dt_inter")),
+        "sex": F.when(F.trim("sexo").isin(*SEXES), F.trim("sexo")),
+        "race": decode_race("raca_cor"),
+        "home": F.when(is_digits("munic_res", MUNICIPALITY_WIDTH), F.col("munic_res")),
+        "treated_in": state_code("munic_mov"),
+        "diagnosis": diagnosis,
+        "category": diagnosis_category(diagnosis),
+    }
+    hashed = {field: F.when(F.isnotnull(field), F.xxhash64(field)) for field in _FIELDS}
+    return project_as(records, tidy).withColumns(hashed)
 
 
 def _links(stays: DataFrame) -> DataFrame:
-    """Edges (a, b) from each stay to the one before it under a rule, unless that one was fatal."""
+    """Edges (a, b) between the stays that are probably one person's."""
     n_stays, n_days = stays.agg(F.count("*"), F.count_distinct("day")).first()
+    candidates = materialize(_candidates(_with_shares(stays, n_stays), n_stays / max(n_days, 1)))
+    rates = Lookup.of(_return_rates(candidates, n_stays))
+    rated = join_lookup(candidates, rates, ["rule", "contradicts"])
+    return rated.where(F.col("gap") <= _reach_in_days(F.col("return_rate"))).select("a", "b")
+
+
+def _with_shares(stays: DataFrame, n_stays: int) -> DataFrame:
+    """Add `<field>_share`, the share of all stays with the same value; null for a missing one."""
     frequencies = Lookup.of(
         stays.unpivot([], _FIELDS, "field", "value")
         .groupBy("field", "value")
@@ -153,31 +156,67 @@ def _links(stays: DataFrame) -> DataFrame:
         shares = frequencies.where(F.col("field") == field).select("value", "share")
         shares = shares.rename({"value": field, "share": f"{field}_share"})
         stays = join_lookup(stays, shares, [field], "left")
+    return stays
+
+
+def _candidates(stays: DataFrame, stays_per_day: float) -> DataFrame:
+    """Each stay `a` with the nearest earlier stay `b` that agrees under a rule, unless fatal.
+
+    Values too common to link at any return rate are left out before the sort. They are the ones
+    that would form large groups.
+    """
     blocks = (
         F.struct(
-            F.xxhash64(F.lit(index), *rule.fields).alias("block"),
-            _reach_in_days(rule, n_stays / max(n_days, 1)).alias("reach"),
+            F.lit(index).alias("rule"),
+            F.xxhash64(*rule.fields).alias("block"),
+            F.col(rule.forgives).alias("forgiven"),
+            prod((F.col(f"{field}_share") for field in rule.fields), start=stays_per_day).alias(
+                "strangers_per_day"
+            ),
         )
         for index, rule in enumerate(LINK_RULES)
     )
-    in_time = Window.partitionBy("block").orderBy("day", "died", "stay_id")
-    gap = F.col("day") - F.lag("day").over(in_time)
-    is_return = (gap <= F.col("reach")) & ((gap == 0) | ~F.lag("died").over(in_time))
+    in_time = Window.partitionBy("rule", "block").orderBy("day", "died", "stay_id", "forgiven")
+    earlier = F.col("earlier")
+    gap = F.col("day") - earlier["day"]
     return (
         stays.select("stay_id", "day", "died", F.inline(F.array(*blocks)))
-        .where(F.col("reach") >= 0)
-        .select(F.col("stay_id").alias("a"), F.when(is_return, F.lag("stay_id").over(in_time)).alias("b"))
-        .where(F.isnotnull("b"))
+        .where(_reach_in_days(F.lit(MAX_RETURN_RATE)) >= 0)
+        .withColumn("earlier", F.lag(F.struct("stay_id", "day", "died", "forgiven")).over(in_time))
+        .where((gap == 0) | ~earlier["died"])
+        .select(
+            F.col("stay_id").alias("a"),
+            earlier["stay_id"].alias("b"),
+            "rule",
+            (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True).alias("contradicts"),
+            gap.alias("gap"),
+            "strangers_per_day",
+        )
+    )
+
+
+def _return_rates(candidates: DataFrame, n_stays: int) -> DataFrame:
+    """Returns per stay under each rule, apart for those where the forgiven field differs.
+
+    Half of all returns come within the median gap. Strangers come at any gap, so those among the
+    close candidates are told by an equally long span a year on, allowing for the ones that a
+    nearer stranger hides there.
+    """
+    gap, year = F.col("gap"), 365
+    excess = F.when(gap < MEDIAN_RETURN_DAYS, 1.0).when(
+        gap.between(year, year + MEDIAN_RETURN_DAYS - 1), -F.exp(F.col("strangers_per_day") * year)
     )
+    returns = 2 * F.greatest(F.round(F.sum(excess)), F.lit(0))
+    prior = F.when(F.col("contradicts"), PRIOR_RETURN_RATES[True]).otherwise(PRIOR_RETURN_RATES[False])
+    rate = F.least((returns + PRIOR_STAYS * prior) / (n_stays + PRIOR_STAYS), F.lit(MAX_RETURN_RATE))
+    return candidates.groupBy("rule", "contradicts").agg(rate.alias("return_rate"))
 
 
-def _reach_in_days(rule: LinkRule, stays_per_day: float) -> Column:
+def _reach_in_days(return_rate: Column) -> Column:
     """The longest gap at which a return is still `MIN_ODDS` times likelier than a stranger.
 
     Returns come after g days with density m / (m + g)², m being their median. The reach is null if
     a field is missing, and negative if the values are too common to say anything.
     """
-    strangers_per_day = stays_per_day * prod(F.col(f"{field}_share") for field in rule.fields)
-    share = F.when(F.isnull(rule.forgives), SHARE_IF_MISSING).otherwise(rule.share)
-    scale = RETURN_SHARE * MEDIAN_RETURN_DAYS / MIN_ODDS
-    return F.sqrt(scale * share / strangers_per_day) - MEDIAN_RETURN_DAYS
+    odds = return_rate / F.col("strangers_per_day")
+    return F.sqrt(odds * MEDIAN_RETURN_DAYS / MIN_ODDS) - MEDIAN_RETURN_DAYS

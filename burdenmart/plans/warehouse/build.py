@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import sum_money
+from burdenmart.operators.joins import Lookup
 from burdenmart.operators.lookups import PERIOD, PROFILE
 from burdenmart.operators.ranking import add_surrogate_key
 from burdenmart.operators.rows import aggregate_to_grain, sort_periods, union_batches
 from burdenmart.plans.audits.readability import check_admission_numbers, check_population_values
 from burdenmart.plans.records import staged_admissions, staged_population
 from burdenmart.plans.warehouse import members
-from burdenmart.plans.warehouse.facts import admission_fact, population_fact
+from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
 from burdenmart.plans.warehouse.star import StoredStar, stored_dimensions
 from burdenmart.session import run_together
 from burdenmart.sources.store import Store, grouped_by_partition
@@ -45,7 +46,7 @@ class StarBuilder:
 
     With `unique_keys`, a municipality or facility code keeps only its first member, so that no
     admission counts twice. Junk in numeric fields is logged and skipped; with `fail_on_junk` it
-    stops the build before any fact is written.
+    stops the build before anything is written.
     """
 
     data_dir: str
@@ -69,25 +70,12 @@ class StarBuilder:
         spark = self.store.spark
         admissions = self.admissions() if admissions is None else admissions
         needed = [d for d in DIMENSIONS if any(d in dimensions_of(fact) for fact in facts)]
-        checks = {
-            ADMISSION_FACT: partial(check_admission_numbers, admissions),
-            POPULATION_FACT: partial(check_population_values, self.census()),
-        }
-        run_together(
-            spark,
-            *(partial(self.replace_dimension, dimension, admissions) for dimension in needed),
-            *(partial(checks[fact], fail_on_junk=self.fail_on_junk) for fact in facts),
-        )
+        checks = [partial(self._check_input, fact, admissions) for fact in facts]
+        rebuilds = [partial(self.replace_dimension, dimension, admissions) for dimension in needed]
+        for steps in [checks, rebuilds] if self.fail_on_junk else [rebuilds + checks]:
+            run_together(spark, *steps)
         dimensions = stored_dimensions(self.store, needed)
-
-        def replace(fact: Table) -> None:
-            if fact is ADMISSION_FACT:
-                rows = grouped_by_partition(admission_fact(admissions, dimensions, self.study), fact)
-            else:
-                rows = population_fact(self.census(), dimensions)
-            self.store.replace(fact, rows)
-
-        run_together(spark, *(partial(replace, fact) for fact in facts))
+        run_together(spark, *(partial(self._replace_fact, f, admissions, dimensions) for f in facts))
 
     def members(self, dimension: Dimension, admissions: DataFrame) -> DataFrame:
         """The members, without keys, that some admissions give a dimension."""
@@ -107,6 +95,21 @@ class StarBuilder:
     def census(self) -> DataFrame:
         return staged_population(self.store.spark, self.data_dir)
 
+    def _check_input(self, fact: Table, admissions: DataFrame) -> None:
+        if fact is ADMISSION_FACT:
+            check_admission_numbers(admissions, fail_on_junk=self.fail_on_junk)
+        else:
+            check_population_values(self.census(), fail_on_junk=self.fail_on_junk)
+
+    def _replace_fact(
+        self, fact: Table, admissions: DataFrame, dimensions: Mapping[Dimension, Lookup]
+    ) -> None:
+        if fact is ADMISSION_FACT:
+            rows = admission_fact(countable_admissions(admissions, self.study), dimensions)
+            self.store.replace(fact, grouped_by_partition(rows, fact))
+        else:
+            self.store.replace(fact, population_fact(self.census(), dimensions))
+
 
 def dim_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the calendar from the reporting months seen in staging, with chronological keys."""

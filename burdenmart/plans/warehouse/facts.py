@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burdenmart.functions.aggregates import count_records, sum_text, weighted_sum
+from burdenmart.functions.aggregates import count_records, sum_text
 from burdenmart.functions.parsing import parse_amount, to_decimal
 from burdenmart.operators.joins import Lookup
-from burdenmart.operators.lookups import PERIOD, expand_to_months, match_by_code_prefix, star_join
+from burdenmart.operators.lookups import (
+    PERIOD,
+    PROFILE,
+    expand_to_months,
+    match_by_code_prefix,
+    star_join,
+)
 from burdenmart.operators.rows import (
     aggregate_to_grain,
     drop_null_keys,
@@ -29,6 +35,8 @@ from burdenmart.sources.tables import (
 )
 from burdenmart.study import Study
 
+FACT_GRAIN = (*PERIOD, *PROFILE, "cd_municipio", "cd_cid", "cd_cnes")
+
 _CODES = {"munic_res": "cd_municipio", "diag_princ": "cd_cid", "cnes": "cd_cnes"}
 _FACT_KEYS = {dimension.key: dimension.fact_key for dimension in DIMENSIONS}
 
@@ -40,26 +48,31 @@ def countable_admissions(admissions: DataFrame, study: Study) -> DataFrame:
     return drop_null_keys(rows, ["nu_mes", *_CODES]).withColumnsRenamed(_CODES)
 
 
-def admission_counts() -> dict[str, Column]:
-    """Admissions, deaths and days of a group of records. These are not weighted."""
-    return {
+def gross_totals(records: DataFrame, grain: Sequence[str] = FACT_GRAIN) -> DataFrame:
+    """Countable records summed to a grain, still under their codes and with their gross cost."""
+    measures = {
         "qt_internacoes": count_records("n_aih"),
         "qt_mortes": sum_text("morte"),
         "qt_dias_permanencia": sum_text("dias_perm"),
+        "gross_cost": F.sum(parse_amount("val_tot")),
     }
+    return aggregate_to_grain(records, grain, measures)
+
+
+def with_attributable_cost(totals: DataFrame) -> DataFrame:
+    """Add `vl_total`: gross cost times `nu_fap`, rounded once to cents, half away from zero."""
+    exact = totals.withColumn("exact_cost", F.col("gross_cost") * F.col("nu_fap"))
+    return exact.withColumn("vl_total", to_decimal("exact_cost", 15, 2))
 
 
-def admission_fact(
-    admissions: DataFrame, dimensions: Mapping[Dimension, Lookup], study: Study
-) -> DataFrame:
+def admission_fact(records: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
     """One row per combination of five members, with its counts and its attributable cost.
 
-    The cost is summed exactly and rounded to cents once per row, half away from zero.
+    The countable records are summed before they meet the dimensions, so a hot code reaches the
+    joins already reduced. Only cost is weighted by the fraction.
     """
-    keyed = star_join(countable_admissions(admissions, study), *map(dimensions.get, DIMENSIONS))
-    cost = to_decimal(weighted_sum(parse_amount("val_tot"), "nu_fap"), 15, 2)
-    fact = aggregate_to_grain(keyed, list(_FACT_KEYS), {**admission_counts(), "vl_total": cost})
-    return ADMISSION_FACT.conform(fact.withColumnsRenamed(_FACT_KEYS))
+    keyed = star_join(gross_totals(records), *map(dimensions.get, DIMENSIONS))
+    return ADMISSION_FACT.conform(with_attributable_cost(keyed).withColumnsRenamed(_FACT_KEYS))
 
 
 def monthly_population(census: DataFrame, calendar: Lookup, localities: Lookup) -> DataFrame:

@@ -100,8 +100,9 @@ def apply_increment(builder: StarBuilder, increment: DataFrame) -> None:
 
     months = _affected_months(builder, increment, dimensions[CALENDAR], additions)
     logger.info("rewriting %d months of %s", len(months), ADMISSION_FACT.name)
-    chosen = dimensions | {CALENDAR: dimensions[CALENDAR].where(F.col(CALENDAR.key).isin(months))}
-    rows = admission_fact(builder.admissions(), chosen, builder.study)
+    affected = dimensions[CALENDAR].where(F.col(CALENDAR.key).isin(months))
+    records = countable_admissions(builder.admissions(), builder.study)
+    rows = admission_fact(join_lookup(records, affected, PERIOD, "left_semi"), dimensions)
     store.replace_partitions(ADMISSION_FACT, grouped_by_partition(rows, ADMISSION_FACT))
     if store.exists(POPULATION_FACT):
         store.replace(POPULATION_FACT, population_fact(builder.census(), dimensions))

@@ -21,14 +21,12 @@ from burdenmart.functions.labels import (
     month_name,
     month_quarter,
 )
-from burdenmart.functions.parsing import parse_amount, parse_integer, to_decimal
 from burdenmart.operators.joins import Lookup, join_lookup
-from burdenmart.operators.lookups import PERIOD, PROFILE
-from burdenmart.operators.rows import aggregate_to_grain
 from burdenmart.plans.warehouse.facts import (
-    admission_counts,
     countable_admissions,
+    gross_totals,
     monthly_population,
+    with_attributable_cost,
 )
 from burdenmart.plans.warehouse.members import calendar_members, facility_members, locality_members
 from burdenmart.session import run_together
@@ -36,9 +34,11 @@ from burdenmart.sources.store import Store
 from burdenmart.sources.tables import (
     ADMISSION_FACT,
     CALENDAR,
+    DIAGNOSIS,
     FACILITY,
     FACTS,
     LOCALITY,
+    PATIENT,
     POPULATION_FACT,
     RAW_IBGE,
     RAW_SIH,
@@ -52,6 +52,8 @@ from burdenmart.study import SMOKING, Study
 # goes by the name `uf_cnes`.
 CONFORMED = (*CALENDAR.attributes, *LOCALITY.attributes)
 _FACILITY_NAMES = {"no_uf": "uf_cnes"}
+# The attributes that follow from a record alone, without the census.
+_OWN_ATTRIBUTES = (*CALENDAR.attributes, *PATIENT.attributes, *DIAGNOSIS.attributes)
 
 
 class Star(ABC):
@@ -126,15 +128,13 @@ class StagedStar(Star):
 
     def admissions(self, *columns: str) -> DataFrame:
         records = countable_admissions(self.staged_admissions, self.study)
-        rows = self._at_fact_grain(records) if "vl_total" in columns else self._per_record(records)
-        derived = {
-            "no_mes": lambda: month_name("nu_mes"),
-            "nu_trimestre": lambda: month_quarter("nu_mes"),
-            "desc_faixa_etaria": lambda: age_band("nu_idade"),
-            "desc_doenca": lambda: disease_group("cd_cid", self.study.rules),
-            "nu_fap": lambda: attributable_fraction("cd_cid", self.study.rules),
-        }
-        rows = rows.withColumns({name: make() for name, make in derived.items() if name in columns})
+        if "vl_total" in columns:
+            # Cost is rounded per fact row, so it is the one measure that needs the fact's grain.
+            rows = self._with_attributes(gross_totals(records), [*columns, "nu_fap"])
+            rows = with_attributable_cost(rows)
+        else:
+            own = [name for name in columns if name in _OWN_ATTRIBUTES]
+            rows = gross_totals(self._with_attributes(records, own), [*own, "cd_municipio", "cd_cnes"])
         # Joined even when no label is asked for: a code with several members counts under each.
         rows = join_lookup(rows, self._members[LOCALITY], ["cd_municipio"])
         rows = join_lookup(rows, self._members[FACILITY].rename(_FACILITY_NAMES), ["cd_cnes"])
@@ -154,23 +154,15 @@ class StagedStar(Star):
         )
         return dict(zip((LOCALITY, FACILITY, CALENDAR), lookups))
 
-    def _at_fact_grain(self, records: DataFrame) -> DataFrame:
-        """Cost is rounded per fact row, so it needs the fact's grain. A row has one fraction."""
-        grain = [*PERIOD, *PROFILE, "cd_municipio", "cd_cid", "cd_cnes"]
-        sums = {**admission_counts(), "gross_cost": F.sum(parse_amount("val_tot"))}
-        cost = F.col("gross_cost") * attributable_fraction("cd_cid", self.study.rules)
-        rows = aggregate_to_grain(records, grain, sums).withColumn("exact_cost", cost)
-        return rows.withColumn("vl_total", to_decimal("exact_cost", 15, 2))
-
-    @staticmethod
-    def _per_record(records: DataFrame) -> DataFrame:
-        return records.withColumns(
-            {
-                "qt_internacoes": F.isnotnull("n_aih").cast("bigint"),
-                "qt_mortes": parse_integer("morte"),
-                "qt_dias_permanencia": parse_integer("dias_perm"),
-            }
-        )
+    def _with_attributes(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        derived = {
+            "no_mes": lambda: month_name("nu_mes"),
+            "nu_trimestre": lambda: month_quarter("nu_mes"),
+            "desc_faixa_etaria": lambda: age_band("nu_idade"),
+            "desc_doenca": lambda: disease_group("cd_cid", self.study.rules),
+            "nu_fap": lambda: attributable_fraction("cd_cid", self.study.rules),
+        }
+        return rows.withColumns({name: make() for name, make in derived.items() if name in names})
 
 
 @dataclass(frozen=True)

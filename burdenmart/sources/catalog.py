@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+
 from burdenmart.files import Location
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import Table
 
 _OWNER_COMMENT = "registered by burdenmart"
+_STANDARD_SQL = ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers")
 
 
 def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
@@ -28,3 +31,15 @@ def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
             spark.sql(f"DROP TABLE {name}")
         path = Location(spark, store.path(table)).absolute()
         spark.catalog.createTable(name, path, "parquet", table.schema, _OWNER_COMMENT)
+
+
+def standard_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """Read SQL text as a database would: "N_AIH" in double quotes is a column, not a string."""
+    before = {name: spark.conf.get(name) for name in _STANDARD_SQL}
+    try:
+        for name in _STANDARD_SQL:
+            spark.conf.set(name, "true")
+        return spark.sql(sql)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

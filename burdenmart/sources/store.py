@@ -72,8 +72,7 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add the partitions that occur in `rows`, in place of stored ones. Others stay."""
-        if Location(self.spark, self.path(table)).holds_files("*.parquet"):
-            raise ValueError(f"{self.path(table)} is not split by {table.partition_by}")
+        self._require_partitions(table)
         writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
@@ -102,9 +101,11 @@ class Store:
         `rows` may be computed from the table itself: they go to a side table first, from which
         `open_for_update` completes a swap that was stopped halfway.
         """
-        if partitions is not None and not partitions:
-            return
-        self.replace(_side_table(table), grouped_by_partition(table.conform(rows), table))
+        if partitions is not None:
+            self._require_partitions(table)
+            if not partitions:
+                return
+        self.replace(_side_table(table), rows)
         problem = "it is being updated, or that job stopped; run the job again"
         self._set_status(table, {"problem": problem, "pending": partitions})
         self._apply_update(table, partitions)
@@ -125,6 +126,10 @@ class Store:
         writer = table.conform(rows).write.option("partitionOverwriteMode", "static")
         return writer.partitionBy(*table.partition_by)
 
+    def _require_partitions(self, table: Table) -> None:
+        if Location(self.spark, self.path(table)).holds_files("*.parquet"):
+            raise ValueError(f"{self.path(table)} is not split by {table.partition_by}")
+
     def _no_rows(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from burdenmart.functions.parsing import checked_cast
+from burdenmart.functions.parsing import blank_safe_cast, checked_cast
 
 TEXT = T.StringType()
 INT = T.IntegerType()
@@ -37,13 +37,15 @@ class Table:
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Exactly the declared columns and types. A value that doesn't fit fails the job."""
-        types = {field.name: field.dataType for field in df.schema.fields}
-        return df.select(
-            *(
-                name if types.get(name) == dtype else checked_cast(name, dtype).alias(name)
-                for name, dtype in self.columns.items()
-            )
-        )
+        given = {field.name: field.dataType for field in df.schema.fields}
+
+        def as_declared(name: str, dtype: T.DataType) -> Column | str:
+            if given.get(name) == dtype:
+                return name
+            cast = blank_safe_cast if given.get(name) == TEXT else checked_cast
+            return cast(name, dtype).alias(name)
+
+        return df.select(*(as_declared(name, dtype) for name, dtype in self.columns.items()))
 
 
 @dataclass(frozen=True, eq=False)

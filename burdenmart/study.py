@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 from string import ascii_uppercase
@@ -18,6 +19,10 @@ class DiseaseRule:
     disease: str
     fraction: Decimal
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.fraction <= 1 or self.fraction != round(self.fraction, 2):
+            raise ValueError(f"a fraction is 0 to 1 with two decimals at most, not {self.fraction}")
+
 
 @dataclass(frozen=True)
 class Study:
@@ -34,6 +39,13 @@ class Study:
         if self.first_year > self.last_year:
             raise ValueError(f"first_year {self.first_year} is after last_year {self.last_year}")
 
+    @classmethod
+    def from_json(cls, text: str) -> Study:
+        """Read an object with this class's fields, whose `rules` are objects with a rule's fields."""
+        settings = json.loads(text, parse_float=Decimal)
+        rules = tuple(DiseaseRule(**rule) for rule in settings.pop("rules"))
+        return cls(rules, **settings)
+
     @property
     def categories(self) -> list[str]:
         """Every well-formed category (a capital and two digits) that a rule covers."""

@@ -6,9 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from burdenmart.specs import spec_sql
+
 TABLES = ("raw_sih", "raw_ibge", "sih_landing", "sih_files", "ibge_payloads", "fraction_rules")
 
 
@@ -59,3 +62,21 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _are_close(a: object, b: object) -> bool:
     both_doubles = isinstance(a, float) and isinstance(b, float)
     return both_doubles and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def data_files(path: str) -> dict[str, set[str]]:
+    """The names of a table's files by partition folder; they change when it is rewritten."""
+    folders = {}
+    for file in Path(path).rglob("*.parquet"):
+        folders.setdefault(str(file.parent.relative_to(path)), set()).add(file.name)
+    return folders
+
+
+def rewritten(before: dict[str, set[str]], path: str) -> set[str]:
+    """The partition folders whose files differ from an earlier `data_files`."""
+    return {folder for folder, files in data_files(path).items() if files != before.get(folder)}
+
+
+def records_of(data_dir: str, statement: str, where: str = "true") -> pd.DataFrame:
+    """The rows of a named statement that meet a condition, for checks done in pandas."""
+    return run_sql(data_dir, f"SELECT * FROM ({spec_sql(statement)}) WHERE {where}").to_pandas()
