@@ -23,6 +23,11 @@ def sum_text(text: Column | str) -> Column:
     return F.sum(parse_integer(text))
 
 
+def sum_where(value: Column | str, condition: Column) -> Column:
+    """The sum over the rows that meet a condition, and 0 if none of the group does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))
+
+
 def sum_money(amount: Column | str) -> Column:
     """The exact sum of amounts in cents."""
     return F.sum(amount).cast("decimal(20,2)")

@@ -69,6 +69,12 @@ def is_admission_number(number: Column | str) -> Column:
     return is_digits(number, ADMISSION_NUMBER_WIDTH) & (as_column(number) != placeholder)
 
 
+def is_diagnosis_code(code: Column | str) -> Column:
+    """Whether a code is a capital and two or three digits; false for null."""
+    code = as_column(code)
+    return code.isNotNull() & code.rlike(r"\A[A-Z][0-9]{2,3}\z")
+
+
 def label_part(label: Column | str, position: int) -> Column:
     """Piece `position` (from 1) of a 'name - UF' label, trimmed; '' if there is no such piece."""
     return F.trim(F.split_part(label, F.lit(LABEL_SEPARATOR), F.lit(position)))

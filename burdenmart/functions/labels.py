@@ -102,7 +102,5 @@ def attributable_fraction(
 
 def _rule_conditions(diagnosis: Column | str, rules: Sequence[DiseaseRule]) -> list[Column]:
     category = diagnosis_category(diagnosis)
-    return [
-        category == rule.last if rule.first == rule.last else category.between(rule.first, rule.last)
-        for rule in rules
-    ]
+    ranges = ((rule.first, rule.last) for rule in rules)
+    return [category == a if a == b else category.between(a, b) for a, b in ranges]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from burdenmart.plans import end_to_end
 from burdenmart.plans.analyses import burden, costs, flows, stays, summaries
-from burdenmart.plans.audits import delivered, modelled, staged
+from burdenmart.plans.audits import completeness, delivery_checks, staging_checks, star_checks
 from burdenmart.plans.ingest import admissions, population, reissues, staging
 from burdenmart.plans.models import clusters, facilities, forecast, linkage, outcomes
 from burdenmart.plans.reports import dashboards, over_time, places
@@ -60,9 +60,11 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         dashboards.report_per_capita,
         dashboards.report_trend,
         dashboards.sliced_measures,
+        dashboards.measure_report,
         dashboards.slicer_cube,
         over_time.drill_across_quarters,
         over_time.yearly_change_by_disease,
+        over_time.cost_change_breakdown,
         over_time.rolling_twelve_months,
         over_time.seasonal_index,
         over_time.municipal_trend_slopes,
@@ -71,21 +73,26 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         places.smoothed_municipal_rates,
     ),
     "Audits": (
-        delivered.load_counts_by_file,
-        delivered.quarantine_admissions,
-        delivered.profile_landed_fields,
-        delivered.check_population_payloads,
-        staged.fact_row_funnel,
-        staged.repeated_admission_numbers,
-        staged.age_field_audit,
-        staged.reporting_delay,
-        modelled.star_integrity,
-        modelled.dimension_fanout_audit,
-        modelled.population_coverage,
+        delivery_checks.load_counts_by_file,
+        delivery_checks.quarantine_admissions,
+        delivery_checks.profile_landed_fields,
+        delivery_checks.check_population_payloads,
+        staging_checks.fact_row_funnel,
+        staging_checks.repeated_admission_numbers,
+        staging_checks.age_field_audit,
+        staging_checks.unrecognised_codes,
+        staging_checks.suspect_population_estimates,
+        completeness.reporting_delay,
+        completeness.expected_final_admissions,
+        completeness.facility_reporting_gaps,
+        star_checks.star_integrity,
+        star_checks.dimension_fanout_audit,
+        star_checks.population_coverage,
     ),
     "Analyses": (
         burden.attributable_burden,
         burden.secondary_only_burden,
+        burden.years_of_life_lost,
         burden.scenario_costs,
         burden.intensive_care_days,
         costs.cost_concentration,
@@ -95,6 +102,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         summaries.approx_frequent_diagnosis_pairs,
         stays.daily_beds,
         stays.probable_readmissions,
+        stays.episodes_of_care,
         flows.care_regions,
         flows.referral_hub_scores,
     ),

@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its least smaller neighbour, contracts the resulting trees and goes on with the edges between
     trees, so the work shrinks from pass to pass.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    labels = edges.where(F.lit(False)).select("a", "b").toDF("node", "component")
     while True:
         edges = materialize(
             edges.where(F.col("a") != F.col("b"))

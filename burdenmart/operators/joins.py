@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from burdenmart.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.burdenmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 
 _BYTES_PER_ROW = 32

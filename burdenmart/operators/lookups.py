@@ -63,6 +63,6 @@ def match_by_code_prefix(estimates: DataFrame, localities: Lookup) -> DataFrame:
     return join_lookup(coded, localities, ["cd_municipio"])
 
 
-def expand_to_months(yearly: DataFrame, calendar: Lookup) -> DataFrame:
+def expand_to_months(yearly: DataFrame, calendar: DataFrame) -> DataFrame:
     """Copy each yearly row, undivided, to every month that the calendar has for its `nu_ano`."""
-    return join_lookup(yearly, calendar, ["nu_ano"])
+    return yearly.join(calendar, "nu_ano")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.session import materialize
 
 
@@ -46,23 +50,39 @@ def value_positions(df: DataFrame, by: Sequence[str], value: str, bucket_width:
     shuffle, and running totals are taken within buckets of `bucket_width` and then over the
     buckets' sizes, so a large group is spread over as many tasks as it has buckets.
     """
-    counts = df.groupBy(*by, value).agg(F.count("*").alias("n_equal"))
-    counts = materialize(counts).withColumn("_bucket", F.floor(F.col(value) / bucket_width))
-    group = Window.partitionBy(*by)
-    buckets = (
-        counts.groupBy(*by, "_bucket")
-        .agg(F.sum("n_equal").alias("_size"))
-        .select(
-            *by,
-            "_bucket",
-            (F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size")).alias("_start"),
-            F.sum("_size").over(group).alias("n_group"),
-        )
-    )
-    up_to_value = F.sum("n_equal").over(Window.partitionBy(*by, "_bucket").orderBy(value))
-    n_below = F.col("_start") + up_to_value - F.col("n_equal")
+    counts = materialize(_value_counts(_with_bucket(df, value, bucket_width), by, value))
+    buckets = _bucket_positions(counts, by, size=F.sum("n_equal"))
     return counts.join(buckets, [*by, "_bucket"]).select(
-        *by, value, "n_equal", n_below.alias("n_below"), "n_group"
+        *by, value, "n_equal", _n_below(by, value).alias("n_below"), "n_group"
+    )
+
+
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, Fraction], bucket_width: int
+) -> DataFrame:
+    """Per group, its size `n_group` and for each named share the value at rank ceil(share × size).
+
+    Neither keys nor values may be null. A first pass counts the rows in each bucket of
+    `bucket_width`, which tells the bucket of each rank. A second pass looks only at those buckets,
+    so `df` is read twice but neither sorted nor shuffled.
+    """
+    bucketed = _with_bucket(df, value, bucket_width)
+    ranks = {
+        name: F.ceil(F.col("n_group") * share.numerator / share.denominator)
+        for name, share in shares.items()
+    }
+    holds_a_rank = (rank.between(F.col("_start") + 1, F.col("_end")) for rank in ranks.values())
+    buckets = _bucket_positions(bucketed, by, size=F.count("*")).where(reduce(or_, holds_a_rank))
+    inside = join_lookup(bucketed, Lookup.of(buckets), [*by, "_bucket"])
+    at_rank = (
+        F.max(F.when(F.col("n_below") < rank, F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    )
+    return (
+        _value_counts(inside, [*by, "n_group", "_start"], value)
+        .withColumn("n_below", _n_below(by, value))
+        .groupBy(*by, "n_group")
+        .agg(*at_rank)
     )
 
 
@@ -95,3 +115,29 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     others = [column for column in df.columns if column not in keys]
     best = F.max(F.struct(F.struct(*order).alias("_order"), *others))
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*df.columns)
+
+
+def _with_bucket(df: DataFrame, value: str, width: int) -> DataFrame:
+    return df.withColumn("_bucket", F.floor(F.col(value).cast("double") / width))
+
+
+def _value_counts(bucketed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    return bucketed.groupBy(*by, "_bucket", value).agg(F.count("*").alias("n_equal"))
+
+
+def _bucket_positions(bucketed: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
+    """For each bucket, the rows of its group before it, up to its end, and in all."""
+    group = Window.partitionBy(*by)
+    end = F.sum("_size").over(group.orderBy("_bucket"))
+    return (
+        bucketed.groupBy(*by, "_bucket")
+        .agg(size.alias("_size"))
+        .withColumns(
+            {"_start": end - F.col("_size"), "_end": end, "n_group": F.sum("_size").over(group)}
+        )
+    )
+
+
+def _n_below(by: Sequence[str], value: str) -> Column:
+    up_to_value = F.sum("n_equal").over(Window.partitionBy(*by, "_bucket").orderBy(value))
+    return F.col("_start") + up_to_value - F.col("n_equal")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import ratio
 from burdenmart.functions.codes import diagnosis_category
-from burdenmart.functions.labels import disease_group
+from burdenmart.functions.labels import decode_sex, disease_group
 from burdenmart.functions.parsing import parse_integer
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.rows import aggregate_to_grain, drop_null_keys
@@ -61,6 +61,30 @@ def secondary_only_burden(
     ).withColumnRenamed("desc_doenca", "secondary_group")
 
 
+def years_of_life_lost(
+    spark: SparkSession, data_dir: str, *, before_age: int = 80, study: Study = SMOKING
+) -> DataFrame:
+    """Hospital deaths before an age and the years they cut off, in full and as attributable shares.
+
+    Unlike a count of deaths, this weighs a disease by how young its victims are.
+    """
+    rows = drop_null_keys(in_study(staged_admissions(spark, data_dir), study), ["diag_princ"])
+    early_deaths = rows.where((F.col("death_flag") == 1) & (F.col("nu_idade") < before_age))
+    early_deaths = with_disease(early_deaths, "diag_princ", study).withColumns(
+        {"desc_sexo": decode_sex("sexo"), "years_lost": before_age - F.col("nu_idade")}
+    )
+    return aggregate_to_grain(
+        early_deaths,
+        ["nu_ano", "desc_doenca", "desc_sexo"],
+        {
+            "deaths": F.count("*"),
+            "years_lost": F.sum("years_lost"),
+            "attributable_deaths": _weighted("death_flag"),
+            "attributable_years_lost": _weighted("years_lost"),
+        },
+    )
+
+
 def scenario_costs(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Yearly attributable admissions, deaths and cost under each scenario of `fraction_rules`."""
     rules = Store(spark, data_dir).read(FRACTION_RULES)
@@ -73,10 +97,10 @@ def apply_scenarios(admissions: DataFrame, rules: DataFrame, study: Study) -> Da
     Records are first summed to cells of what a rule can ask about, so the matching doesn't grow
     with the number of records. Cells meet only the rules whose range covers their first letter.
     """
-    cell = ["nu_ano", "category", "sexo", "nu_idade"]
-    cells = materialize(_gross_by_category(in_study(admissions, study), "diag_princ", cell[2:]))
+    patient = ["sexo", "nu_idade"]
+    cells = materialize(_gross_by_category(in_study(admissions, study), "diag_princ", patient))
     initials = F.sequence(_initial("first_category"), _initial("last_category"))
-    by_initial = rules.withColumnRenamed("sexo", "rule_sex").withColumn("initial", F.explode(initials))
+    by_initial = Lookup.of_stored(rules.withColumn("initial", F.explode(initials)))
     age = F.col("nu_idade")
     applies = (
         F.col("category").between(F.col("first_category"), F.col("last_category"))
@@ -91,15 +115,14 @@ def apply_scenarios(admissions: DataFrame, rules: DataFrame, study: Study) -> Da
     }
     lettered = cells.withColumn("initial", _initial("category"))
     matched = (
-        join_lookup(lettered, Lookup.of_stored(by_initial), ["initial"])
+        join_lookup(lettered, by_initial.rename({"sexo": "rule_sex"}), ["initial"])
         .where(applies)
-        .groupBy("scenario", *cell, "n_rows", "deaths", "gross_cost")
+        .groupBy("scenario", *cells.columns)
         .agg(F.min_by("fraction", "rule_id").alias("nu_fap"))
     )
-    years = F.sequence(F.lit(study.first_year), F.lit(study.last_year))
     totals = aggregate_to_grain(matched, ["scenario", "nu_ano"], weighted)
     return (
-        rules.select("scenario", F.explode(years).alias("nu_ano"))
+        rules.select("scenario", F.explode(F.lit(list(study.years))).alias("nu_ano"))
         .distinct()
         .join(aggregate_to_grain(cells, ["nu_ano"], _totals("n_rows")), "nu_ano")
         .join(totals, ["scenario", "nu_ano"], "left")
@@ -114,7 +137,10 @@ def intensive_care_days(
     selection: Selection = Selection(),
     study: Study = SMOKING,
 ) -> DataFrame:
-    """Days of intensive care by year, state and disease group, from the files: staging drops them."""
+    """Days of intensive care by year, state and disease group.
+
+    Staging drops this field, so it is read from the delivery.
+    """
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
     return (
         drop_null_keys(in_study(delivered, study), ["diag_princ"])

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import ratio, sum_money
 from burdenmart.functions.codes import diagnosis_category
 from burdenmart.operators.joins import Lookup, join_lookup
-from burdenmart.operators.ranking import value_positions
+from burdenmart.operators.ranking import exact_quantiles, value_positions
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
 from burdenmart.sources.tables import MONEY
 from burdenmart.study import SMOKING, Study
 
-# Amounts are in cents, so a bucket of this width holds at most 100,000 distinct values.
-COST_BUCKET = 1_000
+# Amounts are in cents, so a bucket of this width holds at most 10,000 distinct values.
+COST_BUCKET = 100
+QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
 FENCE_IN_QUARTILE_RANGES = 3
 MIN_ROWS_FOR_OUTLIERS = 20
 
@@ -59,17 +62,12 @@ def cost_outliers(spark: SparkSession, data_dir: str, *, study: Study = SMOKING)
     """
     billed = billed_admissions(staged_admissions(spark, data_dir), study)
     billed, group = drop_null_keys(billed, ["diag_princ"]), ["nu_ano", "category"]
-
-    def quartile(which: int) -> Column:
-        position = F.ceil(F.col("n_group") * which / 4)
-        return F.max(F.when(F.col("n_below") < position, F.col("gross_cost")))
-
-    fence = quartile(3) + FENCE_IN_QUARTILE_RANGES * (quartile(3) - quartile(1))
+    lower, upper = map(F.col, QUARTILES)
+    fence = upper + FENCE_IN_QUARTILE_RANGES * (upper - lower)
     fences = Lookup.of(
-        value_positions(billed, group, "gross_cost", COST_BUCKET)
+        exact_quantiles(billed, group, "gross_cost", QUARTILES, COST_BUCKET)
         .where(F.col("n_group") >= MIN_ROWS_FOR_OUTLIERS)
-        .groupBy(*group)
-        .agg(fence.cast(MONEY).alias("upper_fence"))
+        .select(*group, fence.cast(MONEY).alias("upper_fence"))
     )
     return (
         join_lookup(billed, fences, group)

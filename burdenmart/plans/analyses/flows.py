@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenmart.functions.aggregates import sum_where
 from burdenmart.functions.codes import MUNICIPALITY_WIDTH, is_digits
 from burdenmart.operators.graph import follow_to_roots
 from burdenmart.operators.linear import multiply, solve_fixed_point
@@ -96,14 +97,11 @@ def patient_flows(admissions: DataFrame) -> DataFrame:
 
 def _traffic(flows: DataFrame) -> DataFrame:
     """For each `code` at either end of a flow, the rows that it sends and receives."""
-    totals = {"source": "n_sent", "target": "n_received"}
     return (
-        flows.unpivot("n_rows", list(totals), "end", "code")
+        flows.unpivot("n_rows", ["source", "target"], "end", "code")
         .groupBy("code")
         .agg(
-            *(
-                F.sum(F.when(F.col("end") == end, F.col("n_rows")).otherwise(0)).alias(name)
-                for end, name in totals.items()
-            )
+            sum_where("n_rows", F.col("end") == "source").alias("n_sent"),
+            sum_where("n_rows", F.col("end") == "target").alias("n_received"),
         )
     )

@@ -1,22 +1,13 @@
--- uses: parsed_admissions
-WITH stays AS (
-    SELECT
-        nasc, sexo, munic_res, admitted,
-        max(stay_days) AS days,
-        count(*) FILTER (death_flag = 1) > 0 AS is_fatal
-    FROM parsed_admissions
-    WHERE born IS NOT NULL AND admitted IS NOT NULL AND sexo IN ('1', '3')
-        AND regexp_full_match(munic_res, '[0-9]{6}') AND stay_days >= 0
-    GROUP BY ALL
-), survived AS (
+-- uses: personal_stays
+WITH survived AS (
     SELECT
         *,
         EXISTS (
-            SELECT 1 FROM stays AS later
+            SELECT 1 FROM personal_stays AS later
             WHERE later.nasc = s.nasc AND later.sexo = s.sexo AND later.munic_res = s.munic_res
                 AND later.admitted - s.admitted - s.days BETWEEN 1 AND 30
         ) AS came_back
-    FROM stays AS s
+    FROM personal_stays AS s
     WHERE NOT is_fatal
 )
 SELECT

@@ -14,6 +14,9 @@ from burdenmart.plans.records import staged_admissions, with_numbers
 from burdenmart.sources.tables import ADMISSION_FIELDS
 from burdenmart.study import SMOKING, Study
 
+# Records carry no patient id, so birth day, sex and municipality stand for the person.
+PERSON = ("nasc", "sexo", "munic_res")
+
 
 def daily_beds(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Each facility's bed-days per calendar year of the study, and its fullest day.
@@ -33,6 +36,7 @@ def daily_beds(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) ->
         *(F.least(end, _new_year(year + 1)), F.lit(-1)),
     )
     facility_year = Window.partitionBy("cd_cnes", "nu_ano").orderBy("day")
+    first_fullest_day = F.max_by("day", F.struct("beds", -F.col("day")))
     return (
         stays.select(
             F.col("cnes").alias("cd_cnes"),
@@ -48,7 +52,7 @@ def daily_beds(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) ->
         .agg(
             F.sum(-F.col("change") * F.col("day")).alias("bed_days"),
             F.max("beds").alias("peak_beds"),
-            F.date_from_unix_date(F.max_by("day", F.struct("beds", -F.col("day")))).alias("peak_day"),
+            F.date_from_unix_date(first_fullest_day).alias("peak_day"),
         )
     )
 
@@ -58,33 +62,18 @@ def probable_readmissions(
 ) -> DataFrame:
     """The share of survived stays after which the person came back, by year and state.
 
-    Records carry no patient id, so birth day, sex and municipality stand for the person. A person's
-    records of one day are one stay, which bounds even the commonest person by the number of days.
-    Beginnings and ends of stays are then walked from the latest back, so that each end meets the
-    first beginning after it, even where stays overlap.
+    Beginnings and ends of a person's stays are walked from the latest back, so that each end meets
+    the first beginning after it, even where stays overlap.
     """
-    person = ["nasc", "sexo", "munic_res"]
-    is_person = (
-        parse_date("nasc").isNotNull()
-        & F.col("sexo").isin(*SEXES)
-        & is_digits("munic_res", MUNICIPALITY_WIDTH)
-    )
-    stays = (
-        _dated(staged_admissions(spark, data_dir).where(is_person))
-        .groupBy(*person, F.col("day").alias("start"))
-        .agg(
-            F.max("stay_days").alias("stay_days"),
-            F.bool_or(F.col("death_flag").eqNullSafe(1)).alias("is_fatal"),
-        )
-    )
+    stays = personal_stays(staged_admissions(spark, data_dir))
     start, is_start = F.col("start"), F.col("is_start")
     events = F.stack(F.lit(2), start, F.lit(True), start + F.col("stay_days"), F.lit(False))
-    backwards = Window.partitionBy(*person).orderBy(F.desc("day"), "is_start")
+    backwards = Window.partitionBy(*PERSON).orderBy(F.desc("day"), "is_start")
     return (
         stays.select("*", events.alias("day", "is_start"))
         .withColumn("next_start", F.min(F.when(is_start, start)).over(backwards))
         .where(~is_start & ~F.col("is_fatal"))
-        .groupBy(_year_of(start).alias("admission_year"), state_code("munic_res").alias("state_code"))
+        .groupBy(*_year_and_state())
         .agg(
             F.count("*").alias("n_stays"),
             F.count_if(F.col("next_start") - F.col("day") <= within_days).alias("n_readmitted"),
@@ -93,6 +82,65 @@ def probable_readmissions(
     )
 
 
+def episodes_of_care(spark: SparkSession, data_dir: str, *, within_days: int = 1) -> DataFrame:
+    """Join transfers into episodes; count them, their length and their deaths by year and state.
+
+    A transfer is billed as a new admission, which overstates cases and understates lethality. A
+    stay continues an episode if it begins at most `within_days` after the episode's last day.
+    """
+    start, end = F.col("start"), F.col("start") + F.col("stay_days")
+    in_time = Window.partitionBy(*PERSON).orderBy("start")
+    last_day_so_far = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens_episode = F.when(start - last_day_so_far <= within_days, 0).otherwise(1)
+    episodes = (
+        personal_stays(staged_admissions(spark, data_dir))
+        .withColumn("opens_episode", opens_episode)
+        .withColumn("episode", F.sum("opens_episode").over(in_time))
+        .groupBy(*PERSON, "episode")
+        .agg(
+            F.min(start).alias("start"),
+            (F.max(end) - F.min(start)).alias("days"),
+            F.count("*").alias("n_stays"),
+            F.bool_or("is_fatal").alias("is_fatal"),
+        )
+    )
+    return (
+        episodes.groupBy(*_year_and_state())
+        .agg(
+            F.sum("n_stays").alias("n_stays"),
+            F.count("*").alias("n_episodes"),
+            F.count_if("is_fatal").alias("n_fatal"),
+            F.avg("days").alias("mean_days"),
+        )
+        .withColumn("lethality", ratio("n_fatal", "n_episodes", per=100))
+    )
+
+
+def personal_stays(admissions: DataFrame) -> DataFrame:
+    """One row per person and `start` day, with the longest `stay_days` and whether `is_fatal`.
+
+    However many records the commonest person has, they come to at most one row per calendar day.
+    """
+    is_person = (
+        parse_date("nasc").isNotNull()
+        & F.col("sexo").isin(*SEXES)
+        & is_digits("munic_res", MUNICIPALITY_WIDTH)
+    )
+    return (
+        _dated(admissions.where(is_person))
+        .groupBy(*PERSON, F.col("day").alias("start"))
+        .agg(
+            F.max("stay_days").alias("stay_days"),
+            F.bool_or(F.col("death_flag").eqNullSafe(1)).alias("is_fatal"),
+        )
+    )
+
+
+def _year_and_state() -> list[Column]:
+    year = _year_of(F.col("start"))
+    return [year.alias("admission_year"), state_code("munic_res").alias("state_code")]
+
+
 def _dated(admissions: DataFrame) -> DataFrame:
     """The records with a first `day`, counted from 1970, and a length that is not negative."""
     rows = with_numbers(admissions, "stay_days", "death_flag")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burdenmart.functions.aggregates import ratio
+from burdenmart.functions.aggregates import ratio, sum_where
 from burdenmart.functions.codes import (
     FACILITY_WIDTH,
     MUNICIPALITY_WIDTH,
     has_prefix,
     is_admission_number,
+    is_diagnosis_code,
     is_digits,
 )
 from burdenmart.functions.parsing import parse_integer
 from burdenmart.operators.rows import load_counts
-from burdenmart.plans.records import with_numbers
+from burdenmart.plans.records import reports_its_files_month, with_numbers
 from burdenmart.session import run_together
 from burdenmart.sources.landing import ACCEPTED_BILLS, Delivery
 from burdenmart.sources.payloads import HTTP_OK, parse_payloads, read_payloads
@@ -47,8 +48,6 @@ FILE_COUNTS = Table(
 CLEAN_ADMISSIONS = Table("clean_admissions", SIH_LANDING.columns)
 QUARANTINE = Table("quarantined_admissions", {**SIH_LANDING.columns, "reasons": TEXT})
 
-DIAGNOSIS_FORM = r"\A[A-Z][0-9]{2,3}\z"
-
 
 def load_counts_by_file(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
@@ -96,10 +95,6 @@ def profile_landed_fields(
     """
     value = F.col("value")
     trimmed = F.trim(value)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         Delivery(spark, data_dir)
         .rows()
@@ -110,9 +105,9 @@ def profile_landed_fields(
         .groupBy(*FILE_MONTH, "field_name")
         .agg(
             F.sum("count").alias("n_rows"),
-            rows_where(value.isNull()).alias("n_null"),
-            rows_where(trimmed == "").alias("n_blank"),
-            rows_where((trimmed != "") & (trimmed != value)).alias("n_padded"),
+            sum_where("count", value.isNull()).alias("n_null"),
+            sum_where("count", trimmed == "").alias("n_blank"),
+            sum_where("count", (trimmed != "") & (trimmed != value)).alias("n_padded"),
             F.count(value).alias("n_distinct"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -140,6 +135,7 @@ def check_population_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size(without_value).cast("bigint").alias("n_without_value"),
         (n_records - F.array_size(F.array_distinct(pairs))).cast("bigint").alias("n_repeated"),
     )
+    # The bodies are gone by now, so a fetch is one short row per request.
     all_sound = F.bool_and(F.isnotnull("n_records")).over(Window.partitionBy("fetch_id"))
     return checked.withColumn("fetch_usable", all_sound)
 
@@ -148,10 +144,10 @@ def _row_checks() -> dict[str, Column]:
     """What a clean row satisfies, by the name that a failure is reported under. Null fails."""
     return {
         "number": is_admission_number("n_aih"),
-        "period": (F.col("nu_ano") == F.col("file_year")) & (F.col("nu_mes") == F.col("file_month")),
+        "period": reports_its_files_month(),
         "residence": is_digits("munic_res", MUNICIPALITY_WIDTH),
         "facility": is_digits("cnes", FACILITY_WIDTH),
-        "diagnosis": F.col("diag_princ").rlike(DIAGNOSIS_FORM),
+        "diagnosis": is_diagnosis_code("diag_princ"),
         "age": F.col("nu_idade") >= 0,
         "stay": F.col("stay_days") >= 0,
         "death": F.col("death_flag").isin(0, 1),

@@ -31,7 +31,9 @@ class Unreadable(NamedTuple):
 
 
 def check_admission_numbers(
-    admissions: DataFrame, numbers: Sequence[str] = tuple(NUMERIC_FIELDS), fail_on_junk: bool = False
+    admissions: DataFrame,
+    numbers: Sequence[str] = tuple(NUMERIC_FIELDS),
+    fail_on_junk: bool = False,
 ) -> dict[str, Unreadable]:
     """Log and return the unreadable values of the fields behind the given numeric columns."""
     return _check(admissions, dict(NUMERIC_FIELDS[name] for name in numbers), fail_on_junk)

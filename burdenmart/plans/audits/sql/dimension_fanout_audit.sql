@@ -4,7 +4,10 @@ WITH members AS (
     UNION ALL
     SELECT 'facility', cd_cnes FROM dim_facility
 ), shared AS (
-    SELECT dimension_name, code, count(*) AS n_members FROM members GROUP BY ALL HAVING n_members > 1
+    SELECT dimension_name, code, count(*) AS n_members
+    FROM members
+    GROUP BY ALL
+    HAVING n_members > 1
 ), uses AS (
     SELECT unnest(['locality', 'facility']) AS dimension_name, unnest([munic_res, cnes]) AS code
     FROM study_admissions

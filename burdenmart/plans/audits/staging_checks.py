@@ -1,19 +1,36 @@
-"""Checks of the staged admissions: what the warehouse drops, repeats or misreads."""
+"""Checks of the staging tables: what the warehouse drops, repeats or misreads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenmart.functions.aggregates import ratio, sum_money
-from burdenmart.functions.labels import first_match
-from burdenmart.functions.parsing import completed_years, parse_date
+from burdenmart.functions.aggregates import percent_change, sum_money
+from burdenmart.functions.codes import is_diagnosis_code, municipality_code
+from burdenmart.functions.labels import (
+    UNKNOWN,
+    UNKNOWN_RACE,
+    decode_race,
+    decode_sex,
+    disease_group,
+    first_match,
+)
+from burdenmart.functions.parsing import completed_years
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.lookups import PERIOD
+from burdenmart.operators.ranking import with_previous_year
 from burdenmart.operators.rows import drop_null_keys
-from burdenmart.plans.records import is_real_month, staged_admissions, with_numbers
+from burdenmart.plans.records import (
+    readable_estimates,
+    staged_admissions,
+    staged_population,
+    with_numbers,
+)
+from burdenmart.session import materialize
 from burdenmart.sources.tables import ADMISSION_FIELDS
-from burdenmart.study import SMOKING, Study
+from burdenmart.study import OTHER_DISEASES, SMOKING, Study
 
 
 def fact_row_funnel(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
@@ -81,27 +98,51 @@ def age_field_audit(spark: SparkSession, data_dir: str, *, study: Study = SMOKIN
     )
 
 
-def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month of admission, how many records were reported how many months later."""
-    months = Window.partitionBy("admission_month")
-    reported = F.sum("n_rows").over(months.orderBy("delay_months"))
-    return delay_counts(staged_admissions(spark, data_dir)).withColumn(
-        "reported_share", ratio(reported, F.sum("n_rows").over(months))
+def unrecognised_codes(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
+    """List the sex, race and malformed diagnosis codes that end up under a catch-all label.
+
+    `tidy_label` is the label that trimming, capitals or a leading zero would recover, if any.
+    """
+    code, tidy = F.col("code"), F.upper(F.trim("code"))
+    padded = F.when(F.length(tidy) == 1, F.concat(F.lit("0"), tidy)).otherwise(tidy)
+    disease = partial(disease_group, rules=study.rules)
+    decoders = {
+        "sexo": (decode_sex, tidy, UNKNOWN),
+        "raca_cor": (decode_race, padded, UNKNOWN_RACE),
+        "diag_princ": (disease, tidy, OTHER_DISEASES),
+    }
+    is_lost, recovered = [], []
+    for field, (decode, repaired, catch_all) in decoders.items():
+        is_field = F.col("field_name") == field
+        is_lost.append((is_field, decode(code) == catch_all))
+        recovered.append((is_field, F.nullif(decode(repaired), F.lit(catch_all))))
+    is_other_disease = (F.col("field_name") == "diag_princ") & is_diagnosis_code(code)
+    counts = materialize(
+        staged_admissions(spark, data_dir)
+        .unpivot([], list(decoders), "field_name", "code")
+        .groupBy("field_name", "code")
+        .agg(F.count("*").alias("n_rows"))
     )
+    lost = counts.where(first_match(is_lost) & ~is_other_disease)
+    return lost.withColumn("tidy_label", first_match(recovered))
 
 
-def delay_counts(admissions: DataFrame) -> DataFrame:
-    """Rows per `admission_month` and `delay_months`, without those reported before they began."""
-    month = F.col("admission_month")
-    delay = (F.col("nu_ano") - F.year(month)) * 12 + F.col("nu_mes") - F.month(month)
-    spellings = admissions.groupBy("dt_inter", "ano_cmpt", "mes_cmpt").count()
+def suspect_population_estimates(
+    spark: SparkSession, data_dir: str, *, max_change: float = 10.0
+) -> DataFrame:
+    """List the estimates that distort a rate: given twice differently, or far from last year's.
+
+    `change` is in percent of the year before, and `max_change` is how much of it is plausible.
+    """
+    yearly = (
+        readable_estimates(staged_population(spark, data_dir))
+        .groupBy(municipality_code("d1c").alias("cd_municipio"), "nu_ano")
+        .agg(F.min("population").alias("lowest"), F.max("population").alias("highest"))
+    )
     return (
-        with_numbers(spellings, *PERIOD)
-        .withColumn("admission_month", F.trunc(parse_date("dt_inter"), "month"))
-        .withColumn("delay_months", F.when(is_real_month(), delay))
-        .groupBy("admission_month", "delay_months")
-        .agg(F.sum(F.when(F.col("delay_months") >= 0, F.col("count"))).alias("n_rows"))
-        .where(F.isnotnull("n_rows"))
+        with_previous_year(yearly, ["cd_municipio"], ["highest"])
+        .withColumn("change", percent_change("highest", "previous_highest"))
+        .where((F.col("lowest") < F.col("highest")) | (F.abs("change") > max_change))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenmart.functions.aggregates import ratio
+from burdenmart.functions.aggregates import ratio, sum_where
 from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.rows import project_as, union_batches
 from burdenmart.plans.records import staged_admissions, staged_population
@@ -104,15 +104,12 @@ def population_coverage(spark: SparkSession, data_dir: str, *, study: Study = SM
 def _link_counts(store: Store, fact: Table) -> DataFrame:
     """Tally, for each key of each dimension, its fact rows and its members, in one pass."""
     dimensions = dimensions_of(fact)
-    in_fact = (
-        project_as(store.read(fact), {dimension.name: dimension.fact_key for dimension in dimensions})
-        .unpivot([], None, "dimension_name", "key")
-        .withColumn("is_member", F.lit(False))
-    )
+    keys = project_as(store.read(fact), {d.name: d.fact_key for d in dimensions})
+    in_fact = keys.unpivot([], None, "dimension_name", "key").withColumn("row", F.lit(1))
     in_dimensions = (
         project_as(
             store.read(dimension),
-            {"dimension_name": F.lit(dimension.name), "key": dimension.key, "is_member": F.lit(True)},
+            {"dimension_name": F.lit(dimension.name), "key": dimension.key, "member": F.lit(1)},
         )
         for dimension in dimensions
     )
@@ -121,13 +118,13 @@ def _link_counts(store: Store, fact: Table) -> DataFrame:
     return (
         union_batches([in_fact, *in_dimensions])
         .groupBy("dimension_name", "key")
-        .agg(F.count_if(~F.col("is_member")).alias("rows"), F.count_if("is_member").alias("members"))
+        .agg(F.count("row").alias("rows"), F.count("member").alias("members"))
         .groupBy(F.lit(fact.name).alias("fact_name"), "dimension_name")
         .agg(
             F.sum(rows).alias("n_fact_rows"),
             F.sum(members).alias("n_members"),
-            F.sum(F.when(is_linked, 0).otherwise(members)).alias("n_unused"),
-            F.sum(F.when(is_linked, 0).otherwise(rows)).alias("n_orphans"),
+            sum_where(members, ~is_linked).alias("n_unused"),
+            sum_where(rows, ~is_linked).alias("n_orphans"),
             F.count_if(F.isnotnull("key") & (members > 1)).alias("n_repeated_keys"),
         )
     )

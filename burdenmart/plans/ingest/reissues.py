@@ -14,7 +14,7 @@ from burdenmart.operators.ranking import best_per_key
 from burdenmart.operators.rows import drop_null_keys, stamp_load, union_batches
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.ingest.staging import open_staging
-from burdenmart.plans.records import staged_admissions, with_numbers
+from burdenmart.plans.records import reports_its_files_month, staged_admissions, with_numbers
 from burdenmart.session import materialize, run_together
 from burdenmart.sources.landing import Delivery, Selection
 from burdenmart.sources.store import Store, is_one_of, partitions_in
@@ -59,24 +59,16 @@ def reload_months(
     store = Store(spark, store_dir)
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
     delivered = with_numbers(stamp_load(delivered), *PERIOD)
-    in_own_file = F.equal_null("nu_ano", "file_year") & F.equal_null("nu_mes", "file_month")
-    used = delivered.where(in_own_file)
+    used = delivered.where(reports_its_files_month())
     staged, months, _ = run_together(
         spark,
         lambda: with_numbers(open_staging(store, data_dir), *PERIOD),
         lambda: partitions_in(used, RAW_SIH),
-        lambda: store.replace_partitions(MISFILED, delivered.where(~in_own_file)),
+        lambda: store.replace_partitions(MISFILED, delivered.where(~reports_its_files_month())),
     )
     is_reissued = is_one_of(PERIOD, months)
-    has_others = {
-        (year, month): others
-        for year, month, reissued, others in staged.groupBy(*FILE_MONTH)
-        .agg(F.bool_or(is_reissued), F.bool_or(~is_reissued))
-        .collect()
-        if reissued or (year, month) in months
-    }
-    # A partition that keeps none of its rows is simply overwritten from the delivery.
-    mixed = [month for month, others in has_others.items() if others or month not in months]
+    # Only partitions that must keep some rows, or lose all, are more than a plain overwrite.
+    mixed = partitions_in(staged.where(is_reissued != is_one_of(FILE_MONTH, months)), RAW_SIH)
     is_mixed = is_one_of(FILE_MONTH, mixed)
     store.update(RAW_SIH, union_batches([staged.where(~is_reissued), used]).where(is_mixed), mixed)
     store.replace_partitions(RAW_SIH, used.where(~is_mixed))

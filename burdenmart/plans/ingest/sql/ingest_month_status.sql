@@ -1,6 +1,7 @@
 -- uses: flagged_landing, listed_months
 WITH months AS (
-    SELECT (2011 + i // 12)::INT AS file_year, (i % 12 + 1)::INT AS file_month FROM range(36) AS t (i)
+    SELECT (2011 + i // 12)::INT AS file_year, (i % 12 + 1)::INT AS file_month
+    FROM range(36) AS t (i)
 ), counts AS (
     SELECT
         file_year,

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenmart.functions.aggregates import sum_where
 from burdenmart.functions.codes import diagnosis_category
 from burdenmart.functions.labels import disease_group
 from burdenmart.operators.rows import drop_null_keys
@@ -26,10 +27,7 @@ def municipality_clusters(
     """Cluster the municipalities with enough admissions by their shares of each disease group."""
     rows = in_study(staged_admissions(spark, data_dir), study)
     n_rows = F.sum("count")
-    shares = (
-        F.sum(F.when(F.col("disease") == disease, F.col("count")).otherwise(0)) / n_rows
-        for disease in study.diseases
-    )
+    shares = (sum_where("count", F.col("disease") == name) / n_rows for name in study.diseases)
     profiles = materialize(
         drop_null_keys(rows, ["munic_res", "diag_princ"])
         .groupBy("munic_res", diagnosis_category("diag_princ").alias("category"))

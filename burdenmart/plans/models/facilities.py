@@ -83,7 +83,7 @@ def facility_cost_effects(
         categories.withColumnRenamed("key", "category"), "category"
     )
     weight = F.col("n_rows") / (F.col("cnes_scale") * F.col("category_scale"))
-    mix = materialize(project_as(scaled, {"source": "category", "target": "cnes", "weight": weight}))
+    mix = materialize(scaled.select("category", "cnes", weight).toDF("source", "target", "weight"))
     explained = project_as(categories, {"key": "key", "value": -F.col("value")})
     effects = solve_fixed_point(
         constant=materialize(multiply(mix, explained, plus=facilities.select("key", "value"))),

@@ -53,9 +53,10 @@ LINK_RULES = (
 MIN_ODDS = 4
 MEDIAN_RETURN_DAYS = 45
 MAX_RETURN_RATE = 0.5
-# Returns per stay that are assumed until the records outweigh PRIOR_STAYS, by whether the
-# forgiven field contradicts the link.
-PRIOR_RETURN_RATES = {False: 0.1, True: 0.001}
+# Returns per stay, without and with a contradicting field, that are assumed until the records
+# outweigh PRIOR_STAYS.
+PRIOR_RETURN_RATE = 0.1
+PRIOR_FAULTY_RETURN_RATE = 0.001
 PRIOR_STAYS = 500
 
 AGE_IN_YEARS = "4"
@@ -72,7 +73,7 @@ def link_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patients_by_disease(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
-    """Per reporting year and disease group, the billed records, the stays and the people behind them."""
+    """Billed records, stays and the people behind them, per reporting year and disease group."""
     linked = in_study(with_patient_ids(staged_admissions(spark, data_dir)), study)
     group = ["nu_ano", "desc_doenca"]
     return (
@@ -165,17 +166,17 @@ def _candidates(stays: DataFrame, stays_per_day: float) -> DataFrame:
     Values too common to link at any return rate are left out before the sort. They are the ones
     that would form large groups.
     """
-    blocks = (
-        F.struct(
+
+    def block(index: int, rule: LinkRule) -> Column:
+        share = prod(F.col(f"{field}_share") for field in rule.fields)
+        return F.struct(
             F.lit(index).alias("rule"),
             F.xxhash64(*rule.fields).alias("block"),
             F.col(rule.forgives).alias("forgiven"),
-            prod((F.col(f"{field}_share") for field in rule.fields), start=stays_per_day).alias(
-                "strangers_per_day"
-            ),
+            (share * stays_per_day).alias("strangers_per_day"),
         )
-        for index, rule in enumerate(LINK_RULES)
-    )
+
+    blocks = (block(index, rule) for index, rule in enumerate(LINK_RULES))
     in_time = Window.partitionBy("rule", "block").orderBy("day", "died", "stay_id", "forgiven")
     earlier = F.col("earlier")
     gap = F.col("day") - earlier["day"]
@@ -207,9 +208,11 @@ def _return_rates(candidates: DataFrame, n_stays: int) -> DataFrame:
         gap.between(year, year + MEDIAN_RETURN_DAYS - 1), -F.exp(F.col("strangers_per_day") * year)
     )
     returns = 2 * F.greatest(F.round(F.sum(excess)), F.lit(0))
-    prior = F.when(F.col("contradicts"), PRIOR_RETURN_RATES[True]).otherwise(PRIOR_RETURN_RATES[False])
-    rate = F.least((returns + PRIOR_STAYS * prior) / (n_stays + PRIOR_STAYS), F.lit(MAX_RETURN_RATE))
-    return candidates.groupBy("rule", "contradicts").agg(rate.alias("return_rate"))
+    prior = F.when(F.col("contradicts"), PRIOR_FAULTY_RETURN_RATE).otherwise(PRIOR_RETURN_RATE)
+    rate = (returns + PRIOR_STAYS * prior) / (n_stays + PRIOR_STAYS)
+    return candidates.groupBy("rule", "contradicts").agg(
+        F.least(rate, F.lit(MAX_RETURN_RATE)).alias("return_rate")
+    )
 
 
 def _reach_in_days(return_rate: Column) -> Column:

@@ -79,8 +79,8 @@ def death_risk_model(spark: SparkSession, data_dir: str, *, study: Study = SMOKI
         .groupBy("is_held_out", *profile)
         .agg(F.count("*").alias("n_rows"), F.sum("death_flag").alias("deaths"))
     )
-    training = cells.where(~F.col("is_held_out"))
-    rates = CategoryMeans.fit(training.withColumn("total", F.col("deaths")), DEATH_PRIOR_ROWS, study)
+    training = cells.where(~F.col("is_held_out")).withColumn("total", F.col("deaths"))
+    rates = CategoryMeans.fit(training, DEATH_PRIOR_ROWS, study)
     rate = _clip(F.col("category_mean"), 1e-6, 1 - 1e-6)
     is_sex = ((F.col("desc_sexo") == sex).cast("double") for sex in SEXES.values())
     features = [F.log(rate / (1 - rate)), *_age_features(), *is_sex]
@@ -141,7 +141,7 @@ def _fit_log_odds(cells: DataFrame, features: list[Column]) -> Column:
     examples = cells.select(
         array_to_vector(F.array(*features)).alias("features"), outcomes.alias("label", "weight")
     ).where(F.col("weight") > 0)
-    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(examples)
+    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(materialize(examples))
     return _dot(features, model.coefficients.toArray()) + model.intercept
 
 

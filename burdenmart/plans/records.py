@@ -61,6 +61,11 @@ def is_real_month() -> Column:
     return F.col("nu_ano").between(1900, 2099) & F.col("nu_mes").between(1, 12)
 
 
+def reports_its_files_month() -> Column:
+    """Whether a delivered row's own `nu_ano` and `nu_mes` are those of its file; never null."""
+    return F.equal_null("nu_ano", "file_year") & F.equal_null("nu_mes", "file_month")
+
+
 def readable_estimates(census: DataFrame) -> DataFrame:
     """`d1c`, `nu_ano` and `population` of the estimates that have all three. Repeats stay."""
     estimates = project_as(

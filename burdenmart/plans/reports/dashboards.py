@@ -114,8 +114,22 @@ def sliced_measures(
 ) -> DataFrame:
     """All dashboard measures by year and state under the four slicers; None unsets a slicer."""
     star = m.slice_star(open_star(spark, data_dir, study), years, states, diseases, sexes)
-    ratios = [m.admission_rate, m.mortality_rate, m.cost_per_capita, m.lethality, m.mean_stay]
-    return m.drill_across(star, ["nu_ano", "no_uf"], [*m.TOTALS, m.person_years, *ratios])
+    return m.drill_across(star, ["nu_ano", "no_uf"], [*m.TOTALS, m.person_years, *m.RATIOS])
+
+
+def measure_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Sequence[str] = ("desc_doenca", "desc_sexo"),
+    measures: Sequence[str] = tuple(m.MEASURES),
+    study: Study = SMOKING,
+) -> DataFrame:
+    """Any measures by any attributes of the star, for questions that no dashboard answers."""
+    if unknown := set(measures) - m.MEASURES.keys():
+        raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(m.MEASURES)}")
+    shown = [m.MEASURES[name] for name in measures]
+    return m.drill_across(open_star(spark, data_dir, study), by, shown)
 
 
 def slicer_cube(

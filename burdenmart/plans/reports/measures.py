@@ -62,6 +62,8 @@ lethality = Measure("lethality", (DEATHS, ADMISSIONS), _per(100))
 mean_stay = Measure("mean_stay", (DAYS, ADMISSIONS), _per(1))
 
 TOTALS = (total_admissions, total_deaths, total_cost)
+RATIOS = (admission_rate, mortality_rate, cost_per_capita, lethality, mean_stay)
+MEASURES = {measure.name: measure for measure in (*TOTALS, total_days, person_years, *RATIOS)}
 
 
 def slice_star(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import ratio
 from burdenmart.operators.lookups import PERIOD
+from burdenmart.operators.ranking import with_previous_year
 from burdenmart.plans.reports import measures as m
 from burdenmart.plans.warehouse.star import SlicedStar, open_star
+from burdenmart.sources.tables import TOTAL_MONEY
 from burdenmart.study import SMOKING, Study
 
 MIN_TREND_POINTS = 3
@@ -34,6 +36,41 @@ def yearly_change_by_disease(
     return m.yearly_change(star, [m.total_admissions, m.total_cost], ["no_uf", "desc_doenca"])
 
 
+def cost_change_breakdown(
+    spark: SparkSession, data_dir: str, *, study: Study = SMOKING
+) -> DataFrame:
+    """Split each state's yearly change of attributable cost into volume, price and disease mix.
+
+    Volume is the change in admissions at last year's mean cost. Price is the change in each disease
+    group's cost per admission, for this year's admissions. Mix is the rest.
+    """
+    totals = ["admissions", "cost"]
+    by_disease = m.drill_across(
+        open_star(spark, data_dir, study),
+        ["no_uf", "desc_doenca", "nu_ano"],
+        [m.total_admissions, m.total_cost],
+    )
+    cost, previous_cost = F.col("cost"), F.col("previous_cost")
+    at_old_prices = F.col("admissions") * ratio(previous_cost, "previous_admissions")
+    by_state = (
+        with_previous_year(by_disease, ["no_uf", "desc_doenca"], totals)
+        .groupBy("no_uf", "nu_ano")
+        .agg(*m.summed(totals), F.zeroifnull(F.sum(cost - at_old_prices)).alias("price_effect"))
+    )
+    return (
+        with_previous_year(by_state, ["no_uf"], totals)
+        .where(cost.isNotNull() & at_old_prices.isNotNull())
+        .select(
+            "no_uf",
+            "nu_ano",
+            (cost - previous_cost).cast(TOTAL_MONEY).alias("cost_change"),
+            (at_old_prices - previous_cost).alias("volume_effect"),
+            "price_effect",
+            (cost - at_old_prices - F.col("price_effect")).alias("mix_effect"),
+        )
+    )
+
+
 def rolling_twelve_months(
     spark: SparkSession, data_dir: str, *, study: Study = SMOKING
 ) -> DataFrame:
@@ -42,8 +79,7 @@ def rolling_twelve_months(
     Every state with admissions gets every complete window; a month without data adds nothing to a
     window and doesn't stretch it.
     """
-    years = range(study.first_year, study.last_year + 1)
-    star = SlicedStar(open_star(spark, data_dir, study), {**_REAL_MONTHS, "nu_ano": years})
+    star = SlicedStar(open_star(spark, data_dir, study), {**_REAL_MONTHS, "nu_ano": study.years})
     sums = [m.ADMISSIONS, m.PERSON_MONTHS]
     month_number = F.col("nu_ano") * 12 + F.col("nu_mes") - 1
     admissions = star.admissions("no_uf", *PERIOD, m.ADMISSIONS)
@@ -59,7 +95,7 @@ def rolling_twelve_months(
     )
     end = F.col("last_month")
     window = F.filter("months", lambda month: month["month"].between(end - 11, end))
-    ends = F.sequence(F.lit(years[0] * 12 + 11), F.lit(years[-1] * 12 + 11))
+    ends = F.sequence(F.lit(study.first_year * 12 + 11), F.lit(study.last_year * 12 + 11))
     zero = F.lit(0).cast("bigint")
     return (
         series.withColumn("last_month", F.explode(ends))

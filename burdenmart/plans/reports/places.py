@@ -38,13 +38,10 @@ def interstate_flows(spark: SparkSession, data_dir: str, *, study: Study = SMOKI
     """Yearly admissions and cost from each state of residence to each state of treatment."""
     star = open_star(spark, data_dir, study)
     flows = m.drill_across(star, ["nu_ano", "no_uf", "uf_cnes"], [m.total_admissions, m.total_cost])
-    states = {"share_of_residents": "no_uf", "share_of_treated": "uf_cnes"}
-    return flows.withColumns(
-        {
-            share: ratio("admissions", F.sum("admissions").over(Window.partitionBy("nu_ano", state)))
-            for share, state in states.items()
-        }
-    )
+    for share, state in (("share_of_residents", "no_uf"), ("share_of_treated", "uf_cnes")):
+        whole = F.sum("admissions").over(Window.partitionBy("nu_ano", state))
+        flows = flows.withColumn(share, ratio("admissions", whole))
+    return flows
 
 
 def smoothed_municipal_rates(
@@ -56,9 +53,9 @@ def smoothed_municipal_rates(
     what chance alone would cause, tells how far a municipality's own rate can be trusted.
     """
     star = open_star(spark, data_dir, study)
-    places = materialize(
-        m.drill_across(star, ["cd_municipio"], [m.total_admissions, m.person_years], keep_empty=True)
-    ).where(F.col("person_years") > 0)
+    shown = [m.total_admissions, m.person_years]
+    places = m.drill_across(star, ["cd_municipio"], shown, keep_empty=True)
+    places = materialize(places.where(F.col("person_years") > 0))
     crude = ratio("admissions", "person_years")
     exposure = F.sum("person_years")
     mean = F.sum("admissions") / exposure

@@ -11,7 +11,8 @@ WITH monthly AS (
 ), windows AS (
     SELECT DISTINCT
         no_uf,
-        unnest(generate_series(DATE '2011-12-01', DATE '2021-12-01', INTERVAL 1 MONTH)) AS last_month
+        unnest(generate_series(DATE '2011-12-01', DATE '2021-12-01', INTERVAL 1 MONTH))
+            AS last_month
     FROM monthly
     WHERE n IS NOT NULL
 )

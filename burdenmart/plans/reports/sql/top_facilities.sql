@@ -12,7 +12,8 @@ WITH totals AS (
 SELECT
     uf_cnes,
     nu_ano,
-    (row_number() OVER (PARTITION BY uf_cnes, nu_ano ORDER BY cost DESC, cd_cnes))::INT AS cost_rank,
+    (row_number() OVER (PARTITION BY uf_cnes, nu_ano ORDER BY cost DESC, cd_cnes))::INT
+        AS cost_rank,
     cd_cnes,
     admissions,
     cost,

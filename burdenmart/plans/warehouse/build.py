@@ -72,10 +72,14 @@ class StarBuilder:
         needed = [d for d in DIMENSIONS if any(d in dimensions_of(fact) for fact in facts)]
         checks = [partial(self._check_input, fact, admissions) for fact in facts]
         rebuilds = [partial(self.replace_dimension, dimension, admissions) for dimension in needed]
-        for steps in [checks, rebuilds] if self.fail_on_junk else [rebuilds + checks]:
-            run_together(spark, *steps)
+        if self.fail_on_junk:
+            run_together(spark, *checks)
+            run_together(spark, *rebuilds)
+        else:
+            run_together(spark, *rebuilds, *checks)
         dimensions = stored_dimensions(self.store, needed)
-        run_together(spark, *(partial(self._replace_fact, f, admissions, dimensions) for f in facts))
+        writes = (partial(self._replace_fact, fact, admissions, dimensions) for fact in facts)
+        run_together(spark, *writes)
 
     def members(self, dimension: Dimension, admissions: DataFrame) -> DataFrame:
         """The members, without keys, that some admissions give a dimension."""

@@ -75,7 +75,7 @@ def admission_fact(records: DataFrame, dimensions: Mapping[Dimension, Lookup]) -
     return ADMISSION_FACT.conform(with_attributable_cost(keyed).withColumnsRenamed(_FACT_KEYS))
 
 
-def monthly_population(census: DataFrame, calendar: Lookup, localities: Lookup) -> DataFrame:
+def monthly_population(census: DataFrame, calendar: DataFrame, localities: Lookup) -> DataFrame:
     """Each readable estimate under every member of its municipality and every month of its year."""
     estimates = readable_estimates(census).withColumnRenamed("population", "nu_populacao_estimada")
     return expand_to_months(match_by_code_prefix(estimates, localities), calendar)
@@ -83,5 +83,5 @@ def monthly_population(census: DataFrame, calendar: Lookup, localities: Lookup)
 
 def population_fact(census: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
     """The yearly estimates by month and locality. They add up over places, but not over time."""
-    rows = monthly_population(census, dimensions[CALENDAR], dimensions[LOCALITY])
+    rows = monthly_population(census, dimensions[CALENDAR].table, dimensions[LOCALITY])
     return POPULATION_FACT.conform(rows.withColumnsRenamed(_FACT_KEYS))

@@ -34,6 +34,8 @@ from burdenmart.study import SMOKING, Study
 
 logger = logging.getLogger(__name__)
 
+CODES_WITH_SEVERAL_MEMBERS = {LOCALITY: "cd_municipio", FACILITY: "cd_cnes"}
+
 
 def extend_facility_dimension(
     spark: SparkSession,
@@ -64,14 +66,16 @@ def refresh_fact_months(
     *,
     loaded_since: str = "2018-05-01",
     study: Study = SMOKING,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Apply the admissions loaded since a date to the stored star; total it by month and state.
 
-    A store without the admission fact first gets the star of the earlier loads. The outcome is
-    that of a full rebuild, and choosing the date too early only costs time.
+    A store without the admission fact first gets the star of the earlier loads. As long as
+    staging has only gained admissions, the outcome is that of a full rebuild, and choosing the date
+    too early only costs time. With `unique_keys`, a known code keeps the member that it has.
     """
     store = Store(spark, store_dir)
-    builder = StarBuilder(data_dir, store, study)
+    builder = StarBuilder(data_dir, store, study, unique_keys)
     staged = builder.admissions()
     is_later = F.col("data_carga") >= F.lit(loaded_since).cast("timestamp_ntz")
     if not store.has(ADMISSION_FACT):
@@ -113,7 +117,9 @@ def new_members(builder: StarBuilder, dimension: Dimension, admissions: DataFram
     """The admissions' members that the stored dimension lacks, keyed after its last key."""
     store = builder.store
     candidates = builder.members(dimension, admissions)
-    unknown = join_null_safe(candidates, store.read(dimension), dimension.attributes, "left_anti")
+    by_code = builder.unique_keys and dimension in CODES_WITH_SEVERAL_MEMBERS
+    identity = [CODES_WITH_SEVERAL_MEMBERS[dimension]] if by_code else dimension.attributes
+    unknown = join_null_safe(candidates, store.read(dimension), identity, "left_anti")
     start = _last_key(store, dimension) + 1
     return add_surrogate_key(unknown, dimension.key, dimension.attributes, start)
 
@@ -133,8 +139,7 @@ def _affected_months(
     periods = countable_admissions(increment, builder.study).select(*PERIOD).distinct()
     months = [lookup_period_key(periods, calendar).select(CALENDAR.key)]
     fact = store.read(ADMISSION_FACT)
-    for dimension in (LOCALITY, FACILITY):
-        code = dimension.attributes[0]
+    for dimension, code in CODES_WITH_SEVERAL_MEMBERS.items():
         siblings = store.read(dimension).join(additions[dimension], code, "left_semi")
         keys = Lookup.of_stored(siblings.select(F.col(dimension.key).alias(dimension.fact_key)))
         rows = join_lookup(fact, keys, [dimension.fact_key], "left_semi")

@@ -1,7 +1,7 @@
 """The star as reports see it: fact measures beside the attributes of their members.
 
 A report asks a `Star` for just the columns it needs, which lets the stored star skip joins and
-the staged star skip the shuffle to the fact's grain. Both give the same sums.
+the staged star sum to a coarser grain than the fact's. Both give the same totals.
 """
 
 from __future__ import annotations
@@ -134,15 +134,16 @@ class StagedStar(Star):
             rows = with_attributable_cost(rows)
         else:
             own = [name for name in columns if name in _OWN_ATTRIBUTES]
-            rows = gross_totals(self._with_attributes(records, own), [*own, "cd_municipio", "cd_cnes"])
+            grain = [*own, "cd_municipio", "cd_cnes"]
+            rows = gross_totals(self._with_attributes(records, own), grain)
         # Joined even when no label is asked for: a code with several members counts under each.
         rows = join_lookup(rows, self._members[LOCALITY], ["cd_municipio"])
         rows = join_lookup(rows, self._members[FACILITY].rename(_FACILITY_NAMES), ["cd_cnes"])
         return rows.select(*columns)
 
     def population(self, *columns: str) -> DataFrame:
-        rows = monthly_population(self.census, self._members[CALENDAR], self._members[LOCALITY])
-        return rows.select(*columns)
+        calendar = calendar_members(self.staged_admissions)
+        return monthly_population(self.census, calendar, self._members[LOCALITY]).select(*columns)
 
     @cached_property
     def _members(self) -> dict[Dimension, Lookup]:
@@ -150,9 +151,8 @@ class StagedStar(Star):
             self.census.sparkSession,
             lambda: Lookup.of(locality_members(self.staged_admissions, self.census)),
             lambda: Lookup.of(facility_members(self.staged_admissions, self.census)),
-            lambda: Lookup.of(calendar_members(self.staged_admissions)),
         )
-        return dict(zip((LOCALITY, FACILITY, CALENDAR), lookups))
+        return dict(zip((LOCALITY, FACILITY), lookups))
 
     def _with_attributes(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         derived = {

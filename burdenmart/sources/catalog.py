@@ -7,11 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenmart.files import Location
+from burdenmart.session import temporary_settings
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import Table
 
 _OWNER_COMMENT = "registered by burdenmart"
-_STANDARD_SQL = ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers")
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
 def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
@@ -35,11 +36,5 @@ def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
 
 def standard_sql(spark: SparkSession, sql: str) -> DataFrame:
     """Read SQL text as a database would: "N_AIH" in double quotes is a column, not a string."""
-    before = {name: spark.conf.get(name) for name in _STANDARD_SQL}
-    try:
-        for name in _STANDARD_SQL:
-            spark.conf.set(name, "true")
+    with temporary_settings(spark, _STANDARD_SQL):
         return spark.sql(sql)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -34,7 +34,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Without a root the store is a trial one, which lasts as long as the application."""
         self.spark = spark
-        self.root = (root or scratch_path(spark)).rstrip("/")
+        self.root = str(root or scratch_path(spark)).rstrip("/")
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"

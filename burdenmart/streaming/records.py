@@ -65,7 +65,7 @@ def stream_stage_admissions(
     path = Delivery(spark, data_dir).rows_path
     landed = arriving_files(spark, path, SIH_LANDING, files_per_batch)
     rows = staging_rows(landed.where(F.col("file_group") == group), study)
-    run_until_caught_up(appending(rows, store, RAW_SIH))
+    run_until_caught_up(spark, appending(rows, store, RAW_SIH))
     return store.read(RAW_SIH).select("file_uf", *FILE_MONTH, *ADMISSION_FIELDS, "data_carga")
 
 
@@ -86,13 +86,13 @@ def stream_distinct_admissions(
     records = (
         drop_null_keys(with_numbers(staged.where(is_admission_number("n_aih"))), PERIOD)
         .withColumn("filed_year", F.when(is_real_month(), F.col("nu_ano")))
-        .select(*list(DISTINCT_ADMISSIONS.columns)[:-1])
+        .select(*(name for name in DISTINCT_ADMISSIONS.columns if name != "batch_id"))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_unseen(store, batch, batch_id)
 
-    run_until_caught_up(per_batch(records, store, DISTINCT_ADMISSIONS, write))
+    run_until_caught_up(spark, per_batch(records, store, DISTINCT_ADMISSIONS, write))
     return store.read_or_empty(DISTINCT_ADMISSIONS).drop(*DISTINCT_ADMISSIONS.partition_by)
 
 

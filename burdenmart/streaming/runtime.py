@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from burdenmart.files import Location
 from burdenmart.operators.joins import join_null_safe
-from burdenmart.session import materialize
+from burdenmart.session import materialize, temporary_settings
 from burdenmart.sources.store import Store, grouped_by_partition, is_one_of, partitions_in
 from burdenmart.sources.tables import RAW_SIH, Table
 
@@ -85,11 +85,19 @@ def upsert(store: Store, table: Table, keys: Sequence[str], changes: DataFrame)
     store.update(table, unchanged.unionByName(changes), touched)
 
 
-def run_until_caught_up(*sinks: DataStreamWriter) -> None:
-    """Run the streams over all input that is there now. If one fails, the others are stopped."""
+def run_until_caught_up(
+    spark: SparkSession, *sinks: DataStreamWriter, state_partitions: int | None = None
+) -> None:
+    """Run the streams over all input that is there now. If one fails, the others are stopped.
+
+    A stream opens a state store for each shuffle partition. For a small state, `state_partitions`
+    spares it the thousands that suit a large cluster's batch jobs.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     queries = []
     try:
-        queries.extend(sink.trigger(availableNow=True).start() for sink in sinks)
+        with temporary_settings(spark, settings):
+            queries.extend(sink.trigger(availableNow=True).start() for sink in sinks)
         for query in queries:
             query.awaitTermination()
     finally:

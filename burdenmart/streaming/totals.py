@@ -33,6 +33,9 @@ from burdenmart.streaming.runtime import (
 )
 from burdenmart.study import SMOKING, Study
 
+# The largest state here has a row per municipality and year: some 60,000.
+STATE_PARTITIONS = 8
+
 DASHBOARD_TOTALS = Table(
     "dashboard_totals",
     {
@@ -100,7 +103,8 @@ def stream_dashboard_totals(
             weighted_sum(parse_amount("val_tot"), "nu_fap").alias("cost"),
         )
     )
-    run_until_caught_up(upserting(totals, store, DASHBOARD_TOTALS, keys))
+    sink = upserting(totals, store, DASHBOARD_TOTALS, keys)
+    run_until_caught_up(spark, sink, state_partitions=STATE_PARTITIONS)
     return store.read_or_empty(DASHBOARD_TOTALS)
 
 
@@ -140,8 +144,10 @@ def stream_weekly_admissions(
         .withColumn("week_year", F.year("week_start"))
     )
     run_until_caught_up(
+        spark,
         upserting(counts, store, WEEKLY_ADMISSIONS, keys),
         appending(rows.where(~is_kind["on_time"]), store, UNTIMELY_ADMISSIONS),
+        state_partitions=STATE_PARTITIONS,
     )
     return store.read_or_empty(WEEKLY_ADMISSIONS).drop("week_year")
 
@@ -171,5 +177,6 @@ def stream_municipal_rates(
         rate = ratio("admissions", "population", per=RATE_BASE)
         return changed.join(population, keys, "left").withColumn("admission_rate", rate)
 
-    run_until_caught_up(upserting(counts, store, MUNICIPAL_RATES, keys, finish=with_rates))
+    sink = upserting(counts, store, MUNICIPAL_RATES, keys, finish=with_rates)
+    run_until_caught_up(spark, sink, state_partitions=STATE_PARTITIONS)
     return store.read_or_empty(MUNICIPAL_RATES)

@@ -41,11 +41,15 @@ class Study:
 
     @classmethod
     def from_json(cls, text: str) -> Study:
-        """Read an object with this class's fields, whose `rules` are objects with a rule's fields."""
+        """Read an object with this class's fields; each of its `rules` is an object too."""
         settings = json.loads(text, parse_float=Decimal)
         rules = tuple(DiseaseRule(**rule) for rule in settings.pop("rules"))
         return cls(rules, **settings)
 
+    @property
+    def years(self) -> range:
+        return range(self.first_year, self.last_year + 1)
+
     @property
     def categories(self) -> list[str]:
         """Every well-formed category (a capital and two digits) that a rule covers."""

@@ -44,9 +44,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for row, (a, b) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert a == b or _are_close(a, b), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-            )
+            assert a == b or _are_close(a, b), f"{name} != {b}: {actual.slice(row, 1).to_pylist()}"
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from burdenmart.sources.tables import FRACTION_RULES
 from tests.builders import admission, body_of, estimate, listed, number, payloads
 
 BAD_NUMBERS = [None, "", "  ", "N/D", "4.5", "1e2", "\t7", "7\n", "٧", "1234567890", "- 1", "7\xa0"]
@@ -162,7 +163,6 @@ def _estimates(chance: random.Random) -> list[dict]:
 
 
 def _fraction_rules() -> list[dict]:
-    names = ("scenario", "first_category", "last_category", "sexo", "min_age", "max_age", "fraction")
     rules = [
         ("narrow", "C34", "C34", "1", 40, 60, Decimal("0.90")),
         ("narrow", "C00", "C99", None, None, 79, Decimal("0.33")),
@@ -171,4 +171,4 @@ def _fraction_rules() -> list[dict]:
         ("wide", "C34", "C34", None, None, None, Decimal("1.00")),
         ("reversed", "J44", "C00", None, None, None, Decimal("0.50")),
     ]
-    return [dict(zip(names, rule), rule_id=at) for at, rule in enumerate(rules)]
+    return [dict(zip(FRACTION_RULES.columns, (at, *rule))) for at, rule in enumerate(rules)]

@@ -23,6 +23,7 @@ def stopped_before(method: str, table: Table, nth: int = 1) -> Iterator[None]:
                 raise InterruptedError("stopped by the test")
         original(store, target, *args)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, method, maybe_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -38,7 +38,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(skewed, labels, setting):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(skewed, labels, how):
-    assert_same_rows(join_lookup(skewed, labels, ["key"], how), skewed.join(labels.table, "key", how))
+    plain = skewed.join(labels.table, "key", how)
+    assert_same_rows(join_lookup(skewed, labels, ["key"], how), plain)
     assert_same_rows(
         join_lookup(skewed, labels, ["key"], how, null_safe=True),
         join_null_safe(skewed, labels.table, ["key"], how),

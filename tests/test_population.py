@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from burdenmart.plans.audits.delivered import check_population_payloads
+from burdenmart.plans.audits.delivery_checks import check_population_payloads
 from burdenmart.plans.ingest import population
 from tests.builders import body_of, estimate, payloads
 from tests.comparing import rows_of

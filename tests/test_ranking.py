@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +39,8 @@ def test_no_members_get_no_keys(spark):
 
 def test_value_positions_agree_with_counting(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("aab"), chance.choice([10, chance.randint(-50, 50)])) for _ in range(500)]
+    values = [chance.choice([10, chance.randint(-50, 50)]) for _ in range(500)]
+    rows = [(chance.choice("aab"), value) for value in values]
     positions = ranking.value_positions(frame(spark, "g string, x int", rows), ["g"], "x", 10)
     groups = {name: [x for g, x in rows if g == name] for name in "ab"}
     assert rows_of(positions) == [
@@ -46,6 +49,17 @@ def test_value_positions_agree_with_counting(spark):
     ]
 
 
+def test_exact_quantiles_agree_with_sorting(spark):
+    chance = random.Random(3)
+    groups = {size: sorted(chance.randint(-30, 30) for _ in range(size)) for size in range(1, 40)}
+    df = frame(spark, "g int, x int", [(g, x) for g, values in groups.items() for x in values])
+    shares = {"third": Fraction(1, 3), "median": Fraction(1, 2), "top": Fraction(1)}
+    assert rows_of(ranking.exact_quantiles(df, ["g"], "x", shares, 7)) == [
+        (n, n, *(values[math.ceil(share * n) - 1] for share in shares.values()))
+        for n, values in groups.items()
+    ]
+
+
 def test_only_the_year_directly_before_is_the_previous_one(spark):
     rows = [(None, 2011, 1), (None, 2012, None), (None, 2013, 3), (None, 2015, 5), ("a", 2012, 9)]
     df = frame(spark, "g string, nu_ano int, n int", rows)

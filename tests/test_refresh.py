@@ -41,7 +41,8 @@ def test_a_refresh_equals_a_rebuild_but_keeps_keys_and_unaffected_months(spark,
     assert all(old <= set(store.read(dimension).collect()) for dimension, old in members.items())
     assert rewritten(files, store.path(ADMISSION_FACT)) == {f"Id_calendario={k}" for k in (1, 3, 4)}
     columns = ["nu_ano", "nu_mes", *LOCALITY.attributes, "nu_populacao_estimada"]
-    assert_matches_sql(StoredStar(store).population(*columns), data_dir, spec_sql("fact_population"))
+    population = StoredStar(store).population(*columns)
+    assert_matches_sql(population, data_dir, spec_sql("fact_population"))
 
 
 @pytest.mark.parametrize("step", [("replace_partitions", ADMISSION_FACT), ("append", FACILITY)])

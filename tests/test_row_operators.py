@@ -35,7 +35,8 @@ def test_only_null_keys_are_dropped(spark):
 
 
 def test_year_and_age_limits_are_inclusive(spark):
-    df = frame(spark, "nu_ano int, nu_idade int", [(2010, 35), (2011, 34), (2021, 36), (2022, None)])
+    values = [(2010, 35), (2011, 34), (2021, 36), (2022, None)]
+    df = frame(spark, "nu_ano int, nu_idade int", values)
     assert rows_of(rows.filter_years(df, 2011, 2021), "nu_ano") == [(2011,), (2021,)]
     assert rows_of(rows.filter_min_age(df, 35), "nu_idade") == [(35,), (36,)]
 

@@ -25,7 +25,7 @@ def test_a_reload_rewrites_only_its_months_and_can_be_repeated(spark, data_dir_w
     assert rows_of(store.read(reissues.MISFILED), "file_month", "mes_cmpt") == [(1, "02")]
 
 
-def test_a_reload_goes_by_reporting_month_not_by_the_file_a_row_came_in(spark, data_dir_with, store):
+def test_a_reload_goes_by_reporting_month_not_by_file(spark, data_dir_with, store):
     strays = [landed(1, mes_cmpt="05"), landed(2, mes_cmpt="01"), landed(3, mes_cmpt="01")]
     first = data_dir_with(
         sih_landing=[landed(1), landed(2), *strays], sih_files=[listed(1), listed(2), listed(3)]
@@ -83,7 +83,7 @@ def test_fields_are_compared_as_sets_of_values(spark, data_dir_with):
     assert changes == [(2011, 1, number(2), "changed", "cnes,sexo")]
 
 
-def test_a_repair_keeps_the_first_load_whole_and_then_has_nothing_to_do(spark, data_dir_with, store):
+def test_a_repair_keeps_the_first_load_whole_and_is_needed_once(spark, data_dir_with, store):
     rows = [admission(), admission(), admission(mes_cmpt="02")]
     rows += [admission(data_carga=RELOADED), admission(data_carga=RELOADED, val_tot=" 100.00")]
     data_dir = data_dir_with(raw_sih=rows)

@@ -106,7 +106,8 @@ def test_monthly_files_are_staged_as_they_land(spark, tmp_path, store):
     records.stream_stage_admissions(spark, str(tmp_path), store.root)
     write_landed_file(tmp_path, [landed(2, uf="SP")], without=["raca_cor"])
     staged = records.stream_stage_admissions(spark, str(tmp_path), store.root)
-    assert rows_of(staged, "file_uf", "file_month", "raca_cor") == [("ES", 1, "01"), ("SP", 2, None)]
+    rows = rows_of(staged, "file_uf", "file_month", "raca_cor")
+    assert rows == [("ES", 1, "01"), ("SP", 2, None)]
 
 
 @pytest.mark.parametrize("order", [1, -1])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from burdenmart import DiseaseRule, Store, Study
-from burdenmart.plans.audits.modelled import BrokenStarError, star_integrity
+from burdenmart.plans.audits.star_checks import BrokenStarError, star_integrity
 from burdenmart.plans.audits.readability import JunkValueError
 from burdenmart.plans.reports.dashboards import report_overview
 from burdenmart.plans.warehouse import build, serving
