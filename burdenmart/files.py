@@ -21,10 +21,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def holds_files(self, pattern: str) -> bool:
-        """Whether this is a file, or a folder with entries of its own that match the pattern."""
-        return self.is_file() or bool(self._system.globStatus(self._path.suffix(f"/{pattern}")))
-
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 

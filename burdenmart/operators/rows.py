@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import zip_longest
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from burdenmart.functions.codes import has_prefix
 from burdenmart.functions.parsing import as_column
+from burdenmart.session import materialize
 
 
 def existing_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
@@ -84,6 +86,25 @@ def aggregate_to_grain(
     return df.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
 
 
+def tally_in_one_pass(df: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """For each group of text columns, its distinct values with their `n_rows`, from one scan.
+
+    The groups are stacked in shared columns, which keeps the keys shorter than grouping sets do.
+    """
+    slots = [f"_{index}" for index in range(max(map(len, groups)))]
+
+    def stacked(index: int, group: Sequence[str]) -> Column:
+        values = zip_longest(slots, map(F.col, group), fillvalue=F.lit(""))
+        return F.struct(F.lit(index).alias("_group"), *(value.alias(s) for s, value in values))
+
+    rows = df.select(F.inline(F.array(*(stacked(*numbered) for numbered in enumerate(groups)))))
+    counts = materialize(aggregate_to_grain(rows, rows.columns, {"n_rows": F.count("*")}))
+    return [
+        project_as(counts.where(F.col("_group") == index), dict(zip(group, slots), n_rows="n_rows"))
+        for index, group in enumerate(groups)
+    ]
+
+
 def load_counts(df: DataFrame, by: Sequence[str], **predicates: Column) -> DataFrame:
     """Per group, `rows_read` and the number of rows that pass each named predicate."""
     passing = {name: F.count_if(predicate) for name, predicate in predicates.items()}

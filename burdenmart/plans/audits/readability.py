@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burdenmart.functions.aggregates import sum_where
 from burdenmart.functions.parsing import is_blank, parse_integer
-from burdenmart.operators.rows import drop_sentinels
+from burdenmart.operators.rows import drop_sentinels, union_batches
 from burdenmart.plans.records import NUMERIC_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -23,47 +23,36 @@ class JunkValueError(ValueError):
     """A numeric field holds text that is neither a number nor blank."""
 
 
-class Unreadable(NamedTuple):
-    """How many values of a field are blank and how many are junk."""
-
-    n_blank: int
-    n_junk: int
-
-
-def check_admission_numbers(
-    admissions: DataFrame,
-    numbers: Sequence[str] = tuple(NUMERIC_FIELDS),
-    fail_on_junk: bool = False,
-) -> dict[str, Unreadable]:
-    """Log and return the unreadable values of the fields behind the given numeric columns."""
-    return _check(admissions, dict(NUMERIC_FIELDS[name] for name in numbers), fail_on_junk)
+def check_admission_numbers(tallies: Iterable[DataFrame], fail_on_junk: bool = False) -> None:
+    """Log how many rows are blank or junk in each numeric field that a tally of records has."""
+    _report(tallies, dict(NUMERIC_FIELDS.values()), fail_on_junk)
 
 
 def check_population_values(
-    census: DataFrame, sentinels: Sequence[str] = NO_ESTIMATE, fail_on_junk: bool = False
-) -> dict[str, Unreadable]:
-    """Log and return the unreadable years and values of the estimates that claim to be known."""
-    known = drop_sentinels(census, "v", sentinels)
-    return _check(known, {"d2c": parse_integer, "v": parse_integer}, fail_on_junk)
-
-
-def _check(
-    rows: DataFrame, parsers: Mapping[str, Callable[[str], Column]], fail_on_junk: bool
-) -> dict[str, Unreadable]:
-    counts = rows.agg(
-        *(
-            F.struct(F.count_if(is_blank(field)), F.count("*") - F.count(parse(field))).alias(field)
-            for field, parse in parsers.items()
+    census: DataFrame, fail_on_junk: bool = False, sentinels: Sequence[str] = NO_ESTIMATE
+) -> None:
+    """Log the unreadable years and values among the estimates that claim to be known."""
+    known = drop_sentinels(census, "v", sentinels).withColumn("n_rows", F.lit(1))
+    _report([known], {"d2c": parse_integer, "v": parse_integer}, fail_on_junk)
+
+
+def _report(
+    tallies: Iterable[DataFrame], parsers: Mapping[str, Callable[[str], Column]], fail_on_junk: bool
+) -> None:
+    unreadable = [
+        tally.where(parsers[field](field).isNull()).select(
+            F.lit(field).alias("field"), is_blank(field).alias("is_blank"), "n_rows"
         )
-    ).first()
-    found = {
-        field: Unreadable(n_blank, n_unreadable - n_blank)
-        for field, (n_blank, n_unreadable) in zip(parsers, counts)
-        if n_unreadable
-    }
-    for field, unreadable in found.items():
-        logger.warning("%s: %d blank and %d non-numeric values read as null", field, *unreadable)
-    junk = {field: unreadable.n_junk for field, unreadable in found.items() if unreadable.n_junk}
+        for tally in tallies
+        for field in tally.columns
+        if field in parsers
+    ]
+    if not unreadable:
+        return
+    kinds = (sum_where("n_rows", kind) for kind in (F.col("is_blank"), ~F.col("is_blank")))
+    counts = sorted(union_batches(unreadable).groupBy("field").agg(*kinds).collect())
+    for row in counts:
+        logger.warning("%s: %d blank and %d non-numeric values read as null", *row)
+    junk = {field: n_junk for field, _, n_junk in counts if n_junk}
     if junk and fail_on_junk:
         raise JunkValueError(f"rows with non-numeric text, by field: {junk}")
-    return found

@@ -39,6 +39,8 @@ from burdenmart.study import SMOKING, Study
 
 FACT_MEASURES = ("qt_internacoes", "qt_mortes", "qt_dias_permanencia", "vl_total")
 
+Codes = Mapping[Table, DataFrame]
+
 
 @dataclass(frozen=True)
 class StarBuilder:
@@ -55,34 +57,36 @@ class StarBuilder:
     unique_keys: bool = False
     fail_on_junk: bool = False
 
-    def replace_dimension(self, dimension: Dimension, admissions: DataFrame) -> None:
-        """Store a dimension under fresh keys. Facts that hold its old keys become unreadable."""
-        keyed = add_surrogate_key(
-            self.members(dimension, admissions), dimension.key, dimension.attributes
-        )
-        for fact in FACTS:
-            if dimension in dimensions_of(fact) and self.store.has(fact):
-                self.store.invalidate(fact, "its dimensions were rebuilt; rebuild it too")
-        self.store.replace(dimension, keyed)
+    def replace_dimension(self, dimension: Dimension) -> DataFrame:
+        """Store one dimension under fresh keys and return it."""
+        self._store_dimensions([dimension], self.checked_codes(self.admissions(), [dimension]))
+        return self.store.read(dimension)
 
     def replace_facts(self, facts: Sequence[Table], admissions: DataFrame | None = None) -> None:
-        """Store the facts' dimensions, then the facts with the keys read back from them."""
+        """Store the facts' dimensions, then the facts with the keys read back from them.
+
+        The admissions are read twice: once for their codes and once for the admission fact.
+        """
         spark = self.store.spark
         admissions = self.admissions() if admissions is None else admissions
         needed = [d for d in DIMENSIONS if any(d in dimensions_of(fact) for fact in facts)]
-        checks = [partial(self._check_input, fact, admissions) for fact in facts]
-        rebuilds = [partial(self.replace_dimension, dimension, admissions) for dimension in needed]
-        if self.fail_on_junk:
-            run_together(spark, *checks)
-            run_together(spark, *rebuilds)
-        else:
-            run_together(spark, *rebuilds, *checks)
-        dimensions = stored_dimensions(self.store, needed)
-        writes = (partial(self._replace_fact, fact, admissions, dimensions) for fact in facts)
-        run_together(spark, *writes)
+        tallied = [*needed, ADMISSION_FACT] if ADMISSION_FACT in facts else needed
+        checks = [partial(self.checked_codes, admissions, tallied)]
+        if POPULATION_FACT in facts:
+            checks.append(partial(check_population_values, self.census(), self.fail_on_junk))
+        codes, *_ = run_together(spark, *checks)
+        self._store_dimensions(needed, codes)
+        stored = stored_dimensions(self.store, needed)
+        run_together(spark, *(partial(self._store_fact, f, admissions, stored) for f in facts))
+
+    def checked_codes(self, admissions: DataFrame, tables: Sequence[Table]) -> Codes:
+        """The codes that some tables are made from, after reporting the unreadable ones."""
+        codes = members.observed_codes(admissions, tables)
+        check_admission_numbers(codes.values(), self.fail_on_junk)
+        return codes
 
     def members(self, dimension: Dimension, admissions: DataFrame) -> DataFrame:
-        """The members, without keys, that some admissions give a dimension."""
+        """The members, without keys, that some admissions or their codes give a dimension."""
         if dimension is CALENDAR:
             return members.calendar_members(admissions)
         if dimension is PATIENT:
@@ -99,13 +103,20 @@ class StarBuilder:
     def census(self) -> DataFrame:
         return staged_population(self.store.spark, self.data_dir)
 
-    def _check_input(self, fact: Table, admissions: DataFrame) -> None:
-        if fact is ADMISSION_FACT:
-            check_admission_numbers(admissions, fail_on_junk=self.fail_on_junk)
-        else:
-            check_population_values(self.census(), fail_on_junk=self.fail_on_junk)
+    def _store_dimensions(self, dimensions: Sequence[Dimension], codes: Codes) -> None:
+        """Facts that hold the dimensions' old keys become unreadable."""
+        for fact in FACTS:
+            if set(dimensions) & set(dimensions_of(fact)) and self.store.exists(fact):
+                self.store.invalidate(fact, "its dimensions were rebuilt; rebuild it too")
+
+        def replace(dimension: Dimension) -> None:
+            found = self.members(dimension, codes[dimension])
+            keyed = add_surrogate_key(found, dimension.key, dimension.attributes)
+            self.store.replace(dimension, keyed)
+
+        run_together(self.store.spark, *(partial(replace, dimension) for dimension in dimensions))
 
-    def _replace_fact(
+    def _store_fact(
         self, fact: Table, admissions: DataFrame, dimensions: Mapping[Dimension, Lookup]
     ) -> None:
         if fact is ADMISSION_FACT:
@@ -118,22 +129,21 @@ class StarBuilder:
 def dim_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the calendar from the reporting months seen in staging, with chronological keys."""
     builder = StarBuilder(data_dir, Store(spark, store_dir))
-    return sort_periods(_rebuild(builder, CALENDAR, checked_numbers=PERIOD))
+    return sort_periods(builder.replace_dimension(CALENDAR))
 
 
 def dim_patient(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
 ) -> DataFrame:
     """Rebuild the patient profiles: age, sex, race and age band, from the study's lowest age."""
-    builder = StarBuilder(data_dir, Store(spark, store_dir), study)
-    return _rebuild(builder, PATIENT, checked_numbers=["nu_idade"])
+    return StarBuilder(data_dir, Store(spark, store_dir), study).replace_dimension(PATIENT)
 
 
 def dim_diagnosis(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
 ) -> DataFrame:
     """Rebuild the diagnoses, each with its disease group and attributable fraction."""
-    return _rebuild(StarBuilder(data_dir, Store(spark, store_dir), study), DIAGNOSIS)
+    return StarBuilder(data_dir, Store(spark, store_dir), study).replace_dimension(DIAGNOSIS)
 
 
 def dim_locality(
@@ -141,7 +151,7 @@ def dim_locality(
 ) -> DataFrame:
     """Rebuild the municipalities of residence, named from the population estimates."""
     builder = StarBuilder(data_dir, Store(spark, store_dir), unique_keys=unique_keys)
-    return _rebuild(builder, LOCALITY)
+    return builder.replace_dimension(LOCALITY)
 
 
 def dim_facility(
@@ -149,7 +159,7 @@ def dim_facility(
 ) -> DataFrame:
     """Rebuild the facilities, each with the state in which it treated patients."""
     builder = StarBuilder(data_dir, Store(spark, store_dir), unique_keys=unique_keys)
-    return _rebuild(builder, FACILITY)
+    return builder.replace_dimension(FACILITY)
 
 
 def fact_admissions(
@@ -225,14 +235,3 @@ def _measure_sums() -> dict[str, Column]:
         "stay_days": F.sum("qt_dias_permanencia"),
         "cost": sum_money("vl_total"),
     }
-
-
-def _rebuild(
-    builder: StarBuilder, dimension: Dimension, checked_numbers: Sequence[str] = ()
-) -> DataFrame:
-    admissions = builder.admissions()
-    steps = [partial(builder.replace_dimension, dimension, admissions)]
-    if checked_numbers:
-        steps.append(partial(check_admission_numbers, admissions, checked_numbers))
-    run_together(builder.store.spark, *steps)
-    return builder.store.read(dimension)

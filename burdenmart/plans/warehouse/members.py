@@ -1,20 +1,36 @@
 """The members of the five dimensions, as pure functions of the staging tables.
 
 A dimension lists what staging shows, whatever the year, so members without facts are normal. Each
-function first reduces the admissions to their distinct raw codes and decodes only those.
+function takes admissions, or just their `observed_codes`, and decodes only the distinct codes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenmart.functions.codes import label_part, override_by_prefix
 from burdenmart.functions.labels import age_band, decode_race, decode_sex, month_name, month_quarter
-from burdenmart.functions.parsing import parse_integer
+from burdenmart.functions.parsing import AMOUNT_FORM, parse_integer
 from burdenmart.operators.lookups import PERIOD, enrich_by_code_prefix
-from burdenmart.operators.rows import distinct_members, drop_null_keys, filter_min_age
+from burdenmart.operators.rows import (
+    distinct_members,
+    drop_null_keys,
+    filter_min_age,
+    tally_in_one_pass,
+)
 from burdenmart.plans.records import with_disease
+from burdenmart.sources.tables import (
+    ADMISSION_FACT,
+    CALENDAR,
+    DIAGNOSIS,
+    FACILITY,
+    LOCALITY,
+    PATIENT,
+    Table,
+)
 from burdenmart.study import Study
 
 # The federal district is one municipality, but admissions code its districts separately.
@@ -22,10 +38,30 @@ FEDERAL_DISTRICT_PREFIX = "530"
 FEDERAL_DISTRICT_NAME = "Brasília"
 FEDERAL_DISTRICT_STATE = "DF"
 
+# The staged fields that each table is made from, beyond those that it gets through its members.
+SOURCE_FIELDS = {
+    CALENDAR: ("ano_cmpt", "mes_cmpt"),
+    PATIENT: ("idade", "sexo", "raca_cor"),
+    LOCALITY: ("munic_res",),
+    DIAGNOSIS: ("diag_princ",),
+    FACILITY: ("cnes", "munic_mov"),
+    ADMISSION_FACT: ("morte", "dias_perm", "val_tot"),
+}
+
+
+def observed_codes(admissions: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """The values that occur in each table's source fields, counted in one pass over staging.
+
+    Readable costs are nearly all different and say nothing about quality, so they count as one.
+    """
+    cost = F.when(F.col("val_tot").rlike(AMOUNT_FORM), "0").otherwise(F.col("val_tot"))
+    groups = [SOURCE_FIELDS[table] for table in tables]
+    return dict(zip(tables, tally_in_one_pass(admissions.withColumn("val_tot", cost), groups)))
+
 
 def calendar_members(admissions: DataFrame) -> DataFrame:
     """The reporting months that occur. Gaps are not filled and impossible months stay."""
-    codes = admissions.select("ano_cmpt", "mes_cmpt").distinct()
+    codes = admissions.select(*SOURCE_FIELDS[CALENDAR]).distinct()
     numbers = {"nu_ano": parse_integer("ano_cmpt"), "nu_mes": parse_integer("mes_cmpt")}
     return drop_null_keys(distinct_members(codes, numbers), PERIOD).withColumns(
         {"no_mes": month_name("nu_mes"), "nu_trimestre": month_quarter("nu_mes")}
@@ -34,7 +70,7 @@ def calendar_members(admissions: DataFrame) -> DataFrame:
 
 def patient_members(admissions: DataFrame, study: Study) -> DataFrame:
     """The profiles of age, sex and race that occur. All unknown codes share one label."""
-    codes = admissions.select("idade", "sexo", "raca_cor").distinct()
+    codes = admissions.select(*SOURCE_FIELDS[PATIENT]).distinct()
     profiles = filter_min_age(distinct_members(codes, patient_profile()), study.min_age)
     return profiles.withColumn("desc_faixa_etaria", age_band("nu_idade"))
 
@@ -56,7 +92,7 @@ def diagnosis_members(admissions: DataFrame, study: Study) -> DataFrame:
 
 def locality_members(admissions: DataFrame, census: DataFrame) -> DataFrame:
     """The municipalities of residence, once per label that the census gives them."""
-    codes = drop_null_keys(admissions.select("munic_res"), ["munic_res"]).distinct()
+    codes = drop_null_keys(admissions.select(*SOURCE_FIELDS[LOCALITY]), ["munic_res"]).distinct()
     name = override_by_prefix(
         "munic_res", FEDERAL_DISTRICT_PREFIX, FEDERAL_DISTRICT_NAME, label_part("d1n", 1)
     )
@@ -68,7 +104,7 @@ def locality_members(admissions: DataFrame, census: DataFrame) -> DataFrame:
 
 def facility_members(admissions: DataFrame, census: DataFrame) -> DataFrame:
     """The facilities, once per state in which they treated patients; null for an unknown place."""
-    codes = drop_null_keys(admissions.select("cnes", "munic_mov"), ["cnes"]).distinct()
+    codes = drop_null_keys(admissions.select(*SOURCE_FIELDS[FACILITY]), ["cnes"]).distinct()
     return distinct_members(
         enrich_by_code_prefix(codes, census, "munic_mov"),
         {"cd_cnes": "cnes", "no_uf": _state_of("munic_mov")},

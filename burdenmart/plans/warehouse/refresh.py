@@ -13,7 +13,6 @@ from burdenmart.operators.joins import Lookup, join_lookup, join_null_safe
 from burdenmart.operators.lookups import PERIOD, lookup_period_key
 from burdenmart.operators.ranking import add_surrogate_key
 from burdenmart.operators.rows import union_batches
-from burdenmart.plans.audits.readability import check_admission_numbers
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.warehouse.build import FACT_MEASURES, StarBuilder, fact_totals
 from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
@@ -52,7 +51,7 @@ def extend_facility_dimension(
     store = Store(spark, store_dir)
     builder = StarBuilder(data_dir, store, study)
     if not store.has(FACILITY):
-        builder.replace_dimension(FACILITY, builder.admissions())
+        builder.replace_dimension(FACILITY)
     last_old_key = _last_key(store, FACILITY)
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
     store.append(FACILITY, new_members(builder, FACILITY, delivered))
@@ -92,11 +91,8 @@ def apply_increment(builder: StarBuilder, increment: DataFrame) -> None:
     the same months.
     """
     store, spark = builder.store, builder.store.spark
-    *found, _ = run_together(
-        spark,
-        *(partial(new_members, builder, dimension, increment) for dimension in DIMENSIONS),
-        partial(check_admission_numbers, increment, fail_on_junk=builder.fail_on_junk),
-    )
+    codes = builder.checked_codes(increment, [*DIMENSIONS, ADMISSION_FACT])
+    found = run_together(spark, *(partial(new_members, builder, d, codes[d]) for d in DIMENSIONS))
     additions = dict(zip(DIMENSIONS, found))
     extended = (store.read(dimension).unionByName(new) for dimension, new in additions.items())
     lookups = run_together(spark, *(partial(Lookup.of_stored, table) for table in extended))

@@ -25,6 +25,7 @@ def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
     root = Location(spark, store.root).absolute()
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{root}}", root=root)
     for table in tables:
+        store.require_usable(table)
         name = f"`{schema}`.`{table.name}`"
         if spark.catalog.tableExists(name):
             if spark.catalog.getTable(name).description != _OWNER_COMMENT:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.files import Location
@@ -23,12 +23,17 @@ class UnusableTableError(RuntimeError):
     """A table is half written or no longer fits the tables it was built from."""
 
 
+class ForeignTableError(RuntimeError):
+    """A table was not written through a store, and so is not written to through one."""
+
+
 class Store:
     """Tables named `<root>/<table>.parquet`, each a single file or a folder of files.
 
     Inputs and outputs share this layout, so one job's store can be the next job's data folder.
-    Parquet folders can't be swapped atomically. A note under `<root>/_status` therefore marks a
-    table while it is being replaced, and reading it fails instead of returning part of its rows.
+    Each table written here has a note under `<root>/_status`; one without a note is only ever
+    read. Parquet folders can't be swapped atomically, so the note also marks a table while it is
+    being replaced, and reading it then fails instead of returning part of its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -48,50 +53,36 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; one that its files lack is null."""
-        if status := self._status(table):
-            raise UnusableTableError(f"{self.path(table)}: {status['problem']}")
+        self.require_usable(table)
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
         return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._no_rows(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+    def require_usable(self, table: Table) -> None:
+        if status := self._status(table):
+            raise UnusableTableError(f"{self.path(table)}: {status['problem']}")
+
+    def invalidate(self, table: Table, problem: str) -> None:
+        """Make reads of the table fail with `problem` until it is replaced."""
+        self._set_status(table, {"problem": problem})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table. `rows` must not be read from it; see `update` for that."""
-        writer = self._writer(table, rows)
+        rows = table.conform(rows)
         self.invalidate(table, "it is being replaced, or that job stopped; run the job again")
-        writer.mode("overwrite").parquet(self.path(table))
+        self._write(table, rows, "overwrite")
         self._set_status(table, {})
 
-    def invalidate(self, table: Table, problem: str) -> None:
-        """Make reads of the table fail with `problem` until it is replaced."""
-        self._set_status(table, {"problem": problem})
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._claim(table)
+        self._write(table, table.conform(rows), "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add the partitions that occur in `rows`, in place of stored ones. Others stay."""
-        self._require_partitions(table)
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-
-    def empty_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
-        """Replace those of the partitions that are stored by partitions without rows."""
-        for values in partitions:
-            names = (_NULL_PARTITION if value is None else value for value in values)
-            steps = (f"{column}={name}" for column, name in zip(table.partition_by, names))
-            folder = "/".join([self.path(table), *steps])
-            if Location(self.spark, folder).exists():
-                no_rows = self._no_rows(table).drop(*table.partition_by)
-                no_rows.write.mode("overwrite").parquet(folder)
-
-    def open_for_update(self, table: Table) -> bool:
-        """Finish an `update` that was stopped, and tell whether the table is there."""
-        status = self._status(table)
-        if "pending" in status:
-            self._apply_update(table, status["pending"])
-        return self.has(table)
+        self._claim(table)
+        self._write(table, table.conform(rows), "overwrite", only_partitions=True)
 
     def update(
         self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None
@@ -101,44 +92,60 @@ class Store:
         `rows` may be computed from the table itself: they go to a side table first, from which
         `open_for_update` completes a swap that was stopped halfway.
         """
-        if partitions is not None:
-            self._require_partitions(table)
-            if not partitions:
-                return
+        if partitions is not None and not partitions:
+            return
+        self._claim(table)
         self.replace(_side_table(table), rows)
         problem = "it is being updated, or that job stopped; run the job again"
         self._set_status(table, {"problem": problem, "pending": partitions})
-        self._apply_update(table, partitions)
+        self._swap_in(table, partitions)
 
-    def _apply_update(self, table: Table, partitions: Sequence[Partition] | None) -> None:
+    def open_for_update(self, table: Table) -> bool:
+        """Finish an `update` that was stopped, and tell whether the table is there."""
+        status = self._status(table)
+        if "pending" in status:
+            self._swap_in(table, status["pending"])
+        return self.has(table)
+
+    def _swap_in(self, table: Table, partitions: Sequence[Partition] | None) -> None:
         rows = self.read(_side_table(table))
-        if partitions is None:
-            self._writer(table, rows).mode("overwrite").parquet(self.path(table))
-        else:
-            self.replace_partitions(table, rows)
-            filled = set(partitions_in(rows, table))
-            self.empty_partitions(table, {tuple(values) for values in partitions} - filled)
+        self._write(table, rows, "overwrite", only_partitions=partitions is not None)
+        if partitions is not None:
+            for emptied in set(map(tuple, partitions)) - set(partitions_in(rows, table)):
+                no_rows = self._no_rows(table).drop(*table.partition_by)
+                no_rows.write.parquet(self._partition_path(table, emptied), "overwrite")
         self._set_status(table, {})
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        if Location(self.spark, f"{self.path(table)}/_spark_metadata").exists():
-            raise ValueError(f"{self.path(table)} is kept by a stream; batch jobs can only read it")
-        writer = table.conform(rows).write.option("partitionOverwriteMode", "static")
-        return writer.partitionBy(*table.partition_by)
+    def _write(
+        self, table: Table, rows: DataFrame, mode: str, only_partitions: bool = False
+    ) -> None:
+        scope = "dynamic" if only_partitions else "static"
+        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer.partitionBy(*table.partition_by).parquet(self.path(table), mode)
 
-    def _require_partitions(self, table: Table) -> None:
-        if Location(self.spark, self.path(table)).holds_files("*.parquet"):
-            raise ValueError(f"{self.path(table)} is not split by {table.partition_by}")
+    def _partition_path(self, table: Table, values: Partition) -> str:
+        names = (_NULL_PARTITION if value is None else value for value in values)
+        steps = (f"{column}={name}" for column, name in zip(table.partition_by, names))
+        return "/".join([self.path(table), *steps])
 
     def _no_rows(self, table: Table) -> DataFrame:
         return small_table(self.spark, [], table.schema)
 
+    def _claim(self, table: Table) -> None:
+        self.require_usable(table)
+        self._set_status(table, {})
+
+    def _note(self, table: Table) -> Location:
+        return Location(self.spark, f"{self.root}/_status/{table.name}.json")
+
     def _status(self, table: Table) -> dict:
-        note = Location(self.spark, f"{self.root}/_status/{table.name}.json")
+        note = self._note(table)
         return json.loads(note.read_text() or "{}") if note.exists() else {}
 
     def _set_status(self, table: Table, status: dict) -> None:
-        note = Location(self.spark, f"{self.root}/_status/{table.name}.json")
+        note = self._note(table)
+        if not note.exists() and self.exists(table):
+            raise ForeignTableError(f"{self.path(table)} belongs to a stream or to another tool")
         note.write_text(json.dumps(status))
 
 

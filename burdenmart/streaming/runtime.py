@@ -16,7 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from burdenmart.files import Location
 from burdenmart.operators.joins import join_null_safe
 from burdenmart.session import materialize, temporary_settings
-from burdenmart.sources.store import Store, grouped_by_partition, is_one_of, partitions_in
+from burdenmart.sources.store import (
+    ForeignTableError,
+    Store,
+    grouped_by_partition,
+    is_one_of,
+    partitions_in,
+)
 from burdenmart.sources.tables import RAW_SIH, Table
 
 FILES_PER_BATCH = 10_000
@@ -42,7 +48,7 @@ def appending(rows: DataFrame, store: Store, table: Table) -> DataStreamWriter:
     """A sink that appends to a table. Readers see only the files of committed batches."""
     path = store.path(table)
     if store.exists(table) and not Location(store.spark, f"{path}/_spark_metadata").exists():
-        raise ValueError(f"{path} was written by a batch job; a stream would hide its rows")
+        raise ForeignTableError(f"{path} was not written by a stream, which would hide its rows")
     writer = _writer(table.conform(rows), store, table).format("parquet").option("path", path)
     return writer.partitionBy(*table.partition_by)
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from burdenmart import Store
+from burdenmart.session import small_table
 from burdenmart.sources.tables import Table
 
 
@@ -27,3 +28,10 @@ def stopped_before(method: str, table: Table, nth: int = 1) -> Iterator[None]:
         patch.setattr(Store, method, maybe_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def lose_partition(store: Store, table: Table, folder: str) -> None:
+    """Leave a partition as a stop between taking out its old rows and adding the new would."""
+    path = f"{store.path(table)}/{folder}"
+    no_rows = small_table(store.spark, [], table.schema).drop(*table.partition_by)
+    no_rows.write.parquet(path, "overwrite")

@@ -10,6 +10,7 @@ from burdenmart.plans.ingest.admissions import (
     resume_ingest,
     stage_admissions,
 )
+from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.sources.landing import Delivery, scan_admissions
 from burdenmart.sources.tables import RAW_SIH
 from burdenmart.specs import spec_sql
@@ -82,12 +83,15 @@ def test_a_restart_gives_what_an_unbroken_run_gives(spark, dirty_dir, store, ste
     assert_matches_sql(summary, dirty_dir, spec_sql("resume_ingest"))
 
 
-def test_a_half_finished_month_that_then_fails_leaves_no_rows(spark, data_dir_with, store):
-    sound = data_dir_with(sih_landing=[landed(1)], sih_files=[listed(1)])
-    damaged = data_dir_with(sih_landing=[landed(1)], sih_files=[listed(1, damaged=True)])
-    with stopped_before("append", LOAD_LOG):
-        stage_admissions(spark, sound, store.root)
-    assert stage_admissions(spark, damaged, store.root).isEmpty()
+def test_a_missing_or_failed_month_leaves_stored_rows_alone(spark, data_dir_with, store):
+    data_dir = data_dir_with(
+        raw_sih=[landed(1), landed(2)],
+        sih_landing=[landed(1, val_tot="7")],
+        sih_files=[listed(1, damaged=True)],
+    )
+    open_staging(store, data_dir)
+    staged = stage_admissions(spark, data_dir, store.root)
+    assert rows_of(staged, "mes_cmpt", "val_tot") == [("01", "100.00"), ("02", "100.00")]
 
 
 def test_a_month_loaded_for_some_states_is_not_taken_for_done(spark, data_dir_with, store):

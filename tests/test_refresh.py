@@ -60,6 +60,13 @@ def test_the_result_does_not_depend_on_the_date(spark, data_dir_with, loaded_sin
     assert_matches_sql(totals, data_dir, spec_sql("refresh_fact_months"))
 
 
+def test_with_unique_keys_a_known_code_gains_no_member(spark, data_dir_with, store):
+    data_dir = data_dir_with(raw_sih=EARLIER + LATER, raw_ibge=CENSUS)
+    totals = refresh_fact_months(spark, data_dir, store.root, unique_keys=True)
+    assert sum(row.admissions for row in totals.collect()) == len(EARLIER + LATER)
+    assert rows_of(store.read(FACILITY), "cd_cnes") == [("A",), ("B",), ("C",)]
+
+
 def test_new_facilities_get_the_next_keys_once(spark, data_dir_with, store):
     places = [("B", "320001"), ("B", "350001"), ("A", "320001"), ("C", "777777")]
     data_dir = data_dir_with(

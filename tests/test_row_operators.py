@@ -63,6 +63,13 @@ def test_members_are_distinct_after_decoding(spark):
     assert rows_of(rows.distinct_members(df, {"label": F.upper("code")})) == [("A",), (None,)]
 
 
+def test_one_pass_tallies_each_group_of_columns(spark):
+    df = frame(spark, "a string, b string", [("x", None), ("x", ""), (None, ""), ("x", "")])
+    pairs, singles = rows.tally_in_one_pass(df, [["a", "b"], ["a"]])
+    assert rows_of(pairs) == [("x", "", 2), ("x", None, 1), (None, "", 1)]
+    assert (singles.columns, rows_of(singles)) == (["a", "n_rows"], [("x", 3), (None, 1)])
+
+
 def test_load_counts_count_all_rows_and_those_that_pass(spark):
     df = frame(spark, "file int, n int", [(1, 5), (1, None), (2, 0)])
     assert rows_of(rows.load_counts(df, ["file"], kept=F.col("n") > 0)) == [(1, 2, 1), (2, 1, 0)]

@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from burdenmart.sources.store import UnusableTableError, is_one_of
+from burdenmart.sources.store import ForeignTableError, UnusableTableError, is_one_of
 from burdenmart.sources.tables import INT, MONEY, TEXT, Table
 from tests.builders import frame
 from tests.comparing import rows_of
-from tests.stopping import stopped_before
+from tests.stopping import lose_partition, stopped_before
 
 BY_MONTH = Table("by_month", {"month": INT, "code": TEXT}, partition_by=("month",))
 FLAT = Table("flat", BY_MONTH.columns)
@@ -63,24 +63,35 @@ def test_an_update_of_a_whole_table_may_read_it(store, rows):
 def test_an_update_stopped_after_the_old_rows_went_is_completed(store, rows):
     store.replace(BY_MONTH, rows((1, "a"), (2, "b")))
     changed = store.read(BY_MONTH).where("month = 1").withColumn("code", F.upper("code"))
-    with stopped_before("replace_partitions", BY_MONTH):
+    with stopped_before("_swap_in", BY_MONTH):
         store.update(BY_MONTH, changed, [(1,)])
-    store.empty_partitions(BY_MONTH, [(1,)])
+    lose_partition(store, BY_MONTH, "month=1")
     with pytest.raises(UnusableTableError):
         store.read(BY_MONTH)
     assert store.open_for_update(BY_MONTH)
     assert rows_of(store.read(BY_MONTH)) == [(1, "A"), (2, "b")]
 
 
-def test_partitions_are_not_mixed_into_a_table_without_any(store, rows):
+@pytest.mark.parametrize("write", ["append", "replace", "replace_partitions", "update"])
+def test_a_table_from_another_tool_is_read_but_never_written(store, rows, write):
     rows((1, "a")).write.parquet(store.path(BY_MONTH))
-    with pytest.raises(ValueError, match="not split by"):
-        store.replace_partitions(BY_MONTH, rows((1, "b")))
-    with pytest.raises(ValueError, match="not split by"):
-        store.update(BY_MONTH, rows((1, "b")), [(1,)])
+    with pytest.raises(ForeignTableError):
+        getattr(store, write)(BY_MONTH, rows((1, "b")))
     assert rows_of(store.read(BY_MONTH)) == [(1, "a")]
 
 
+def test_nothing_is_added_to_an_unusable_table(store, rows):
+    store.replace(BY_MONTH, rows((1, "a")))
+    store.invalidate(BY_MONTH, "out of date")
+    with pytest.raises(UnusableTableError, match="out of date"):
+        store.append(BY_MONTH, rows((2, "b")))
+
+
+def test_text_is_converted_to_the_declared_type_with_blanks_as_null(spark, store):
+    store.replace(FLAT, frame(spark, "code string, month string", [("a", " 7"), ("b", " ")]))
+    assert rows_of(store.read(FLAT)) == [(7, "a"), (None, "b")]
+
+
 def test_is_one_of_matches_whole_combinations_and_is_never_null(spark):
     pairs = [(year, month) for year in (2011, 2012, None) for month in (1, 2, None)]
     wanted = [(2011, 1), (2012, 2), (2012, None), (None, None)]

@@ -6,12 +6,13 @@ import random
 import pytest
 
 from burdenmart.plans.ingest.admissions import stage_admissions
+from burdenmart.sources.store import ForeignTableError
 from burdenmart.specs import spec_sql
 from burdenmart.streaming import records, totals
 from tests.builders import estimate, landed, listed, write_file, write_landed_file, write_tables
 from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of, run_sql
 from tests.dirty_data import dirty_tables
-from tests.stopping import stopped_before
+from tests.stopping import lose_partition, stopped_before
 
 STREAMS = {
     records.stream_stage_admissions: ("sih_landing", "streamed_admission_fields"),
@@ -75,9 +76,9 @@ def test_a_stop_in_the_middle_of_an_update_loses_no_group(spark, tmp_path, store
     table, data_dir = totals.DASHBOARD_TOTALS, str(tmp_path)
     for third in range(3):
         arrive("raw_sih", third)
-    with stopped_before("replace_partitions", table):
+    with stopped_before("_swap_in", table):
         totals.stream_dashboard_totals(spark, data_dir, store.root, files_per_batch=1)
-    store.empty_partitions(table, [(2012,)])
+    lose_partition(store, table, "nu_ano=2012")
     result = totals.stream_dashboard_totals(spark, data_dir, store.root)
     assert_matches_sql(result, data_dir, spec_sql("stream_dashboard_totals"))
 
@@ -115,5 +116,5 @@ def test_the_stream_and_the_monthly_load_do_not_share_a_table(spark, data_dir_wi
     data_dir = data_dir_with(sih_landing=[landed()], sih_files=[listed()])
     first, second = [stage_admissions, records.stream_stage_admissions][::order]
     first(spark, data_dir, store.root)
-    with pytest.raises(ValueError, match="stream"):
+    with pytest.raises(ForeignTableError):
         second(spark, data_dir, store.root)
