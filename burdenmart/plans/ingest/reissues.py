@@ -56,6 +56,8 @@ def reload_months(
     A delivered row that reports another month than its file is set aside, since it would
     otherwise wipe out that other month. Only partitions with rows of a reissued month are written.
     """
+    if selection.states is not None:
+        raise ValueError("a month is replaced whole, so reloading some states would lose the rest")
     store = Store(spark, store_dir)
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
     delivered = with_numbers(stamp_load(delivered), *PERIOD)

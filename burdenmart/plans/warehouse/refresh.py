@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burdenmart.operators.joins import Lookup, join_lookup, join_null_safe
@@ -14,19 +14,23 @@ from burdenmart.operators.lookups import PERIOD, lookup_period_key
 from burdenmart.operators.ranking import add_surrogate_key
 from burdenmart.operators.rows import union_batches
 from burdenmart.plans.ingest.admissions import delivered_admissions
+from burdenmart.plans.records import with_numbers
 from burdenmart.plans.warehouse.build import FACT_MEASURES, StarBuilder, fact_totals
 from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
-from burdenmart.plans.warehouse.star import StoredStar
+from burdenmart.plans.warehouse.members import SOURCE_FIELDS
+from burdenmart.plans.warehouse.star import StoredStar, stored_dimensions
 from burdenmart.session import run_together
 from burdenmart.sources.landing import Delivery, Selection
-from burdenmart.sources.store import Store, grouped_by_partition
+from burdenmart.sources.store import Store, grouped_by_partition, is_one_of, partitions_in
 from burdenmart.sources.tables import (
     ADMISSION_FACT,
     CALENDAR,
     DIMENSIONS,
     FACILITY,
+    FILE_MONTH,
     LOCALITY,
     POPULATION_FACT,
+    RAW_SIH,
     Dimension,
 )
 from burdenmart.study import SMOKING, Study
@@ -52,9 +56,8 @@ def extend_facility_dimension(
     builder = StarBuilder(data_dir, store, study)
     if not store.has(FACILITY):
         builder.replace_dimension(FACILITY)
-    last_old_key = _last_key(store, FACILITY)
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
-    store.append(FACILITY, new_members(builder, FACILITY, delivered))
+    last_old_key = append_members(builder, FACILITY, delivered)
     return store.read(FACILITY).withColumn("is_new", F.col(FACILITY.key) > last_old_key)
 
 
@@ -85,59 +88,67 @@ def refresh_fact_months(
 
 
 def apply_increment(builder: StarBuilder, increment: DataFrame) -> None:
-    """Add the members of some newly staged rows and recompute the fact months that they affect.
+    """Add the members of some newly staged rows, then recompute the fact months that are outdated.
 
-    The new members are appended last. Until then a restart finds them new again, and so rewrites
-    the same months.
+    Those months are told from the stored tables alone, so a restart finds whatever a stop left.
     """
-    store, spark = builder.store, builder.store.spark
+    store = builder.store
     codes = builder.checked_codes(increment, [*DIMENSIONS, ADMISSION_FACT])
-    found = run_together(spark, *(partial(new_members, builder, d, codes[d]) for d in DIMENSIONS))
-    additions = dict(zip(DIMENSIONS, found))
-    extended = (store.read(dimension).unionByName(new) for dimension, new in additions.items())
-    lookups = run_together(spark, *(partial(Lookup.of_stored, table) for table in extended))
-    dimensions = dict(zip(DIMENSIONS, lookups))
-
-    months = _affected_months(builder, increment, dimensions[CALENDAR], additions)
-    logger.info("rewriting %d months of %s", len(months), ADMISSION_FACT.name)
-    affected = dimensions[CALENDAR].where(F.col(CALENDAR.key).isin(months))
-    records = countable_admissions(builder.admissions(), builder.study)
-    rows = admission_fact(join_lookup(records, affected, PERIOD, "left_semi"), dimensions)
+    run_together(store.spark, *(partial(append_members, builder, d, codes[d]) for d in DIMENSIONS))
+    dimensions = stored_dimensions(store, DIMENSIONS)
+
+    keys = _outdated_months(store, countable_admissions(increment, builder.study), dimensions)
+    logger.info("recomputing %d months of %s", len(keys), ADMISSION_FACT.name)
+    months = dimensions[CALENDAR].where(F.col(CALENDAR.key).isin(keys))
+    rows = admission_fact(_records_of(builder, months), dimensions)
     store.replace_partitions(ADMISSION_FACT, grouped_by_partition(rows, ADMISSION_FACT))
     if store.exists(POPULATION_FACT):
         store.replace(POPULATION_FACT, population_fact(builder.census(), dimensions))
-    run_together(spark, *(partial(store.append, table, new) for table, new in additions.items()))
 
 
-def new_members(builder: StarBuilder, dimension: Dimension, admissions: DataFrame) -> DataFrame:
-    """The admissions' members that the stored dimension lacks, keyed after its last key."""
-    store = builder.store
-    candidates = builder.members(dimension, admissions)
+def append_members(builder: StarBuilder, dimension: Dimension, admissions: DataFrame) -> int:
+    """Store the admissions' members that a dimension lacks; return its last key before that."""
+    stored = builder.store.read(dimension)
+    last_key = stored.agg(F.max(dimension.key)).first()[0] or 0
     by_code = builder.unique_keys and dimension in CODES_WITH_SEVERAL_MEMBERS
     identity = [CODES_WITH_SEVERAL_MEMBERS[dimension]] if by_code else dimension.attributes
-    unknown = join_null_safe(candidates, store.read(dimension), identity, "left_anti")
-    start = _last_key(store, dimension) + 1
-    return add_surrogate_key(unknown, dimension.key, dimension.attributes, start)
-
-
-def _last_key(store: Store, dimension: Dimension) -> int:
-    return store.read(dimension).agg(F.max(dimension.key)).first()[0] or 0
+    unknown = join_null_safe(builder.members(dimension, admissions), stored, identity, "left_anti")
+    keyed = add_surrogate_key(unknown, dimension.key, dimension.attributes, start=last_key + 1)
+    builder.store.append(dimension, keyed)
+    return last_key
 
 
-def _affected_months(
-    builder: StarBuilder,
-    increment: DataFrame,
-    calendar: Lookup,
-    additions: Mapping[Dimension, DataFrame],
+def _outdated_months(
+    store: Store, new_records: DataFrame, dimensions: Mapping[Dimension, Lookup]
 ) -> list[int]:
-    """Calendar keys of the months with new rows, or with rows of a code that gained a member."""
-    store = builder.store
-    periods = countable_admissions(increment, builder.study).select(*PERIOD).distinct()
-    months = [lookup_period_key(periods, calendar).select(CALENDAR.key)]
-    fact = store.read(ADMISSION_FACT)
+    """Calendar keys of the months that have new records, no fact rows, or too few.
+
+    A month has too few if it shows a code under only some of the members that the code has now.
+    """
+    month, fact = CALENDAR.fact_key, store.read(ADMISSION_FACT)
+    calendar = dimensions[CALENDAR].rename({CALENDAR.key: month})
+    outdated = [
+        lookup_period_key(new_records.select(*PERIOD).distinct(), calendar),
+        calendar.table.join(fact.select(month).distinct(), month, "left_anti"),
+    ]
     for dimension, code in CODES_WITH_SEVERAL_MEMBERS.items():
-        siblings = store.read(dimension).join(additions[dimension], code, "left_semi")
-        keys = Lookup.of_stored(siblings.select(F.col(dimension.key).alias(dimension.fact_key)))
-        rows = join_lookup(fact, keys, [dimension.fact_key], "left_semi")
-        months.append(rows.select(F.col(CALENDAR.fact_key).alias(CALENDAR.key)))
-    return [key for (key,) in union_batches(months).distinct().collect()]
+        members = dimensions[dimension].table.withColumnRenamed(dimension.key, dimension.fact_key)
+        members = members.withColumn("n_members", F.count("*").over(Window.partitionBy(code)))
+        shared = Lookup.of_stored(members.where(F.col("n_members") > 1))
+        outdated.append(
+            join_lookup(fact, shared, [dimension.fact_key])
+            .groupBy(month, code, "n_members")
+            .agg(F.count_distinct(dimension.fact_key).alias("n_shown"))
+            .where(F.col("n_shown") < F.col("n_members"))
+        )
+    keys = union_batches(rows.select(month) for rows in outdated).distinct()
+    return [key for (key,) in keys.collect()]
+
+
+def _records_of(builder: StarBuilder, months: Lookup) -> DataFrame:
+    """The countable records of some months, read only from the partitions that hold any."""
+    staged = builder.admissions()
+    spellings = staged.select(*SOURCE_FIELDS[CALENDAR], *FILE_MONTH).distinct()
+    holders = partitions_in(join_lookup(with_numbers(spellings, *PERIOD), months, PERIOD), RAW_SIH)
+    records = countable_admissions(staged.where(is_one_of(FILE_MONTH, holders)), builder.study)
+    return join_lookup(records, months, PERIOD, "left_semi")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +105,13 @@ def _inspect_files(files: DataFrame) -> DataFrame:
     """Have the executors read each file's footer, which lists its fields or is damaged."""
 
     def field_names(uri: str) -> list[str] | None:
-        try:
-            return [name.upper() for name in pq.read_schema(uri.removeprefix("file:")).names]
-        except (pa.ArrowInvalid, OSError):
-            return None
+        # A file that can't even be opened is not damaged but out of reach, and fails the job.
+        system, path = FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+        with system.open_input_file(path) as file:
+            try:
+                return [name.upper() for name in pq.read_schema(file).names]
+            except (pa.ArrowInvalid, OSError):
+                return None
 
     def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
+from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.warehouse.build import build_warehouse
 from burdenmart.plans.warehouse.refresh import extend_facility_dimension, refresh_fact_months
 from burdenmart.plans.warehouse.star import StoredStar
 from burdenmart.sources.tables import ADMISSION_FACT, DIMENSIONS, FACILITY, LOCALITY
 from burdenmart.specs import spec_sql
-from tests.builders import RELOADED, admission, estimate, landed, listed
+from tests.builders import RELOADED, admission, estimate, landed, listed, write_tables
 from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of
-from tests.stopping import stopped_before
+from tests.stopping import lose_partition, stopped_before
 
 CENSUS = [estimate(), estimate("3500014", "Vila-Nova - SP")]
 EARLIER = [
@@ -53,6 +56,21 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, data_dir, store, step
     assert_matches_sql(totals, data_dir, spec_sql("refresh_fact_months"))
 
 
+def test_a_member_added_ahead_of_its_records_still_reaches_older_months(spark, data_dir, store):
+    delivery = {"sih_landing": [landed(cnes="B", munic_mov="350001")], "sih_files": [listed()]}
+    extend_facility_dimension(spark, write_tables(Path(data_dir), **delivery), store.root)
+    totals = refresh_fact_months(spark, data_dir, store.root)
+    assert_matches_sql(totals, data_dir, spec_sql("refresh_fact_months"))
+
+
+def test_a_month_that_a_stop_left_without_rows_is_restored(spark, data_dir, store):
+    lose_partition(store, ADMISSION_FACT, "Id_calendario=2")
+    open_staging(store, data_dir)
+    write_tables(Path(store.root), raw_ibge=CENSUS)
+    totals = refresh_fact_months(spark, store.root, store.root)
+    assert_matches_sql(totals, data_dir, spec_sql("refresh_fact_months"))
+
+
 @pytest.mark.parametrize("loaded_since", ["2000-01-01", "2100-01-01"])
 def test_the_result_does_not_depend_on_the_date(spark, data_dir_with, loaded_since):
     data_dir = data_dir_with(raw_sih=EARLIER + LATER, raw_ibge=CENSUS)

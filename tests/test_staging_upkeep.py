@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from burdenmart import Selection
 from burdenmart.plans.audits.readability import JunkValueError
 from burdenmart.plans.ingest import reissues, staging
 from burdenmart.plans.ingest.admissions import stage_admissions
@@ -39,6 +40,11 @@ def test_a_reload_goes_by_reporting_month_not_by_file(spark, data_dir_with, stor
     ]
 
 
+def test_a_reload_of_some_states_is_refused(spark, dirty_dir):
+    with pytest.raises(ValueError, match="replaced whole"):
+        reissues.reload_months(spark, dirty_dir, selection=Selection(states=["ES"]))
+
+
 def test_merging_a_delivery_twice_stores_the_same_records(spark, data_dir_with, store):
     data_dir = data_dir_with(
         raw_sih=[
