@@ -46,8 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (a, b), each `node` with `component`, the least node it is linked to.
 
     The least node of a component, which labels it, has no row. Each pass hangs every node under
-    its least smaller neighbour, contracts the resulting trees and goes on with the edges between
-    trees, so the work shrinks from pass to pass.
+    its least smaller neighbour, merges each resulting tree into its root and goes on with the edges
+    between trees, so the work shrinks from pass to pass.
     """
     labels = edges.where(F.lit(False)).select("a", "b").toDF("node", "component")
     while True:

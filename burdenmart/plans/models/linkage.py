@@ -171,29 +171,28 @@ def _candidates(stays: DataFrame, stays_per_day: float) -> DataFrame:
         share = prod(F.col(f"{field}_share") for field in rule.fields)
         return F.struct(
             F.lit(index).alias("rule"),
-            F.xxhash64(*rule.fields).alias("block"),
+            F.xxhash64(F.lit(index), *rule.fields).alias("block"),
             F.col(rule.forgives).alias("forgiven"),
             (share * stays_per_day).alias("strangers_per_day"),
         )
 
     blocks = (block(index, rule) for index, rule in enumerate(LINK_RULES))
-    in_time = Window.partitionBy("rule", "block").orderBy("day", "died", "stay_id", "forgiven")
-    earlier = F.col("earlier")
-    gap = F.col("day") - earlier["day"]
-    return (
-        stays.select("stay_id", "day", "died", F.inline(F.array(*blocks)))
-        .where(_reach_in_days(F.lit(MAX_RETURN_RATE)) >= 0)
-        .withColumn("earlier", F.lag(F.struct("stay_id", "day", "died", "forgiven")).over(in_time))
-        .where((gap == 0) | ~earlier["died"])
-        .select(
-            F.col("stay_id").alias("a"),
-            earlier["stay_id"].alias("b"),
-            "rule",
-            (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True).alias("contradicts"),
-            gap.alias("gap"),
-            "strangers_per_day",
-        )
+    in_time = Window.partitionBy("block").orderBy("day", "died", "stay_id", "forgiven")
+    earlier = {name: F.lag(name).over(in_time) for name in ("stay_id", "day", "died", "forgiven")}
+    in_blocks = stays.select("stay_id", "day", "died", F.inline(F.array(*blocks)))
+    neighbours = project_as(
+        in_blocks.where(_reach_in_days(F.lit(MAX_RETURN_RATE)) >= 0),
+        {
+            "a": "stay_id",
+            "b": earlier["stay_id"],
+            "rule": "rule",
+            "contradicts": (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True),
+            "gap": F.col("day") - earlier["day"],
+            "after_death": earlier["died"],
+            "strangers_per_day": "strangers_per_day",
+        },
     )
+    return neighbours.where((F.col("gap") == 0) | ~F.col("after_death")).drop("after_death")
 
 
 def _return_rates(candidates: DataFrame, n_stays: int) -> DataFrame:
