@@ -6,7 +6,7 @@ cost is weighted by the attributable fraction; admissions and deaths are counted
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,13 @@ SLICER_CUBE = Table(
     },
 )
 
+LUNG_DISEASE_IN_WOMEN = {
+    "years": range(2015, 2020),
+    "states": ("ES", "MG", "SP"),
+    "diseases": ("DPOC", "Câncer de Pulmão"),
+    "sexes": ("Feminino",),
+}
+
 _PLACE_LEVELS = {"state": ["no_uf"], "municipality": ["no_municipio", "no_uf"]}
 _BREAKDOWNS = {"desc_sexo": "sex", "desc_faixa_etaria": "age_band", "desc_raca": "race"}
 _TOTAL_SUMS = (m.ADMISSIONS, m.DEATHS, m.COST)
@@ -106,14 +113,14 @@ def sliced_measures(
     spark: SparkSession,
     data_dir: str,
     *,
-    years: Sequence[int] | None = (2015, 2016, 2017, 2018, 2019),
-    states: Sequence[str] | None = ("ES", "MG", "SP"),
-    diseases: Sequence[str] | None = ("DPOC", "Câncer de Pulmão"),
-    sexes: Sequence[str] | None = ("Feminino",),
+    slicers: Mapping[str, Sequence] = LUNG_DISEASE_IN_WOMEN,
     study: Study = SMOKING,
 ) -> DataFrame:
-    """All dashboard measures by year and state under the four slicers; None unsets a slicer."""
-    star = m.slice_star(open_star(spark, data_dir, study), years, states, diseases, sexes)
+    """All dashboard measures by year and state under the given slicers.
+
+    The slicers are `years`, `states`, `diseases` and `sexes`; one that is left out filters nothing.
+    """
+    star = m.slice_star(open_star(spark, data_dir, study), **slicers)
     return m.drill_across(star, ["nu_ano", "no_uf"], [*m.TOTALS, m.person_years, *m.RATIOS])
 
 
@@ -123,13 +130,14 @@ def measure_report(
     *,
     by: Sequence[str] = ("desc_doenca", "desc_sexo"),
     measures: Sequence[str] = tuple(m.MEASURES),
+    slicers: Mapping[str, Sequence] | None = None,
     study: Study = SMOKING,
 ) -> DataFrame:
     """Any measures by any attributes of the star, for questions that no dashboard answers."""
     if unknown := set(measures) - m.MEASURES.keys():
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(m.MEASURES)}")
-    shown = [m.MEASURES[name] for name in measures]
-    return m.drill_across(open_star(spark, data_dir, study), by, shown)
+    star = m.slice_star(open_star(spark, data_dir, study), **(slicers or {}))
+    return m.drill_across(star, by, [m.MEASURES[name] for name in measures])
 
 
 def slicer_cube(

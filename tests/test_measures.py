@@ -6,7 +6,7 @@ import pytest
 
 from burdenmart.jobs import JOBS_BY_AREA
 from burdenmart.plans.reports import measures as m
-from burdenmart.plans.reports.dashboards import report_geographic
+from burdenmart.plans.reports.dashboards import measure_report, report_geographic
 from burdenmart.plans.warehouse.build import build_warehouse
 from burdenmart.plans.warehouse.star import open_star
 from burdenmart.specs import spec_sql
@@ -62,6 +62,15 @@ def test_an_unset_slicer_keeps_all_and_an_empty_one_nothing(star):
     assert rows_of(m.total_admissions(m.slice_star(star, diseases=[]))) == [(None,)]
 
 
+def test_a_free_report_takes_measures_by_name(spark, data_dir_with):
+    data_dir = data_dir_with(raw_sih=[admission(), admission(sexo="3")], raw_ibge=[estimate()])
+    by, women = ["no_mes", "uf_cnes"], {"sexes": ["Feminino"]}
+    report = measure_report(spark, data_dir, by=by, measures=["stay_days"], slicers=women)
+    assert rows_of(report) == [("Janeiro", "ES", 5)]
+    with pytest.raises(ValueError, match="unknown measures"):
+        measure_report(spark, data_dir, measures=["profit"])
+
+
 def test_equal_rates_share_a_rank_and_unknown_rates_come_last(spark, data_dir_with):
     towns = {"320001": (1, "7"), "320002": (3, "21"), "320003": (1, "8"), "320004": (9, "...")}
     data_dir = data_dir_with(
