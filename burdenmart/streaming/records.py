@@ -12,7 +12,7 @@ from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.ingest.admissions import staging_rows
 from burdenmart.plans.records import is_real_month, with_numbers
 from burdenmart.sources.landing import ACCEPTED_BILLS, Delivery
-from burdenmart.sources.store import Store, grouped_by_partition, is_one_of
+from burdenmart.sources.store import Store, is_one_of
 from burdenmart.sources.tables import (
     ADMISSION_FIELDS,
     BIGINT,
@@ -104,5 +104,4 @@ def append_unseen(store: Store, batch: DataFrame, batch_id: int) -> None:
         years = [tuple(row) for row in batch.select("filed_year").distinct().collect()]
         is_comparable = is_one_of(["filed_year"], years) & (F.col("batch_id") < batch_id)
         fresh = fresh.join(store.read(table).where(is_comparable), key, "left_anti")
-    fresh = fresh.withColumn("batch_id", F.lit(batch_id))
-    store.replace_partitions(table, grouped_by_partition(fresh, table))
+    store.replace_partitions(table, fresh.withColumn("batch_id", F.lit(batch_id)))
