@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,7 +59,8 @@ class StarBuilder:
 
     def replace_dimension(self, dimension: Dimension) -> DataFrame:
         """Store one dimension under fresh keys and return it."""
-        self._store_dimensions([dimension], self.checked_codes(self.admissions(), [dimension]))
+        codes = members.observed_codes(self.admissions(), [dimension])
+        self.run_checked(partial(self._store_dimensions, [dimension], codes), codes)
         return self.store.read(dimension)
 
     def replace_facts(self, facts: Sequence[Table], admissions: DataFrame | None = None) -> None:
@@ -71,19 +72,24 @@ class StarBuilder:
         admissions = self.admissions() if admissions is None else admissions
         needed = [d for d in DIMENSIONS if any(d in dimensions_of(fact) for fact in facts)]
         tallied = [*needed, ADMISSION_FACT] if ADMISSION_FACT in facts else needed
-        checks = [partial(self.checked_codes, admissions, tallied)]
-        if POPULATION_FACT in facts:
-            checks.append(partial(check_population_values, self.census(), self.fail_on_junk))
-        codes, *_ = run_together(spark, *checks)
-        self._store_dimensions(needed, codes)
+        codes = members.observed_codes(admissions, tallied)
+        census = self.census() if POPULATION_FACT in facts else None
+        self.run_checked(partial(self._store_dimensions, needed, codes), codes, census)
         stored = stored_dimensions(self.store, needed)
         run_together(spark, *(partial(self._store_fact, f, admissions, stored) for f in facts))
 
-    def checked_codes(self, admissions: DataFrame, tables: Sequence[Table]) -> Codes:
-        """The codes that some tables are made from, after reporting the unreadable ones."""
-        codes = members.observed_codes(admissions, tables)
-        check_admission_numbers(codes.values(), self.fail_on_junk)
-        return codes
+    def run_checked(
+        self, write: Callable[[], object], codes: Codes, census: DataFrame | None = None
+    ) -> None:
+        """Report unreadable values alongside a write, or ahead of it if junk must stop it."""
+        checks = [partial(check_admission_numbers, codes.values(), self.fail_on_junk)]
+        if census is not None:
+            checks.append(partial(check_population_values, census, self.fail_on_junk))
+        if self.fail_on_junk:
+            run_together(self.store.spark, *checks)
+            write()
+        else:
+            run_together(self.store.spark, write, *checks)
 
     def members(self, dimension: Dimension, admissions: DataFrame) -> DataFrame:
         """The members, without keys, that some admissions or their codes give a dimension."""

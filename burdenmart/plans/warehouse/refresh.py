@@ -17,7 +17,7 @@ from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.records import with_numbers
 from burdenmart.plans.warehouse.build import FACT_MEASURES, StarBuilder, fact_totals
 from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
-from burdenmart.plans.warehouse.members import SOURCE_FIELDS
+from burdenmart.plans.warehouse.members import SOURCE_FIELDS, observed_codes
 from burdenmart.plans.warehouse.star import StoredStar, stored_dimensions
 from burdenmart.session import run_together
 from burdenmart.sources.landing import Delivery, Selection
@@ -93,8 +93,9 @@ def apply_increment(builder: StarBuilder, increment: DataFrame) -> None:
     Those months are told from the stored tables alone, so a restart finds whatever a stop left.
     """
     store = builder.store
-    codes = builder.checked_codes(increment, [*DIMENSIONS, ADMISSION_FACT])
-    run_together(store.spark, *(partial(append_members, builder, d, codes[d]) for d in DIMENSIONS))
+    codes = observed_codes(increment, [*DIMENSIONS, ADMISSION_FACT])
+    appends = [partial(append_members, builder, d, codes[d]) for d in DIMENSIONS]
+    builder.run_checked(lambda: run_together(store.spark, *appends), codes)
     dimensions = stored_dimensions(store, DIMENSIONS)
 
     keys = _outdated_months(store, countable_admissions(increment, builder.study), dimensions)
