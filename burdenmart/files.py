@@ -38,6 +38,10 @@ class Location:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete a scratch folder that this application made, with all that it holds."""
+        self._system.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -30,19 +30,18 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame) -> Lookup:
         """Measure a table that is cheap to read again."""
-        fields = table.schema.fields
-        if not all(isinstance(field.dataType, AtomicType) for field in fields):
-            raise TypeError("the size of a table with nested columns can't be measured")
-        row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(fields))
-        for field in fields:
-            if isinstance(field.dataType, (StringType, BinaryType)):
-                row_bytes += F.zeroifnull(F.octet_length(field.name))
-        return cls(table, table.agg(F.sum(row_bytes)).first()[0] or 0)
+        return cls(table, table.agg(_size_in_memory(table)).first()[0])
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
-        """Compute a table once and measure it."""
-        return cls.of_stored(materialize(table))
+        """Compute a table once, measuring it as it is written."""
+        measured = Observation()
+        stored = materialize(table.observe(measured, _size_in_memory(table).alias("size")))
+        return cls(stored, measured.get["size"])
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
 
     @property
     def fits_in_memory(self) -> bool:
@@ -64,6 +63,17 @@ class Lookup:
         return replace(self, table=self.table.toDF(*renamed))
 
 
+def _size_in_memory(table: DataFrame) -> Column:
+    fields = table.schema.fields
+    if not all(isinstance(field.dataType, AtomicType) for field in fields):
+        raise TypeError("the size of a table with nested columns can't be measured")
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(fields))
+    for field in fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

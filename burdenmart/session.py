@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ DEFAULT_SETTINGS = {
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
 
 
 def build_session(
@@ -86,10 +88,33 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared folder and return a reader of that table.
 
-    The lineage is cut, the rows outlive any executor, and later plans know their true size.
+    The lineage is cut, the rows outlive any executor, and later plans know their true size. The
+    table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
+    return _write_scratch(df, _scope_tables.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, every table that `materialize` wrote inside.
+
+    Yields a function that materializes a result for use after the scope.
+    """
+    outer, made = _scope_tables.get(), []
+    token = _scope_tables.set(made)
+    try:
+        yield lambda df: _write_scratch(df, outer)
+    finally:
+        _scope_tables.reset(token)
+        for path in made:
+            Location(spark, path).remove()
+
+
+def _write_scratch(df: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark)
+    if scope is not None:
+        scope.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -103,8 +128,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Each keeps the caller's job group and tags. All have ended by the time an error is raised.
+    Each keeps the caller's job group, tags and scratch scope. All have ended by the time an error
+    is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
