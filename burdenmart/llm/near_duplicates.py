@@ -36,6 +36,7 @@ _LEAST_NODE_WEIGHT = 2000
 _FIRST_REACH = 16
 _REACH_GROWTH = 8
 _POOLED_SHARE = 1 / 8
+_MOST_BYTES_PER_HOST = 128
 
 
 @dataclass(frozen=True)
@@ -231,21 +232,22 @@ def _visits(members: DataFrame, components: Lookup | None, turns: range) -> Data
 
     turn = _one_of(F.col("span"), "block")
     sole_label = F.when(F.min("node_label") == F.max("node_label"), F.min("node_label"))
-    hosts = (
+    hosts = materialize(
         members.where(turn.between(turns.start, turns.stop - 1))
         .groupBy("bucket", F.floor(turn / _FIRST_REACH).alias("batch"), "block")
         .agg(sole_label.alias("sole_label"))
         .groupBy("bucket", "batch")
         .agg(F.collect_list(F.struct("block", "sole_label")).alias("hosts"))
     )
+    n_hosts = hosts.agg(F.sum(F.size("hosts"))).first()[0] or 0
+    guests = members.where(F.col("node_label") != F.col("hub_label"))
     worth_a_visit = F.filter(
         "hosts",
         lambda host: (host["block"] != F.col("block"))
         & ~F.equal_null(host["sole_label"], "node_label"),
     )
     return (
-        members.where(F.col("node_label") != F.col("hub_label"))
-        .join(materialize(hosts), "bucket")
+        join_lookup(guests, Lookup(hosts, n_hosts * _MOST_BYTES_PER_HOST), ["bucket"])
         .groupBy("node", "batch")
         .agg(F.array_distinct(F.flatten(F.collect_list(worth_a_visit["block"]))).alias("blocks"))
         .select("node", F.explode("blocks").alias("block"))

@@ -52,6 +52,7 @@ BASE_RULES = (
         min_length=6,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20),
+    # A first character outside the repeat lets the matcher skip ahead.
     SecretRule("hex", r"[0-9a-f][0-9a-f]{23,}"),
 )
 
