@@ -39,7 +39,7 @@ class Location:
             stream.close()
 
     def remove(self) -> None:
-        """Delete a scratch folder that this application made, with all that it holds."""
+        """Delete a folder that this application made, with all that it holds."""
         self._system.delete(self._path, True)
 
     def make_temporary_folder(self) -> None:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +36,8 @@ class Store:
     Inputs and outputs share this layout, so one job's store can be the next job's data folder.
     Each table written here has a note under `<root>/_status`; one without a note is only ever
     read. Parquet folders can't be swapped atomically, so the note also marks a table while it is
-    being replaced, and reading it then fails instead of returning part of its rows.
+    being replaced, and reading it then fails instead of returning part of its rows. It also counts
+    the table's rewrites and holds whatever a job wants to `remember` about its present rows.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -49,7 +53,7 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists and can be read."""
-        return self.exists(table) and not self._status(table)
+        return self.exists(table) and "problem" not in self._status(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns; one that its files lack is null."""
@@ -60,61 +64,105 @@ class Store:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._no_rows(table)
 
+    def files(self, table: Table) -> dict[Partition, list[str]]:
+        """The sorted file names of each partition; of `()` if the table has no such folders."""
+        folders = "".join(rf"/{name}=(-?\d+|{_NULL_PARTITION})" for name in table.partition_by)
+        found: dict[Partition, list[str]] = {}
+        for path in sorted(self.read(table).inputFiles() if self.exists(table) else ()):
+            folder, _, name = path.rpartition("/")
+            values = match.groups() if (match := re.search(f"{folders}$", folder)) else ()
+            partition = tuple(None if value == _NULL_PARTITION else int(value) for value in values)
+            found.setdefault(partition, []).append(name)
+        return found
+
+    def rewrites(self, table: Table) -> int:
+        """How often stored rows were replaced or removed, as opposed to added to."""
+        return self._status(table).get("rewrites", 0)
+
+    def remember(self, table: Table, name: str, value: Any) -> None:
+        """Keep a JSON value with the table until it is next replaced whole."""
+        self._amend(table, remembered=self._status(table).get("remembered", {}) | {name: value})
+
+    def recall(self, table: Table, name: str, default: Any = None) -> Any:
+        return self._status(table).get("remembered", {}).get(name, default)
+
     def require_usable(self, table: Table) -> None:
-        if status := self._status(table):
-            raise UnusableTableError(f"{self.path(table)}: {status['problem']}")
+        if problem := self._status(table).get("problem"):
+            raise UnusableTableError(f"{self.path(table)}: {problem}")
 
     def invalidate(self, table: Table, problem: str) -> None:
         """Make reads of the table fail with `problem` until it is replaced."""
-        self._set_status(table, {"problem": problem})
+        self._amend(table, problem=problem, pending=None)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, remembered: dict | None = None) -> None:
         """Replace the whole table. `rows` must not be read from it; see `update` for that."""
         rows = table.conform(rows)
         self.invalidate(table, "it is being replaced, or that job stopped; run the job again")
+        if self.exists(table):
+            self._count_rewrite(table)
         self._write(table, rows, "overwrite")
-        self._set_status(table, {})
+        self._amend(table, problem=None, remembered=remembered)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._claim(table)
         self._write(table, table.conform(rows), "append")
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Add the partitions that occur in `rows`, in place of stored ones. Others stay."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Add the partitions that occur in `rows`, in place of stored ones. Others stay.
+
+        If the `partitions` are listed, those in which no row falls are emptied.
+        """
         self._claim(table)
+        before = self.files(table)
+        if before.keys() & set(before if partitions is None else partitions):
+            self._count_rewrite(table)
         self._write(table, table.conform(rows), "overwrite", only_partitions=True)
+        if outdated := before.keys() & set(partitions or ()):
+            after = self.files(table)
+            self._empty(table, [each for each in outdated if after[each] == before[each]])
 
     def update(
         self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None
     ) -> None:
         """Make `rows` the whole content of the listed partitions, or of the table.
 
-        `rows` may be computed from the table itself: they go to a side table first, from which
-        `open_for_update` completes a swap that was stopped halfway.
+        `rows` may be computed from the table itself: they go to a new side table first, from which
+        `open_for_update` completes a swap that was stopped halfway. The side table is removed once
+        it is swapped in; only that of a stopped run stays under `<root>/_updates`.
         """
         if partitions is not None and not partitions:
             return
         self._claim(table)
-        self.replace(_side_table(table), rows)
-        problem = "it is being updated, or that job stopped; run the job again"
-        self._set_status(table, {"problem": problem, "pending": partitions})
-        self._swap_in(table, partitions)
+        side = f"_updates/{table.name}-{uuid.uuid4().hex}"
+        try:
+            table.conform(rows).write.parquet(f"{self.root}/{side}")
+            self._count_rewrite(table)
+            problem = "it is being updated, or that job stopped; run the job again"
+            self._amend(table, problem=problem, pending=[side, partitions])
+            self._swap_in(table, side, partitions)
+        finally:
+            if "pending" not in self._status(table):
+                Location(self.spark, f"{self.root}/{side}").remove()
 
     def open_for_update(self, table: Table) -> bool:
         """Finish an `update` that was stopped, and tell whether the table is there."""
-        status = self._status(table)
-        if "pending" in status:
-            self._swap_in(table, status["pending"])
+        if pending := self._status(table).get("pending"):
+            self._swap_in(table, *pending)
         return self.has(table)
 
-    def _swap_in(self, table: Table, partitions: Sequence[Partition] | None) -> None:
-        rows = self.read(_side_table(table))
+    def _swap_in(self, table: Table, side: str, partitions: Sequence[Partition] | None) -> None:
+        rows = self.spark.read.schema(table.schema).parquet(f"{self.root}/{side}")
         self._write(table, rows, "overwrite", only_partitions=partitions is not None)
         if partitions is not None:
-            for emptied in set(map(tuple, partitions)) - set(partitions_in(rows, table)):
-                no_rows = self._no_rows(table).drop(*table.partition_by)
-                no_rows.write.parquet(self._partition_path(table, emptied), "overwrite")
-        self._set_status(table, {})
+            self._empty(table, set(map(tuple, partitions)) - set(partitions_in(rows, table)))
+        self._amend(table, problem=None, pending=None)
+
+    def _empty(self, table: Table, partitions: Iterable[Partition]) -> None:
+        for partition in partitions:
+            no_rows = self._no_rows(table).drop(*table.partition_by)
+            no_rows.write.parquet(self._partition_path(table, partition), "overwrite")
 
     def _write(
         self, table: Table, rows: DataFrame, mode: str, only_partitions: bool = False
@@ -133,7 +181,10 @@ class Store:
 
     def _claim(self, table: Table) -> None:
         self.require_usable(table)
-        self._set_status(table, {})
+        self._amend(table)
+
+    def _count_rewrite(self, table: Table) -> None:
+        self._amend(table, rewrites=self.rewrites(table) + 1)
 
     def _note(self, table: Table) -> Location:
         return Location(self.spark, f"{self.root}/_status/{table.name}.json")
@@ -142,11 +193,13 @@ class Store:
         note = self._note(table)
         return json.loads(note.read_text() or "{}") if note.exists() else {}
 
-    def _set_status(self, table: Table, status: dict) -> None:
+    def _amend(self, table: Table, **changes: Any) -> None:
+        """Change entries of the table's note; None takes one out."""
         note = self._note(table)
         if not note.exists() and self.exists(table):
             raise ForeignTableError(f"{self.path(table)} belongs to a stream or to another tool")
-        note.write_text(json.dumps(status))
+        entries = (self._status(table) | changes).items()
+        note.write_text(json.dumps({name: value for name, value in entries if value is not None}))
 
 
 def grouped_by_partition(rows: DataFrame, table: Table) -> DataFrame:
@@ -174,5 +227,6 @@ def is_one_of(columns: Sequence[str], combinations: Iterable[Partition]) -> Colu
     return reduce(or_, alternatives, F.lit(False))
 
 
-def _side_table(table: Table) -> Table:
-    return Table(f"{table.name}_update", table.columns)
+def in_partitions(table: Table, partitions: Collection[Partition]) -> Column:
+    """A filter for some of the partitions that `Store.files` lists."""
+    return F.lit(True) if () in partitions else is_one_of(table.partition_by, partitions)

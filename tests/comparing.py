@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -75,6 +77,20 @@ def rewritten(before: dict[str, set[str]], path: str) -> set[str]:
     return {folder for folder, files in data_files(path).items() if files != before.get(folder)}
 
 
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Put made-up garbage in the folders' files for a while, so that reading them fails a job."""
+    saved = {file: file.read_bytes() for each in folders for file in Path(each).glob("*.parquet")}
+    assert saved
+    try:
+        for file, content in saved.items():
+            file.write_bytes(b"?" * len(content))
+        yield
+    finally:
+        for file, content in saved.items():
+            file.write_bytes(content)
+
+
 def records_of(data_dir: str, statement: str, where: str = "true") -> pd.DataFrame:
     """The rows of a named statement that meet a condition, for checks done in pandas."""
     return run_sql(data_dir, f"SELECT * FROM ({spec_sql(statement)}) WHERE {where}").to_pandas()

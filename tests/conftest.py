@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about 27,000 admissions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -52,3 +52,15 @@ def test_actions_run_side_by_side_with_the_callers_properties(spark):
 def test_the_error_of_any_action_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_scope_removes_its_tables_also_those_of_side_actions(spark):
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    with session.scratch_scope(spark):
+        with session.scratch_scope(spark) as keep:
+            (step,) = session.run_together(spark, lambda: session.materialize(spark.range(5)))
+            result = keep(step.where("id > 2"))
+        assert not is_stored(step) and result.count() == 2
+    assert not is_stored(result)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burdenmart.sources.store import ForeignTableError, UnusableTableError, is_one_of
 from burdenmart.sources.tables import INT, MONEY, TEXT, Table
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import data_files, rows_of
 from tests.stopping import lose_partition, stopped_before
 
 BY_MONTH = Table("by_month", {"month": INT, "code": TEXT}, partition_by=("month",))
@@ -98,3 +98,19 @@ def test_is_one_of_matches_whole_combinations_and_is_never_null(spark):
     df = frame(spark, "year int, month int", pairs)
     assert rows_of(df.where(is_one_of(df.columns, wanted))) == wanted
     assert df.where(~is_one_of(df.columns, wanted)).count() == len(pairs) - len(wanted)
+
+
+def test_an_update_leaves_no_side_table(store, rows):
+    store.replace(BY_MONTH, rows((1, "a")))
+    store.update(BY_MONTH, rows((1, "b")), [(1,)])
+    assert list(data_files(store.root)) == [".", "by_month.parquet/month=1"]
+
+
+def test_only_replacing_stored_rows_counts_as_a_rewrite(store, rows):
+    store.replace(BY_MONTH, rows((1, "a"), (None, "b")))
+    store.append(BY_MONTH, rows((1, "c")))
+    store.replace_partitions(BY_MONTH, rows((2, "d")), [(2,)])
+    assert store.rewrites(BY_MONTH) == 0
+    store.replace_partitions(BY_MONTH, rows((2, "e")), [(2,), (None,)])
+    assert store.rewrites(BY_MONTH) == 1
+    assert rows_of(store.read(BY_MONTH)) == [(1, "a"), (1, "c"), (2, "e")]
