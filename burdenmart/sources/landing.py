@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
@@ -11,8 +12,10 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from burdenmart.files import Location
+from burdenmart.session import small_table
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import ADMISSION_FIELDS, FILE_COLUMNS, SIH_FILES, SIH_LANDING
 
@@ -95,27 +98,36 @@ def _read_landed_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _list_landed_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Path and selectors of each file. The content is not selected, so it is not read."""
-    selectors = (F.col(name).cast(dtype) for name, dtype in FILE_COLUMNS.items())
-    files = spark.read.format("binaryFile").load(root)
-    return files.select(F.col("path").alias("file_name"), *selectors)
+    """The `uri`, name and selectors of each file.
+
+    They come from Spark's listing, because a scan leaves out files without a single byte.
+    """
+    uris = [(uri,) for uri in _read_landed_folder(spark, root).inputFiles()]
+    selectors = {
+        name: F.regexp_extract("uri", f".*/{name}=([^/]*)/", 1).try_cast(dtype)
+        for name, dtype in FILE_COLUMNS.items()
+    }
+    files = small_table(spark, uris, StructType().add("uri", "string"))
+    return files.withColumns({"file_name": F.substring_index("uri", "/", -1), **selectors})
 
 
 def _inspect_files(files: DataFrame) -> DataFrame:
     """Have the executors read each file's footer, which lists its fields or is damaged."""
+    columns = list(SIH_FILES.columns)
 
-    def field_names(uri: str) -> list[str] | None:
+    def footer(uri: str) -> dict:
         # A file that can't even be opened is not damaged but out of reach, and fails the job.
-        system, path = FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+        system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="%/:@"))
         with system.open_input_file(path) as file:
             try:
-                return [name.upper() for name in pq.read_schema(file).names]
+                names = [name.upper() for name in pq.read_schema(file).names]
             except (pa.ArrowInvalid, OSError):
-                return None
+                names = None
+            return {"field_names": names, "damaged": names is None, "n_bytes": file.size()}
 
     def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names = batch["file_name"].map(field_names)
-            yield batch.assign(field_names=names, damaged=names.isna())
+            inspected = [file | footer(file["uri"]) for file in batch.to_dict("records")]
+            yield pd.DataFrame(inspected, columns=columns)
 
     return files.mapInPandas(inspect, SIH_FILES.schema)

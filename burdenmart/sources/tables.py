@@ -103,7 +103,13 @@ SIH_LANDING = Table(
 )
 SIH_FILES = Table(
     "sih_files",
-    {"file_name": TEXT, **FILE_COLUMNS, "field_names": T.ArrayType(TEXT), "damaged": BOOLEAN},
+    {
+        "file_name": TEXT,
+        **FILE_COLUMNS,
+        "field_names": T.ArrayType(TEXT),
+        "damaged": BOOLEAN,
+        "n_bytes": BIGINT,
+    },
 )
 IBGE_PAYLOADS = Table(
     "ibge_payloads", {"payload_id": BIGINT, "fetch_id": BIGINT, "http_status": INT, "body": TEXT}

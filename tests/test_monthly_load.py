@@ -14,7 +14,7 @@ from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.sources.landing import Delivery, scan_admissions
 from burdenmart.sources.tables import RAW_SIH
 from burdenmart.specs import spec_sql
-from tests.builders import landed, listed, write_landed_file
+from tests.builders import admission, landed, listed, write_landed_file
 from tests.comparing import assert_matches_sql, rows_of
 from tests.plan_checks import plan_of
 from tests.stopping import stopped_before
@@ -102,3 +102,34 @@ def test_a_month_loaded_for_some_states_is_not_taken_for_done(spark, data_dir_wi
     assert one_state.count() == 1
     with pytest.raises(ValueError, match="2011-01 is already loaded for: RD; ES"):
         stage_admissions(spark, data_dir, store.root)
+
+
+def test_a_load_adds_to_rows_that_were_taken_over_even_after_a_stop(spark, data_dir_with, store):
+    data_dir = data_dir_with(
+        raw_sih=[admission(cnes="old")] * 2, sih_landing=[landed(cnes="new")], sih_files=[listed()]
+    )
+    open_staging(store, data_dir)
+    one_state = Selection(states=["ES"])
+    with stopped_before("append", LOAD_LOG):
+        stage_admissions(spark, data_dir, store.root, selection=one_state)
+    staged = stage_admissions(spark, data_dir, store.root, selection=one_state)
+    assert rows_of(staged, "cnes") == [("new",), ("old",), ("old",)]
+
+
+def test_empty_repaired_and_late_files_reopen_their_month(spark, tmp_path, store):
+    def load(folder):
+        january = Selection(years=[2011], months=[1])
+        (status,) = ingest_month_status(spark, str(folder), store.root, selection=january).collect()
+        states = rows_of(store.read_or_empty(RAW_SIH), "file_uf")
+        return status.n_files, status.outcome, " ".join(state for (state,) in states)
+
+    first, second = tmp_path / "entrega ã", tmp_path / "later"
+    write_landed_file(first, [landed()])
+    write_landed_file(first, [landed(uf="SP")]).write_bytes(b"")
+    assert load(first) == (2, "failed", "")
+    write_landed_file(first, [landed(uf="SP")])
+    assert load(first) == (2, "loaded", "ES SP")
+    write_landed_file(first, [landed(uf="MG")])
+    assert load(first) == (3, "loaded", "ES MG SP")
+    write_landed_file(second, [landed(uf="AC")])
+    assert load(second) == (1, "loaded", "AC ES MG SP")
