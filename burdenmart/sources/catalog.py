@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenmart.files import Location
-from burdenmart.session import temporary_settings
+from burdenmart.session import scratch_path, temporary_settings
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import Table
 
@@ -19,10 +20,11 @@ def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
     """Make each table available as `<schema>.<name>`: an external table over the stored files.
 
     A name that this function registered earlier is pointed at the new files. Any other table of
-    that name is left alone and the call fails. No data is copied or removed.
+    that name is left alone and the call fails. No data is copied or removed. Spark deletes a
+    schema's folder when the schema is dropped, so the schema gets an empty one of its own.
     """
     spark = store.spark
-    root = Location(spark, store.root).absolute()
+    root = Location(spark, scratch_path(spark)).absolute()
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{root}}", root=root)
     for table in tables:
         store.require_usable(table)
@@ -36,6 +38,14 @@ def register_tables(store: Store, schema: str, tables: Iterable[Table]) -> None:
 
 
 def standard_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """Read SQL text as a database would: "N_AIH" in double quotes is a column, not a string."""
-    with temporary_settings(spark, _STANDARD_SQL):
-        return spark.sql(sql)
+    """Read a query as a database would: "N_AIH" in double quotes is a column, not a string.
+
+    Spark runs a command as soon as it reads it. Only a query parses inside parentheses, so every
+    statement that would change something is refused before it can run.
+    """
+    query = sql.strip().removesuffix(";")
+    try:
+        with temporary_settings(spark, _STANDARD_SQL):
+            return spark.sql(f"({query}\n)")
+    except ParseException as error:
+        raise ValueError("the SQL text must be one well-formed query") from error
