@@ -78,10 +78,12 @@ def decode_race(code: Column | str) -> Column:
     return decode(code, RACES, UNKNOWN_RACE)
 
 
-def age_band(age: Column | str) -> Column:
-    """The band of an age in years; null below the youngest band."""
-    age = as_column(age)
-    oldest_first = sorted(AGE_BANDS_BY_LOWEST_AGE.items(), reverse=True)
+def age_band(age: Column | str, min_age: int = SMOKING.min_age) -> Column:
+    """The band of an age in years; null below the youngest. A lower `min_age` adds a band."""
+    age, bands = as_column(age), dict(AGE_BANDS_BY_LOWEST_AGE)
+    if min_age < min(bands):
+        bands[min_age] = f"{min_age} a {min(bands) - 1} anos"
+    oldest_first = sorted(bands.items(), reverse=True)
     return first_match((age >= lowest, band) for lowest, band in oldest_first)
 
 

@@ -34,7 +34,7 @@ def facility_standardised_mortality(
             F.col("cnes").alias("cd_cnes"),
             diagnosis_category("diag_princ").alias("category"),
             decode_sex("sexo").alias("sex"),
-            age_band("nu_idade").alias("band"),
+            age_band("nu_idade", study.min_age).alias("band"),
         )
         .agg(F.count("*").alias("n_rows"), F.sum("death_flag").alias("deaths"))
     )

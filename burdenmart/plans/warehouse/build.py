@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import sum_money
-from burdenmart.operators.joins import Lookup
+from burdenmart.operators.joins import Lookup, join_null_safe
 from burdenmart.operators.lookups import PERIOD, PROFILE
 from burdenmart.operators.ranking import add_surrogate_key
 from burdenmart.operators.rows import aggregate_to_grain, sort_periods, union_batches
 from burdenmart.plans.audits.readability import check_admission_numbers, check_population_values
 from burdenmart.plans.records import staged_admissions, staged_population
 from burdenmart.plans.warehouse import members
+from burdenmart.plans.warehouse.basis import Basis, require_study, versions
 from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
 from burdenmart.plans.warehouse.star import StoredStar, stored_dimensions
-from burdenmart.session import run_together
+from burdenmart.session import run_together, scratch_scope
 from burdenmart.sources.store import Store, grouped_by_partition
 from burdenmart.sources.tables import (
     ADMISSION_FACT,
@@ -38,6 +39,7 @@ from burdenmart.sources.tables import (
 from burdenmart.study import SMOKING, Study
 
 FACT_MEASURES = ("qt_internacoes", "qt_mortes", "qt_dias_permanencia", "vl_total")
+CODES_WITH_SEVERAL_MEMBERS = {LOCALITY: "cd_municipio", FACILITY: "cd_cnes"}
 
 Codes = Mapping[Table, DataFrame]
 
@@ -59,24 +61,68 @@ class StarBuilder:
 
     def replace_dimension(self, dimension: Dimension) -> DataFrame:
         """Store one dimension under fresh keys and return it."""
-        codes = members.observed_codes(self.admissions(), [dimension])
-        self.run_checked(partial(self._store_dimensions, [dimension], codes), codes)
+        with scratch_scope(self.store.spark):
+            codes = members.observed_codes(self.admissions(), [dimension])
+            self.run_checked(partial(self._store_dimensions, [dimension], [], codes), codes)
         return self.store.read(dimension)
 
-    def replace_facts(self, facts: Sequence[Table], admissions: DataFrame | None = None) -> None:
-        """Store the facts' dimensions, then the facts with the keys read back from them.
+    def replace_facts(
+        self, facts: Sequence[Table], admissions: DataFrame | None = None, keep_keys: bool = True
+    ) -> None:
+        """Store the facts of all staged admissions, or of some, with their dimensions' stored keys.
 
-        The admissions are read twice: once for their codes and once for the admission fact.
+        A stored dimension keeps its keys and gains the members that it lacks; an absent one is
+        built. Without `keep_keys` all are built anew. The admissions are read twice, for their
+        codes and for the admission fact, and their months and load times once more for its basis.
         """
         spark = self.store.spark
-        admissions = self.admissions() if admissions is None else admissions
+        basis, is_whole = self.basis(), admissions is None
+        admissions = self.admissions() if is_whole else admissions
         needed = [d for d in DIMENSIONS if any(d in dimensions_of(fact) for fact in facts)]
+        kept = [d for d in needed if keep_keys and self._can_keep(d)]
         tallied = [*needed, ADMISSION_FACT] if ADMISSION_FACT in facts else needed
-        codes = members.observed_codes(admissions, tallied)
         census = self.census() if POPULATION_FACT in facts else None
-        self.run_checked(partial(self._store_dimensions, needed, codes), codes, census)
+        with scratch_scope(spark):
+            codes, basis = run_together(
+                spark,
+                partial(members.observed_codes, admissions, tallied),
+                lambda: basis.with_holdings(admissions) if ADMISSION_FACT in facts else basis,
+            )
+            self.run_checked(partial(self._store_dimensions, needed, kept, codes), codes, census)
+        basis = basis if is_whole else replace(basis, admissions={})
         stored = stored_dimensions(self.store, needed)
-        run_together(spark, *(partial(self._store_fact, f, admissions, stored) for f in facts))
+        writes = (partial(self._store_fact, fact, admissions, stored, basis) for fact in facts)
+        run_together(spark, *writes)
+
+    def append_members(self, dimension: Dimension, admissions: DataFrame) -> int:
+        """Store the admissions' members that a dimension lacks; return its last key before that."""
+        stored, last_key = self.store.read(dimension), self.last_key(dimension)
+        builder = replace(self, unique_keys=self._has_unique_keys(dimension))
+        found = builder.members(dimension, admissions)
+        unknown = join_null_safe(found, stored, self.identity(dimension), "left_anti")
+        keyed = add_surrogate_key(unknown, dimension.key, dimension.attributes, start=last_key + 1)
+        self.store.append(dimension, keyed)
+        return last_key
+
+    def identity(self, dimension: Dimension) -> list[str]:
+        """The attributes that tell a stored dimension's members apart."""
+        if dimension in CODES_WITH_SEVERAL_MEMBERS and self._has_unique_keys(dimension):
+            return [CODES_WITH_SEVERAL_MEMBERS[dimension]]
+        return dimension.attributes
+
+    def last_key(self, dimension: Dimension) -> int:
+        return self.store.read(dimension).agg(F.max(dimension.key)).first()[0] or 0
+
+    def basis(self) -> Basis:
+        return Basis.of_inputs(Store(self.store.spark, self.data_dir), self.store, self.study)
+
+    def last_keys(self) -> dict[str, int]:
+        """The last key of each dimension in which a known code can gain a member."""
+        return {each.name: self.last_key(each) for each in CODES_WITH_SEVERAL_MEMBERS}
+
+    def store_population(self, dimensions: Mapping[Dimension, Lookup], basis: Basis) -> None:
+        self.store.replace(POPULATION_FACT, population_fact(self.census(), dimensions))
+        replace(basis, holdings=()).record(self.store, POPULATION_FACT)
 
     def run_checked(
         self, write: Callable[[], object], codes: Codes, census: DataFrame | None = None
@@ -109,27 +155,55 @@ class StarBuilder:
     def census(self) -> DataFrame:
         return staged_population(self.store.spark, self.data_dir)
 
-    def _store_dimensions(self, dimensions: Sequence[Dimension], codes: Codes) -> None:
-        """Facts that hold the dimensions' old keys become unreadable."""
+    def _has_unique_keys(self, dimension: Dimension) -> bool:
+        return self.unique_keys or self.store.recall(dimension, "unique_keys", False)
+
+    def _can_keep(self, dimension: Dimension) -> bool:
+        """Whether a dimension is stored, with one member per code if this build asks for that."""
+        if not self.store.open_for_update(dimension):
+            return False
+        if dimension in (PATIENT, DIAGNOSIS):
+            recorded = self.store.recall(dimension, "study", self.study.to_json())
+            require_study(self.store, dimension, recorded, self.study)
+        must_be_unique = self.unique_keys and dimension in CODES_WITH_SEVERAL_MEMBERS
+        return not must_be_unique or self.store.recall(dimension, "unique_keys", False)
+
+    def _store_dimensions(
+        self, dimensions: Sequence[Dimension], kept: Sequence[Dimension], codes: Codes
+    ) -> None:
+        """Extend those `kept` and rebuild the others. Facts with old keys become unreadable."""
+        rebuilt = set(dimensions) - set(kept)
         for fact in FACTS:
-            if set(dimensions) & set(dimensions_of(fact)) and self.store.exists(fact):
+            if rebuilt & set(dimensions_of(fact)) and self.store.exists(fact):
                 self.store.invalidate(fact, "its dimensions were rebuilt; rebuild it too")
 
-        def replace(dimension: Dimension) -> None:
-            found = self.members(dimension, codes[dimension])
+        def rebuild(dimension: Dimension, admissions: DataFrame) -> None:
+            found = self.members(dimension, admissions)
             keyed = add_surrogate_key(found, dimension.key, dimension.attributes)
-            self.store.replace(dimension, keyed)
+            settings = {"study": self.study.to_json(), "unique_keys": self.unique_keys}
+            self.store.replace(dimension, keyed, settings)
 
-        run_together(self.store.spark, *(partial(replace, dimension) for dimension in dimensions))
+        run_together(
+            self.store.spark,
+            *(partial(rebuild, dimension, codes[dimension]) for dimension in rebuilt),
+            *(partial(self.append_members, dimension, codes[dimension]) for dimension in kept),
+        )
 
     def _store_fact(
-        self, fact: Table, admissions: DataFrame, dimensions: Mapping[Dimension, Lookup]
+        self,
+        fact: Table,
+        admissions: DataFrame,
+        dimensions: Mapping[Dimension, Lookup],
+        basis: Basis,
     ) -> None:
-        if fact is ADMISSION_FACT:
-            rows = admission_fact(countable_admissions(admissions, self.study), dimensions)
-            self.store.replace(fact, grouped_by_partition(rows, fact))
-        else:
-            self.store.replace(fact, population_fact(self.census(), dimensions))
+        if fact is POPULATION_FACT:
+            self.store_population(dimensions, basis)
+            return
+        rows = admission_fact(countable_admissions(admissions, self.study), dimensions)
+        write = partial(self.store.replace, fact, grouped_by_partition(rows, fact))
+        _, last_keys = run_together(self.store.spark, write, self.last_keys)
+        basis = replace(basis, fact=versions(self.store, fact), last_keys=last_keys)
+        basis.record(self.store, fact)
 
 
 def dim_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -171,17 +245,19 @@ def dim_facility(
 def fact_admissions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
 ) -> DataFrame:
-    """Rebuild the admission fact and its dimensions; return its rows with members for keys."""
+    """Rebuild the admission fact on the stored dimensions; return it with members for keys."""
     store = Store(spark, store_dir)
     StarBuilder(data_dir, store, study).replace_facts([ADMISSION_FACT])
     attributes = [*PERIOD, *PROFILE, *LOCALITY.attributes, "cd_cid", "cd_cnes", "uf_cnes"]
     return StoredStar(store).admissions(*attributes, *FACT_MEASURES)
 
 
-def fact_population(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the population fact and its dimensions; return its rows with members for keys."""
+def fact_population(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
+) -> DataFrame:
+    """Rebuild the population fact on the stored dimensions; return it with members for keys."""
     store = Store(spark, store_dir)
-    StarBuilder(data_dir, store).replace_facts([POPULATION_FACT])
+    StarBuilder(data_dir, store, study).replace_facts([POPULATION_FACT])
     return StoredStar(store).population(*PERIOD, *LOCALITY.attributes, "nu_populacao_estimada")
 
 
@@ -209,7 +285,8 @@ def build_warehouse(
     Every table is replaced, so running the job again, also after a stop, gives the same rows.
     """
     store = Store(spark, store_dir)
-    StarBuilder(data_dir, store, study, unique_keys, fail_on_junk).replace_facts(FACTS)
+    builder = StarBuilder(data_dir, store, study, unique_keys, fail_on_junk)
+    builder.replace_facts(FACTS, keep_keys=False)
     return control_totals({table: store.read(table) for table in (*FACTS, *DIMENSIONS)})
 
 

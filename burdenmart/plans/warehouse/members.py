@@ -72,7 +72,7 @@ def patient_members(admissions: DataFrame, study: Study) -> DataFrame:
     """The profiles of age, sex and race that occur. All unknown codes share one label."""
     codes = admissions.select(*SOURCE_FIELDS[PATIENT]).distinct()
     profiles = filter_min_age(distinct_members(codes, patient_profile()), study.min_age)
-    return profiles.withColumn("desc_faixa_etaria", age_band("nu_idade"))
+    return profiles.withColumn("desc_faixa_etaria", age_band("nu_idade", study.min_age))
 
 
 def patient_profile() -> dict[str, Column]:

@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.operators.joins import Lookup, join_lookup, join_null_safe
-from burdenmart.operators.lookups import PERIOD, lookup_period_key
-from burdenmart.operators.ranking import add_surrogate_key
-from burdenmart.operators.rows import union_batches
+from burdenmart.operators.lookups import PERIOD
 from burdenmart.plans.ingest.admissions import delivered_admissions
-from burdenmart.plans.records import with_numbers
-from burdenmart.plans.warehouse.build import FACT_MEASURES, StarBuilder, fact_totals
-from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions, population_fact
-from burdenmart.plans.warehouse.members import SOURCE_FIELDS, observed_codes
+from burdenmart.plans.warehouse.basis import Basis, require_study, versions
+from burdenmart.plans.warehouse.build import (
+    CODES_WITH_SEVERAL_MEMBERS,
+    FACT_MEASURES,
+    StarBuilder,
+    fact_totals,
+)
+from burdenmart.plans.warehouse.facts import admission_fact, countable_admissions
+from burdenmart.plans.warehouse.members import observed_codes
 from burdenmart.plans.warehouse.star import StoredStar, stored_dimensions
-from burdenmart.session import run_together
+from burdenmart.session import run_together, scratch_scope
 from burdenmart.sources.landing import Delivery, Selection
-from burdenmart.sources.store import Store, grouped_by_partition, is_one_of, partitions_in
+from burdenmart.sources.store import (
+    Store,
+    grouped_by_partition,
+    in_partitions,
+    is_one_of,
+    partitions_in,
+)
 from burdenmart.sources.tables import (
     ADMISSION_FACT,
     CALENDAR,
     DIMENSIONS,
     FACILITY,
-    FILE_MONTH,
-    LOCALITY,
     POPULATION_FACT,
     RAW_SIH,
     Dimension,
@@ -37,8 +45,6 @@ from burdenmart.study import SMOKING, Study
 
 logger = logging.getLogger(__name__)
 
-CODES_WITH_SEVERAL_MEMBERS = {LOCALITY: "cd_municipio", FACILITY: "cd_cnes"}
-
 
 def extend_facility_dimension(
     spark: SparkSession,
@@ -57,7 +63,8 @@ def extend_facility_dimension(
     if not store.has(FACILITY):
         builder.replace_dimension(FACILITY)
     delivered = delivered_admissions(Delivery(spark, data_dir), selection, study)
-    last_old_key = append_members(builder, FACILITY, delivered)
+    with scratch_scope(spark):
+        last_old_key = builder.append_members(FACILITY, delivered)
     return store.read(FACILITY).withColumn("is_new", F.col(FACILITY.key) > last_old_key)
 
 
@@ -70,86 +77,104 @@ def refresh_fact_months(
     study: Study = SMOKING,
     unique_keys: bool = False,
 ) -> DataFrame:
-    """Apply the admissions loaded since a date to the stored star; total it by month and state.
+    """Apply what has changed in staging to the stored star; total it by month and state.
 
-    A store without the admission fact first gets the star of the earlier loads. As long as
-    staging has only gained admissions, the outcome is that of a full rebuild, and choosing the date
-    too early only costs time. With `unique_keys`, a known code keeps the member that it has.
+    Added, reloaded and repaired months are found by themselves, and the totals are those of a full
+    rebuild. `loaded_since` matters only to a store without the admission fact, which first gets the
+    star of the loads before that day. With `unique_keys`, a known code keeps the member it has.
     """
     store = Store(spark, store_dir)
     builder = StarBuilder(data_dir, store, study, unique_keys)
-    staged = builder.admissions()
-    is_later = F.col("data_carga") >= F.lit(loaded_since).cast("timestamp_ntz")
     if not store.has(ADMISSION_FACT):
-        builder.replace_facts([ADMISSION_FACT], staged.where(~is_later))
-    apply_increment(builder, staged.where(is_later))
+        is_earlier = F.col("data_carga") < F.lit(loaded_since).cast("timestamp_ntz")
+        builder.replace_facts([ADMISSION_FACT], builder.admissions().where(is_earlier))
+    with scratch_scope(spark):
+        apply_changes(builder)
     by = [*PERIOD, "uf_cnes"]
     return fact_totals(StoredStar(store).admissions(*by, *FACT_MEASURES), by)
 
 
-def apply_increment(builder: StarBuilder, increment: DataFrame) -> None:
-    """Add the members of some newly staged rows, then recompute the fact months that are outdated.
+def apply_changes(builder: StarBuilder) -> None:
+    """Bring the members in line with staging, then recompute the fact months that are outdated.
 
-    Those months are told from the stored tables alone, so a restart finds whatever a stop left.
+    The fact's basis tells what has changed, so after a load only the new partitions and others with
+    rows of the same months are read. It is recorded last, so a restart finds what a stop left.
     """
-    store = builder.store
-    codes = observed_codes(increment, [*DIMENSIONS, ADMISSION_FACT])
-    appends = [partial(append_members, builder, d, codes[d]) for d in DIMENSIONS]
-    builder.run_checked(lambda: run_together(store.spark, *appends), codes)
+    store, staged, inputs = builder.store, builder.admissions(), builder.basis()
+    before = Basis.of_fact(store, ADMISSION_FACT) or replace(inputs, admissions={}, census={})
+    require_study(store, ADMISSION_FACT, before.study, builder.study)
+    now = inputs.with_holdings(staged, before)
+    changed = set(before.holdings) ^ set(now.holdings)
+
+    if _only_added(before, now):
+        added = staged.where(in_partitions(RAW_SIH, {each.partition for each in changed}))
+        _update_members(builder, added, retire_others=False)
+    else:
+        _update_members(builder, staged, retire_others=True)
     dimensions = stored_dimensions(store, DIMENSIONS)
 
-    keys = _outdated_months(store, countable_admissions(increment, builder.study), dimensions)
+    calendar = dimensions[CALENDAR].table.select(CALENDAR.key, *PERIOD).collect()
+    month_of = {key: (year, month) for key, year, month in calendar}
+    changed_months = {each.month for each in changed}
+    keys = {key for key, month in month_of.items() if month in changed_months}
+    keys |= _disturbed_months(store, before, dimensions, _only_added(before, now))
     logger.info("recomputing %d months of %s", len(keys), ADMISSION_FACT.name)
-    months = dimensions[CALENDAR].where(F.col(CALENDAR.key).isin(keys))
-    rows = admission_fact(_records_of(builder, months), dimensions)
-    store.replace_partitions(ADMISSION_FACT, grouped_by_partition(rows, ADMISSION_FACT))
+
+    months = {month_of[key] for key in keys & month_of.keys()}
+    holders = {each.partition for each in now.holdings if each.month in months}
+    records = countable_admissions(staged.where(in_partitions(RAW_SIH, holders)), builder.study)
+    rows = admission_fact(records.where(is_one_of(PERIOD, months)), dimensions)
+    partitions = [(key,) for key in keys]
+    store.replace_partitions(ADMISSION_FACT, grouped_by_partition(rows, ADMISSION_FACT), partitions)
     if store.exists(POPULATION_FACT):
-        store.replace(POPULATION_FACT, population_fact(builder.census(), dimensions))
+        builder.store_population(dimensions, now)
+    now = replace(now, fact=versions(store, ADMISSION_FACT), last_keys=builder.last_keys())
+    now.record(store, ADMISSION_FACT)
+
+
+def _only_added(before: Basis, now: Basis) -> bool:
+    """Whether every member that staging showed before is sure to be shown still."""
+    rows = {(each.partition, each.month, each.first_load): each.n_rows for each in now.holdings}
+    return before.census == now.census and all(
+        rows.get((each.partition, each.month, each.first_load), 0) >= each.n_rows
+        for each in before.holdings
+    )
+
+
+def _update_members(builder: StarBuilder, admissions: DataFrame, retire_others: bool) -> None:
+    store = builder.store
+    codes = observed_codes(admissions, [*DIMENSIONS, ADMISSION_FACT])
 
+    def update(dimension: Dimension) -> None:
+        store.open_for_update(dimension)
+        builder.append_members(dimension, codes[dimension])
+        if retire_others:
+            shown, by = builder.members(dimension, codes[dimension]), builder.identity(dimension)
+            store.update(dimension, join_null_safe(store.read(dimension), shown, by, "left_semi"))
 
-def append_members(builder: StarBuilder, dimension: Dimension, admissions: DataFrame) -> int:
-    """Store the admissions' members that a dimension lacks; return its last key before that."""
-    stored = builder.store.read(dimension)
-    last_key = stored.agg(F.max(dimension.key)).first()[0] or 0
-    by_code = builder.unique_keys and dimension in CODES_WITH_SEVERAL_MEMBERS
-    identity = [CODES_WITH_SEVERAL_MEMBERS[dimension]] if by_code else dimension.attributes
-    unknown = join_null_safe(builder.members(dimension, admissions), stored, identity, "left_anti")
-    keyed = add_surrogate_key(unknown, dimension.key, dimension.attributes, start=last_key + 1)
-    builder.store.append(dimension, keyed)
-    return last_key
+    updates = [partial(update, dimension) for dimension in DIMENSIONS]
+    builder.run_checked(lambda: run_together(store.spark, *updates), codes)
 
 
-def _outdated_months(
-    store: Store, new_records: DataFrame, dimensions: Mapping[Dimension, Lookup]
-) -> list[int]:
-    """Calendar keys of the months that have new records, no fact rows, or too few.
+def _disturbed_months(
+    store: Store, before: Basis, dimensions: Mapping[Dimension, Lookup], only_added: bool
+) -> set[int]:
+    """Calendar keys of the fact months that are outdated although their own records may not be.
 
-    A month has too few if it shows a code under only some of the members that the code has now.
+    These are months whose files a stopped run has touched, and months that show a code which has
+    gained or lost a member. The fact is scanned only if there can be such a code.
     """
-    month, fact = CALENDAR.fact_key, store.read(ADMISSION_FACT)
-    calendar = dimensions[CALENDAR].rename({CALENDAR.key: month})
-    outdated = [
-        lookup_period_key(new_records.select(*PERIOD).distinct(), calendar),
-        calendar.table.join(fact.select(month).distinct(), month, "left_anti"),
-    ]
+    fact = store.read(ADMISSION_FACT)
+    touched = before.fact.items() ^ versions(store, ADMISSION_FACT).items()
+    partitions = {partition for partition, _ in touched if partition}
     for dimension, code in CODES_WITH_SEVERAL_MEMBERS.items():
-        members = dimensions[dimension].table.withColumnRenamed(dimension.key, dimension.fact_key)
-        members = members.withColumn("n_members", F.count("*").over(Window.partitionBy(code)))
-        shared = Lookup.of_stored(members.where(F.col("n_members") > 1))
-        outdated.append(
-            join_lookup(fact, shared, [dimension.fact_key])
-            .groupBy(month, code, "n_members")
-            .agg(F.count_distinct(dimension.fact_key).alias("n_shown"))
-            .where(F.col("n_shown") < F.col("n_members"))
-        )
-    keys = union_batches(rows.select(month) for rows in outdated).distinct()
-    return [key for (key,) in keys.collect()]
-
-
-def _records_of(builder: StarBuilder, months: Lookup) -> DataFrame:
-    """The countable records of some months, read only from the partitions that hold any."""
-    staged = builder.admissions()
-    spellings = staged.select(*SOURCE_FIELDS[CALENDAR], *FILE_MONTH).distinct()
-    holders = partitions_in(join_lookup(with_numbers(spellings, *PERIOD), months, PERIOD), RAW_SIH)
-    records = countable_admissions(staged.where(is_one_of(FILE_MONTH, holders)), builder.study)
-    return join_lookup(records, months, PERIOD, "left_semi")
+        members = dimensions[dimension].rename({dimension.key: dimension.fact_key})
+        is_new = F.col(dimension.fact_key) > before.last_keys.get(dimension.name, 0)
+        gained = members.table.where(~is_new).join(members.table.where(is_new), code, "left_semi")
+        if not (gained := Lookup.of(gained)).is_empty:
+            showing = join_lookup(fact, gained, [dimension.fact_key], "left_semi")
+            partitions.update(partitions_in(showing, ADMISSION_FACT))
+        if not only_added:
+            orphans = join_lookup(fact, members, [dimension.fact_key], "left_anti")
+            partitions.update(partitions_in(orphans, ADMISSION_FACT))
+    return {key for (key,) in partitions}

@@ -22,13 +22,19 @@ from burdenmart.functions.labels import (
     month_quarter,
 )
 from burdenmart.operators.joins import Lookup, join_lookup
+from burdenmart.plans.warehouse.basis import require_current
 from burdenmart.plans.warehouse.facts import (
     countable_admissions,
     gross_totals,
     monthly_population,
     with_attributable_cost,
 )
-from burdenmart.plans.warehouse.members import calendar_members, facility_members, locality_members
+from burdenmart.plans.warehouse.members import (
+    calendar_members,
+    facility_members,
+    locality_members,
+    observed_codes,
+)
 from burdenmart.session import run_together
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import (
@@ -60,8 +66,11 @@ class Star(ABC):
     """Rows of either fact, at any grain fine enough for sums by the requested attributes."""
 
     @abstractmethod
-    def admissions(self, *columns: str) -> DataFrame:
-        """The named attributes and measures of the admission fact."""
+    def admissions(self, *columns: str, states: Sequence[str] | None = None) -> DataFrame:
+        """The named attributes and measures of the admission fact.
+
+        A caller that will keep only the residents of some `states` can say so to spare work.
+        """
 
     @abstractmethod
     def population(self, *columns: str) -> DataFrame:
@@ -71,12 +80,17 @@ class Star(ABC):
 def open_star(spark: SparkSession, data_dir: str, study: Study = SMOKING) -> Star:
     """The star stored in a data folder or, if none is, the one that its staging tables imply.
 
-    A stored star keeps the study that it was built for.
+    A stored star must have been built for this study and from staging as it is now. The population
+    fact has no year filter, since the estimates are those of the default study's years; under a
+    study with other years only their population counts.
     """
     store = Store(spark, data_dir)
     if all(store.exists(fact) for fact in FACTS):
-        return StoredStar(store)
-    return StagedStar(store.read(RAW_SIH), store.read(RAW_IBGE), study)
+        require_current(store, FACTS, study)
+        star = StoredStar(store)
+    else:
+        star = StagedStar(store.read(RAW_SIH), store.read(RAW_IBGE), study)
+    return star if study.years == SMOKING.years else SlicedStar(star, {"nu_ano": study.years})
 
 
 def stored_dimensions(store: Store, dimensions: Sequence[Dimension]) -> dict[Dimension, Lookup]:
@@ -95,7 +109,7 @@ class StoredStar(Star):
 
     store: Store
 
-    def admissions(self, *columns: str) -> DataFrame:
+    def admissions(self, *columns: str, states: Sequence[str] | None = None) -> DataFrame:
         return self.describe(self.store.read(ADMISSION_FACT), ADMISSION_FACT, columns)
 
     def population(self, *columns: str) -> DataFrame:
@@ -126,8 +140,11 @@ class StagedStar(Star):
     census: DataFrame
     study: Study
 
-    def admissions(self, *columns: str) -> DataFrame:
+    def admissions(self, *columns: str, states: Sequence[str] | None = None) -> DataFrame:
         records = countable_admissions(self.staged_admissions, self.study)
+        if states is not None:
+            places = self._members[LOCALITY].where(F.col("no_uf").isin(list(states)))
+            records = join_lookup(records, places, ["cd_municipio"], "left_semi")
         if "vl_total" in columns:
             # Cost is rounded per fact row, so it is the one measure that needs the fact's grain.
             rows = self._with_attributes(gross_totals(records), [*columns, "nu_fap"])
@@ -142,15 +159,20 @@ class StagedStar(Star):
         return rows.select(*columns)
 
     def population(self, *columns: str) -> DataFrame:
-        calendar = calendar_members(self.staged_admissions)
+        calendar = calendar_members(self._codes[CALENDAR])
         return monthly_population(self.census, calendar, self._members[LOCALITY]).select(*columns)
 
+    @cached_property
+    def _codes(self) -> dict[Table, DataFrame]:
+        return observed_codes(self.staged_admissions, [CALENDAR, LOCALITY, FACILITY])
+
     @cached_property
     def _members(self) -> dict[Dimension, Lookup]:
+        codes = self._codes
         lookups = run_together(
             self.census.sparkSession,
-            lambda: Lookup.of(locality_members(self.staged_admissions, self.census)),
-            lambda: Lookup.of(facility_members(self.staged_admissions, self.census)),
+            lambda: Lookup.of(locality_members(codes[LOCALITY], self.census)),
+            lambda: Lookup.of(facility_members(codes[FACILITY], self.census)),
         )
         return dict(zip((LOCALITY, FACILITY), lookups))
 
@@ -158,7 +180,7 @@ class StagedStar(Star):
         derived = {
             "no_mes": lambda: month_name("nu_mes"),
             "nu_trimestre": lambda: month_quarter("nu_mes"),
-            "desc_faixa_etaria": lambda: age_band("nu_idade"),
+            "desc_faixa_etaria": lambda: age_band("nu_idade", self.study.min_age),
             "desc_doenca": lambda: disease_group("cd_cid", self.study.rules),
             "nu_fap": lambda: attributable_fraction("cd_cid", self.study.rules),
         }
@@ -172,9 +194,10 @@ class SlicedStar(Star):
     star: Star
     slicers: Mapping[str, Sequence]
 
-    def admissions(self, *columns: str) -> DataFrame:
+    def admissions(self, *columns: str, states: Sequence[str] | None = None) -> DataFrame:
         needed = dict.fromkeys([*columns, *self.slicers])
-        return self._sliced(self.star.admissions(*needed)).select(*columns)
+        rows = self.star.admissions(*needed, states=self.slicers.get("no_uf", states))
+        return self._sliced(rows).select(*columns)
 
     def population(self, *columns: str) -> DataFrame:
         needed = dict.fromkeys([*columns, *(name for name in self.slicers if name in CONFORMED)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 from string import ascii_uppercase
 
@@ -46,6 +46,11 @@ class Study:
         rules = tuple(DiseaseRule(**rule) for rule in settings.pop("rules"))
         return cls(rules, **settings)
 
+    def to_json(self) -> str:
+        """The text that `from_json` reads; equal studies give equal texts."""
+        rules = [asdict(rule) | {"fraction": float(rule.fraction)} for rule in self.rules]
+        return json.dumps(asdict(self) | {"rules": rules}, ensure_ascii=False)
+
     @property
     def years(self) -> range:
         return range(self.first_year, self.last_year + 1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from burdenmart.plans.ingest.admissions import stage_admissions
-from burdenmart.plans.reports.dashboards import report_severity
+from burdenmart.plans.reports.dashboards import report_severity, report_trend
 from burdenmart.plans.warehouse.build import build_warehouse
 from tests.plan_checks import plan_of
 
@@ -59,3 +59,8 @@ def test_a_build_reads_staging_twice_and_joins_without_shuffling(spark, dirty_di
 def test_a_report_without_cost_skips_the_columns_of_the_fact_grain(spark, dirty_dir):
     (columns,) = columns_read(plan_of(report_severity(spark, dirty_dir), "formatted"), "raw_sih")
     assert not columns & {"val_tot", "sexo", "raca_cor"}
+
+
+def test_a_report_without_a_stored_star_reads_staging_twice(spark, dirty_dir, written):
+    plans = [plan_of(report_trend(spark, dirty_dir), "formatted"), *written.values()]
+    assert sum(len(columns_read(plan, "raw_sih")) for plan in plans) == 2

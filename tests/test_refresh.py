@@ -4,14 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from burdenmart.plans.ingest.staging import open_staging
+from burdenmart.plans.ingest.admissions import stage_admissions
+from burdenmart.plans.ingest.reissues import reload_months
+from burdenmart.plans.ingest.staging import drop_repeated_loads, open_staging
+from burdenmart.plans.reports.dashboards import measure_report
 from burdenmart.plans.warehouse.build import build_warehouse
 from burdenmart.plans.warehouse.refresh import extend_facility_dimension, refresh_fact_months
 from burdenmart.plans.warehouse.star import StoredStar
-from burdenmart.sources.tables import ADMISSION_FACT, DIMENSIONS, FACILITY, LOCALITY
+from burdenmart.sources.store import UnusableTableError
+from burdenmart.sources.tables import ADMISSION_FACT, DIMENSIONS, FACILITY, LOCALITY, RAW_SIH
 from burdenmart.specs import spec_sql
 from tests.builders import RELOADED, admission, estimate, landed, listed, write_tables
-from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of
+from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of, unreadable
 from tests.stopping import lose_partition, stopped_before
 
 CENSUS = [estimate(), estimate("3500014", "Vila-Nova - SP")]
@@ -97,3 +101,43 @@ def test_new_facilities_get_the_next_keys_once(spark, data_dir_with, store):
     for is_new in ([False, False, True, True], [False] * 4):
         extended = rows_of(extend_facility_dimension(spark, data_dir, store.root))
         assert extended == [(*member, new) for member, new in zip(members, is_new)]
+
+
+def build_in_place(spark, store, data_dir):
+    open_staging(store, data_dir)
+    write_tables(Path(store.root), raw_ibge=CENSUS)
+    build_warehouse(spark, store.root, store.root)
+
+
+def test_a_new_month_is_added_without_reading_the_others(spark, data_dir_with, store):
+    april = {"sih_landing": [landed(4, cnes="B"), landed(4, cnes="D")], "sih_files": [listed(4)]}
+    data_dir = data_dir_with(raw_sih=EARLIER, **april)
+    build_in_place(spark, store, data_dir)
+    stage_admissions(spark, data_dir, store.root)
+    fact = store.path(ADMISSION_FACT)
+    files = data_files(fact)
+    staged = [f"{store.path(RAW_SIH)}/file_year=2011/file_month={month}" for month in (1, 2, 3)]
+    with unreadable(*staged, *(f"{fact}/{folder}" for folder in files)):
+        totals = refresh_fact_months(spark, store.root, store.root)
+    assert rewritten(files, fact) == {"Id_calendario=4"}
+    assert rows_of(totals, "nu_mes", "admissions") == [(1, 1), (2, 1), (3, 1), (4, 2)]
+
+
+def test_rewritten_staging_stops_reports_until_a_refresh_redoes_it(spark, data_dir_with, store):
+    copy = EARLIER[1] | {"data_carga": RELOADED}
+    # The reissue of April withdraws the only record that shows facility B in a second state.
+    reissue = {"sih_landing": [landed(4, cnes="C")], "sih_files": [listed(4)]}
+    data_dir = data_dir_with(raw_sih=[*EARLIER, copy, LATER[0]], **reissue)
+    build_in_place(spark, store, data_dir)
+
+    def by_month():
+        report = measure_report(spark, store.root, by=["nu_mes"], measures=["admissions"])
+        return [admissions for _, admissions in rows_of(report)]
+
+    assert by_month() == [2, 2, 1, 2]
+    for rewrite, expected in ((drop_repeated_loads, [2, 1, 1, 2]), (reload_months, [1, 1, 1, 1])):
+        rewrite(spark, data_dir, store.root)
+        with pytest.raises(UnusableTableError, match="run refresh_fact_months"):
+            by_month()
+        refresh_fact_months(spark, store.root, store.root)
+        assert by_month() == expected
