@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burdenmart.session import runs_in_one_process
 from burdenmart.sources.tables import TEXT, Table
@@ -69,6 +70,18 @@ class Database:
         reader = reader.options(partitionColumn=first_column, lowerBound=0, upperBound=last_key + 1)
         return table.conform(reader.load())
 
+    def read_parts(self, spark: SparkSession, table: Table, parts: Sequence[str] = ()) -> DataFrame:
+        """Read a table with a task per SQL condition in `parts`. A column that it lacks is null."""
+        name, options = f"{self.schema}.{table.name}", dict(self.options)
+        rows = spark.read.jdbc(self.url, name, predicates=list(parts) or None, properties=options)
+        present = {column.lower() for column in rows.columns}
+        absent = {
+            column: F.lit(None).cast(dtype)
+            for column, dtype in table.columns.items()
+            if column.lower() not in present
+        }
+        return table.conform(rows.coalesce(self.connections).withColumns(absent))
+
     def _options(self, table: Table) -> dict[str, str]:
         return {
             **self.options,

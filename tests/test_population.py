@@ -63,3 +63,11 @@ def test_a_label_that_returns_is_a_new_version(spark, data_dir_with):
         (2, "B - ES", 2014, 2016),
         (3, "A - ES", 2017, None),
     ]
+
+
+def test_further_members_of_the_records_are_staged_on_request(spark, data_dir_with):
+    body = '[{"V": "header"}, {"D1C": "3200019", "V": "5", "NN": "Município", "MC": "45"}]'
+    data_dir = data_dir_with(ibge_payloads=payloads([body]))
+    staged = population.stage_population(spark, data_dir, extra_fields=["NN", "v", "absent"])
+    assert staged.columns[-3:] == ["data_carga", "nn", "absent"]
+    assert rows_of(staged, "v", "nn", "absent") == [("5", "Município", None)]

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from burdenmart import DiseaseRule, Store, Study
-from burdenmart.plans.audits.star_checks import BrokenStarError, star_integrity
+from burdenmart import SMOKING, DiseaseRule, Store, Study
 from burdenmart.plans.audits.readability import JunkValueError
-from burdenmart.plans.reports.dashboards import report_overview
+from burdenmart.plans.audits.star_checks import BrokenStarError, star_integrity
+from burdenmart.plans.ingest.relational import import_staging, publish_staging
+from burdenmart.plans.reports.dashboards import measure_report, report_overview
 from burdenmart.plans.warehouse import build, serving
+from burdenmart.plans.warehouse.basis import StudyMismatchError
 from burdenmart.plans.warehouse.star import StoredStar
 from burdenmart.sources.catalog import register_tables
 from burdenmart.sources.database import SETTINGS_PREFIX, Database
 from burdenmart.sources.store import UnusableTableError
-from burdenmart.sources.tables import ADMISSION_FACT, CALENDAR, FACILITY, PATIENT
+from burdenmart.sources.tables import ADMISSION_FACT, CALENDAR, DIMENSIONS, FACILITY, FACTS, PATIENT
 from tests.builders import admission, estimate, frame, write_tables
 from tests.comparing import rows_of
 from tests.stopping import stopped_before
@@ -176,3 +179,80 @@ def test_publishing_twice_keeps_nulls_cents_and_types(spark, data_dir, built, se
 def test_totals_that_change_on_the_way_fail_the_reconciliation(spark):
     with pytest.raises(serving.ReconciliationError):
         serving.reconcile(frame(spark, "n int", [(1,), (None,)]), frame(spark, "n int", [(1,)]))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_single_table_jobs_add_up_to_the_whole_star(spark, data_dir, store, order):
+    dimension_jobs = [build.dim_calendar, build.dim_patient, build.dim_diagnosis]
+    for job in [*dimension_jobs, build.dim_locality, build.dim_facility]:
+        job(spark, data_dir, store.root)
+    members = [rows_of(store.read(dimension)) for dimension in DIMENSIONS]
+    for job in [build.fact_admissions, build.fact_population][::order]:
+        job(spark, data_dir, store.root)
+    assert [rows_of(store.read(dimension)) for dimension in DIMENSIONS] == members
+    tables = {table: store.read(table) for table in (*FACTS, *DIMENSIONS)}
+    assert rows_of(build.control_totals(tables)) == CONTROL_TOTALS
+    assert star_integrity(spark, data_dir, store.root).count() == 7
+
+
+def test_a_fact_keeps_stored_keys_and_appends_what_they_lack(spark, data_dir_with, store):
+    only_b = data_dir_with(raw_sih=[admission(cnes="B")], raw_ibge=CENSUS)
+    build.dim_facility(spark, only_b, store.root, unique_keys=True)
+    rows = [admission(cnes="A"), admission(cnes="B", munic_mov="350001")]
+    fact = build.fact_admissions(spark, data_dir_with(raw_sih=rows, raw_ibge=CENSUS), store.root)
+    assert rows_of(store.read(FACILITY)) == [(1, "B", "ES"), (2, "A", "ES")]
+    assert rows_of(fact, "cd_cnes", "qt_internacoes") == [("A", 1), ("B", 1)]
+
+
+def test_a_narrower_study_divides_by_its_own_years_and_labels_all_ages(spark, data_dir_with, store):
+    study = replace(SMOKING, first_year=2015, min_age=18)
+    data_dir = data_dir_with(
+        raw_sih=[admission(), admission(ano_cmpt="2015", idade="20")],
+        raw_ibge=[estimate(d2c="2011"), estimate(d2c="2015", v="24000")],
+    )
+    build.build_warehouse(spark, data_dir, store.root, study=study)
+    asked = {"by": ["desc_faixa_etaria"], "measures": ["person_years", "admission_rate"]}
+    for folder in (data_dir, store.root):
+        rates = measure_report(spark, folder, **asked, study=Study.from_json(study.to_json()))
+        assert rows_of(rates) == [("18 a 34 anos", 2000, 50)]
+    for job in (build.fact_admissions, serving.warehouse_sql_query):
+        with pytest.raises(StudyMismatchError):
+            job(spark, data_dir, store.root)
+    with pytest.raises(StudyMismatchError):
+        report_overview(spark, store.root)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "INSERT INTO dw.d_calendario SELECT * FROM dw.d_calendario",
+        "WITH c AS (SELECT * FROM dw.d_calendario) INSERT INTO dw.d_calendario SELECT * FROM c",
+        "DROP SCHEMA staging CASCADE",
+    ],
+)
+def test_sql_that_would_change_something_is_refused(spark, data_dir, built, sql):
+    with pytest.raises(ValueError, match="one well-formed query"):
+        serving.warehouse_sql_query(spark, data_dir, built.root, sql=sql)
+    assert built.read(CALENDAR).count() == 4
+
+
+def test_dropping_a_schema_spares_the_stored_tables(spark, built):
+    register_tables(built, "short_lived", [CALENDAR])
+    spark.sql("DROP SCHEMA short_lived CASCADE")
+    assert built.read(CALENDAR).count() == 4
+
+
+def test_a_query_may_have_named_steps_an_order_and_a_semicolon(spark, data_dir, built):
+    sql = "WITH c AS (SELECT nu_mes FROM dw.d_calendario) SELECT * FROM c ORDER BY 1 DESC;"
+    months = serving.warehouse_sql_query(spark, data_dir, built.root, sql=sql)
+    assert months.collect() == [(12,), (2,), (1,), (1,)]
+
+
+def test_a_star_from_staging_in_a_database_equals_the_one_from_files(spark, data_dir, store):
+    database = Database("jdbc:derby:memory:staged;create=true", schema="staging", connections=2)
+    sizes = [("raw_ibge", 7), ("raw_sih", 11)]
+    assert rows_of(publish_staging(spark, data_dir, database=database)) == sizes
+    parts = ['"cnes" IS NULL', '"cnes" IS NOT NULL']
+    imported = import_staging(spark, store.root, database=database, admission_parts=parts)
+    assert rows_of(imported) == sizes
+    assert rows_of(build.build_warehouse(spark, store.root)) == CONTROL_TOTALS
