@@ -15,9 +15,9 @@ from burdenmart.operators.rows import drop_null_keys, stamp_load, union_batches
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.records import reports_its_files_month, staged_admissions, with_numbers
-from burdenmart.session import materialize, run_together
+from burdenmart.session import materialize, run_together, scratch_scope
 from burdenmart.sources.landing import Delivery, Selection
-from burdenmart.sources.store import Store, is_one_of, partitions_in
+from burdenmart.sources.store import Store, in_partitions, is_one_of, partitions_in
 from burdenmart.sources.tables import (
     ADMISSION_COLUMNS,
     ADMISSION_FIELDS,
@@ -34,12 +34,13 @@ UNNUMBERED_STAGED = Table("unnumbered_staged_admissions", RAW_SIH.columns)
 UNNUMBERED_DELIVERED = Table(
     "unnumbered_delivered_admissions", RAW_SIH.columns, partition_by=FILE_MONTH
 )
-# The third and fourth digits of an admission number are the year of its issue. A number never
-# leaves its partition, and a delivery touches few of them.
+# An admission number is a state, the year of its issue and a serial of nine digits. A partition
+# holds a million consecutive serials of one year, so it is bounded, a number never leaves it, and
+# a delivery touches few of them.
 CURRENT_ADMISSIONS = Table(
     "current_admissions",
-    {**ADMISSION_COLUMNS, "outcome": TEXT, "issue_year": INT},
-    partition_by=("issue_year",),
+    {**ADMISSION_COLUMNS, "outcome": TEXT, "issue_year": INT, "serial_million": INT},
+    partition_by=("issue_year", "serial_million"),
 )
 
 
@@ -73,7 +74,7 @@ def reload_months(
     mixed = partitions_in(staged.where(is_reissued != is_one_of(FILE_MONTH, months)), RAW_SIH)
     is_mixed = is_one_of(FILE_MONTH, mixed)
     store.update(RAW_SIH, union_batches([staged.where(~is_reissued), used]).where(is_mixed), mixed)
-    store.replace_partitions(RAW_SIH, used.where(~is_mixed))
+    store.replace_partitions(RAW_SIH, used.where(~is_mixed), set(months) - set(mixed))
     return (
         with_numbers(store.read(RAW_SIH))
         .groupBy(*PERIOD)
@@ -99,15 +100,14 @@ def upsert_admissions(
     store = Store(spark, store_dir)
     delivered = stamp_load(delivered_admissions(Delivery(spark, data_dir), selection, study))
     unnumbered = ~is_admission_number("n_aih")
-    changes, _, _ = run_together(
-        spark,
-        lambda: materialize(_latest_records(delivered)),
-        lambda: store.replace_partitions(UNNUMBERED_DELIVERED, delivered.where(unnumbered)),
-        lambda: _start_current_admissions(store, data_dir),
-    )
-    touched = partitions_in(changes, CURRENT_ADMISSIONS)
-    stored = store.read(CURRENT_ADMISSIONS).where(is_one_of(["issue_year"], touched))
-    store.update(CURRENT_ADMISSIONS, _merge_records(stored, changes), touched)
+    with scratch_scope(spark):
+        records, _, _ = run_together(
+            spark,
+            lambda: Lookup.of(_latest_records(delivered)),
+            lambda: store.replace_partitions(UNNUMBERED_DELIVERED, delivered.where(unnumbered)),
+            lambda: _start_current_admissions(store, data_dir),
+        )
+        _merge_records(store, records)
     current = with_numbers(store.read(CURRENT_ADMISSIONS))
     return current.select("n_aih", "outcome", *PERIOD, "gross_cost")
 
@@ -180,20 +180,31 @@ def _latest_records(admissions: DataFrame) -> DataFrame:
     order = [*PERIOD, "data_carga", "gross_cost"]
     numbered = with_numbers(admissions.where(is_admission_number("n_aih")))
     latest = best_per_key(numbered.select(*ADMISSION_FIELDS, *order), ["n_aih"], order)
-    issue_year = strict_int(F.substring("n_aih", 3, 2))
-    return latest.select(*ADMISSION_FIELDS, issue_year.alias("issue_year"))
-
-
-def _merge_records(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both sides have one row per number. A number that began as inserted stays 'inserted'."""
-    record = F.struct(*changes.columns)
-    old = stored.select("n_aih", "outcome", record.alias("old"))
-    new = changes.select("n_aih", record.alias("new"))
-    outcome = (
-        F.when(F.isnull("new"), F.col("outcome"))
-        .when(F.col("outcome") != "inserted", "updated")
-        .otherwise("inserted")
+    return latest.select(
+        *ADMISSION_FIELDS,
+        strict_int(F.substring("n_aih", 3, 2)).alias("issue_year"),
+        strict_int(F.substring("n_aih", 5, 3)).alias("serial_million"),
+    )
+
+
+def _merge_records(store: Store, records: Lookup) -> None:
+    """Store one delivered record per number. A number that began as inserted stays 'inserted'.
+
+    Only stored rows with a delivered number are compared, and only partitions in which a row
+    differs are written.
+    """
+    table, stored = CURRENT_ADMISSIONS, store.read(CURRENT_ADMISSIONS)
+    row = F.struct(*table.columns)
+    nearby = stored.where(in_partitions(table, partitions_in(records.table, table)))
+    known = join_lookup(nearby, records.select("n_aih"), ["n_aih"], "left_semi")
+    outcome = F.when(F.col("old.outcome") != "inserted", "updated").otherwise("inserted")
+    changes = Lookup.of(
+        records.table.join(known.select("n_aih", row.alias("old")), "n_aih", "left")
+        .withColumn("outcome", outcome)
+        .where(~row.eqNullSafe(F.col("old")))
+        .drop("old")
     )
-    merged = old.join(new, "n_aih", "full")
-    current = merged.select(F.coalesce("new", "old").alias("record"), outcome.alias("outcome"))
-    return current.select("record.*", "outcome")
+    touched = partitions_in(changes.table, table)
+    rewritten = stored.where(in_partitions(table, touched))
+    unchanged = join_lookup(rewritten, changes.select("n_aih"), ["n_aih"], "left_anti")
+    store.update(table, unchanged.unionByName(changes.table), touched)

@@ -8,7 +8,7 @@ from burdenmart.plans.ingest import reissues, staging
 from burdenmart.plans.ingest.admissions import stage_admissions
 from burdenmart.sources.tables import RAW_SIH
 from tests.builders import LOADED, RELOADED, admission, landed, listed, number
-from tests.comparing import data_files, rewritten, rows_of
+from tests.comparing import data_files, rewritten, rows_of, unreadable
 
 
 def test_a_reload_rewrites_only_its_months_and_can_be_repeated(spark, data_dir_with, store):
@@ -66,7 +66,7 @@ def test_merging_a_delivery_twice_stores_the_same_records(spark, data_dir_with,
     stored, files = rows_of(store.read(reissues.CURRENT_ADMISSIONS)), data_files(path)
     reissues.upsert_admissions(spark, data_dir, store.root)
     assert rows_of(store.read(reissues.CURRENT_ADMISSIONS)) == stored
-    assert rewritten(files, path) == {"issue_year=11"}
+    assert not rewritten(files, path)
     assert rows_of(store.read(reissues.UNNUMBERED_STAGED), "n_aih") == [("0" * 13,)]
     assert rows_of(store.read(reissues.UNNUMBERED_DELIVERED), "n_aih") == [(None,)]
 
@@ -112,3 +112,16 @@ def test_junk_can_fail_the_typed_table_before_it_is_touched(spark, data_dir_with
     with pytest.raises(JunkValueError, match="val_tot"):
         staging.typed_admissions(spark, junk, store.root, fail_on_junk=True)
     assert store.read(staging.TYPED_ADMISSIONS).collect() == before
+
+
+def test_a_merge_neither_reads_nor_writes_other_ranges_of_numbers(spark, data_dir_with, store):
+    staged = [admission(n_aih=number(serial)) for serial in (1, 2, 7_000_001)]
+    nothing_new = data_dir_with(raw_sih=staged, sih_landing=[], sih_files=[])
+    reissues.upsert_admissions(spark, nothing_new, store.root)
+    path = store.path(reissues.CURRENT_ADMISSIONS)
+    files = data_files(path)
+    one_change = data_dir_with(sih_landing=[landed(val_tot="7")], sih_files=[listed()])
+    with unreadable(f"{path}/issue_year=11/serial_million=7"):
+        merged = reissues.upsert_admissions(spark, one_change, store.root)
+    assert rewritten(files, path) == {"issue_year=11/serial_million=0"}
+    assert rows_of(merged, "outcome", "gross_cost") == [("kept", 100)] * 2 + [("updated", 7)]
