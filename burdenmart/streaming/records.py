@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.functions.codes import is_admission_number
+from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.ranking import best_per_key
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.ingest.admissions import staging_rows
 from burdenmart.plans.records import is_real_month, with_numbers
 from burdenmart.sources.landing import ACCEPTED_BILLS, Delivery
-from burdenmart.sources.store import Store, is_one_of
+from burdenmart.sources.store import Store, grouped_by_partition, in_partitions, partitions_in
 from burdenmart.sources.tables import (
     ADMISSION_FIELDS,
-    BIGINT,
     FILE_MONTH,
     INT,
     MONEY,
@@ -34,7 +36,10 @@ from burdenmart.streaming.runtime import (
 )
 from burdenmart.study import SMOKING, Study
 
-# `filed_year` is the reporting year, or null for an impossible month, so junk opens no folders.
+# A month is compacted once this many batches have added files to it.
+BATCHES_BEFORE_COMPACTION = 16
+
+# `filed_month` reads like 201101. It is null for an impossible month, so junk opens no folders.
 DISTINCT_ADMISSIONS = Table(
     "distinct_admissions",
     {
@@ -44,10 +49,9 @@ DISTINCT_ADMISSIONS = Table(
         "cnes": TEXT,
         "diag_princ": TEXT,
         "gross_cost": MONEY,
-        "filed_year": INT,
-        "batch_id": BIGINT,
+        "filed_month": INT,
     },
-    partition_by=("filed_year", "batch_id"),
+    partition_by=("filed_month",),
 )
 
 
@@ -79,29 +83,39 @@ def stream_distinct_admissions(
     """Store each admission number once per reporting month, however late its copies arrive.
 
     The keys seen so far grow without bound, so they are not held in the stream's state. The stored
-    table remembers them, and a batch is compared only with the years that it touches.
+    table remembers them, and a batch is compared only with the months that it touches.
     """
     store = Store(spark, store_dir)
     staged = arriving_admissions(spark, data_dir, files_per_batch)
+    month = F.when(is_real_month(), F.col("nu_ano") * 100 + F.col("nu_mes"))
     records = (
         drop_null_keys(with_numbers(staged.where(is_admission_number("n_aih"))), PERIOD)
-        .withColumn("filed_year", F.when(is_real_month(), F.col("nu_ano")))
-        .select(*(name for name in DISTINCT_ADMISSIONS.columns if name != "batch_id"))
+        .withColumn("filed_month", month)
+        .select(*DISTINCT_ADMISSIONS.columns)
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(store, batch, batch_id)
-
-    run_until_caught_up(spark, per_batch(records, store, DISTINCT_ADMISSIONS, write))
+    sink = per_batch(records, store, DISTINCT_ADMISSIONS, lambda new, _: append_unseen(store, new))
+    run_until_caught_up(spark, sink)
     return store.read_or_empty(DISTINCT_ADMISSIONS).drop(*DISTINCT_ADMISSIONS.partition_by)
 
 
-def append_unseen(store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Store one record of each key that no earlier batch had, in partitions of this batch."""
+def append_unseen(store: Store, batch: DataFrame) -> None:
+    """Store one record of each key that the table lacks, so a replayed batch adds nothing twice.
+
+    The stored keys are first cut down to those of the batch, which spares them a shuffle.
+    """
     table, key = DISTINCT_ADMISSIONS, ["n_aih", *PERIOD]
-    fresh = best_per_key(batch, key, ["gross_cost"])
-    if store.exists(table):
-        years = [tuple(row) for row in batch.select("filed_year").distinct().collect()]
-        is_comparable = is_one_of(["filed_year"], years) & (F.col("batch_id") < batch_id)
-        fresh = fresh.join(store.read(table).where(is_comparable), key, "left_anti")
-    store.replace_partitions(table, fresh.withColumn("batch_id", F.lit(batch_id)))
+    arrived = Lookup.of(best_per_key(batch, key, ["gross_cost"]))
+    fresh, months = arrived.table, partitions_in(arrived.table, table)
+    if store.open_for_update(table):
+        stored = store.read(table).where(in_partitions(table, months)).select(*key)
+        seen = Lookup.of(join_lookup(stored, arrived.select(*key), key, "left_semi"))
+        fresh = join_lookup(fresh, seen, key, "left_anti")
+    store.append(table, grouped_by_partition(fresh, table))
+
+    batches = Counter(dict(store.recall(table, "batches", [])))
+    batches.update(month for (month,) in months)
+    crowded = [(month,) for month, n in batches.items() if n >= BATCHES_BEFORE_COMPACTION]
+    if crowded:
+        rows = store.read(table).where(in_partitions(table, crowded))
+        store.update(table, grouped_by_partition(rows, table), crowded)
+    store.remember(table, "batches", [each for each in batches.items() if each[:1] not in crowded])

@@ -4,6 +4,9 @@ A job works off the files that have arrived since its last run and then returns.
 lies in the store beside its table, and every sink gives the same table when a batch is replayed,
 so a stop at any point neither loses nor doubles input. No job sets a watermark: records come
 months late and all of them must count.
+
+To a file stream, a rewritten file is new input. So the sinks of totals take the number of
+`rewrites` of their source, and when it changes they start over with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from burdenmart.files import Location
 from burdenmart.operators.joins import join_null_safe
-from burdenmart.session import materialize, temporary_settings
+from burdenmart.session import materialize, scratch_scope, temporary_settings
 from burdenmart.sources.store import (
     ForeignTableError,
     Store,
@@ -58,6 +62,7 @@ def upserting(
     store: Store,
     table: Table,
     keys: Sequence[str],
+    rewrites: int,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
     """A sink that keeps a table equal to a streaming aggregate, by writing the changed groups.
@@ -66,25 +71,46 @@ def upserting(
     increments, which is what makes writing them twice harmless.
     """
 
-    def write(changed: DataFrame, _batch_id: int) -> None:
-        upsert(store, table, keys, finish(materialize(changed)))
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = finish(materialize(changed))
+        if batch_id == 0:
+            store.replace(table, grouped_by_partition(rows, table))
+        else:
+            upsert(store, table, keys, rows)
+
+    return per_batch(totals, store, table, write, rewrites).outputMode("update")
+
+
+def listing(rows: DataFrame, store: Store, table: Table, rewrites: int) -> DataStreamWriter:
+    """A sink that keeps the rows of each batch in a partition `batch_id` of their own."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_rows = store.replace_partitions if batch_id else store.replace
+        store_rows(table, batch.withColumn("batch_id", F.lit(batch_id)))
 
-    return per_batch(totals, store, table, write).outputMode("update")
+    return per_batch(rows, store, table, write, rewrites)
 
 
 def per_batch(
-    rows: DataFrame, store: Store, table: Table, write: Callable[[DataFrame, int], None]
+    rows: DataFrame,
+    store: Store,
+    table: Table,
+    write: Callable[[DataFrame, int], None],
+    rewrites: int = 0,
 ) -> DataStreamWriter:
     """A sink that hands each batch and its number to `write`, which must bear being repeated."""
-    return _writer(rows, store, table).foreachBatch(write)
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            write(batch, batch_id)
+
+    return _writer(rows, store, table, rewrites).foreachBatch(write_and_release)
 
 
 def upsert(store: Store, table: Table, keys: Sequence[str], changes: DataFrame) -> None:
     """Update and insert rows by key, rewriting only the partitions that the changes fall in."""
     changes = table.conform(changes)
-    if not store.open_for_update(table):
-        store.replace(table, grouped_by_partition(changes, table))
-        return
+    store.open_for_update(table)
     touched = partitions_in(changes, table)
     stored = store.read(table).where(is_one_of(table.partition_by, touched))
     unchanged = join_null_safe(stored, changes, keys, "left_anti")
@@ -111,5 +137,6 @@ def run_until_caught_up(
             query.stop()
 
 
-def _writer(rows: DataFrame, store: Store, table: Table) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{table.name}")
+def _writer(rows: DataFrame, store: Store, table: Table, rewrites: int = 0) -> DataStreamWriter:
+    name = f"{table.name}-{rewrites}" if rewrites else table.name
+    return rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")

@@ -1,4 +1,7 @@
-"""Streams that keep totals current. Their state is one row per group, whatever the input size."""
+"""Streams that keep totals current. Their state is one row per group, whatever the input size.
+
+After a job has rewritten staged rows, they count all of staging afresh.
+"""
 
 from __future__ import annotations
 
@@ -20,14 +23,15 @@ from burdenmart.sources.tables import (
     DOUBLE,
     INT,
     LOCAL_TIME,
+    RAW_SIH,
     TEXT,
     WEIGHTED_MONEY,
     Table,
 )
 from burdenmart.streaming.runtime import (
     FILES_PER_BATCH,
-    appending,
     arriving_admissions,
+    listing,
     run_until_caught_up,
     upserting,
 )
@@ -64,7 +68,9 @@ WEEKLY_ADMISSIONS = Table(
     partition_by=("week_year",),
 )
 UNTIMELY_ADMISSIONS = Table(
-    "untimely_admissions", {**ADMISSION_COLUMNS, "data_carga": LOCAL_TIME, "timing": TEXT}
+    "untimely_admissions",
+    {**ADMISSION_COLUMNS, "data_carga": LOCAL_TIME, "timing": TEXT, "batch_id": BIGINT},
+    partition_by=("batch_id",),
 )
 MUNICIPAL_RATES = Table(
     "municipal_rates",
@@ -103,7 +109,7 @@ def stream_dashboard_totals(
             weighted_sum(parse_amount("val_tot"), "nu_fap").alias("cost"),
         )
     )
-    sink = upserting(totals, store, DASHBOARD_TOTALS, keys)
+    sink = upserting(totals, store, DASHBOARD_TOTALS, keys, _rewrites(spark, data_dir))
     run_until_caught_up(spark, sink, state_partitions=STATE_PARTITIONS)
     return store.read_or_empty(DASHBOARD_TOTALS)
 
@@ -143,10 +149,11 @@ def stream_weekly_admissions(
         )
         .withColumn("week_year", F.year("week_start"))
     )
+    rewrites = _rewrites(spark, data_dir)
     run_until_caught_up(
         spark,
-        upserting(counts, store, WEEKLY_ADMISSIONS, keys),
-        appending(rows.where(~is_kind["on_time"]), store, UNTIMELY_ADMISSIONS),
+        upserting(counts, store, WEEKLY_ADMISSIONS, keys, rewrites),
+        listing(rows.where(~is_kind["on_time"]), store, UNTIMELY_ADMISSIONS, rewrites),
         state_partitions=STATE_PARTITIONS,
     )
     return store.read_or_empty(WEEKLY_ADMISSIONS).drop("week_year")
@@ -177,6 +184,12 @@ def stream_municipal_rates(
         rate = ratio("admissions", "population", per=RATE_BASE)
         return changed.join(population, keys, "left").withColumn("admission_rate", rate)
 
-    sink = upserting(counts, store, MUNICIPAL_RATES, keys, finish=with_rates)
+    sink = upserting(counts, store, MUNICIPAL_RATES, keys, _rewrites(spark, data_dir), with_rates)
     run_until_caught_up(spark, sink, state_partitions=STATE_PARTITIONS)
     return store.read_or_empty(MUNICIPAL_RATES)
+
+
+def _rewrites(spark: SparkSession, data_dir: str) -> int:
+    staging = Store(spark, data_dir)
+    staging.require_usable(RAW_SIH)
+    return staging.rewrites(RAW_SIH)

@@ -6,11 +6,22 @@ import random
 import pytest
 
 from burdenmart.plans.ingest.admissions import stage_admissions
-from burdenmart.sources.store import ForeignTableError
+from burdenmart.plans.ingest.staging import drop_repeated_loads, open_staging
+from burdenmart.sources.store import ForeignTableError, Store
 from burdenmart.specs import spec_sql
 from burdenmart.streaming import records, totals
-from tests.builders import estimate, landed, listed, write_file, write_landed_file, write_tables
-from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of, run_sql
+from tests.builders import (
+    RELOADED,
+    admission,
+    estimate,
+    landed,
+    listed,
+    number,
+    write_file,
+    write_landed_file,
+    write_tables,
+)
+from tests.comparing import assert_matches_sql, data_files, rewritten, rows_of, run_sql, unreadable
 from tests.dirty_data import dirty_tables
 from tests.stopping import lose_partition, stopped_before
 
@@ -118,3 +129,34 @@ def test_the_stream_and_the_monthly_load_do_not_share_a_table(spark, data_dir_wi
     first(spark, data_dir, store.root)
     with pytest.raises(ForeignTableError):
         second(spark, data_dir, store.root)
+
+
+def test_totals_start_over_when_staging_is_rewritten(spark, data_dir_with, tmp_path):
+    rows = [admission(), admission(data_carga=RELOADED), admission(mes_cmpt="02")]
+    store = Store(spark, write_tables(tmp_path, raw_ibge=[estimate()]))
+    open_staging(store, data_dir_with(raw_sih=rows))
+    counted = {
+        totals.stream_dashboard_totals: "admissions",
+        totals.stream_weekly_admissions: "n_late",
+        totals.stream_municipal_rates: "admissions",
+    }
+    for expected in (3, 2):
+        for stream, column in counted.items():
+            result = stream(spark, store.root, store.root)
+            assert result.groupBy().sum(column).first()[0] == expected
+        assert store.read(totals.UNTIMELY_ADMISSIONS).count() == expected
+        drop_repeated_loads(spark, store.root, store.root)
+
+
+def test_distinct_admissions_touch_one_month_and_compact_it(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(records, "BATCHES_BEFORE_COMPACTION", 2)
+    folder, path = tmp_path / "raw_sih.parquet", store.path(records.DISTINCT_ADMISSIONS)
+    write_file(folder / "first.parquet", "raw_sih", [landed(1), landed(2)])
+    records.stream_distinct_admissions(spark, str(tmp_path), store.root)
+    files = data_files(path)
+    write_file(folder / "late.parquet", "raw_sih", [landed(1), landed(1, n_aih=number(2))])
+    with unreadable(f"{path}/filed_month=201102"):
+        stored = records.stream_distinct_admissions(spark, str(tmp_path), store.root)
+    assert rows_of(stored, "nu_mes", "n_aih") == [(1, number(1)), (1, number(2)), (2, number(1))]
+    assert rewritten(files, path) == {"filed_month=201101"}
+    assert len(data_files(path)["filed_month=201101"]) == 1
