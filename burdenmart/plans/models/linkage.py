@@ -1,11 +1,14 @@
 """Linking the admissions of one person, although no record says who the patient is.
 
-Each rule names fields that must agree and leaves out one that may be wrong or may have changed.
-Under each rule a stay is compared with the nearest earlier stay that agrees, which is its likeliest
-match, so the work is a sort and never all pairs. Following Fellegi and Sunter (1969), the two are
-linked if a return of the same person after that gap is several times likelier than a stranger with
-the same values. Rare values therefore link across years and very common ones not at all. How often
-people return with each kind of fault is learnt from the records themselves.
+The first rule asks every field to agree. Each other rule leaves out one that may be wrong or may
+have changed. Under each rule a stay is compared with the nearest earlier stay that agrees, which is
+its likeliest match, so the work is a sort and never all pairs. Following Fellegi and Sunter (1969),
+the two are linked if a return of the same person after that gap is several times likelier than a
+stranger with the same values. How often people return with each kind of fault is learnt from the
+records themselves.
+
+Every stay is compared, however common its values. But the more records there are, the more
+strangers look alike, so a stay that may be a return and can't be shown to be one is marked.
 """
 
 from __future__ import annotations
@@ -28,21 +31,27 @@ from burdenmart.functions.labels import SEXES, decode_race, disease_group
 from burdenmart.functions.parsing import completed_years, parse_date, parse_integer
 from burdenmart.operators.graph import connected_components
 from burdenmart.operators.joins import Lookup, join_lookup
-from burdenmart.operators.rows import drop_null_keys, project_as
+from burdenmart.operators.rows import drop_null_keys, project_as, union_batches
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize
-from burdenmart.sources.tables import ADMISSION_FIELDS
+from burdenmart.plans.warehouse.basis import versions
+from burdenmart.session import materialize, scratch_scope, small_table
+from burdenmart.sources.store import Store
+from burdenmart.sources.tables import ADMISSION_FIELDS, BIGINT, BOOLEAN, RAW_SIH, Table
 from burdenmart.study import SMOKING, Study
 
 
 class LinkRule(NamedTuple):
-    """The fields that must agree, and the one that need not."""
+    """The fields that must agree, and the one that need not, if any."""
 
     fields: tuple[str, ...]
-    forgives: str
+    forgives: str | None = None
 
 
+# The stays that are linked to one with a smaller id, or undecided. Any other is its own patient.
+STAY_LINKS = Table("stay_links", {"stay_id": BIGINT, "patient_id": BIGINT, "is_undecided": BOOLEAN})
+
 LINK_RULES = (
+    LinkRule(("born", "sex", "route", "race", "diagnosis")),
     LinkRule(("born", "sex", "home", "category"), forgives="race"),
     LinkRule(("born", "sex", "home", "race"), forgives="diagnosis"),
     LinkRule(("born", "sex", "treated_in", "race", "diagnosis"), forgives="home"),
@@ -53,6 +62,7 @@ LINK_RULES = (
 MIN_ODDS = 4
 MEDIAN_RETURN_DAYS = 45
 MAX_RETURN_RATE = 0.5
+YEAR_DAYS = 365
 # Returns per stay, without and with a contradicting field, that are assumed until the records
 # outweigh PRIOR_STAYS.
 PRIOR_RETURN_RATE = 0.1
@@ -62,53 +72,78 @@ PRIOR_STAYS = 500
 AGE_IN_YEARS = "4"
 MAX_AGE = 120
 
+_AGREEMENT = ["rule", "contradicts", "differs"]
 _FIELDS = list(dict.fromkeys(field for rule in LINK_RULES for field in rule.fields))
 
 
-def link_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every staged record the id of its stay and of the person it probably belongs to."""
-    linked = with_patient_ids(staged_admissions(spark, data_dir))
+def link_patient_records(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Give every staged record the id of its stay and of the person it probably belongs to.
+
+    Bills with one admission number, day and facility are one stay, and `patient_id` is the least
+    stay id of the person. Both are hashes of the records' content, so they are the same in every
+    run. `is_undecided` marks a stay that is linked to no earlier one, although one within a year
+    agrees with it in every field or has fair odds of being the same person's.
+    """
+    linked = _with_patient_ids(data_dir, Store(spark, store_dir), reuse=False)
     shown = ["n_aih", "dt_inter", "cnes", "nasc", "idade", "sexo", "munic_res", "diag_princ"]
-    return linked.select("patient_id", "stay_id", *shown)
+    return linked.select("patient_id", "stay_id", *shown, "is_undecided")
+
 
+def patients_by_disease(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, study: Study = SMOKING
+) -> DataFrame:
+    """Billed records, stays and the people behind them, per reporting year and disease group.
 
-def patients_by_disease(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
-    """Billed records, stays and the people behind them, per reporting year and disease group."""
-    linked = in_study(with_patient_ids(staged_admissions(spark, data_dir)), study)
+    Each of the `n_undecided` stays may be a return that `n_patients` counts as a new person. Links
+    that `link_patient_records` left in the store are used as long as staging has not changed.
+    """
+    linked = in_study(_with_patient_ids(data_dir, Store(spark, store_dir), reuse=True), study)
     group = ["nu_ano", "desc_doenca"]
     return (
         drop_null_keys(linked, ["diag_princ"])
         .withColumn("desc_doenca", disease_group("diag_princ", study.rules))
-        .groupBy(*group, "patient_id")
-        .agg(F.count("*").alias("n_records"), F.count_distinct("stay_id").alias("n_stays"))
+        .groupBy(*group, *STAY_LINKS.columns)
+        .agg(F.count("*").alias("n_records"))
         .groupBy(*group)
         .agg(
             F.sum("n_records").alias("n_records"),
-            F.sum("n_stays").alias("n_stays"),
-            F.count("*").alias("n_patients"),
+            F.count("*").alias("n_stays"),
+            F.count_distinct("patient_id").alias("n_patients"),
+            F.count_if("is_undecided").alias("n_undecided"),
         )
         .withColumn("stays_per_patient", ratio("n_stays", "n_patients"))
     )
 
 
-def with_patient_ids(admissions: DataFrame) -> DataFrame:
-    """Add `stay_id` and `patient_id`, which is the least stay id of the person.
-
-    Bills with one admission number, day and facility are one stay. Both ids are hashes of the
-    records' content, so they are the same in every run.
-    """
+def _with_patient_ids(data_dir: str, store: Store, reuse: bool) -> DataFrame:
+    staging = Store(store.spark, data_dir)
+    source = [staging.root, *sorted(versions(staging, RAW_SIH).values())]
     by_number = F.xxhash64("n_aih", "dt_inter", "cnes")
     by_content = F.xxhash64(F.to_json(F.array(*ADMISSION_FIELDS)))
-    records = admissions.withColumn(
+    records = staged_admissions(store.spark, data_dir).withColumn(
         "stay_id", F.when(is_admission_number("n_aih"), by_number).otherwise(by_content)
     )
+    if not (reuse and store.has(STAY_LINKS) and store.recall(STAY_LINKS, "source") == source):
+        with scratch_scope(store.spark):
+            store.replace(STAY_LINKS, _stay_links(records), {"source": source})
+    linked = join_lookup(records, Lookup.of_stored(store.read(STAY_LINKS)), ["stay_id"], "left")
+    return linked.withColumn("patient_id", F.coalesce("patient_id", "stay_id")).fillna(
+        False, ["is_undecided"]
+    )
+
+
+def _stay_links(records: DataFrame) -> DataFrame:
     stays = materialize(drop_null_keys(_identifying_fields(records), ["day"]).distinct())
-    people = Lookup.of(connected_components(_links(stays))).rename({"node": "stay_id"})
-    return (
-        join_lookup(records, people, ["stay_id"], "left")
-        .withColumn("patient_id", F.coalesce("component", "stay_id"))
-        .drop("component")
+    judged = materialize(_judged_pairs(stays))
+    people = connected_components(judged.where("is_link")).toDF("stay_id", "patient_id")
+    undecided = (
+        judged.groupBy(F.col("a").alias("stay_id"))
+        .agg((~F.bool_or("is_link")).alias("is_undecided"))
+        .where("is_undecided")
     )
+    return people.join(undecided, "stay_id", "full")
 
 
 def _identifying_fields(records: DataFrame) -> DataFrame:
@@ -129,6 +164,8 @@ def _identifying_fields(records: DataFrame) -> DataFrame:
         "sex": F.when(F.trim("sexo").isin(*SEXES), F.trim("sexo")),
         "race": decode_race("raca_cor"),
         "home": F.when(is_digits("munic_res", MUNICIPALITY_WIDTH), F.col("munic_res")),
+        # Home and facility go together, so their combination is what is common or rare.
+        "route": F.concat_ws("/", "munic_res", "munic_mov", "cnes"),
         "treated_in": state_code("munic_mov"),
         "diagnosis": diagnosis,
         "category": diagnosis_category(diagnosis),
@@ -137,13 +174,21 @@ def _identifying_fields(records: DataFrame) -> DataFrame:
     return project_as(records, tidy).withColumns(hashed)
 
 
-def _links(stays: DataFrame) -> DataFrame:
-    """Edges (a, b) between the stays that are probably one person's."""
+def _judged_pairs(stays: DataFrame) -> DataFrame:
+    """The pairs of a stay `a` and an earlier `b` that are a link, or that can't be ruled out.
+
+    Returns come after g days with density m / (m + g)², m being their median, and strangers evenly.
+    """
     n_stays, n_days = stays.agg(F.count("*"), F.count_distinct("day")).first()
-    candidates = materialize(_candidates(_with_shares(stays, n_stays), n_stays / max(n_days, 1)))
-    rates = Lookup.of(_return_rates(candidates, n_stays))
-    rated = join_lookup(candidates, rates, ["rule", "contradicts"])
-    return rated.where(F.col("gap") <= _reach_in_days(F.col("return_rate"))).select("a", "b")
+    members = _block_members(_with_shares(stays, n_stays), n_stays / max(n_days, 1))
+    candidates = _candidates(members)
+    rated = join_lookup(candidates, Lookup.of(_return_rates(candidates)), _AGREEMENT)
+    density = MEDIAN_RETURN_DAYS / (MEDIAN_RETURN_DAYS + F.col("gap")) ** 2
+    odds = F.col("return_rate") * density / F.col("strangers_per_day")
+    is_open = (F.col("gap") <= YEAR_DAYS) & (~F.col("differs") | (odds >= 1 / MIN_ODDS))
+    return rated.where((F.col("a") != F.col("b")) & (is_open | (odds >= MIN_ODDS))).select(
+        "a", "b", (odds >= MIN_ODDS).alias("is_link")
+    )
 
 
 def _with_shares(stays: DataFrame, n_stays: int) -> DataFrame:
@@ -160,65 +205,75 @@ def _with_shares(stays: DataFrame, n_stays: int) -> DataFrame:
     return stays
 
 
-def _candidates(stays: DataFrame, stays_per_day: float) -> DataFrame:
-    """Each stay `a` with the nearest earlier stay `b` that agrees under a rule, unless fatal.
-
-    Values too common to link at any return rate are left out before the sort. They are the ones
-    that would form large groups.
-    """
+def _block_members(stays: DataFrame, stays_per_day: float) -> DataFrame:
+    """Each stay once per rule whose fields it has, with the `block` of stays that agree on them."""
 
     def block(index: int, rule: LinkRule) -> Column:
         share = prod(F.col(f"{field}_share") for field in rule.fields)
+        forgiven = F.col(rule.forgives) if rule.forgives else F.lit(None).cast("bigint")
         return F.struct(
             F.lit(index).alias("rule"),
             F.xxhash64(F.lit(index), *rule.fields).alias("block"),
-            F.col(rule.forgives).alias("forgiven"),
+            forgiven.alias("forgiven"),
             (share * stays_per_day).alias("strangers_per_day"),
         )
 
     blocks = (block(index, rule) for index, rule in enumerate(LINK_RULES))
-    in_time = Window.partitionBy("block").orderBy("day", "died", "stay_id", "forgiven")
-    earlier = {name: F.lag(name).over(in_time) for name in ("stay_id", "day", "died", "forgiven")}
-    in_blocks = stays.select("stay_id", "day", "died", F.inline(F.array(*blocks)))
-    neighbours = project_as(
-        in_blocks.where(_reach_in_days(F.lit(MAX_RETURN_RATE)) >= 0),
+    whole = F.xxhash64(*LINK_RULES[0].fields).alias("whole")
+    members = stays.select("stay_id", "day", "died", whole, F.inline(F.array(*blocks)))
+    return drop_null_keys(members, ["strangers_per_day"])
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each member `a` with the nearest earlier stay `b` of its block; null if none, or if fatal.
+
+    Blocks of common values can be huge. Their members are sorted into ranges that are walked apart,
+    and the last member of each range is handed on to the next, so that no pair is lost at a cut.
+    The ranges are stored first, because Spark picks their bounds by sampling.
+    """
+    order = ["block", "day", "died", "stay_id", "forgiven", "whole"]
+    is_common = F.col("strangers_per_day") * YEAR_DAYS > 1
+    ranged = members.where(is_common).repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
+    lasts = sorted(ranged.groupBy("part").agg(F.max(F.struct(*order))).collect())
+    handed_on = [(*last, part) for (_, last), (part, _) in zip(lasts, lasts[1:])]
+    guests = small_table(members.sparkSession, handed_on, ranged.select(*order, "part").schema)
+
+    in_time = Window.partitionBy("block", "part").orderBy(*order[1:], "rule")
+    earlier = {name: F.lag(name).over(in_time) for name in order[1:]}
+    gap = F.col("day") - earlier["day"]
+    is_possible = (gap == 0) | ~earlier["died"]
+    pairs = project_as(
+        union_batches([members.where(~is_common), ranged, guests]),
         {
-            "a": "stay_id",
-            "b": earlier["stay_id"],
+            "a": F.when(is_possible, F.col("stay_id")),
+            "b": F.when(is_possible, earlier["stay_id"]),
             "rule": "rule",
             "contradicts": (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True),
-            "gap": F.col("day") - earlier["day"],
-            "after_death": earlier["died"],
+            "differs": (F.col("whole") != earlier["whole"]).eqNullSafe(True),
+            "gap": F.when(is_possible, gap),
             "strangers_per_day": "strangers_per_day",
         },
     )
-    return neighbours.where((F.col("gap") == 0) | ~F.col("after_death")).drop("after_death")
+    return materialize(drop_null_keys(pairs, ["rule"]))
 
 
-def _return_rates(candidates: DataFrame, n_stays: int) -> DataFrame:
-    """Returns per stay under each rule, apart for those where the forgiven field differs.
+def _return_rates(candidates: DataFrame) -> DataFrame:
+    """Returns per stay under each rule, apart by whether the forgiven or any field differs.
 
     Half of all returns come within the median gap. Strangers come at any gap, so those among the
     close candidates are told by an equally long span a year on, allowing for the ones that a
-    nearer stranger hides there.
+    nearer stranger hides there. Each stay is weighted by its chance of meeting no stranger in that
+    year: where strangers abound, a stay says little about returns.
     """
-    gap, year = F.col("gap"), 365
-    excess = F.when(gap < MEDIAN_RETURN_DAYS, 1.0).when(
-        gap.between(year, year + MEDIAN_RETURN_DAYS - 1), -F.exp(F.col("strangers_per_day") * year)
+    gap, weight = F.col("gap"), F.exp(-F.col("strangers_per_day") * YEAR_DAYS)
+    a_year_on = gap.between(YEAR_DAYS, YEAR_DAYS + MEDIAN_RETURN_DAYS - 1)
+    excess = F.when(gap < MEDIAN_RETURN_DAYS, weight).when(a_year_on, -1.0)
+    sums = candidates.groupBy(*_AGREEMENT).agg(
+        F.round(F.sum(excess)).alias("excess"), F.round(F.sum(weight)).alias("stays")
     )
-    returns = 2 * F.greatest(F.round(F.sum(excess)), F.lit(0))
+    returns = 2 * F.greatest("excess", F.lit(0))
+    stays = F.sum("stays").over(Window.partitionBy("rule"))
     prior = F.when(F.col("contradicts"), PRIOR_FAULTY_RETURN_RATE).otherwise(PRIOR_RETURN_RATE)
-    rate = (returns + PRIOR_STAYS * prior) / (n_stays + PRIOR_STAYS)
-    return candidates.groupBy("rule", "contradicts").agg(
-        F.least(rate, F.lit(MAX_RETURN_RATE)).alias("return_rate")
-    )
-
-
-def _reach_in_days(return_rate: Column) -> Column:
-    """The longest gap at which a return is still `MIN_ODDS` times likelier than a stranger.
-
-    Returns come after g days with density m / (m + g)², m being their median. The reach is null if
-    a field is missing, and negative if the values are too common to say anything.
-    """
-    odds = return_rate / F.col("strangers_per_day")
-    return F.sqrt(odds * MEDIAN_RETURN_DAYS / MIN_ODDS) - MEDIAN_RETURN_DAYS
+    rate = F.least((returns + PRIOR_STAYS * prior) / (stays + PRIOR_STAYS), F.lit(MAX_RETURN_RATE))
+    return sums.select(*_AGREEMENT, rate.alias("return_rate"))

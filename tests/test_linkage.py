@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from burdenmart.plans.models.linkage import link_patient_records, patients_by_disease
+from burdenmart.plans.models.linkage import STAY_LINKS, link_patient_records, patients_by_disease
 from tests.builders import admission, number, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -69,6 +69,7 @@ def test_most_returns_with_each_kind_of_fault_are_recognised(linked, fault):
     assert sum(found) / len(found) >= (0.99 if fault in ("none", "junk age") else 0.5)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_second_bills_are_one_stay_and_nobody_returns_from_death(spark, data_dir_with):
     others = [
         admission(n_aih=number(at), nasc=None, sexo="3", munic_res="350001", diag_princ="J449")
@@ -82,18 +83,54 @@ def test_second_bills_are_one_stay_and_nobody_returns_from_death(spark, data_dir
         admission(n_aih=number(3), dt_inter="20110301"),
     ]
     counts = patients_by_disease(spark, data_dir_with(raw_sih=others + history))
-    assert rows_of(counts, "desc_doenca", "n_records", "n_stays", "n_patients") == [
-        ("Câncer de Pulmão", 4, 3, 2),
+    assert rows_of(counts.drop("nu_ano", "stays_per_patient")) == [
+        ("Câncer de Pulmão", 4, 3, 2, 0),
         # Values that nearly all records share are no evidence of being the same person.
-        ("DPOC", 200, 200, 200),
+        ("DPOC", 200, 200, 200, 199),
     ]
 
 
 def test_every_record_gets_the_same_ids_in_every_run(spark, dirty_dir, request):
     linked = link_patient_records(spark, dirty_dir)
     assert linked.where("patient_id IS NULL OR stay_id IS NULL").isEmpty()
-    fields = linked.drop("patient_id", "stay_id")
+    fields = linked.drop(*STAY_LINKS.columns)
     assert_matches_sql(fields, dirty_dir, f"SELECT {', '.join(fields.columns)} FROM raw_sih")
     first_run = rows_of(linked)
     request.getfixturevalue("as_if_large")
     assert rows_of(link_patient_records(spark, dirty_dir)) == first_run
+
+
+@pytest.mark.parametrize("n_people", [300, 30_000])
+def test_a_town_a_hundred_times_as_dense_loses_no_return_unmarked(spark, data_dir_with, n_people):
+    chance, rows, people = random.Random(7), [], []
+    for person in range(n_people):
+        born = date(1950, 1, 1) + timedelta(days=chance.randrange(150))
+        day = date(2011, 1, 1) + timedelta(days=chance.randrange(3_600))
+        identity = admission(
+            nasc=f"{born:%Y%m%d}",
+            sexo=chance.choice("13"),
+            raca_cor=chance.choice(["01", "02", "03"]),
+            diag_princ=f"{chance.choice(['C34', 'I21', 'I64', 'J44'])}{chance.randrange(10)}",
+            cnes=str(chance.randrange(30)),
+        )
+        for _ in range(chance.choice([1, 1, 2])):
+            rows.append(identity | {"dt_inter": f"{day:%Y%m%d}", "n_aih": number(len(rows) + 1)})
+            people.append(person)
+            day += timedelta(days=1 + int(chance.expovariate(1 / 50)))
+    linked = link_patient_records(spark, data_dir_with(raw_sih=rows))
+    _, patients, marks = zip(*rows_of(linked, "n_aih", "patient_id", "is_undecided"))
+    right = n_pairs(zip(people, patients))
+    assert right / n_pairs(patients) >= 0.97
+    assert right / n_pairs(people) >= 0.99
+    returns = [at for at in range(1, len(rows)) if people[at] == people[at - 1]]
+    unmarked = [at for at in returns if patients[at] != patients[at - 1] and not marks[at]]
+    assert len(unmarked) <= 0.002 * len(returns)
+
+
+def test_stored_links_are_used_again_only_for_the_same_staging(spark, data_dir_with, store):
+    data_dir = data_dir_with(raw_sih=[admission()])
+    link_patient_records(spark, data_dir, store.root)
+    patients_by_disease(spark, data_dir, store.root)
+    assert store.rewrites(STAY_LINKS) == 0
+    patients_by_disease(spark, data_dir_with(raw_sih=[admission()] * 2), store.root)
+    assert store.rewrites(STAY_LINKS) == 1
