@@ -82,24 +82,31 @@ def probable_readmissions(
     )
 
 
-def episodes_of_care(spark: SparkSession, data_dir: str, *, within_days: int = 1) -> DataFrame:
+def episodes_of_care(
+    spark: SparkSession, data_dir: str, *, within_days: int = 1, longest_stay: int = 365
+) -> DataFrame:
     """Join transfers into episodes; count them, their length and their deaths by year and state.
 
     A transfer is billed as a new admission, which overstates cases and understates lethality. A
-    stay continues an episode if it begins at most `within_days` after the episode's last day.
+    stay continues an episode if it begins at most `within_days` after the episode's last day, and
+    a death ends the episode. A length above `longest_stay` is a placeholder: that stay is known
+    only by its first day, and its episode is left out of `mean_days`.
     """
-    start, end = F.col("start"), F.col("start") + F.col("stay_days")
+    start, end = F.col("start"), F.col("start") + F.zeroifnull("stay_days")
     in_time = Window.partitionBy(*PERSON).orderBy("start")
-    last_day_so_far = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (Window.unboundedPreceding, -1)
+    same_life = Window.partitionBy(*PERSON, "earlier_deaths").orderBy("start")
+    last_day_so_far = F.max(end).over(same_life.rowsBetween(*earlier))
     opens_episode = F.when(start - last_day_so_far <= within_days, 0).otherwise(1)
     episodes = (
-        personal_stays(staged_admissions(spark, data_dir))
+        personal_stays(staged_admissions(spark, data_dir), longest_stay)
+        .withColumn("earlier_deaths", F.count_if("is_fatal").over(in_time.rowsBetween(*earlier)))
         .withColumn("opens_episode", opens_episode)
-        .withColumn("episode", F.sum("opens_episode").over(in_time))
-        .groupBy(*PERSON, "episode")
+        .withColumn("episode", F.sum("opens_episode").over(same_life))
+        .groupBy(*PERSON, "earlier_deaths", "episode")
         .agg(
             F.min(start).alias("start"),
-            (F.max(end) - F.min(start)).alias("days"),
+            F.when(F.bool_and(F.isnotnull("stay_days")), F.max(end) - F.min(start)).alias("days"),
             F.count("*").alias("n_stays"),
             F.bool_or("is_fatal").alias("is_fatal"),
         )
@@ -116,11 +123,14 @@ def episodes_of_care(spark: SparkSession, data_dir: str, *, within_days: int = 1
     )
 
 
-def personal_stays(admissions: DataFrame) -> DataFrame:
+def personal_stays(admissions: DataFrame, longest_stay: int | None = None) -> DataFrame:
     """One row per person and `start` day, with the longest `stay_days` and whether `is_fatal`.
 
     However many records the commonest person has, they come to at most one row per calendar day.
+    Lengths above `longest_stay` are null.
     """
+    days = F.col("stay_days")
+    known_days = days if longest_stay is None else F.when(days <= longest_stay, days)
     is_person = (
         parse_date("nasc").isNotNull()
         & F.col("sexo").isin(*SEXES)
@@ -130,7 +140,7 @@ def personal_stays(admissions: DataFrame) -> DataFrame:
         _dated(admissions.where(is_person))
         .groupBy(*PERSON, F.col("day").alias("start"))
         .agg(
-            F.max("stay_days").alias("stay_days"),
+            F.max(known_days).alias("stay_days"),
             F.bool_or(F.col("death_flag").eqNullSafe(1)).alias("is_fatal"),
         )
     )

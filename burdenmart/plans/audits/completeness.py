@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +15,6 @@ from burdenmart.plans.records import is_real_month, staged_admissions, with_numb
 from burdenmart.session import materialize
 from burdenmart.study import SMOKING, Study
 
-# A month is taken as complete this many months on, and this many complete months set the pattern.
-MONTHS_TO_COMPLETE = 12
-PATTERN_MONTHS = 36
-
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of admission, how many records were reported how many months later."""
@@ -33,39 +28,55 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_final_admissions(
     spark: SparkSession, data_dir: str, *, as_of: str | None = None, study: Study = SMOKING
 ) -> DataFrame:
-    """Scale up the latest months of admission by the share of records usually still to come.
+    """Scale up each month of admission by the share of its records that is usually still to come.
 
-    Without this, every series seems to fall at its end. `as_of` is a day in the last reporting
-    month to use, by default the study's last; `n_reported_later` shows what has come since.
+    Without this, every series seems to fall at its end. The shares are those of the chain ladder
+    over all of the study's months of admission and all delays. `as_of` is a day in the last
+    reporting month to use, by default the study's last; `n_reported_later` shows what came since.
     """
     last_month = date.fromisoformat(as_of or f"{study.last_year}-12-01").replace(day=1)
     age, delay = F.col("age_months"), F.col("delay_months")
-    counts = materialize(delay_counts(staged_admissions(spark, data_dir))).withColumn(
-        "age_months", F.months_between(F.lit(last_month), "admission_month").cast("int")
+    months_ago = F.months_between(F.lit(last_month), "admission_month").cast("int")
+    counts = materialize(
+        delay_counts(staged_admissions(spark, data_dir))
+        .where(F.col("admission_month").between(date(study.first_year, 1, 1), last_month))
+        .withColumn("age_months", months_ago)
     )
-    is_pattern = age.between(MONTHS_TO_COMPLETE, MONTHS_TO_COMPLETE + PATTERN_MONTHS - 1)
-    pattern = counts.where(is_pattern & (delay <= MONTHS_TO_COMPLETE))
-    by_delay = dict(pattern.groupBy(delay).agg(F.sum("n_rows")).collect())
-    arrived = list(accumulate(by_delay.get(months, 0) for months in range(MONTHS_TO_COMPLETE + 1)))
+    shares = _reported_shares(counts.where(delay <= age))
     return (
-        counts.where(age.between(0, MONTHS_TO_COMPLETE - 1))
-        .groupBy("admission_month", age)
+        counts.groupBy("admission_month", age)
         .agg(
             sum_where("n_rows", delay <= age).alias("n_reported"),
             sum_where("n_rows", delay > age).alias("n_reported_later"),
         )
-        .withColumn("usual_share", ratio(F.get(F.lit(arrived), age), F.lit(arrived[-1])))
+        .withColumn("usual_share", F.coalesce(F.get(F.lit(shares), age), F.lit(1.0)))
         .withColumn("expected_total", ratio("n_reported", "usual_share"))
     )
 
 
+def _reported_shares(observed: DataFrame) -> list[float]:
+    """The share of a month's records that is in after 0, 1, ... months, up to the longest delay.
+
+    Each delay's growth is measured on the months that are old enough to show it. A delay at which
+    those months had no earlier records says nothing about growth.
+    """
+    by_delay = dict(observed.groupBy("delay_months").agg(F.sum("n_rows")).collect())
+    by_age = dict(observed.groupBy("age_months").agg(F.sum("n_rows")).collect())
+    grown, earlier = [1.0], 0
+    for delay in range(1, max(by_delay, default=0) + 1):
+        earlier += by_delay.get(delay - 1, 0) - by_age.get(delay - 1, 0)
+        grown.append(grown[-1] * (1 + by_delay.get(delay, 0) / earlier if earlier else 1))
+    return [size / grown[-1] for size in grown]
+
+
 def facility_reporting_gaps(
     spark: SparkSession, data_dir: str, *, min_expected: float = 5.0, study: Study = SMOKING
 ) -> DataFrame:
     """List the runs of months in which a facility was silent for longer than chance explains.
 
     A run counts if the facility's own monthly mean leads one to expect `min_expected` records in
-    it. Months that no facility reported are missing from staging and are not held against any.
+    it. Months that no facility reported are missing from staging and are not held against any. A
+    run that lasts up to the last staged month has a null `next_reported`.
     """
     spellings = drop_null_keys(staged_admissions(spark, data_dir), ["cnes"])
     spellings = with_numbers(spellings.groupBy("cnes", "ano_cmpt", "mes_cmpt").count(), *PERIOD)
@@ -80,14 +91,14 @@ def facility_reporting_gaps(
     position = F.array_position(F.lit(staged_months).cast("array<date>"), F.col("month"))
     facility = Window.partitionBy("cd_cnes")
     in_time = facility.orderBy("month")
-    silent = F.col("position") - F.lag("position").over(in_time) - 1
+    silent = F.lead("position", 1, len(staged_months) + 1).over(in_time) - F.col("position") - 1
     open_months = F.max("position").over(facility) - F.min("position").over(facility) + 1
     return (
         monthly.withColumn("position", position)
         .select(
             "cd_cnes",
-            F.lag("month").over(in_time).alias("last_reported"),
-            F.col("month").alias("next_reported"),
+            F.col("month").alias("last_reported"),
+            F.lead("month").over(in_time).alias("next_reported"),
             silent.alias("silent_months"),
             ratio(silent * F.sum("n_rows").over(facility), open_months).alias("expected_rows"),
         )

@@ -11,9 +11,9 @@ WITH monthly AS (
 )
 SELECT
     cd_cnes,
-    lag(first_day) OVER in_time AS last_reported,
-    first_day AS next_reported,
-    place - lag(place) OVER in_time - 1 AS silent_months,
+    first_day AS last_reported,
+    lead(first_day) OVER in_time AS next_reported,
+    coalesce(lead(place) OVER in_time, max(place) OVER () + 1) - place - 1 AS silent_months,
     silent_months * sum(n_rows) OVER facility
         / (max(place) OVER facility - min(place) OVER facility + 1) AS expected_rows
 FROM monthly

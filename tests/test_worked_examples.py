@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from burdenmart.jobs import JOBS
+from burdenmart.plans.audits.delivery_checks import CLEAN_ADMISSIONS, QUARANTINE
+from burdenmart.sources.landing import Delivery
 from tests.builders import admission, estimate, number
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
+
+TWO_TOWNS = [estimate(), estimate("3500014", "Vila-Nova - SP")]
 
 
 @pytest.fixture
 def run(spark, data_dir_with):
-    def run_job(job, admissions, *columns, **options):
-        data_dir = data_dir_with(raw_sih=admissions, raw_ibge=[estimate()])
+    def run_job(job, admissions, *columns, census=(estimate(),), rules=(), **options):
+        data_dir = data_dir_with(raw_sih=admissions, raw_ibge=census, fraction_rules=rules)
         return rows_of(JOBS[job](spark, data_dir, **options), *columns)
 
     return run_job
@@ -100,7 +105,8 @@ def test_a_recent_month_is_scaled_up_by_the_usual_delay(run):
     usual = [admission(mes_cmpt="1"), *[admission(mes_cmpt="2")] * 3]
     recent = [admission(dt_inter="20120610", ano_cmpt="2012", mes_cmpt=m) for m in "667"]
     assert run("expected_final_admissions", usual + recent, as_of="2012-06-30") == [
-        (date(2012, 6, 1), 0, 2, 1, 0.25, 8.0)
+        (date(2011, 1, 1), 17, 4, 0, 1.0, 4.0),
+        (date(2012, 6, 1), 0, 2, 1, 0.25, 8.0),
     ]
 
 
@@ -108,7 +114,8 @@ def test_only_a_busy_facility_is_missed_and_only_in_months_that_were_staged(run)
     busy = [admission(n_aih=number(n), mes_cmpt=month) for month in "15" for n in range(10)]
     quiet = [admission(cnes="0000002", mes_cmpt=month) for month in "246"]
     assert run("facility_reporting_gaps", busy + quiet) == [
-        ("0000001", date(2011, 1, 1), date(2011, 5, 1), 2, 10.0)
+        ("0000001", date(2011, 1, 1), date(2011, 5, 1), 2, 10.0),
+        ("0000001", date(2011, 5, 1), None, 1, 5.0),
     ]
 
 
@@ -119,3 +126,132 @@ def test_tidying_recovers_some_unrecognised_codes(run):
         ("raca_cor", "3", 1, "Parda"),
         ("sexo", "M", 1, None),
     ]
+
+
+def test_records_that_come_years_late_are_expected_too(run):
+    old = [admission(), admission(ano_cmpt="2013")]
+    recent = [admission(dt_inter="20200610", ano_cmpt="2020", mes_cmpt="6")] * 3
+    totals = run("expected_final_admissions", old + recent, "age_months", "expected_total")
+    assert totals == [(18, 6.0), (131, 2.0)]
+
+
+def test_a_facility_that_stops_reporting_has_an_open_gap(run):
+    stopped = [admission(mes_cmpt=month) for month in "12" for _ in range(50)]
+    other = [admission(cnes="0000002", mes_cmpt=month) for month in "12345678"]
+    assert run("facility_reporting_gaps", stopped + other) == [
+        ("0000001", date(2011, 2, 1), None, 6, 300.0)
+    ]
+
+
+def test_a_placeholder_length_joins_no_stays_and_a_death_ends_an_episode(run):
+    stays = [stay("20110101", 9999), stay("20150101", 4), stay("20200101", 9, morte="1")]
+    stays += [stay("20200102", 1), stay("20200106", 2)]
+    columns = ["admission_year", "n_episodes", "n_fatal", "mean_days"]
+    assert run("episodes_of_care", stays, *columns) == [
+        (2011, 1, 0, None),
+        (2015, 1, 0, 4),
+        (2020, 3, 1, 4),
+    ]
+
+
+def test_the_lowest_matching_rule_of_a_scenario_weights_a_record(run):
+    lung = {"scenario": "s", "first_category": "C33", "last_category": "C34"}
+    rules = [
+        lung | {"rule_id": 2, "fraction": Decimal("0.50")},
+        lung | {"rule_id": 1, "fraction": Decimal("0.25"), "sexo": "3", "max_age": 60},
+    ]
+    women = [admission(sexo="3", morte="1"), admission(sexo="3", idade="61")]
+    rows = [*women, admission(), admission(diag_princ="J449")]
+    assert run("scenario_costs", rows, rules=rules) == [("s", 2011, 4, 3, 1.25, 0.25, 125)]
+
+
+def test_in_the_cube_sex_splits_admissions_but_not_population(run):
+    rows = [admission(), admission(), admission(sexo="3")]
+    cells = run("slicer_cube", rows, "desc_sexo", "admissions", "person_years", "admission_rate")
+    settings = [("Feminino", 1, 1000, 100), ("Masculino", 2, 1000, 200), (None, 3, 1000, 300)]
+    assert cells == [cell for cell in settings for _ in range(8)]
+
+
+def test_a_month_leaves_the_rolling_window_after_twelve_calendar_months(run):
+    rows = [admission(), admission(), admission(mes_cmpt="2")]
+    windows = run("rolling_twelve_months", rows)
+    assert len(windows) == 121
+    assert windows[:3] == [
+        ("ES", 2011, 12, 3, 2000, 150),
+        ("ES", 2012, 1, 1, 1000, 100),
+        ("ES", 2012, 2, 0, 0, None),
+    ]
+
+
+def test_rates_are_shrunk_towards_the_national_rate(run):
+    rows = [admission()] * 9 + [admission(munic_res="350001")]
+    rates = run("smoothed_municipal_rates", rows, "crude_rate", "smoothed_rate", census=TWO_TOWNS)
+    # The mean is 500 and the weight (16 - 5) / 16.
+    assert rates == [pytest.approx((100, 225)), pytest.approx((900, 775))]
+
+
+def test_a_year_without_population_is_a_gap_in_the_trend(run):
+    counts = {"2011": 1, "2012": 2, "2013": 50, "2014": 4}
+    rows = [admission(ano_cmpt=year) for year, n in counts.items() for _ in range(n)]
+    census = [estimate(d2c=year) for year in ("2011", "2012", "2014")]
+    trend = run("municipal_trend_slopes", rows, "n_years", "mean_rate", "slope", census=census)
+    assert trend == [pytest.approx((3, 700 / 3, 100))]
+
+
+def test_the_top_ten_break_ties_by_code_and_share_the_cost_of_all(run):
+    rows = [admission(cnes=code, diag_princ="F172") for code in "KJIHGFEDCBA"]
+    rows.append(admission(cnes="Z", diag_princ="F172", val_tot="900"))
+    top = run("top_facilities", rows, "cost_rank", "cd_cnes", "cost_share")
+    assert top == [(1, "Z", 0.45), *((n, code, 0.05) for n, code in enumerate("ABCDEFGHI", 2))]
+
+
+def test_a_flow_is_a_share_of_residents_and_of_patients_treated(run):
+    away, local = admission(munic_mov="350001", cnes="SP"), {"munic_res": "350001"}
+    rows = [admission()] * 3 + [away, away | local]
+    columns = ["no_uf", "uf_cnes", "cost", "share_of_residents", "share_of_treated"]
+    assert run("interstate_flows", rows, *columns, census=TWO_TOWNS) == [
+        ("ES", "ES", 234, 0.75, 1),
+        ("ES", "SP", 78, 0.25, 0.5),
+        ("SP", "SP", 78, 1, 0.5),
+    ]
+
+
+def test_admissions_without_a_readable_estimate_are_uncovered(run):
+    census = [estimate(), estimate(), estimate("3200027", "Brejal - ES", v="...")]
+    rows = [admission()] * 3 + [admission(munic_res="320002")]
+    assert run("population_coverage", rows, census=census) == [("ES", 2011, 4, 1, 2, 1, 0.25)]
+
+
+def test_expected_deaths_follow_each_facilitys_mix_of_patients(run):
+    lung = [admission(cnes=cnes, morte=died) for cnes, died in ("A1", "A1", "B0", "B0")]
+    heart = [admission(cnes="B", diag_princ="I219", morte=died) for died in "10009"]
+    assert run("facility_standardised_mortality", lung + heart) == [
+        ("A", 2, 2, 1, 2),
+        ("B", 6, 1, 2, 0.5),
+    ]
+
+
+def test_every_measure_is_weighted_in_the_attributable_burden(run):
+    heart = admission(diag_princ="I219", cnes=None)
+    (row,) = run("attributable_burden", [heart, heart | {"morte": "1", "val_tot": "?"}])
+    assert row[2:] == (2, 1, 10, 100, 0.5, 0.25, 2.5, 25)
+
+
+def test_only_deaths_before_the_age_limit_cost_years(run):
+    rows = [admission(diag_princ="I219", morte="1", idade=age) for age in ("50", "78", "80")]
+    (row,) = run("years_of_life_lost", [*rows, admission()])
+    assert row[3:] == (2, 32, 0.5, 8)
+
+
+def test_estimates_are_suspect_if_they_disagree_or_jump(run):
+    values = [(2011, 1000), (2012, 1050), (2013, 2100), (2015, 9000), (2016, 9000), (2016, 8999)]
+    census = [estimate(d2c=str(year), v=str(value)) for year, value in values]
+    suspects = run("suspect_population_estimates", [], "nu_ano", "change", census=census)
+    assert suspects == [(2013, 100), (2016, 0)]
+
+
+def test_clean_and_quarantined_rows_make_up_the_delivery(spark, dirty_dir, store):
+    JOBS["quarantine_admissions"](spark, dirty_dir, store.root)
+    clean, quarantined = store.read(CLEAN_ADMISSIONS), store.read(QUARANTINE).drop("reasons")
+    assert not clean.isEmpty() and not quarantined.isEmpty()
+    assert_same_rows(clean.union(quarantined), Delivery(spark, dirty_dir).rows())
