@@ -39,6 +39,6 @@ def delivery_to_dashboard(
     for table in (RAW_SIH, RAW_IBGE):
         if not store.exists(table):
             store.replace(table, store.read_or_empty(table))
-    StarBuilder(store.root, store, study).replace_facts(FACTS)
+    StarBuilder(store.root, store, study).replace_facts(FACTS, keep_keys=False)
     shown = [*m.TOTALS, m.person_years, m.admission_rate, m.cost_per_capita]
     return m.drill_across(StoredStar(store), ["nu_ano", "no_uf"], shown)
