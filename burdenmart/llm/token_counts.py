@@ -7,7 +7,7 @@ pre-token boundary, and updates the sums above them. Both are column functions a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +22,24 @@ from burdenmart.llm.columns import as_column, text_or_empty
 PIECES_PER_LEAF = 16
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
 EDITS_TYPE = "array<struct<start: bigint, end: bigint, replacement: string>>"
-EDITED_TYPE = f"struct<text: string, tree: {TREE_TYPE}, n_edits: bigint, n_reencoded: bigint>"
+EDITED_TYPE = (
+    f"struct<text: string, tree: {TREE_TYPE},"
+    " n_tokens_before: bigint, n_edits: bigint, n_reencoded: bigint>"
+)
 
 # The split pattern never looks behind a match, and at most this many characters beyond its end.
 _LOOKAHEAD = 2
 _LONGEST_LEAF_CHARS = 1024
 _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
-_ARROW_EDITED = pa.struct(
-    {"text": pa.string(), "tree": _ARROW_TREE, "n_edits": pa.int64(), "n_reencoded": pa.int64()}
-)
+_COUNTS = dict.fromkeys(["n_tokens_before", "n_edits", "n_reencoded"], pa.int64())
+_ARROW_EDITED = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, **_COUNTS})
 
 
 def token_tree(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
     """The segment tree of each whole text, as `TREE_TYPE`. A null text counts as empty."""
 
     def build_trees(texts: pa.Array) -> pa.Array:
-        pieces, first_piece = split_batch(texts)
-        ids = tokenizer.encode_pieces(pieces.dictionary)
-        chars = offsets_of(pc.utf8_length(pieces.dictionary).take(pieces.indices).to_numpy())
-        tokens = offsets_of(pc.list_value_length(ids).take(pieces.indices).to_numpy())
-        trees = []
-        for first, end in zip(first_piece, first_piece[1:]):
-            cuts = np.append(np.arange(first, end, PIECES_PER_LEAF), end)
-            leaves = np.diff(chars[cuts]).tolist(), np.diff(tokens[cuts]).tolist()
-            trees.append(vars(TokenTree.of_leaves(*leaves)))
-        return pa.array(trees, _ARROW_TREE)
+        return pa.array(map(vars, _trees_of(texts, tokenizer)), _ARROW_TREE)
 
     return arrow_column(build_trees, TREE_TYPE, text_or_empty(text))
 
@@ -57,27 +50,28 @@ def token_count(tree: Column | str) -> Column:
 
 
 def apply_edits(
-    text: Column | str, tree: Column | str, edits: Column | str, tokenizer: BytePairTokenizer
+    text: Column | str,
+    edits: Column | str,
+    tokenizer: BytePairTokenizer,
+    tree: Column | str | None = None,
 ) -> Column:
     """Each text and its tree after the edits, as `EDITED_TYPE`; `n_reencoded` counts characters.
 
     `edits` is of `EDITS_TYPE`. They apply in order, each replacing the code points from `start` up
     to `end` of the text as the edits before left it. Positions outside the text move to its nearest
     end, a null `end` or one before `start` inserts, and a null replacement deletes. A null array,
-    edit or `start` changes nothing, and a null text counts as empty. A tree that is null or spans
-    another length than the text is built anew. The count always equals that of a full encoding.
+    edit or `start` changes nothing, and a null text counts as empty. `tree` holds the trees stored
+    earlier; without it, or where one is null or spans another length than the text, they are built
+    first. The count always equals that of a full encoding.
     """
 
-    def edit_batch(texts: pa.Array, trees: pa.Array, edit_lists: pa.Array) -> pa.Array:
-        chars, tokens = (sums.to_numpy(zero_copy_only=False) for sums in trees.flatten())
-        stored = (
-            None if sums is None else TokenTree(sums.tolist(), counts.tolist())
-            for sums, counts in zip(chars, tokens)
-        )
-        rows = zip(texts.to_pylist(), stored, edit_lists.to_pylist())
+    def edit_batch(texts: pa.Array, edit_lists: pa.Array, stored: pa.Array | None = None):
+        trees = _trees_of(texts, tokenizer) if stored is None else _stored_trees(stored)
+        rows = zip(texts.to_pylist(), trees, edit_lists.to_pylist())
         return pa.array([edit_document(*row, tokenizer) for row in rows], _ARROW_EDITED)
 
-    return arrow_column(edit_batch, EDITED_TYPE, text_or_empty(text), tree, edits)
+    stored = [] if tree is None else [tree]
+    return arrow_column(edit_batch, EDITED_TYPE, text_or_empty(text), edits, *stored)
 
 
 class TokenTree:
@@ -143,6 +137,7 @@ def edit_document(
     if tree is None or tree.chars[1:2] != [len(text)]:
         tree = TokenTree.of_leaves([], [])
         n_reencoded += _reencode(text, tree, 0, 0, tokenizer)
+    n_tokens_before = tree.tokens[1]
     for edit in edits or ():
         if edit is None or edit["start"] is None:
             continue
@@ -151,7 +146,23 @@ def edit_document(
         text = text[:start] + (edit["replacement"] or "") + text[end:]
         n_reencoded += _reencode(text, tree, start, end, tokenizer)
         n_edits += 1
-    return {"text": text, "tree": vars(tree), "n_edits": n_edits, "n_reencoded": n_reencoded}
+    counts = {"n_tokens_before": n_tokens_before, "n_edits": n_edits, "n_reencoded": n_reencoded}
+    return {"text": text, "tree": vars(tree), **counts}
+
+
+def _trees_of(texts: pa.Array, tokenizer: BytePairTokenizer) -> Iterator[TokenTree]:
+    pieces, first_piece = split_batch(texts)
+    ids = tokenizer.encode_pieces(pieces.dictionary)
+    chars = offsets_of(pc.utf8_length(pieces.dictionary).take(pieces.indices).to_numpy())
+    tokens = offsets_of(pc.list_value_length(ids).take(pieces.indices).to_numpy())
+    for first, end in zip(first_piece, first_piece[1:]):
+        cuts = np.append(np.arange(first, end, PIECES_PER_LEAF), end)
+        yield TokenTree.of_leaves(np.diff(chars[cuts]).tolist(), np.diff(tokens[cuts]).tolist())
+
+
+def _stored_trees(trees: pa.Array) -> Iterator[TokenTree | None]:
+    for chars, tokens in zip(*(sums.to_numpy(zero_copy_only=False) for sums in trees.flatten())):
+        yield None if chars is None else TokenTree(chars.tolist(), tokens.tolist())
 
 
 def _reencode(

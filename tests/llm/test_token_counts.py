@@ -26,7 +26,7 @@ def edited(spark, tokenizer, rows, tree=None):
     docs = table(spark, numbered, f"n int, text string, edits {EDITS_TYPE}")
     tree = token_tree("text", tokenizer) if tree is None else tree
     docs = materialize(docs.withColumn("tree", tree))
-    result = docs.select("n", apply_edits("text", "tree", "edits", tokenizer).alias("new"))
+    result = docs.select("n", apply_edits("text", "edits", tokenizer, "tree").alias("new"))
     return sorted(result.select("n", "new.*", token_count("new.tree").alias("n_tokens")).collect())
 
 
@@ -87,3 +87,9 @@ def test_a_missing_or_foreign_tree_is_built_anew(spark, tokenizer):
     for tree in (F.lit(None).cast(TREE_TYPE), token_tree(F.lit("other"), tokenizer)):
         (row,) = edited(spark, tokenizer, [("one two three", [edit(0, 4, "")])], tree)
         assert (row.text, row.n_tokens) == ("two three", 2)
+
+
+def test_without_stored_trees_one_pass_counts_before_and_after(spark, tokenizer):
+    edits = F.array(F.struct(F.lit(0), F.lit(4), F.lit(""))).cast(EDITS_TYPE)
+    found = evaluate(spark, ["one two three", None], apply_edits("text", edits, tokenizer))
+    assert [(row.n_tokens_before, row.tree.tokens[1]) for row in found] == [(3, 2), (0, 0)]
