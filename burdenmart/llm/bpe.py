@@ -67,6 +67,20 @@ class BytePairTokenizer:
         # Without the cast, Spark fuses this with `encode` and encodes again for other uses of ids.
         return arrow_column(decode_batch, "binary", as_column(ids).cast("array<bigint>"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's `ids` and the bytes `decoded` from them.
+
+        This takes one Python worker per task, where `encode` and `decode` would take one each.
+        """
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            decoded = join_tokens(ids, self._whole_tokens.tokens)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return_type = "struct<ids: array<int>, decoded: binary>"
+        return arrow_column(encode_and_decode, return_type, text_or_empty(text))
+
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of a batch without nulls."""
         pieces, first_piece = split_batch(texts)

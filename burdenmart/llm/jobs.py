@@ -46,13 +46,13 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and bytes."""
-    tokenizer = BytePairTokenizer.load()
+    coded = BytePairTokenizer.load().round_trip("text")
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        _length("ids").alias("n_tokens"),
-        _digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        _length("coded.ids").alias("n_tokens"),
+        _digest(F.col("coded.ids").cast("array<string>"), " ").alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

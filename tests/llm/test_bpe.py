@@ -9,7 +9,7 @@ from burdenmart.llm.batches import hash_values
 from burdenmart.llm.bpe import RANK_FILE, BytePairTokenizer, merge_bytes
 from burdenmart.llm.jobs import token_round_trip
 from burdenmart.llm.vocabulary import PerfectHash, read_rank_file
-from tests.llm.corpus import ODD_TEXTS, evaluate, prose, stored_rows, table
+from tests.llm.corpus import ODD_TEXTS, documents, evaluate, prose, stored_rows, table
 from tests.plan_checks import plan_of
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -48,6 +48,11 @@ def test_odd_long_and_repeated_texts_encode_and_round_trip(spark, tokenizer, lib
     assert evaluate(spark, [], tokenizer.decode(ids)) == []
 
 
+def test_decoding_beside_the_ids_does_not_encode_twice(spark, tokenizer):
+    encoded = documents(spark, ["a"]).select(tokenizer.encode("text").alias("ids"))
+    assert plan_of(encoded.select("ids", tokenizer.decode("ids"))).count("encode_batch(") == 1
+
+
 def test_ids_that_name_no_token_decode_to_null(spark, tokenizer):
     lists = [[64], None, [64, None], [], [-1], [50_256, 64], [65]]
     rows = table(spark, enumerate(lists), "n int, ids array<int>")
@@ -62,6 +67,6 @@ def test_the_job_digests_every_document_and_encodes_it_once(spark, sample_dir, l
         digests = (sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), doc["text"]))
         expected.append((doc["doc_id"], len(ids), *digests))
     result = token_round_trip(spark, sample_dir)
-    assert plan_of(result).count("encode_batch(") == 1
+    assert plan_of(result).count("encode_and_decode(") == 1
     assert "Exchange" not in plan_of(result)
     assert sorted(result.collect()) == sorted(expected)

@@ -62,7 +62,7 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     [
         (corpus_pipeline.filter_quality, "measure_texts("),
         (corpus_pipeline.redact_secrets, "redact_secrets("),
-        (corpus_pipeline.encode, "encode_batch("),
+        (corpus_pipeline.encode, "encode_and_decode("),
     ],
 )
 def test_row_by_row_stages_work_once_and_never_shuffle(spark, corpus_dir, stage, function):
