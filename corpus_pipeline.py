@@ -53,13 +53,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Input columns of those three names are replaced.
     """
-    tokenizer = BytePairTokenizer.load()
-    round_trips = tokenizer.decode("token_ids") == text_or_empty("text").cast("binary")
-    return (
-        docs.withColumn("token_ids", tokenizer.encode("text"))
-        .withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": round_trips})
-        .drop("text")
-    )
+    coded = BytePairTokenizer.load().round_trip("text")
+    results = {
+        "token_ids": coded["ids"],
+        "n_tokens": F.size(coded["ids"]).cast("bigint"),
+        "round_trips": coded["decoded"] == text_or_empty("text").cast("binary"),
+    }
+    return docs.withColumns(results).drop("text")
 
 
 STAGES = [
