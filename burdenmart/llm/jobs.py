@@ -72,9 +72,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that share 85% of their shingles, and whether it is kept."""
+    """Every document's group of texts that share 85% of their shingles; the least id is kept."""
     docs = read_table(spark, data_dir, "documents")
-    return find_near_duplicates(docs, Similarity(NEAR_DUPLICATE_PERCENT)).drop("text_digest")
+    groups = find_near_duplicates(docs, Similarity(NEAR_DUPLICATE_PERCENT))
+    return groups.withColumn("kept", F.equal_null("doc_id", "component_id")).drop("text_digest")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
