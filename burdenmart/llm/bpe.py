@@ -14,17 +14,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
 from burdenmart.llm.batches import arrow_column, flat_bytes, offsets_of
 from burdenmart.llm.columns import as_column, text_or_empty
+from burdenmart.llm.pretokens import split_batch
 from burdenmart.llm.vocabulary import PerfectHash, check_byte_level, read_rank_file
 
-# The pattern that the public 50k rank files were trained with.
-SPLIT_PATTERN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _REMEMBERED_PIECES = 300_000
@@ -110,15 +106,6 @@ class BytePairTokenizer:
         return ids
 
 
-def split_batch(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pre-tokens of all texts end to end, and the offset of each text among them."""
-    per_text = [
-        pa.array(SPLIT_PATTERN.findall(text), pa.large_string()) for text in texts.to_pylist()
-    ]
-    pieces = pa.chunked_array(per_text, pa.large_string()).combine_chunks()
-    return pieces.dictionary_encode(), offsets_of([len(found) for found in per_text])
-
-
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     """Merge the adjacent pair of least rank until no pair is a token; return the parts' ranks.
 

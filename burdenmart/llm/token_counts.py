@@ -16,8 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from burdenmart.llm.batches import arrow_column, offsets_of
-from burdenmart.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, split_batch
+from burdenmart.llm.bpe import BytePairTokenizer
 from burdenmart.llm.columns import as_column, text_or_empty
+from burdenmart.llm.pretokens import SPLIT_PATTERN, split_batch
 
 PIECES_PER_LEAF = 16
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 import tiktoken
 
-from burdenmart.llm.bpe import RANK_FILE, SPLIT_PATTERN, BytePairTokenizer
+from burdenmart.llm.bpe import RANK_FILE, BytePairTokenizer
+from burdenmart.llm.pretokens import PUBLISHED_PATTERN
 from burdenmart.llm.vocabulary import read_rank_file
 
 
@@ -16,5 +17,5 @@ def tokenizer() -> BytePairTokenizer:
 def library_encoding() -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(read_rank_file(RANK_FILE))}
     return tiktoken.Encoding(
-        "plain", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={}
+        "plain", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )

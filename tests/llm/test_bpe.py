@@ -34,12 +34,21 @@ def test_a_vocabulary_that_cannot_spell_every_text_is_refused():
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab 's\n1.")))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab 's\n1.")))
 def test_any_batch_encodes_as_in_tiktoken(tokenizer, library_encoding, texts):
     found = tokenizer.encode_batch(pa.array(texts, pa.string())).to_pylist()
     assert found == [library_encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_in_tiktoken(tokenizer, library_encoding):
+    # A symbol takes the apostrophe after it away from the "s"; a letter or digit does not.
+    probes = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    texts = ["".join(probes[start : start + 64]) for start in range(0, len(probes), 64)]
+    found = tokenizer.encode_batch(pa.array(texts)).to_pylist()
+    expected = map(library_encoding.encode_ordinary, texts)
+    assert [text[0] for text, ids, wanted in zip(texts, found, expected) if ids != wanted] == []
+
+
 def test_odd_long_and_repeated_texts_encode_and_round_trip(spark, tokenizer, library_encoding):
     texts = [*ODD_TEXTS, "x", prose(1, 60_000), "ab" * 10_000, " " * 5_000 + "a"]
     ids = tokenizer.encode("text")

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from burdenmart.llm.bpe import SPLIT_PATTERN
+from burdenmart.llm.pretokens import SPLIT_PATTERN
 from burdenmart.llm.token_counts import (
     EDITS_TYPE,
     TREE_TYPE,
