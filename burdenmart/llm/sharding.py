@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from burdenmart.llm.columns import as_column, let
 from burdenmart.operators.joins import Lookup, join_lookup
+from burdenmart.session import materialize
 
 _LEVELS = ("region", "rack", "number")
 _DRAW_BITS = 52
 _LEAST_RANGE_BITS = 8
+_LEAST_CROWD = 1000
+_RANGE = ["shard", "range"]
+_PART = [*_RANGE, "part"]
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,11 @@ def assign_shards(
     on `shuffle_by` take consecutive slots in any order. To shard by a coarse key such as a site,
     shuffle by the id. No rows give no rows.
 
-    No shard passes through one task: rows are numbered within ranges of the hash, and a first pass
-    over just these columns counts the ranges. `rows` must be the same both times it is read.
+    Neither a shard nor the rows of one key pass through one task: rows are numbered within ranges
+    of the hash, which a first pass over just these columns counts, and crowded ranges are cut
+    further. `rows` must be the same each time it is read.
     """
-    order = [F.col(name) for name in shuffle_by or [key]]
+    order = [F.col(name).alias(f"by_{at}") for at, name in enumerate(shuffle_by or [key])]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max(_LEAST_RANGE_BITS, (8 * partitions // max(len(layout), 1)).bit_length())
     placed = rows.select(
@@ -94,12 +99,12 @@ def assign_shards(
         F.struct(F.xxhash64(*order), *order).alias("order"),
         F.shiftright(F.xxhash64(*order), 64 - range_bits).alias("range"),
     )
-    up_to_range = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
-    starts = placed.groupBy("shard", "range").count()
-    starts = starts.select("shard", "range", (up_to_range - F.col("count")).alias("start"))
-    within_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order"))
-    numbered = join_lookup(placed, Lookup.of(starts), ["shard", "range"], "left").withColumn(
-        "slot", F.col("start") + within_range - 1
+    placed, sizes = _cut_crowded_ranges(placed, partitions)
+    up_to_part = F.sum("count").over(Window.partitionBy("shard").orderBy("range", "part"))
+    starts = Lookup.of(sizes.select(*_PART, (up_to_part - F.col("count")).alias("start")))
+    within_part = F.row_number().over(Window.partitionBy(*_PART).orderBy("order"))
+    numbered = join_lookup(placed, starts, _PART, "left").withColumn(
+        "slot", F.col("start") + within_part - 1
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return numbered.select(row.alias("row")).select("row.*")
@@ -115,6 +120,33 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 
 
+def _cut_crowded_ranges(placed: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the `part` of their range, and the `count` of each part.
+
+    A range is one part unless it holds more than a task's share of all rows. Such ranges are sorted
+    into parts, where the input partition tells even identical rows apart. The parts are stored
+    before they are counted, because Spark picks their bounds by sampling.
+    """
+    uncut = placed.withColumn("part", F.lit(0))
+    sizes = Lookup.of(uncut.groupBy(*_PART).count())
+    total, largest = sizes.table.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    fair_share = max(total // partitions, _LEAST_CROWD)
+    if largest <= fair_share:
+        return uncut, sizes.table
+    is_crowded = F.col("count") > fair_share
+    crowded = sizes.where(is_crowded).select(*_RANGE)
+    cut = materialize(
+        join_lookup(placed, crowded, _RANGE, "left_semi")
+        .withColumn("part", F.spark_partition_id())
+        .repartitionByRange(partitions, "shard", "order", "part")
+        .withColumn("part", F.spark_partition_id())
+    )
+    return (
+        join_lookup(uncut, crowded, _RANGE, "left_anti").unionByName(cut),
+        sizes.table.where(~is_crowded).unionByName(cut.groupBy(*_PART).count()),
+    )
+
+
 def _subtrees(shards: Sequence[Shard], levels: Sequence[str]) -> list[dict]:
     """The nodes of the first level, each with what lies `below` it: nodes or a shard number."""
     level, *lower = levels

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from burdenmart.llm.jobs import shard_placement
 from burdenmart.llm.sharding import Shard, assign_shards, regular_layout, shard_of, write_shards
@@ -80,6 +81,23 @@ def test_slots_do_not_depend_on_partitioning(spark, setting, as_if_large):
     assert sorted(assign_shards(docs.repartition(5), regular_layout(1)).collect()) == first
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_identical_rows_are_numbered_by_many_tasks(spark, setting, hot_key):
+    setting("spark.sql.shuffle.partitions", "16")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(hot_key)
+    docs = spark.range(KEYS, numPartitions=32).select(key.alias("doc_id"))
+    assigned = assign_shards(docs, regular_layout(4))
+    rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == KEYS
+    assert_gapless(rows)
+    assert max(Counter(row.task for row in rows).values()) < KEYS / 4
+
+    setting("spark.sql.shuffle.partitions", "1")
+    uncut = assign_shards(docs, regular_layout(4)).collect()
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, uncut))
+
+
 def test_written_shards_read_back_whole(spark, tmp_path):
     assigned = assign_shards(documents(spark, map(str, range(500))), regular_layout(4))
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=50)
