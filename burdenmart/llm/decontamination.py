@@ -22,6 +22,8 @@ from burdenmart.session import materialize, scratch_scope
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+_OWNERS = ["owners_high", "owners_low"]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -48,11 +50,11 @@ def find_contamination(
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least one word")
     with scratch_scope(docs.sparkSession) as keep:
-        windows = Lookup.of(_benchmark_windows(benchmark, window, gram))
-        anchors = Lookup.of(windows.table.select("fingerprint", "offset", "length").distinct())
+        windows = materialize(_benchmark_windows(benchmark, window, gram))
+        anchors = Lookup.of(windows.select("fingerprint", "offset", "length").distinct())
         found = materialize(_shared_fingerprints(docs, anchors, window, gram, id_col, text_col))
         hits = _extend(found.where("is_shared"), anchors, window)
-        findings = _findings(hits, windows.select("passage", "item_id"))
+        findings = _findings(hits, *_owner_sets(windows))
         rows = join_null_safe(found.where("is_first"), findings, DOCUMENT_KEY, "left")
         hit_words = F.coalesce("hit_words", F.array())
         return keep(
@@ -191,20 +193,42 @@ def _extend(shared: DataFrame, anchors: Lookup, window: int) -> DataFrame:
     )
 
 
-def _findings(hits: DataFrame, items_by_passage: Lookup) -> DataFrame:
-    """Per document with a confirmed passage, its sorted `hit_words` and `item_ids`."""
+def _owner_sets(windows: DataFrame) -> tuple[Lookup, Lookup]:
+    """The set of items that own each `passage`, and the `item_id`s in each such set.
+
+    A set is named by 128 bits that don't depend on the order of its items. An instruction that
+    thousands of items repeat thus has one set for all its windows.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in _OWNERS]
+    owners = Lookup.of(windows.groupBy("passage").agg(*halves))
+    items = join_lookup(windows, owners, ["passage"]).select(*_OWNERS, "item_id").distinct()
+    return owners, Lookup.of(items)
+
+
+def _findings(hits: DataFrame, owners: Lookup, items: Lookup) -> DataFrame:
+    """Per document with a confirmed passage, its sorted `hit_words` and `item_ids`.
+
+    Hits are reduced to a document's distinct owner sets before those are spelt out as items, so
+    the occurrences of a passage are never multiplied by the items that have it.
+    """
     covered = F.transform(
         F.collect_set("place"),
         lambda place: F.sequence(place["start"], place["start"] + place["length"] - 1),
     )
-    return (
-        join_lookup(hits, items_by_passage, ["passage"])
+    confirmed = materialize(
+        join_lookup(hits, owners, ["passage"])
         .groupBy(*DOCUMENT_KEY)
         .agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set(F.struct(*_OWNERS)).alias("owners"),
         )
     )
+    listed = (
+        join_lookup(confirmed.select(*DOCUMENT_KEY, F.inline("owners")), items, _OWNERS)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return join_null_safe(confirmed.drop("owners"), listed, DOCUMENT_KEY)
 
 
 def _runs(positions: Column) -> Column:

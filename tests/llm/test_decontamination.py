@@ -100,6 +100,14 @@ def test_a_benchmark_too_large_to_broadcast_with_other_sizes(spark, as_if_large)
     assert_as_brute_force(spark, texts, [(7, prose(99, 30)), (8, prose(5, 2))], window=6, gram=3)
 
 
+def test_an_instruction_that_many_items_share_and_a_document_repeats(spark):
+    instruction = prose(1, 30)
+    items = [(n, f"{instruction} {prose(n, 12)}") for n in range(2, 500)]
+    items += [(n, f"{prose(1, 15)} {prose(n, 12)}") for n in range(500, 600)]
+    texts = [f"{instruction} " * 200, prose(1, 10), prose(7, 12), items[5][1], prose(600, 40)]
+    assert_as_brute_force(spark, texts, items)
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, prose(1, 12))])
     assert_as_brute_force(spark, [prose(1, 12), None], [])
