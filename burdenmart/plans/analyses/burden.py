@@ -15,7 +15,7 @@ from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.rows import aggregate_to_grain, drop_null_keys
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.records import in_study, staged_admissions, with_disease
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.sources.landing import Delivery, Selection
 from burdenmart.sources.store import Store
 from burdenmart.sources.tables import FRACTION_RULES, TOTAL_MONEY, WEIGHTED_MONEY
@@ -85,6 +85,7 @@ def years_of_life_lost(
     )
 
 
+@releases_scratch
 def scenario_costs(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Yearly attributable admissions, deaths and cost under each scenario of `fraction_rules`."""
     rules = Store(spark, data_dir).read(FRACTION_RULES)

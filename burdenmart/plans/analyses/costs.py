@@ -14,6 +14,7 @@ from burdenmart.operators.ranking import exact_quantiles, value_positions
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
 from burdenmart.sources.tables import MONEY
+from burdenmart.session import releases_scratch
 from burdenmart.study import SMOKING, Study
 
 # Amounts are in cents, so a bucket of this width holds at most 10,000 distinct values.
@@ -29,6 +30,7 @@ def billed_admissions(admissions: DataFrame, study: Study) -> DataFrame:
     return billed.withColumn("category", diagnosis_category("diag_princ"))
 
 
+@releases_scratch
 def cost_concentration(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Per year, the share of cost in the dearest 1% and 10% of admissions, and its Gini index."""
     billed = billed_admissions(staged_admissions(spark, data_dir), study)
@@ -55,6 +57,7 @@ def cost_concentration(spark: SparkSession, data_dir: str, *, study: Study = SMO
     )
 
 
+@releases_scratch
 def cost_outliers(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """List admissions that cost far more than is usual for their diagnosis category and year.
 

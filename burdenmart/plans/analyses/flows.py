@@ -14,13 +14,14 @@ from burdenmart.operators.graph import follow_to_roots
 from burdenmart.operators.linear import multiply, solve_fixed_point
 from burdenmart.operators.rows import project_as
 from burdenmart.plans.records import staged_admissions
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 
 SCORE_TOLERANCE = 1e-10
 # Scores travel this many links between two stored steps of the solver.
 LINKS_PER_STEP = 5
 
 
+@releases_scratch
 def care_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each municipality to the hub at the end of its chain of main destinations.
 
@@ -51,6 +52,7 @@ def care_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def referral_hub_scores(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
     """The PageRank of each municipality in the network of travelling patients.
 

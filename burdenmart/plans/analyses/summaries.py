@@ -9,7 +9,7 @@ from burdenmart.functions.codes import diagnosis_category, state_code
 from burdenmart.functions.labels import disease_group
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.sources.landing import ACCEPTED_BILLS, Delivery
 from burdenmart.study import SMOKING, Study
 
@@ -70,6 +70,7 @@ def approx_distinct_admissions(
     )
 
 
+@releases_scratch
 def approx_frequent_diagnosis_pairs(
     spark: SparkSession, data_dir: str, *, one_in: int = 1_000, group: str = ACCEPTED_BILLS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from burdenmart.functions.parsing import parse_date
 from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.rows import drop_null_keys, filter_years
 from burdenmart.plans.records import is_real_month, staged_admissions, with_numbers
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.study import SMOKING, Study
 
 
@@ -25,6 +25,7 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def expected_final_admissions(
     spark: SparkSession, data_dir: str, *, as_of: str | None = None, study: Study = SMOKING
 ) -> DataFrame:
@@ -69,6 +70,7 @@ def _reported_shares(observed: DataFrame) -> list[float]:
     return [size / grown[-1] for size in grown]
 
 
+@releases_scratch
 def facility_reporting_gaps(
     spark: SparkSession, data_dir: str, *, min_expected: float = 5.0, study: Study = SMOKING
 ) -> DataFrame:

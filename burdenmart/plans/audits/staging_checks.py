@@ -28,7 +28,7 @@ from burdenmart.plans.records import (
     staged_population,
     with_numbers,
 )
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.sources.tables import ADMISSION_FIELDS
 from burdenmart.study import OTHER_DISEASES, SMOKING, Study
 
@@ -98,6 +98,7 @@ def age_field_audit(spark: SparkSession, data_dir: str, *, study: Study = SMOKIN
     )
 
 
+@releases_scratch
 def unrecognised_codes(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """List the sex, race and malformed diagnosis codes that end up under a catch-all label.
 

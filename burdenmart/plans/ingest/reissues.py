@@ -15,7 +15,7 @@ from burdenmart.operators.rows import drop_null_keys, stamp_load, union_batches
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.records import reports_its_files_month, staged_admissions, with_numbers
-from burdenmart.session import materialize, run_together, scratch_scope
+from burdenmart.session import materialize, releases_scratch, run_together, scratch_scope
 from burdenmart.sources.landing import Delivery, Selection
 from burdenmart.sources.store import Store, in_partitions, is_one_of, partitions_in
 from burdenmart.sources.tables import (
@@ -112,6 +112,7 @@ def upsert_admissions(
     return current.select("n_aih", "outcome", *PERIOD, "gross_cost")
 
 
+@releases_scratch
 def delivery_changes(
     spark: SparkSession,
     data_dir: str,

@@ -14,13 +14,14 @@ from burdenmart.functions.codes import diagnosis_category
 from burdenmart.functions.labels import disease_group
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize, run_together
+from burdenmart.session import materialize, releases_scratch, run_together
 from burdenmart.study import SMOKING, Study
 
 MIN_ROWS = 20
 SEEDS = (1, 2, 3, 4)
 
 
+@releases_scratch
 def municipality_clusters(
     spark: SparkSession, data_dir: str, *, n_clusters: int = 5, study: Study = SMOKING
 ) -> DataFrame:

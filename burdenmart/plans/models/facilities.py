@@ -13,12 +13,13 @@ from burdenmart.operators.linear import multiply, solve_fixed_point, transpose
 from burdenmart.operators.rows import drop_null_keys, project_as
 from burdenmart.plans.analyses.costs import billed_admissions
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.study import SMOKING, Study
 
 EFFECT_TOLERANCE = 1e-12
 
 
+@releases_scratch
 def facility_standardised_mortality(
     spark: SparkSession, data_dir: str, *, study: Study = SMOKING
 ) -> DataFrame:
@@ -51,6 +52,7 @@ def facility_standardised_mortality(
     )
 
 
+@releases_scratch
 def facility_cost_effects(
     spark: SparkSession, data_dir: str, *, penalty: float = 10.0, study: Study = SMOKING
 ) -> DataFrame:

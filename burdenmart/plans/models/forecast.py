@@ -19,7 +19,7 @@ from burdenmart.functions.labels import disease_group
 from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize, small_table
+from burdenmart.session import materialize, releases_scratch, small_table
 from burdenmart.sources.landing import Month
 from burdenmart.sources.tables import ADMISSION_FIELDS, DOUBLE, INT, Table
 from burdenmart.study import SMOKING, Study
@@ -38,6 +38,7 @@ _MONTH_WEIGHTS = Table(
 )
 
 
+@releases_scratch
 def forecast_admissions(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Forecast each series for the study's last year from the years before, beside what came.
 

@@ -20,7 +20,7 @@ from burdenmart.functions.labels import SEXES, decode_sex, disease_group
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import in_study, staged_admissions
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.study import SMOKING, Study
 
 HELD_OUT_YEARS = 2
@@ -66,6 +66,7 @@ class CategoryMeans:
         return known.withColumn("category_mean", mean)
 
 
+@releases_scratch
 def death_risk_model(spark: SparkSession, data_dir: str, *, study: Study = SMOKING) -> DataFrame:
     """Score the last two years' combinations of category, age and sex with their risk of death.
 

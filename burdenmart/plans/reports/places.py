@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burdenmart.functions.aggregates import RATE_BASE, ratio
 from burdenmart.plans.reports import measures as m
 from burdenmart.plans.warehouse.star import open_star
-from burdenmart.session import materialize
+from burdenmart.session import materialize, releases_scratch
 from burdenmart.study import SMOKING, Study
 
 
@@ -44,6 +44,7 @@ def interstate_flows(spark: SparkSession, data_dir: str, *, study: Study = SMOKI
     return flows
 
 
+@releases_scratch
 def smoothed_municipal_rates(
     spark: SparkSession, data_dir: str, *, study: Study = SMOKING
 ) -> DataFrame:

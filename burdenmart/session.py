@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -110,6 +111,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             Location(spark, path).remove()
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of (spark, ...) store its result and remove the tables that led to it.
+
+    This suits jobs whose result is in no order and much smaller than their intermediate tables.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
+        with scratch_scope(spark) as keep:
+            return keep(job(spark, *args, **options))
+
+    return run
+
+
 def _write_scratch(df: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark)
