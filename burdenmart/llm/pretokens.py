@@ -28,9 +28,11 @@ _LATER_CODE_POINTS = """
 _LATER = "".join(
     "-".join(chr(int(end, 16)) for end in span.split("-")) for span in _LATER_CODE_POINTS.split()
 )
+# One enclosing range spares most characters the test against each of them.
+_LATER_CLASS = f"[[{_LATER[0]}-{_LATER[-1]}]&&[{_LATER}]]"
 
 SPLIT_PATTERN = regex.compile(
-    regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{_LATER}]]", PUBLISHED_PATTERN), regex.VERSION1
+    regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_LATER_CLASS}]", PUBLISHED_PATTERN), regex.VERSION1
 )
 _FASTER_PATTERN = regex.compile(PUBLISHED_PATTERN)
 
