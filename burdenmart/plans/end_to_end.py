@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burdenmart.plans.ingest.admissions import ingest_batches
-from burdenmart.plans.ingest.population import load_population
+from burdenmart.plans.ingest.delivery import stage_delivery
 from burdenmart.plans.reports import measures as m
 from burdenmart.plans.warehouse.build import StarBuilder
 from burdenmart.plans.warehouse.star import StoredStar
-from burdenmart.session import run_together
-from burdenmart.sources.landing import Delivery, Selection
-from burdenmart.sources.payloads import read_payloads
+from burdenmart.sources.landing import Selection
 from burdenmart.sources.store import Store
-from burdenmart.sources.tables import FACTS, RAW_IBGE, RAW_SIH
+from burdenmart.sources.tables import FACTS
 from burdenmart.study import SMOKING, Study
 
 
@@ -31,14 +28,7 @@ def delivery_to_dashboard(
     logs; the star is built from whatever could be staged.
     """
     store = Store(spark, store_dir)
-    run_together(
-        spark,
-        lambda: ingest_batches(Delivery(spark, data_dir), store, selection, study),
-        lambda: load_population(read_payloads(spark, data_dir), store),
-    )
-    for table in (RAW_SIH, RAW_IBGE):
-        if not store.exists(table):
-            store.replace(table, store.read_or_empty(table))
+    stage_delivery(data_dir, store, selection, study)
     StarBuilder(store.root, store, study).replace_facts(FACTS, keep_keys=False)
     shown = [*m.TOTALS, m.person_years, m.admission_rate, m.cost_per_capita]
     return m.drill_across(StoredStar(store), ["nu_ano", "no_uf"], shown)
