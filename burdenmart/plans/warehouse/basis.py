@@ -39,7 +39,8 @@ class Holding(NamedTuple):
 class Basis:
     """The state of the inputs when a fact was written. `data_dir` is None for the fact's own store.
 
-    The last three fields, which a refresh needs, are kept for the admission fact only.
+    The last four fields, which a refresh needs, are kept for the admission fact only.
+    `may_lack_members` says that the dimensions were not extended for it.
     """
 
     study: str
@@ -49,6 +50,7 @@ class Basis:
     holdings: tuple[Holding, ...] = ()
     fact: Versions = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
+    may_lack_members: bool = False
 
     @classmethod
     def of_inputs(cls, staging: Store, store: Store, study: Study) -> Basis:

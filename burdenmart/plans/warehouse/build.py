@@ -61,11 +61,27 @@ class StarBuilder:
 
     def replace_dimension(self, dimension: Dimension) -> DataFrame:
         """Store one dimension under fresh keys and return it."""
-        with scratch_scope(self.store.spark):
-            codes = members.observed_codes(self.admissions(), [dimension])
-            self.run_checked(partial(self._store_dimensions, [dimension], [], codes), codes)
+        self.replace_dimensions([dimension])
         return self.store.read(dimension)
 
+    def replace_dimensions(self, dimensions: Sequence[Dimension]) -> None:
+        """Store dimensions under fresh keys, from one pass over staging."""
+        with scratch_scope(self.store.spark):
+            codes = members.observed_codes(self.admissions(), dimensions)
+            self.run_checked(partial(self._store_dimensions, dimensions, [], codes), codes)
+
+    def absent_dimensions(self) -> list[Dimension]:
+        """Those that have to be built before a fact can use them."""
+        return [dimension for dimension in DIMENSIONS if not self._can_keep(dimension)]
+
+    def replace_fact_alone(self, fact: Table) -> None:
+        """Store one fact and change no other table. A row that lacks a stored member drops out."""
+        admissions, basis = self.admissions(), self.basis()
+        if fact is ADMISSION_FACT:
+            basis = replace(basis.with_holdings(admissions), may_lack_members=True)
+        stored = stored_dimensions(self.store, dimensions_of(fact))
+        self._store_fact(fact, admissions, stored, basis)
+
     def replace_facts(
         self, facts: Sequence[Table], admissions: DataFrame | None = None, keep_keys: bool = True
     ) -> None:
@@ -311,6 +327,23 @@ def fact_totals(fact_rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate_to_grain(fact_rows, by, {"n_fact_rows": F.count("*"), **_measure_sums()})
 
 
+def star_totals(store: Store, by: Sequence[str]) -> DataFrame:
+    """The rows and sums of both stored facts, for each group that either of them has."""
+    star = StoredStar(store)
+    both_facts = run_together(
+        store.spark,
+        partial(star.admissions, *by, *FACT_MEASURES),
+        partial(star.population, *by, "nu_populacao_estimada"),
+    )
+    totals = {
+        "n_fact_rows": F.count("qt_internacoes"),
+        "n_population_rows": F.count("nu_populacao_estimada"),
+        **_measure_sums(),
+        "population": F.sum("nu_populacao_estimada"),
+    }
+    return aggregate_to_grain(union_batches(both_facts), by, totals)
+
+
 def _measure_sums() -> dict[str, Column]:
     return {
         "admissions": F.sum("qt_internacoes"),

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import count_records, sum_text
 from burdenmart.functions.parsing import parse_amount, to_decimal
-from burdenmart.operators.joins import Lookup
+from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.lookups import (
     PERIOD,
     PROFILE,
@@ -28,8 +31,11 @@ from burdenmart.plans.warehouse.members import patient_profile
 from burdenmart.sources.tables import (
     ADMISSION_FACT,
     CALENDAR,
+    DIAGNOSIS,
     DIMENSIONS,
+    FACILITY,
     LOCALITY,
+    PATIENT,
     POPULATION_FACT,
     Dimension,
 )
@@ -39,6 +45,13 @@ FACT_GRAIN = (*PERIOD, *PROFILE, "cd_municipio", "cd_cid", "cd_cnes")
 
 _CODES = {"munic_res": "cd_municipio", "diag_princ": "cd_cid", "cnes": "cd_cnes"}
 _FACT_KEYS = {dimension.key: dimension.fact_key for dimension in DIMENSIONS}
+_FOUND_BY = {
+    CALENDAR: PERIOD,
+    PATIENT: PROFILE,
+    LOCALITY: ("cd_municipio",),
+    DIAGNOSIS: ("cd_cid",),
+    FACILITY: ("cd_cnes",),
+}
 
 
 def countable_admissions(admissions: DataFrame, study: Study) -> DataFrame:
@@ -75,6 +88,16 @@ def admission_fact(records: DataFrame, dimensions: Mapping[Dimension, Lookup]) -
     return ADMISSION_FACT.conform(with_attributable_cost(keyed).withColumnsRenamed(_FACT_KEYS))
 
 
+def unmatched_admissions(records: DataFrame, dimensions: Mapping[Dimension, Lookup]) -> DataFrame:
+    """The codes of countable records that some dimension has no member for, with `n_unmatched`."""
+    rows = aggregate_to_grain(records, FACT_GRAIN, {"n_unmatched": F.count("*")})
+    for dimension, on in _FOUND_BY.items():
+        members = dimensions[dimension]
+        firsts = aggregate_to_grain(members.table, on, {dimension.key: F.min(dimension.key)})
+        rows = join_lookup(rows, replace(members, table=firsts), on, "left")
+    return rows.where(reduce(or_, map(F.isnull, _FACT_KEYS))).drop(*_FACT_KEYS)
+
+
 def monthly_population(census: DataFrame, calendar: DataFrame, localities: Lookup) -> DataFrame:
     """Each readable estimate under every member of its municipality and every month of its year."""
     estimates = readable_estimates(census).withColumnRenamed("population", "nu_populacao_estimada")

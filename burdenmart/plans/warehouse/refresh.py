@@ -105,8 +105,10 @@ def apply_changes(builder: StarBuilder) -> None:
     require_study(store, ADMISSION_FACT, before.study, builder.study)
     now = inputs.with_holdings(staged, before)
     changed = set(before.holdings) ^ set(now.holdings)
+    if before.may_lack_members:
+        changed |= set(now.holdings)
 
-    if _only_added(before, now):
+    if only_added := _only_added(before, now):
         added = staged.where(in_partitions(RAW_SIH, {each.partition for each in changed}))
         _update_members(builder, added, retire_others=False)
     else:
@@ -117,7 +119,7 @@ def apply_changes(builder: StarBuilder) -> None:
     month_of = {key: (year, month) for key, year, month in calendar}
     changed_months = {each.month for each in changed}
     keys = {key for key, month in month_of.items() if month in changed_months}
-    keys |= _disturbed_months(store, before, dimensions, _only_added(before, now))
+    keys |= _disturbed_months(store, before, dimensions, only_added)
     logger.info("recomputing %d months of %s", len(keys), ADMISSION_FACT.name)
 
     months = {month_of[key] for key in keys & month_of.keys()}

@@ -2,6 +2,7 @@
 
 The statements lie in `sql/` folders beside the jobs. No job runs them. A statement that builds on
 others names them in a line `-- uses: a, b`; with `a as raw_sih` one stands in for an input table.
+Those in a line `-- encloses: c` come as whole queries, so that their stand-ins apply only to them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_ENCLOSES = re.compile(r"^-- encloses: (.+)$", re.MULTILINE)
 
 
 def spec_sql(name: str) -> str:
@@ -33,7 +35,8 @@ def _statements() -> dict[str, str]:
 def _steps(use: str) -> dict[str, str]:
     name, _, alias = use.strip().partition(" as ")
     sql = _statements()[name]
-    steps = {}
+    enclosed = (each.strip() for line in _ENCLOSES.findall(sql) for each in line.split(","))
+    steps = {each: f"{spec_sql(each)}\n" for each in enclosed}
     for line in _USES.findall(sql):
         for used in line.split(","):
             steps |= _steps(used)
