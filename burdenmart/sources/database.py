@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenmart.session import runs_in_one_process
+from burdenmart.session import runs_in_one_process, small_table
 from burdenmart.sources.tables import TEXT, Table
 
 SETTINGS_PREFIX = "spark.burdenmart.jdbc."
@@ -50,15 +54,70 @@ class Database:
             options=options,
         )
 
+    @contextmanager
+    def emptied_if_trial(self, spark: SparkSession) -> Iterator[Database]:
+        """This database or, in place of the shared in-memory one, a new one that ends on leaving."""
+        if self.url != _IN_PROCESS_URL:
+            yield self
+            return
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        try:
+            yield replace(self, url=f"{url};create=true")
+        finally:
+            # Derby confirms a drop with an exception.
+            with suppress(Py4JJavaError):
+                replace(self, url=f"{url};drop=true")._connect(spark)
+
+    def name_of(self, table: Table) -> str:
+        return f"{self.schema}.{table.name}"
+
     def write_typed(self, table: Table, rows: DataFrame, batch_size: int = BATCH_ROWS) -> None:
         """Replace a table, with its declared types. Text takes the database's own text type."""
-        declared = ", ".join(
-            f"{name} {dtype.simpleString()}"
-            for name, dtype in table.columns.items()
-            if dtype != TEXT
-        )
-        writer = table.conform(rows).write.format("jdbc").options(**self._options(table))
-        writer.options(batchsize=batch_size, createTableColumnTypes=declared).save(mode="overwrite")
+        self._write(table, rows, "overwrite", batch_size)
+
+    def create_if_absent(self, spark: SparkSession, table: Table) -> None:
+        self._write(table, small_table(spark, [], table.schema), "ignore", BATCH_ROWS)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
+        """Yield a function that runs a statement and returns the number of rows that it changed.
+
+        The statements take effect together on leaving, and not at all after an error.
+        """
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement().executeLargeUpdate
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def inbox(self, table: Table, rows: DataFrame) -> Iterator[Table]:
+        """Hold `rows` in a new table like `table` for a while, indexed by its partition columns.
+
+        Tasks commit one by one, so rows that must appear together are moved from here in a
+        `transaction`. They never pass through the process that runs it.
+        """
+        spark = rows.sparkSession
+        inbox = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
+        self.create_if_absent(spark, inbox)
+        try:
+            self._write(inbox, rows, "append", BATCH_ROWS)
+            if table.partition_by:
+                indexed = f"{self.name_of(inbox)} ({quoted(table.partition_by)})"
+                with self.transaction(spark) as run:
+                    run(f"CREATE INDEX {inbox.name}_parts ON {indexed}")
+            yield inbox
+        finally:
+            with self.transaction(spark) as run:
+                run(f"DROP TABLE {self.name_of(inbox)}")
+
+    def parts(self, spark: SparkSession, table: Table) -> list[str]:
+        """A SQL condition for each value of the partition columns that the table holds."""
+        values = f"(SELECT DISTINCT {quoted(table.partition_by)} FROM {self.name_of(table)}) parts"
+        found = spark.read.jdbc(self.url, values, properties=dict(self.options)).collect()
+        return [partition_condition(table, partition) for partition in found]
 
     def read(self, spark: SparkSession, table: Table, last_key: int) -> DataFrame:
         """Read a table in parallel, split on its first column, whose values are about 1..last_key.
@@ -72,7 +131,7 @@ class Database:
 
     def read_parts(self, spark: SparkSession, table: Table, parts: Sequence[str] = ()) -> DataFrame:
         """Read a table with a task per SQL condition in `parts`. A column that it lacks is null."""
-        name, options = f"{self.schema}.{table.name}", dict(self.options)
+        name, options = self.name_of(table), dict(self.options)
         rows = spark.read.jdbc(self.url, name, predicates=list(parts) or None, properties=options)
         present = {column.lower() for column in rows.columns}
         absent = {
@@ -82,10 +141,38 @@ class Database:
         }
         return table.conform(rows.coalesce(self.connections).withColumns(absent))
 
+    def _write(self, table: Table, rows: DataFrame, mode: str, batch_size: int) -> None:
+        declared = ", ".join(
+            f"{name} {dtype.simpleString()}"
+            for name, dtype in table.columns.items()
+            if dtype != TEXT
+        )
+        writer = table.conform(rows).write.format("jdbc").options(**self._options(table))
+        writer.options(batchsize=batch_size, createTableColumnTypes=declared).save(mode=mode)
+
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+
     def _options(self, table: Table) -> dict[str, str]:
         return {
             **self.options,
             "url": self.url,
-            "dbtable": f"{self.schema}.{table.name}",
+            "dbtable": self.name_of(table),
             "numPartitions": str(self.connections),
         }
+
+
+def quoted(columns: Sequence[str]) -> str:
+    """A list of column names in standard SQL."""
+    return ", ".join(f'"{column}"' for column in columns)
+
+
+def partition_condition(table: Table, partition: Sequence[int | None]) -> str:
+    """The condition in standard SQL for the rows of one partition."""
+    return " AND ".join(
+        f'"{column}" IS NULL' if value is None else f'"{column}" = {value:d}'
+        for column, value in zip(table.partition_by, partition, strict=True)
+    )
