@@ -7,12 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from burdenmart.plans import end_to_end
-from burdenmart.plans.analyses import burden, costs, flows, stays, summaries
+from burdenmart.plans.analyses import burden, costs, flows, race, stays, summaries
 from burdenmart.plans.audits import completeness, delivery_checks, staging_checks, star_checks
-from burdenmart.plans.ingest import admissions, population, reissues, staging
+from burdenmart.plans.ingest import (
+    admissions,
+    compaction,
+    population,
+    reissues,
+    relational,
+    staging,
+)
 from burdenmart.plans.models import clusters, facilities, forecast, linkage, outcomes
 from burdenmart.plans.reports import dashboards, over_time, places
-from burdenmart.plans.warehouse import build, refresh, serving
+from burdenmart.plans.warehouse import build, fixed_members, refresh, restatement, serving
 from burdenmart.sources import landing
 from burdenmart.streaming import records, totals
 
@@ -25,6 +32,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         admissions.resume_ingest,
         landing.scan_admissions,
         population.stage_population,
+        population.stage_payload_members,
         population.upsert_population,
         population.fill_population_gaps,
         population.municipality_label_history,
@@ -32,6 +40,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         reissues.upsert_admissions,
         reissues.delivery_changes,
         staging.drop_repeated_loads,
+        compaction.compact_staging,
         staging.typed_admissions,
     ),
     "Warehouse": (
@@ -44,11 +53,14 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         build.fact_population,
         build.fact_unique_members,
         build.build_warehouse,
+        fixed_members.facts_from_stored_dimensions,
         refresh.extend_facility_dimension,
         refresh.refresh_fact_months,
+        restatement.restate_after_corrections,
         serving.warehouse_sql_query,
         serving.publish_fact_to_database,
         serving.publish_warehouse,
+        relational.warehouse_from_database,
         end_to_end.delivery_to_dashboard,
     ),
     "Reports": (
@@ -95,6 +107,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         burden.years_of_life_lost,
         burden.scenario_costs,
         burden.intensive_care_days,
+        race.redistribute_unknown_race,
         costs.cost_concentration,
         costs.cost_outliers,
         summaries.approx_cost_quantiles,
