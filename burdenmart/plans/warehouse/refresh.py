@@ -99,6 +99,7 @@ def apply_changes(builder: StarBuilder) -> None:
 
     The fact's basis tells what has changed, so after a load only the new partitions and others with
     rows of the same months are read. It is recorded last, so a restart finds what a stop left.
+    A month that has left the calendar is emptied.
     """
     store, staged, inputs = builder.store, builder.admissions(), builder.basis()
     before = Basis.of_fact(store, ADMISSION_FACT) or replace(inputs, admissions={}, census={})
@@ -120,6 +121,8 @@ def apply_changes(builder: StarBuilder) -> None:
     changed_months = {each.month for each in changed}
     keys = {key for key, month in month_of.items() if month in changed_months}
     keys |= _disturbed_months(store, before, dimensions, only_added)
+    if not only_added:
+        keys |= {key for (key,) in filter(None, before.fact)} - month_of.keys()
     logger.info("recomputing %d months of %s", len(keys), ADMISSION_FACT.name)
 
     months = {month_of[key] for key in keys & month_of.keys()}

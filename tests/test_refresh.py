@@ -141,3 +141,10 @@ def test_rewritten_staging_stops_reports_until_a_refresh_redoes_it(spark, data_d
             by_month()
         refresh_fact_months(spark, store.root, store.root)
         assert by_month() == expected
+
+
+def test_a_month_that_staging_no_longer_has_leaves_the_fact(spark, data_dir_with, store):
+    january, february = admission(), admission(mes_cmpt="02")
+    build_warehouse(spark, data_dir_with(raw_sih=[january, february], raw_ibge=CENSUS), store.root)
+    refresh_fact_months(spark, data_dir_with(raw_sih=[january], raw_ibge=CENSUS), store.root)
+    assert rows_of(store.read(ADMISSION_FACT), "Id_calendario", "qt_internacoes") == [(1, 1)]
