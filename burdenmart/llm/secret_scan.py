@@ -56,9 +56,16 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f][0-9a-f]{23,}"),
 )
 
+# A key reaches to its closing line, however it is indented, escaped or rewrapped. One that is cut
+# off reaches as far as its armour headers and long runs of Base64 do.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_CLOSED_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_LINE = r"(?:Proc-Type|DEK-Info): [\w,-]++|[A-Za-z0-9+/=]{20,}+"
+_CUT_OFF_KEY = rf"(?:(?:\s|\\[rn])*+(?:{_KEY_LINE}))*"
+
 # Token formats as their issuers publish them.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_CLOSED_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("temporary_access", r"\bASIA[A-Z0-9]{16}\b"),
     SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bgithub_pat_\w{22,}"),
     SecretRule("gitlab_token", r"\bglpat-[\w-]{20,}"),

@@ -3,6 +3,7 @@ import re
 from hashlib import sha256
 
 import pyarrow as pa
+import pytest
 
 from burdenmart.llm.jobs import secret_report
 from burdenmart.llm.secret_scan import DEFAULT_RULES, FORMAT_RULES, SecretScanner
@@ -92,6 +93,25 @@ def test_each_token_format_is_found_and_redacted(spark):
     assert not any(evaluate(spark, texts, scanner.find(scanner.redact("text"))))
 
 
+@pytest.mark.parametrize("is_cut_off", [False, True])
+def test_no_line_of_a_private_key_survives_in_any_layout(spark, is_cut_off):
+    line_breaks = ["\n", "\r\n", "\n    ", r"\n", " "]
+    encrypted = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F0F", ""]
+    kinds = {"PRIVATE KEY": [], "RSA PRIVATE KEY": encrypted, "PGP PRIVATE KEY BLOCK": [""]}
+    texts = []
+    for kind, headers in kinds.items():
+        ending = [] if is_cut_off else ["Zz9=", f"-----END {kind}-----"]
+        lines = [f"-----BEGIN {kind}-----", *headers, FILLER[:64], FILLER[:64], *ending]
+        texts += [f"key: {line_break.join(lines)}\nplain words" for line_break in line_breaks]
+    redacted = evaluate(spark, texts, SecretScanner().redact("text"))
+    assert set(redacted) == {"key: [REDACTED]\nplain words"}
+
+
+def test_many_unclosed_key_headers_are_found_one_by_one():
+    (spans,) = SecretScanner().scan_batch(pa.array(["-----BEGIN PRIVATE KEY----- so " * 50_000]))
+    assert [end - start for _, start, end, *_ in spans] == [27] * 50_000
+
+
 def test_base_spans_agree_with_a_full_scan_on_odd_and_long_texts(spark):
     draw = random.Random(4)
     parts = ["ToKeN", "apikey", "ſecret", "=", ":", " ", "'", "abc", "0123456789ab", "AKIA", "😀"]
