@@ -56,7 +56,7 @@ class Database:
 
     @contextmanager
     def emptied_if_trial(self, spark: SparkSession) -> Iterator[Database]:
-        """This database or, in place of the shared in-memory one, a new one that ends on leaving."""
+        """This database or, for the shared in-memory one, a new one that ends on leaving."""
         if self.url != _IN_PROCESS_URL:
             yield self
             return
