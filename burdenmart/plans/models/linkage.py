@@ -8,7 +8,8 @@ stranger with the same values. How often people return with each kind of fault i
 records themselves.
 
 Every stay is compared, however common its values. But the more records there are, the more
-strangers look alike, so a stay that may be a return and can't be shown to be one is marked.
+strangers look alike, so a stay that may be a return and can't be shown to be one is marked. The
+odds decide only between link and mark: that a stay gets one of them is the same at any table size.
 """
 
 from __future__ import annotations
@@ -83,8 +84,8 @@ def link_patient_records(
 
     Bills with one admission number, day and facility are one stay, and `patient_id` is the least
     stay id of the person. Both are hashes of the records' content, so they are the same in every
-    run. `is_undecided` marks a stay that is linked to no earlier one, although one within a year
-    agrees with it in every field or has fair odds of being the same person's.
+    run. `is_undecided` marks a stay that is linked to no earlier one, although one agrees with it
+    under some rule, however long ago and however common their values.
     """
     linked = _with_patient_ids(data_dir, Store(spark, store_dir), reuse=False)
     shown = ["n_aih", "dt_inter", "cnes", "nasc", "idade", "sexo", "munic_res", "diag_princ"]
@@ -185,8 +186,7 @@ def _judged_pairs(stays: DataFrame) -> DataFrame:
     rated = join_lookup(candidates, Lookup.of(_return_rates(candidates)), _AGREEMENT)
     density = MEDIAN_RETURN_DAYS / (MEDIAN_RETURN_DAYS + F.col("gap")) ** 2
     odds = F.col("return_rate") * density / F.col("strangers_per_day")
-    is_open = (F.col("gap") <= YEAR_DAYS) & (~F.col("differs") | (odds >= 1 / MIN_ODDS))
-    return rated.where((F.col("a") != F.col("b")) & (is_open | (odds >= MIN_ODDS))).select(
+    return rated.where(F.col("a") != F.col("b")).select(
         "a", "b", (odds >= MIN_ODDS).alias("is_link")
     )
 

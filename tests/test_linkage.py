@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
@@ -127,6 +127,61 @@ def test_a_town_a_hundred_times_as_dense_loses_no_return_unmarked(spark, data_di
     assert len(unmarked) <= 0.002 * len(returns)
 
 
+def town_with_faulty_returns(n_people):
+    """The records of one town, and the true person and fault of each."""
+    chance, rows, truth = random.Random(8), [], []
+    for person in range(n_people):
+        born = date(1950, 1, 1) + timedelta(days=chance.randrange(150))
+        day = date(2011, 1, 1) + timedelta(days=chance.randrange(3_600))
+        identity = admission(
+            nasc=f"{born:%Y%m%d}",
+            sexo=chance.choice("13"),
+            raca_cor=chance.choice(["01", "02", "03"]),
+            diag_princ=f"{chance.choice(['C34', 'I21', 'I64', 'J44'])}{chance.randrange(10)}",
+            cnes=str(chance.randrange(30)),
+        )
+        for visit in range(chance.choice([1, 1, 2])):
+            fault = chance.choice([*FAULTS, "other facility"]) if visit else "first"
+            row = identity | {"dt_inter": f"{day:%Y%m%d}", "n_aih": number(len(rows) + 1)}
+            row |= {"cnes": "30"} if fault == "other facility" else {}
+            rows.append(row | FAULTS.get(fault, FAULTS["none"])(row, chance))
+            truth.append((person, fault))
+            day += timedelta(days=1 + int(chance.expovariate(1 / 50)))
+    return rows, truth
+
+
+@pytest.mark.parametrize("n_people", [300, 30_000])
+def test_a_faulty_return_is_linked_or_marked_at_any_density(spark, data_dir_with, n_people):
+    rows, truth = town_with_faulty_returns(n_people)
+    linked = link_patient_records(spark, data_dir_with(raw_sih=rows))
+    _, patients, marks = zip(*rows_of(linked, "n_aih", "patient_id", "is_undecided"))
+    days = [row["dt_inter"] for row in rows]
+    days_of = defaultdict(list)
+    for patient, day in zip(patients, days):
+        days_of[patient].append(day)
+    taken_for_new = [
+        fault
+        for (_, fault), patient, day, mark in zip(truth, patients, days, marks, strict=True)
+        if not mark and sum(other <= day for other in days_of[patient]) == 1
+    ]
+    assert set(taken_for_new) == {"first"}
+
+
+def stay_on(day, serial, **changes):
+    start = date(2011, 1, 1) + timedelta(days=day)
+    return admission(n_aih=number(serial), dt_inter=f"{start:%Y%m%d}", **changes)
+
+
+def test_a_late_return_is_marked_and_a_stay_like_no_other_is_not(spark, data_dir_with):
+    rows = [
+        stay_on(0, 1),
+        stay_on(500, 2, diag_princ="J449"),
+        stay_on(510, 3, nasc="19400101", idade="72"),
+    ]
+    linked = link_patient_records(spark, data_dir_with(raw_sih=rows))
+    assert [mark for _, mark in rows_of(linked, "n_aih", "is_undecided")] == [False, True, False]
+
+
 def test_stored_links_are_used_again_only_for_the_same_staging(spark, data_dir_with, store):
     data_dir = data_dir_with(raw_sih=[admission()])
     link_patient_records(spark, data_dir, store.root)
