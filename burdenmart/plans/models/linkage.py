@@ -5,7 +5,8 @@ have changed. Under each rule a stay is compared with the nearest earlier stay t
 its likeliest match, so the work is a sort and never all pairs. Following Fellegi and Sunter (1969),
 the two are linked if a return of the same person after that gap is several times likelier than a
 stranger with the same values. How often people return with each kind of fault is learnt from the
-records themselves.
+records themselves. If the nearest stay ended in death, which may have been a stranger's, the
+nearest one that did not takes its place.
 
 Every stay is compared, however common its values. But the more records there are, the more
 strangers look alike, so a stay that may be a return and can't be shown to be one is marked. The
@@ -14,6 +15,7 @@ odds decide only between link and mark: that a stay gets one of them is the same
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -74,6 +76,7 @@ AGE_IN_YEARS = "4"
 MAX_AGE = 120
 
 _AGREEMENT = ["rule", "contradicts", "differs"]
+_ORDER = ["block", "day", "died", "stay_id", "forgiven", "whole"]
 _FIELDS = list(dict.fromkeys(field for rule in LINK_RULES for field in rule.fields))
 
 
@@ -85,7 +88,7 @@ def link_patient_records(
     Bills with one admission number, day and facility are one stay, and `patient_id` is the least
     stay id of the person. Both are hashes of the records' content, so they are the same in every
     run. `is_undecided` marks a stay that is linked to no earlier one, although one agrees with it
-    under some rule, however long ago and however common their values.
+    under some rule, however long ago and however common their values, and may be a living person's.
     """
     linked = _with_patient_ids(data_dir, Store(spark, store_dir), reuse=False)
     shown = ["n_aih", "dt_inter", "cnes", "nasc", "idade", "sexo", "munic_res", "diag_princ"]
@@ -138,7 +141,7 @@ def _with_patient_ids(data_dir: str, store: Store, reuse: bool) -> DataFrame:
 def _stay_links(records: DataFrame) -> DataFrame:
     stays = materialize(drop_null_keys(_identifying_fields(records), ["day"]).distinct())
     judged = materialize(_judged_pairs(stays))
-    people = connected_components(judged.where("is_link")).toDF("stay_id", "patient_id")
+    people, judged = _people(_without_known_dead(judged, stays), stays)
     undecided = (
         judged.groupBy(F.col("a").alias("stay_id"))
         .agg((~F.bool_or("is_link")).alias("is_undecided"))
@@ -147,6 +150,59 @@ def _stay_links(records: DataFrame) -> DataFrame:
     return people.join(undecided, "stay_id", "full")
 
 
+def _without_known_dead(judged: DataFrame, stays: DataFrame) -> DataFrame:
+    """Refuse the links past a death whose `b` is fatal, or linked to a fatal stay before `a`.
+
+    Such a pair stays open, because that link may be to a stranger, or `a` the return of someone
+    before `b`. It goes only if the link agrees in every field and the block has nobody before `b`.
+    """
+    fatal = {"b": "stay_id", "gap": F.lit(0), "differs": F.lit(False)}
+    linked = judged.where(F.col("is_link") & F.col("died")).select(*fatal)
+    deaths = (
+        union_batches([project_as(stays.where("died"), fatal), linked])
+        .groupBy("b")
+        .agg(
+            F.min("gap").alias("likely_end"),
+            F.min(F.when(~F.col("differs"), F.col("gap"))).alias("sure_end"),
+        )
+    )
+
+    def is_after(end: str) -> Column:
+        return F.col("past_death") & (F.col("gap") > F.col(end)).eqNullSafe(True)
+
+    return (
+        join_lookup(judged, Lookup.of(deaths), ["b"], "left")
+        .where(~(is_after("sure_end") & F.col("is_first")))
+        .withColumn("is_link", F.col("is_link") & ~is_after("likely_end"))
+    )
+
+
+def _people(judged: DataFrame, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The patient of each linked stay, and the pairs with the links that were kept.
+
+    Links past a death are given up in a patient who would have a stay after dying.
+    """
+
+    def people_of(pairs: DataFrame) -> DataFrame:
+        return connected_components(pairs.where("is_link")).toDF("stay_id", "patient_id")
+
+    people = Lookup.of(people_of(judged))
+    owned = join_lookup(stays, people, ["stay_id"], "left").withColumn(
+        "patient_id", F.coalesce("patient_id", "stay_id")
+    )
+    lives = owned.groupBy("patient_id").agg(
+        (F.min(F.when(F.col("died"), F.col("day"))) < F.max("day")).alias("is_revived")
+    )
+    revived = join_lookup(owned, Lookup.of(lives.where("is_revived")), ["patient_id"])
+    revived = Lookup.of(revived.select(F.col("stay_id").alias("a"), "is_revived").distinct())
+    judged = join_lookup(judged, revived, ["a"], "left")
+    is_refused = F.col("is_link") & F.col("past_death") & F.isnotnull("is_revived")
+    if judged.where(is_refused).isEmpty():
+        return people.table, judged
+    judged = judged.withColumn("is_link", F.col("is_link") & ~is_refused)
+    return people_of(judged), judged
+
+
 def _identifying_fields(records: DataFrame) -> DataFrame:
     """The fields that rules compare, tidied and hashed, and null where they say nothing."""
     has_birth_day = parse_date("nasc").isNotNull()
@@ -186,9 +242,8 @@ def _judged_pairs(stays: DataFrame) -> DataFrame:
     rated = join_lookup(candidates, Lookup.of(_return_rates(candidates)), _AGREEMENT)
     density = MEDIAN_RETURN_DAYS / (MEDIAN_RETURN_DAYS + F.col("gap")) ** 2
     odds = F.col("return_rate") * density / F.col("strangers_per_day")
-    return rated.where(F.col("a") != F.col("b")).select(
-        "a", "b", (odds >= MIN_ODDS).alias("is_link")
-    )
+    kept = ["a", "b", "gap", "differs", "died", "past_death", "is_first"]
+    return rated.where(F.col("a") != F.col("b")).select(*kept, (odds >= MIN_ODDS).alias("is_link"))
 
 
 def _with_shares(stays: DataFrame, n_stays: int) -> DataFrame:
@@ -225,48 +280,77 @@ def _block_members(stays: DataFrame, stays_per_day: float) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Each member `a` with the nearest earlier stay `b` of its block; null if none, or if fatal.
+    """Each member `a` with the nearest earlier stay `b` of its block that it can follow, or null.
+
+    `past_death` tells that fatal stays of earlier days were passed over to reach `b`, and
+    `is_first` that `b` is the first stay of the block that did not end in death.
 
     Blocks of common values can be huge. Their members are sorted into ranges that are walked apart,
-    and the last member of each range is handed on to the next, so that no pair is lost at a cut.
+    and each range is handed what it needs of those before it, so that no pair is lost at a cut.
     The ranges are stored first, because Spark picks their bounds by sampling.
     """
-    order = ["block", "day", "died", "stay_id", "forgiven", "whole"]
     is_common = F.col("strangers_per_day") * YEAR_DAYS > 1
-    ranged = members.where(is_common).repartitionByRange(*order)
+    ranged = members.where(is_common).repartitionByRange(*_ORDER)
     ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
-    lasts = sorted(ranged.groupBy("part").agg(F.max(F.struct(*order))).collect())
-    handed_on = [(*last, part) for (_, last), (part, _) in zip(lasts, lasts[1:])]
-    guests = small_table(members.sparkSession, handed_on, ranged.select(*order, "part").schema)
-
-    in_time = Window.partitionBy("block", "part").orderBy(*order[1:], "rule")
-    earlier = {name: F.lag(name).over(in_time) for name in order[1:]}
-    gap = F.col("day") - earlier["day"]
-    is_possible = (gap == 0) | ~earlier["died"]
+
+    in_time = Window.partitionBy("block", "part").orderBy(*_ORDER[1:], "rule")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    member = F.struct(*_ORDER[1:])
+    survivor = F.when(~F.col("died"), member)
+    walked = union_batches([members.where(~is_common), ranged, _guests(ranged)]).withColumns(
+        {
+            "previous": F.lag(member).over(in_time),
+            "first_survivor": F.first(survivor, ignorenulls=True).over(before),
+            "last_survivor": F.last(survivor, ignorenulls=True).over(before),
+        }
+    )
+    past_death = F.col("previous.died") & (F.col("previous.day") < F.col("day"))
+    earlier = F.when(past_death, F.col("last_survivor")).otherwise(F.col("previous"))
     pairs = project_as(
-        union_batches([members.where(~is_common), ranged, guests]),
+        walked,
         {
-            "a": F.when(is_possible, F.col("stay_id")),
-            "b": F.when(is_possible, earlier["stay_id"]),
+            "a": F.when(earlier.isNotNull(), F.col("stay_id")),
+            "b": earlier["stay_id"],
             "rule": "rule",
             "contradicts": (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True),
             "differs": (F.col("whole") != earlier["whole"]).eqNullSafe(True),
-            "gap": F.when(is_possible, gap),
+            "gap": F.col("day") - earlier["day"],
+            "died": "died",
+            "past_death": past_death,
+            "is_first": earlier["stay_id"] == F.col("first_survivor.stay_id"),
             "strangers_per_day": "strangers_per_day",
         },
     )
     return materialize(drop_null_keys(pairs, ["rule"]))
 
 
+def _guests(ranged: DataFrame) -> DataFrame:
+    """For each range, the last member before it and the first and last survivor of its block."""
+    member = F.struct(*_ORDER)
+    survivor = F.when(~F.col("died"), member)
+    last_block_first = F.when(~F.col("died"), F.struct(F.bitwise_not("block"), member))
+    ends = ranged.groupBy("part").agg(
+        F.max(member), F.max(survivor), F.min_by(member, last_block_first)
+    )
+    handed_on, survivors = [], []
+    for (_, last, *found), (part, *_) in pairwise(sorted(ends.collect())):
+        survivors = sorted(row for row in survivors + found if row and row.block == last.block)
+        survivors = survivors[:1] + survivors[-1:]
+        handed_on += [(*row, part) for row in {last, *survivors}]
+    return small_table(ranged.sparkSession, handed_on, ranged.select(*_ORDER, "part").schema)
+
+
 def _return_rates(candidates: DataFrame) -> DataFrame:
     """Returns per stay under each rule, apart by whether the forgiven or any field differs.
 
     Half of all returns come within the median gap. Strangers come at any gap, so those among the
     close candidates are told by an equally long span a year on, allowing for the ones that a
     nearer stranger hides there. Each stay is weighted by its chance of meeting no stranger in that
-    year: where strangers abound, a stay says little about returns.
+    year: where strangers abound, a stay says little about returns. A gap past a death is not
+    counted, as it may begin at a stay of the one who died.
     """
-    gap, weight = F.col("gap"), F.exp(-F.col("strangers_per_day") * YEAR_DAYS)
+    gap = F.when(~F.col("past_death"), F.col("gap"))
+    weight = F.exp(-F.col("strangers_per_day") * YEAR_DAYS)
     a_year_on = gap.between(YEAR_DAYS, YEAR_DAYS + MEDIAN_RETURN_DAYS - 1)
     excess = F.when(gap < MEDIAN_RETURN_DAYS, weight).when(a_year_on, -1.0)
     sums = candidates.groupBy(*_AGREEMENT).agg(

@@ -182,6 +182,42 @@ def test_a_late_return_is_marked_and_a_stay_like_no_other_is_not(spark, data_dir
     assert [mark for _, mark in rows_of(linked, "n_aih", "is_undecided")] == [False, True, False]
 
 
+def test_a_return_behind_a_strangers_death_is_linked_or_marked(spark, data_dir_with):
+    second = {"nasc": "19410203", "idade": "69", "munic_res": "320002", "diag_princ": "C341"}
+    third = {"nasc": "19320405", "idade": "78", "munic_res": "320003", "diag_princ": "C342"}
+    rows = [
+        stay_on(0, 1),
+        stay_on(10, 2, diag_princ="I219", morte="1"),
+        stay_on(20, 3, diag_princ="I640"),
+        stay_on(0, 4, **second),
+        stay_on(900, 5, **second | {"diag_princ": "I219", "morte": "1"}),
+        stay_on(910, 6, **second | {"diag_princ": None}),
+        # The same again, but two further stays lead from the first to its person's own death.
+        stay_on(0, 7, **third),
+        stay_on(900, 8, **third | {"diag_princ": "I219", "morte": "1"}),
+        stay_on(910, 9, **third | {"diag_princ": None}),
+        stay_on(5, 10, **third | {"munic_res": "320004"}),
+        stay_on(9, 11, **third | {"munic_res": "320004", "morte": "1"}),
+    ]
+    elsewhere = {"nasc": None, "munic_res": "350001", "diag_princ": "J449"}
+    rows += [stay_on(day, 100 + day, **elsewhere) for day in range(6_000)]
+    linked = link_patient_records(spark, data_dir_with(raw_sih=rows))
+    _, patients, marks = zip(*rows_of(linked, "n_aih", "patient_id", "is_undecided"))
+    assert marks[2] and patients[2] != patients[1]
+    assert patients[5] == patients[3] != patients[4] and not marks[5]
+    assert marks[8] and patients[8] != patients[6] == patients[10]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_survivor_is_found_behind_whole_ranges_of_deaths(spark, data_dir_with):
+    rows = [
+        stay_on(day, day + 1, diag_princ=None, morte="1" if 0 < day < 60 else "0")
+        for day in range(61)
+    ]
+    linked = link_patient_records(spark, data_dir_with(raw_sih=rows))
+    assert [mark for _, mark in rows_of(linked, "n_aih", "is_undecided")] == [False] + [True] * 60
+
+
 def test_stored_links_are_used_again_only_for_the_same_staging(spark, data_dir_with, store):
     data_dir = data_dir_with(raw_sih=[admission()])
     link_patient_records(spark, data_dir, store.root)
