@@ -79,7 +79,7 @@ FORMAT_RULES = (
     SecretRule("huggingface_token", r"\bhf_[A-Za-z0-9]{34}"),
     SecretRule("json_web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("auth_header", r"(?i)authorization: *(?:bearer|basic) +([\w.~+/=-]{12,})", group=1),
-    SecretRule("url_password", r"://[^\s:/@]{1,64}:([^\s/@\[]{3,128})@", group=1),
+    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@\[]{3,}+)@", group=1),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

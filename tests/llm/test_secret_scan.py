@@ -107,6 +107,16 @@ def test_no_line_of_a_private_key_survives_in_any_layout(spark, is_cut_off):
     assert set(redacted) == {"key: [REDACTED]\nplain words"}
 
 
+def test_a_url_password_is_redacted_however_long_it_or_its_user_is(spark):
+    # The user names and passwords are made up for the test.
+    logins = [("u" * n, "Z" * m) for n, m in [(4, 129), (4, 200), (65, 3), (5_000, 100_000)]]
+    texts = [f"https://{user}:{password}@example.invalid" for user, password in logins]
+    expected = [f"https://{user}:[REDACTED]@example.invalid" for user, _ in logins]
+    unfinished = ["://u:" + "Z:" * 200_000, "://u:ZZZ" * 50_000]
+    redacted = evaluate(spark, texts + unfinished, SecretScanner().redact("text"))
+    assert redacted == expected + unfinished
+
+
 def test_many_unclosed_key_headers_are_found_one_by_one():
     (spans,) = SecretScanner().scan_batch(pa.array(["-----BEGIN PRIVATE KEY----- so " * 50_000]))
     assert [end - start for _, start, end, *_ in spans] == [27] * 50_000
