@@ -15,8 +15,11 @@ odds decide only between link and mark: that a stay gets one of them is the same
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
-from math import prod
+from math import floor, prod
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,13 +36,13 @@ from burdenmart.functions.codes import (
 from burdenmart.functions.labels import SEXES, decode_race, disease_group
 from burdenmart.functions.parsing import completed_years, parse_date, parse_integer
 from burdenmart.operators.graph import connected_components
-from burdenmart.operators.joins import Lookup, join_lookup
+from burdenmart.operators.joins import HOT_KEY_SHARE, Lookup, join_lookup
 from burdenmart.operators.rows import drop_null_keys, project_as, union_batches
 from burdenmart.plans.records import in_study, staged_admissions
 from burdenmart.plans.warehouse.basis import versions
-from burdenmart.session import materialize, scratch_scope, small_table
+from burdenmart.session import ROWS_PER_TASK, materialize, scratch_scope, small_table, tasks_for
 from burdenmart.sources.store import Store
-from burdenmart.sources.tables import ADMISSION_FIELDS, BIGINT, BOOLEAN, RAW_SIH, Table
+from burdenmart.sources.tables import ADMISSION_FIELDS, BIGINT, BOOLEAN, DOUBLE, INT, RAW_SIH, Table
 from burdenmart.study import SMOKING, Study
 
 
@@ -78,6 +81,14 @@ MAX_AGE = 120
 _AGREEMENT = ["rule", "contradicts", "differs"]
 _ORDER = ["block", "day", "died", "stay_id", "forgiven", "whole"]
 _FIELDS = list(dict.fromkeys(field for rule in LINK_RULES for field in rule.fields))
+_RATES = Table(
+    "rates", {"rule": INT, "contradicts": BOOLEAN, "differs": BOOLEAN, "return_rate": DOUBLE}
+)
+# Rules with fields in common. One shuffle by those fields brings together the blocks of them all.
+_FAMILIES = [
+    [index for index, rule in enumerate(LINK_RULES) if ("born" in rule.fields) == asks_birth_day]
+    for asks_birth_day in (True, False)
+]
 
 
 def link_patient_records(
@@ -103,18 +114,31 @@ def patients_by_disease(
     Each of the `n_undecided` stays may be a return that `n_patients` counts as a new person. Links
     that `link_patient_records` left in the store are used as long as staging has not changed.
     """
-    linked = in_study(_with_patient_ids(data_dir, Store(spark, store_dir), reuse=True), study)
+    records, links = _records_and_links(data_dir, Store(spark, store_dir), reuse=True)
     group = ["nu_ano", "desc_doenca"]
-    return (
-        drop_null_keys(linked, ["diag_princ"])
+    stays = (
+        drop_null_keys(in_study(records, study), ["diag_princ"])
         .withColumn("desc_doenca", disease_group("diag_princ", study.rules))
-        .groupBy(*group, *STAY_LINKS.columns)
+        .groupBy("stay_id", *group)
         .agg(F.count("*").alias("n_records"))
+    )
+    # With these, only a patient's sole stay has no patient id, and those need no distinct count.
+    first_stays = drop_null_keys(links, ["patient_id"]).select(
+        F.col("patient_id").alias("stay_id"), "patient_id"
+    )
+    known = (
+        union_batches([links, first_stays])
+        .groupBy("stay_id")
+        .agg(F.max("patient_id").alias("patient_id"), F.max("is_undecided").alias("is_undecided"))
+    )
+    n_patients = F.count_if(F.isnull("patient_id")) + F.count_distinct("patient_id")
+    return (
+        stays.join(known, "stay_id", "left")
         .groupBy(*group)
         .agg(
             F.sum("n_records").alias("n_records"),
             F.count("*").alias("n_stays"),
-            F.count_distinct("patient_id").alias("n_patients"),
+            n_patients.alias("n_patients"),
             F.count_if("is_undecided").alias("n_undecided"),
         )
         .withColumn("stays_per_patient", ratio("n_stays", "n_patients"))
@@ -122,6 +146,14 @@ def patients_by_disease(
 
 
 def _with_patient_ids(data_dir: str, store: Store, reuse: bool) -> DataFrame:
+    records, links = _records_and_links(data_dir, store, reuse)
+    linked = join_lookup(records, Lookup.of_stored(links), ["stay_id"], "left")
+    return linked.withColumn("patient_id", F.coalesce("patient_id", "stay_id")).fillna(
+        False, ["is_undecided"]
+    )
+
+
+def _records_and_links(data_dir: str, store: Store, reuse: bool) -> tuple[DataFrame, DataFrame]:
     staging = Store(store.spark, data_dir)
     source = [staging.root, *sorted(versions(staging, RAW_SIH).values())]
     by_number = F.xxhash64("n_aih", "dt_inter", "cnes")
@@ -132,22 +164,26 @@ def _with_patient_ids(data_dir: str, store: Store, reuse: bool) -> DataFrame:
     if not (reuse and store.has(STAY_LINKS) and store.recall(STAY_LINKS, "source") == source):
         with scratch_scope(store.spark):
             store.replace(STAY_LINKS, _stay_links(records), {"source": source})
-    linked = join_lookup(records, Lookup.of_stored(store.read(STAY_LINKS)), ["stay_id"], "left")
-    return linked.withColumn("patient_id", F.coalesce("patient_id", "stay_id")).fillna(
-        False, ["is_undecided"]
-    )
+    return records, store.read(STAY_LINKS)
 
 
 def _stay_links(records: DataFrame) -> DataFrame:
+    """Only links, and pairs that a death may rule out, are looked into. Others mark their stay."""
     stays = materialize(drop_null_keys(_identifying_fields(records), ["day"]).distinct())
-    judged = materialize(_judged_pairs(stays))
-    people, judged = _people(_without_known_dead(judged, stays), stays)
-    undecided = (
-        judged.groupBy(F.col("a").alias("stay_id"))
-        .agg((~F.bool_or("is_link")).alias("is_undecided"))
-        .where("is_undecided")
+    judged = _judged_pairs(stays)
+    needs_a_look = F.col("is_link") | (F.col("past_death") & F.col("is_first"))
+    examined = _without_known_dead(materialize(judged.where(needs_a_look)), stays)
+    people, examined = _people(examined, stays)
+    pairs = union_batches([judged.where(~needs_a_look), examined])
+    return (
+        union_batches([people, pairs.select(F.col("a").alias("stay_id"), "is_link")])
+        .groupBy("stay_id")
+        .agg(
+            F.max("patient_id").alias("patient_id"),
+            F.when(~F.bool_or("is_link"), True).alias("is_undecided"),
+        )
+        .where(F.isnotnull("patient_id") | F.col("is_undecided"))
     )
-    return people.join(undecided, "stay_id", "full")
 
 
 def _without_known_dead(judged: DataFrame, stays: DataFrame) -> DataFrame:
@@ -170,37 +206,45 @@ def _without_known_dead(judged: DataFrame, stays: DataFrame) -> DataFrame:
     def is_after(end: str) -> Column:
         return F.col("past_death") & (F.col("gap") > F.col(end)).eqNullSafe(True)
 
-    return (
-        join_lookup(judged, Lookup.of(deaths), ["b"], "left")
+    past_deaths = (
+        join_lookup(judged.where("past_death"), Lookup.of(deaths), ["b"], "left")
         .where(~(is_after("sure_end") & F.col("is_first")))
         .withColumn("is_link", F.col("is_link") & ~is_after("likely_end"))
+        .select(*judged.columns)
     )
+    return judged.where(~F.col("past_death")).unionByName(materialize(past_deaths))
 
 
 def _people(judged: DataFrame, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The patient of each linked stay, and the pairs with the links that were kept.
 
-    Links past a death are given up in a patient who would have a stay after dying.
+    Links past a death are given up in a patient who would have a stay after dying. Only patients
+    with such a link are checked, and only those who lose one are put together again.
     """
 
     def people_of(pairs: DataFrame) -> DataFrame:
         return connected_components(pairs.where("is_link")).toDF("stay_id", "patient_id")
 
-    people = Lookup.of(people_of(judged))
-    owned = join_lookup(stays, people, ["stay_id"], "left").withColumn(
-        "patient_id", F.coalesce("patient_id", "stay_id")
-    )
-    lives = owned.groupBy("patient_id").agg(
-        (F.min(F.when(F.col("died"), F.col("day"))) < F.max("day")).alias("is_revived")
-    )
-    revived = join_lookup(owned, Lookup.of(lives.where("is_revived")), ["patient_id"])
-    revived = Lookup.of(revived.select(F.col("stay_id").alias("a"), "is_revived").distinct())
-    judged = join_lookup(judged, revived, ["a"], "left")
-    is_refused = F.col("is_link") & F.col("past_death") & F.isnotnull("is_revived")
-    if judged.where(is_refused).isEmpty():
-        return people.table, judged
+    people = materialize(people_of(judged))
+    is_doubtful = F.col("is_link") & F.col("past_death")
+    doubtful = judged.where(is_doubtful).select(F.col("a").alias("stay_id")).distinct()
+    patient = F.coalesce("patient_id", "stay_id").alias("patient_id")
+    suspects = Lookup.of(doubtful.join(people, "stay_id", "left").select(patient).distinct())
+    if suspects.is_empty:
+        return people, judged
+    first_stays = suspects.table.withColumn("stay_id", F.col("patient_id"))
+    owners = Lookup.of(join_lookup(people, suspects, ["patient_id"]).unionByName(first_stays))
+    is_revived = F.min(F.when(F.col("died"), F.col("day"))) < F.max("day")
+    lives = join_lookup(stays, owners, ["stay_id"]).groupBy("patient_id")
+    revived = Lookup.of(lives.agg(is_revived.alias("is_revived")).where("is_revived"))
+    if revived.is_empty:
+        return people, judged
+    theirs = join_lookup(owners.table, revived, ["patient_id"]).select("stay_id", "is_revived")
+    judged = join_lookup(judged, Lookup.of(theirs).rename({"stay_id": "a"}), ["a"], "left")
+    is_refused = is_doubtful & F.isnotnull("is_revived")
     judged = judged.withColumn("is_link", F.col("is_link") & ~is_refused)
-    return people_of(judged), judged
+    unchanged = join_lookup(people, revived, ["patient_id"], "left_anti")
+    return unchanged.unionByName(people_of(judged.where("is_revived"))), judged
 
 
 def _identifying_fields(records: DataFrame) -> DataFrame:
@@ -237,71 +281,128 @@ def _judged_pairs(stays: DataFrame) -> DataFrame:
     Returns come after g days with density m / (m + g)², m being their median, and strangers evenly.
     """
     n_stays, n_days = stays.agg(F.count("*"), F.count_distinct("day")).first()
-    members = _block_members(_with_shares(stays, n_stays), n_stays / max(n_days, 1))
-    candidates = _candidates(members)
-    rated = join_lookup(candidates, Lookup.of(_return_rates(candidates)), _AGREEMENT)
-    density = MEDIAN_RETURN_DAYS / (MEDIAN_RETURN_DAYS + F.col("gap")) ** 2
-    odds = F.col("return_rate") * density / F.col("strangers_per_day")
+    shares = _shares(stays, n_stays)
+    # A small table of shares is joined where it is needed, so that no shuffle carries its column.
+    for field in [field for field, table in shares.items() if not table.fits_in_memory]:
+        stays = materialize(_with_shares(stays, {field: shares.pop(field)}))
+    chances = _Chances(shares, n_stays / max(n_days, 1))
+    candidates = _candidates(stays, n_stays, chances)
+    weights = (F.sum(_weight(chances.strangers_per_day(rule))) for rule in LINK_RULES)
+    rates = _return_rates(candidates, _with_shares(stays, shares).agg(*weights).first())
+    rated = join_lookup(drop_null_keys(candidates, ["a"]), Lookup.of_stored(rates), _AGREEMENT)
     kept = ["a", "b", "gap", "differs", "died", "past_death", "is_first"]
-    return rated.where(F.col("a") != F.col("b")).select(*kept, (odds >= MIN_ODDS).alias("is_link"))
+    return rated.select(*kept, _has_the_odds(F.col("return_rate")).alias("is_link"))
+
+
+def _has_the_odds(return_rate: Column) -> Column:
+    density = MEDIAN_RETURN_DAYS / (MEDIAN_RETURN_DAYS + F.col("gap")) ** 2
+    return return_rate * density / F.col("strangers_per_day") >= MIN_ODDS
+
 
+def _shares(stays: DataFrame, n_stays: int) -> dict[str, Lookup]:
+    """For each field, its values with `<field>_share`, the share of all stays that have them.
 
-def _with_shares(stays: DataFrame, n_stays: int) -> DataFrame:
-    """Add `<field>_share`, the share of all stays with the same value; null for a missing one."""
+    Each is sized apart, so that one field with many values doesn't make all of them large.
+    """
     frequencies = Lookup.of(
-        stays.unpivot([], _FIELDS, "field", "value")
+        stays.select(F.posexplode(F.array(*_FIELDS)).alias("field", "value"))
         .groupBy("field", "value")
         .agg((F.count("*") / n_stays).alias("share"))
     )
-    for field in _FIELDS:
-        shares = frequencies.where(F.col("field") == field).select("value", "share")
-        shares = shares.rename({"value": field, "share": f"{field}_share"})
-        stays = join_lookup(stays, shares, [field], "left")
+    shares = {}
+    for index, field in enumerate(_FIELDS):
+        own = frequencies.where(F.col("field") == index).select("value", "share")
+        own = own.rename({"value": field, "share": f"{field}_share"})
+        shares[field] = own if own.fits_in_memory else Lookup.of_stored(own.table)
+    return shares
+
+
+def _with_shares(stays: DataFrame, shares: Mapping[str, Lookup]) -> DataFrame:
+    """Add each `<field>_share`, which is null for a missing value."""
+    for field, table in shares.items():
+        stays = join_lookup(stays, table, [field], "left")
     return stays
 
 
-def _block_members(stays: DataFrame, stays_per_day: float) -> DataFrame:
+class _Chances(NamedTuple):
+    """What tells how often strangers agree: the shares that stays don't carry, and their pace."""
+
+    shares: Mapping[str, Lookup]
+    stays_per_day: float
+
+    def strangers_per_day(self, rule: LinkRule) -> Column:
+        return prod(F.col(f"{field}_share") for field in rule.fields) * self.stays_per_day
+
+
+def _block_members(stays: DataFrame, family: Sequence[int], chances: _Chances) -> DataFrame:
     """Each stay once per rule whose fields it has, with the `block` of stays that agree on them."""
 
     def block(index: int, rule: LinkRule) -> Column:
-        share = prod(F.col(f"{field}_share") for field in rule.fields)
         forgiven = F.col(rule.forgives) if rule.forgives else F.lit(None).cast("bigint")
         return F.struct(
             F.lit(index).alias("rule"),
             F.xxhash64(F.lit(index), *rule.fields).alias("block"),
             forgiven.alias("forgiven"),
-            (share * stays_per_day).alias("strangers_per_day"),
+            chances.strangers_per_day(rule).alias("strangers_per_day"),
         )
 
-    blocks = (block(index, rule) for index, rule in enumerate(LINK_RULES))
+    asked = {field for index in family for field in LINK_RULES[index].fields}
+    shares = {field: table for field, table in chances.shares.items() if field in asked}
+    blocks = F.inline(F.array(*(block(index, LINK_RULES[index]) for index in family)))
     whole = F.xxhash64(*LINK_RULES[0].fields).alias("whole")
-    members = stays.select("stay_id", "day", "died", whole, F.inline(F.array(*blocks)))
+    members = _with_shares(stays, shares).select("stay_id", "day", "died", "part", whole, blocks)
     return drop_null_keys(members, ["strangers_per_day"])
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """Each member `a` with the nearest earlier stay `b` of its block that it can follow, or null.
+def _common_values(family: Sequence[int]) -> Column:
+    """One value for the fields that every rule of the family asks for; null if one is missing."""
+    fields = [name for name in _FIELDS if all(name in LINK_RULES[at].fields for at in family)]
+    return F.when(reduce(and_, map(F.isnotnull, fields)), F.hash(*fields))
 
-    `past_death` tells that fatal stays of earlier days were passed over to reach `b`, and
-    `is_first` that `b` is the first stay of the block that did not end in death.
 
-    Blocks of common values can be huge. Their members are sorted into ranges that are walked apart,
+def _candidates(stays: DataFrame, n_stays: int, chances: _Chances) -> DataFrame:
+    """Under each rule, each stay `a` with the nearest earlier stay `b` that it can follow.
+
+    A stay is shuffled once per family of rules, and only then copied for each rule. Values too
+    common for one task go another way: their members are sorted into ranges that are walked apart,
     and each range is handed what it needs of those before it, so that no pair is lost at a cut.
     The ranges are stored first, because Spark picks their bounds by sampling.
     """
-    is_common = F.col("strangers_per_day") * YEAR_DAYS > 1
-    ranged = members.where(is_common).repartitionByRange(*_ORDER)
-    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
+    keys = F.posexplode(F.array(*map(_common_values, _FAMILIES))).alias("family", "part")
+    sizes = drop_null_keys(stays.select(keys), ["part"]).groupBy("family", "part").count()
+    crowded = sizes.where(F.col("count") > min(n_stays * HOT_KEY_SHARE, ROWS_PER_TASK)).collect()
+    pairs, crowds = [], []
+    for index, family in enumerate(_FAMILIES):
+        dealt = drop_null_keys(stays.withColumn("part", _common_values(family)), ["part"])
+        if hot := [row.part for row in crowded if row.family == index]:
+            crowds.append(_block_members(dealt.where(F.col("part").isin(hot)), family, chances))
+            dealt = dealt.where(~F.col("part").isin(hot))
+        dealt = dealt.repartition(tasks_for(stays.sparkSession, n_stays), "part")
+        pairs.append(_pairs(_block_members(dealt, family, chances)))
+    if crowds:
+        ranged = union_batches(crowds).repartitionByRange(*_ORDER)
+        ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
+        pairs.append(_pairs(union_batches([ranged, _guests(ranged)])))
+    return materialize(union_batches(pairs))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Walk each `part` of each block in time, and pair the members that can follow another.
 
+    `past_death` tells that fatal stays of earlier days were passed over to reach `b`, and
+    `is_first` that `b` is the first stay of the block that did not end in death. Ids that nothing
+    will ask for are null: `a` where a stay follows itself, and `b` where no return rate could make
+    a link and no death could rule the pair out.
+    """
     in_time = Window.partitionBy("block", "part").orderBy(*_ORDER[1:], "rule")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    member = F.struct(*_ORDER[1:])
-    survivor = F.when(~F.col("died"), member)
-    walked = union_batches([members.where(~is_common), ranged, _guests(ranged)]).withColumns(
+    member, survived = F.struct(*_ORDER[1:]), ~F.col("died")
+    first_survivor = F.first(F.when(survived, F.col("stay_id")), ignorenulls=True)
+    walked = members.withColumns(
         {
-            "previous": F.lag(member).over(in_time),
-            "first_survivor": F.first(survivor, ignorenulls=True).over(before),
-            "last_survivor": F.last(survivor, ignorenulls=True).over(before),
+            "previous": F.struct(*(F.lag(name).over(in_time).alias(name) for name in _ORDER[1:])),
+            "first_survivor": first_survivor.over(before),
+            "last_survivor": F.last(F.when(survived, member), ignorenulls=True).over(before),
         }
     )
     past_death = F.col("previous.died") & (F.col("previous.day") < F.col("day"))
@@ -309,7 +410,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     pairs = project_as(
         walked,
         {
-            "a": F.when(earlier.isNotNull(), F.col("stay_id")),
+            "a": F.nullif("stay_id", earlier["stay_id"]),
             "b": earlier["stay_id"],
             "rule": "rule",
             "contradicts": (F.col("forgiven") != earlier["forgiven"]).eqNullSafe(True),
@@ -317,11 +418,12 @@ def _candidates(members: DataFrame) -> DataFrame:
             "gap": F.col("day") - earlier["day"],
             "died": "died",
             "past_death": past_death,
-            "is_first": earlier["stay_id"] == F.col("first_survivor.stay_id"),
+            "is_first": earlier["stay_id"] == F.col("first_survivor"),
             "strangers_per_day": "strangers_per_day",
         },
     )
-    return materialize(drop_null_keys(pairs, ["rule"]))
+    matters = _has_the_odds(F.lit(MAX_RETURN_RATE)) | (F.col("past_death") & F.col("is_first"))
+    return drop_null_keys(pairs, ["rule", "b"]).withColumn("b", F.when(matters, F.col("b")))
 
 
 def _guests(ranged: DataFrame) -> DataFrame:
@@ -340,7 +442,11 @@ def _guests(ranged: DataFrame) -> DataFrame:
     return small_table(ranged.sparkSession, handed_on, ranged.select(*_ORDER, "part").schema)
 
 
-def _return_rates(candidates: DataFrame) -> DataFrame:
+def _weight(strangers_per_day: Column) -> Column:
+    return F.exp(-strangers_per_day * YEAR_DAYS)
+
+
+def _return_rates(candidates: DataFrame, weights: Sequence[float | None]) -> DataFrame:
     """Returns per stay under each rule, apart by whether the forgiven or any field differs.
 
     Half of all returns come within the median gap. Strangers come at any gap, so those among the
@@ -348,16 +454,22 @@ def _return_rates(candidates: DataFrame) -> DataFrame:
     nearer stranger hides there. Each stay is weighted by its chance of meeting no stranger in that
     year: where strangers abound, a stay says little about returns. A gap past a death is not
     counted, as it may begin at a stay of the one who died.
+
+    `weights` has each rule's total over all stays, also those that follow no other.
     """
     gap = F.when(~F.col("past_death"), F.col("gap"))
-    weight = F.exp(-F.col("strangers_per_day") * YEAR_DAYS)
+    weight = _weight(F.col("strangers_per_day"))
     a_year_on = gap.between(YEAR_DAYS, YEAR_DAYS + MEDIAN_RETURN_DAYS - 1)
     excess = F.when(gap < MEDIAN_RETURN_DAYS, weight).when(a_year_on, -1.0)
-    sums = candidates.groupBy(*_AGREEMENT).agg(
-        F.round(F.sum(excess)).alias("excess"), F.round(F.sum(weight)).alias("stays")
-    )
-    returns = 2 * F.greatest("excess", F.lit(0))
-    stays = F.sum("stays").over(Window.partitionBy("rule"))
-    prior = F.when(F.col("contradicts"), PRIOR_FAULTY_RETURN_RATE).otherwise(PRIOR_RETURN_RATE)
-    rate = F.least((returns + PRIOR_STAYS * prior) / (stays + PRIOR_STAYS), F.lit(MAX_RETURN_RATE))
-    return sums.select(*_AGREEMENT, rate.alias("return_rate"))
+    returns = 2 * F.greatest(F.round(F.sum(excess)), F.lit(0))
+    sums = [returns.alias("returns"), F.sum(weight).alias("weight")]
+    kinds = candidates.groupBy(*_AGREEMENT).agg(*sums).collect()
+    unlike = [kind for kind in kinds if kind.contradicts or kind.differs]
+    rates = []
+    for rule, contradicts, differs, n_returns, _ in kinds:
+        parts = [kind.weight for kind in unlike if kind.rule == rule]
+        n_stays = sum(floor(part + 0.5) for part in (*parts, weights[rule] - sum(parts)))
+        prior = PRIOR_FAULTY_RETURN_RATE if contradicts else PRIOR_RETURN_RATE
+        rate = (n_returns + PRIOR_STAYS * prior) / (n_stays + PRIOR_STAYS)
+        rates.append((rule, contradicts, differs, min(rate, MAX_RETURN_RATE)))
+    return small_table(candidates.sparkSession, rates, _RATES.schema)

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ from burdenmart.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What a task takes on if it must hold its rows. In memory they are many times their size on disk.
+ROWS_PER_TASK = 400_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -134,6 +138,12 @@ def _write_scratch(df: DataFrame, scope: list[str] | None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to get at most ROWS_PER_TASK rows, in whole waves of the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(n_rows / ROWS_PER_TASK / cores), 1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows, handed over by Arrow so that no Python worker starts."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
