@@ -11,6 +11,7 @@ from burdenmart.functions.labels import SEXES
 from burdenmart.functions.parsing import parse_date
 from burdenmart.operators.rows import drop_null_keys
 from burdenmart.plans.records import staged_admissions, with_numbers
+from burdenmart.session import tasks_for
 from burdenmart.sources.tables import ADMISSION_FIELDS
 from burdenmart.study import SMOKING, Study
 
@@ -68,7 +69,7 @@ def probable_readmissions(
     stays = personal_stays(staged_admissions(spark, data_dir))
     start, is_start = F.col("start"), F.col("is_start")
     events = F.stack(F.lit(2), start, F.lit(True), start + F.col("stay_days"), F.lit(False))
-    backwards = Window.partitionBy(*PERSON).orderBy(F.desc("day"), "is_start")
+    backwards = Window.partitionBy("person").orderBy(F.desc("day"), "is_start")
     return (
         stays.select("*", events.alias("day", "is_start"))
         .withColumn("next_start", F.min(F.when(is_start, start)).over(backwards))
@@ -93,9 +94,9 @@ def episodes_of_care(
     only by its first day, and its episode is left out of `mean_days`.
     """
     start, end = F.col("start"), F.col("start") + F.zeroifnull("stay_days")
-    in_time = Window.partitionBy(*PERSON).orderBy("start")
+    in_time = Window.partitionBy("person").orderBy("start")
     earlier = (Window.unboundedPreceding, -1)
-    same_life = Window.partitionBy(*PERSON, "earlier_deaths").orderBy("start")
+    same_life = Window.partitionBy("person", "earlier_deaths").orderBy("start")
     last_day_so_far = F.max(end).over(same_life.rowsBetween(*earlier))
     opens_episode = F.when(start - last_day_so_far <= within_days, 0).otherwise(1)
     episodes = (
@@ -103,7 +104,7 @@ def episodes_of_care(
         .withColumn("earlier_deaths", F.count_if("is_fatal").over(in_time.rowsBetween(*earlier)))
         .withColumn("opens_episode", opens_episode)
         .withColumn("episode", F.sum("opens_episode").over(same_life))
-        .groupBy(*PERSON, "earlier_deaths", "episode")
+        .groupBy("person", "earlier_deaths", "episode")
         .agg(
             F.min(start).alias("start"),
             F.when(F.bool_and(F.isnotnull("stay_days")), F.max(end) - F.min(start)).alias("days"),
@@ -124,10 +125,12 @@ def episodes_of_care(
 
 
 def personal_stays(admissions: DataFrame, longest_stay: int | None = None) -> DataFrame:
-    """One row per person and `start` day, with the longest `stay_days` and whether `is_fatal`.
+    """One row per `person` and `start` day, with the longest `stay_days` and whether `is_fatal`.
 
     However many records the commonest person has, they come to at most one row per calendar day.
-    Lengths above `longest_stay` are null.
+    Lengths above `longest_stay` are null. `person` is the fifteen digits of PERSON as one number.
+    Each person's rows come out in one task, and the tasks grow in number with the table, not in
+    size, because a walk through the stays holds them several times over.
     """
     days = F.col("stay_days")
     known_days = days if longest_stay is None else F.when(days <= longest_stay, days)
@@ -136,19 +139,22 @@ def personal_stays(admissions: DataFrame, longest_stay: int | None = None) -> Da
         & F.col("sexo").isin(*SEXES)
         & is_digits("munic_res", MUNICIPALITY_WIDTH)
     )
+    person = F.concat(*PERSON).try_cast("bigint")
     return (
         _dated(admissions.where(is_person))
-        .groupBy(*PERSON, F.col("day").alias("start"))
+        .groupBy(person.alias("person"), F.col("day").alias("start"))
         .agg(
             F.max(known_days).alias("stay_days"),
             F.bool_or(F.col("death_flag").eqNullSafe(1)).alias("is_fatal"),
         )
+        .repartition(tasks_for(admissions.sparkSession, admissions.count()), "person")
     )
 
 
 def _year_and_state() -> list[Column]:
     year = _year_of(F.col("start"))
-    return [year.alias("admission_year"), state_code("munic_res").alias("state_code")]
+    home = F.right(F.col("person").cast("string"), F.lit(MUNICIPALITY_WIDTH))
+    return [year.alias("admission_year"), state_code(home).alias("state_code")]
 
 
 def _dated(admissions: DataFrame) -> DataFrame:
