@@ -23,9 +23,11 @@ from pyspark.sql.types import StructType
 from burdenmart.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # What a task takes on if it must hold its rows. In memory they are many times their size on disk.
 ROWS_PER_TASK = 400_000
+SHORT_SCAN_BYTES = 16 * 1024 * 1024
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,8 @@ DEFAULT_SETTINGS = {
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_scan_sizes: dict[SparkSession, list[str]] = {}
+_scan_lock = threading.Lock()
 _scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
 
 
@@ -64,6 +68,27 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Have each task read at most SHORT_SCAN_BYTES of files, or one row group if that is larger.
+
+    Threads may overlap in this: the last one to leave restores the session's own setting.
+    """
+    with _scan_lock:
+        size = spark.conf.get(SCAN_SETTING)
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+        n_bytes = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+        spark.conf.set(SCAN_SETTING, str(min(n_bytes, SHORT_SCAN_BYTES)))
+        _scan_sizes.setdefault(spark, []).append(size)
+    try:
+        yield
+    finally:
+        with _scan_lock:
+            spark.conf.set(SCAN_SETTING, _scan_sizes[spark].pop())
+            if not _scan_sizes[spark]:
+                del _scan_sizes[spark]
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

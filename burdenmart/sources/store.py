@@ -6,6 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.files import Location
-from burdenmart.session import scratch_path, small_table
+from burdenmart.session import scratch_path, short_scans, small_table
 from burdenmart.sources.tables import Table
 
 Partition = tuple[int | None, ...]
@@ -169,7 +170,9 @@ class Store:
     ) -> None:
         scope = "dynamic" if only_partitions else "static"
         writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.partitionBy(*table.partition_by).parquet(self.path(table), mode)
+        # Each task sorts all that it reads by partition before it writes the first row.
+        with short_scans(rows.sparkSession) if table.partition_by else nullcontext():
+            writer.partitionBy(*table.partition_by).parquet(self.path(table), mode)
 
     def _partition_path(self, table: Table, values: Partition) -> str:
         names = (_NULL_PARTITION if value is None else value for value in values)
