@@ -125,3 +125,26 @@ def test_a_merge_neither_reads_nor_writes_other_ranges_of_numbers(spark, data_di
         merged = reissues.upsert_admissions(spark, one_change, store.root)
     assert rewritten(files, path) == {"issue_year=11/serial_million=0"}
     assert rows_of(merged, "outcome", "gross_cost") == [("kept", 100)] * 2 + [("updated", 7)]
+
+
+def test_a_repair_compares_large_months_in_short_pieces(
+    spark, data_dir_with, store, setting, monkeypatch
+):
+    # Spark counts each month's file as 16 MB, and would give all of them to one task.
+    setting("spark.sql.files.openCostInBytes", "16m")
+    setting("spark.sql.files.minPartitionNum", "1")
+    rows = [
+        admission(mes_cmpt=str(month), data_carga=load)
+        for month in range(1, 7)
+        for load in (LOADED, RELOADED)
+    ]
+    n_tasks, mark = [], staging._mark_later_copies
+
+    def counted(admissions, first_loads):
+        n_tasks.append(admissions.rdd.getNumPartitions())
+        return mark(admissions, first_loads)
+
+    monkeypatch.setattr(staging, "_mark_later_copies", counted)
+    repaired = staging.drop_repeated_loads(spark, data_dir_with(raw_sih=rows), store.root)
+    assert rows_of(repaired, "data_carga") == [(LOADED,)] * 6
+    assert n_tasks == [6, 6]
