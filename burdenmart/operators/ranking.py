@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.session import materialize
 
+# Words of 64 bits, few enough for the default broadcast limit.
+_FILTER_WORDS = 500_000
+
 
 def add_dense_rank(df: DataFrame, name: str, order: Sequence[Column], start: int = 1) -> DataFrame:
     """Add a bigint rank over the whole table: ties share a rank and no rank is skipped.
@@ -117,6 +120,25 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*df.columns)
 
 
+def split_off_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are surely alone with their key, and the rest, among them all that share theirs.
+
+    Only hashes of the keys are shuffled. Each repeated hash sets a bit in a table of bounded size,
+    and a row goes with the rest if its bit is set, which happens to some lone rows too.
+    """
+    code = F.col("_code")
+    slot = {
+        "_word": F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS)),
+        "_bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, F.lit(64))),
+    }
+    coded = df.withColumn("_code", F.xxhash64(*keys))
+    repeated = coded.groupBy(code).count().where(F.col("count") > 1).withColumns(slot)
+    words = Lookup.of(repeated.groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    marked = join_lookup(coded.withColumns(slot), words, ["_word"], "left")
+    is_alone = F.zeroifnull("_bits").bitwiseAND(F.col("_bit")) == 0
+    return marked.where(is_alone).select(*df.columns), marked.where(~is_alone).select(*df.columns)
+
+
 def _with_bucket(df: DataFrame, value: str, width: int) -> DataFrame:
     return df.withColumn("_bucket", F.floor(F.col(value).cast("double") / width))
 

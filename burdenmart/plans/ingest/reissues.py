@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenmart.functions.aggregates import sum_money
@@ -10,8 +10,8 @@ from burdenmart.functions.codes import is_admission_number
 from burdenmart.functions.parsing import strict_int
 from burdenmart.operators.joins import Lookup, join_lookup
 from burdenmart.operators.lookups import PERIOD
-from burdenmart.operators.ranking import best_per_key
-from burdenmart.operators.rows import drop_null_keys, stamp_load, union_batches
+from burdenmart.operators.ranking import best_per_key, split_off_repeats
+from burdenmart.operators.rows import drop_null_keys, project_as, stamp_load, union_batches
 from burdenmart.plans.ingest.admissions import delivered_admissions
 from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.records import reports_its_files_month, staged_admissions, with_numbers
@@ -103,7 +103,7 @@ def upsert_admissions(
     with scratch_scope(spark):
         records, _, _ = run_together(
             spark,
-            lambda: Lookup.of(_latest_records(delivered)),
+            lambda: materialize(_latest_records(delivered)),
             lambda: store.replace_partitions(UNNUMBERED_DELIVERED, delivered.where(unnumbered)),
             lambda: _start_current_admissions(store, data_dir),
         )
@@ -173,39 +173,51 @@ def _start_current_admissions(store: Store, data_dir: str) -> None:
     if store.open_for_update(CURRENT_ADMISSIONS):
         return
     staged = staged_admissions(store.spark, data_dir)
-    store.replace(UNNUMBERED_STAGED, staged.where(~is_admission_number("n_aih")))
-    store.replace(CURRENT_ADMISSIONS, _latest_records(staged).withColumn("outcome", F.lit("kept")))
+    is_numbered = is_admission_number("n_aih")
+    (alone, contested), _ = run_together(
+        store.spark,
+        lambda: split_off_repeats(staged.where(is_numbered), ["n_aih"]),
+        lambda: store.replace(UNNUMBERED_STAGED, staged.where(~is_numbered)),
+    )
+    current = _filed_by_number(alone).unionByName(_latest_records(contested))
+    store.replace(CURRENT_ADMISSIONS, current.withColumn("outcome", F.lit("kept")))
+
+
+def _number() -> Column:
+    """A usable admission number as an integer, which sorts much faster than its text."""
+    return F.col("n_aih").try_cast("bigint").alias("number")
 
 
 def _latest_records(admissions: DataFrame) -> DataFrame:
     order = [*PERIOD, "data_carga", "gross_cost"]
     numbered = with_numbers(admissions.where(is_admission_number("n_aih")))
-    latest = best_per_key(numbered.select(*ADMISSION_FIELDS, *order), ["n_aih"], order)
-    return latest.select(
+    records = numbered.select(_number(), *ADMISSION_FIELDS, *order)
+    return _filed_by_number(best_per_key(records, ["number"], order))
+
+
+def _filed_by_number(records: DataFrame) -> DataFrame:
+    return records.select(
         *ADMISSION_FIELDS,
         strict_int(F.substring("n_aih", 3, 2)).alias("issue_year"),
         strict_int(F.substring("n_aih", 5, 3)).alias("serial_million"),
     )
 
 
-def _merge_records(store: Store, records: Lookup) -> None:
+def _merge_records(store: Store, records: DataFrame) -> None:
     """Store one delivered record per number. A number that began as inserted stays 'inserted'.
 
-    Only stored rows with a delivered number are compared, and only partitions in which a row
-    differs are written.
+    Only partitions with a delivered number are compared, and only those in which a row differs
+    are written. Neither side has a number twice, so the join has no hot key.
     """
-    table, stored = CURRENT_ADMISSIONS, store.read(CURRENT_ADMISSIONS)
-    row = F.struct(*table.columns)
-    nearby = stored.where(in_partitions(table, partitions_in(records.table, table)))
-    known = join_lookup(nearby, records.select("n_aih"), ["n_aih"], "left_semi")
-    outcome = F.when(F.col("old.outcome") != "inserted", "updated").otherwise("inserted")
-    changes = Lookup.of(
-        records.table.join(known.select("n_aih", row.alias("old")), "n_aih", "left")
-        .withColumn("outcome", outcome)
-        .where(~row.eqNullSafe(F.col("old")))
-        .drop("old")
+    table, fields = CURRENT_ADMISSIONS, F.struct(*records.columns)
+    nearby = store.read(table).where(in_partitions(table, partitions_in(records, table)))
+    both = nearby.select(_number(), fields.alias("old"), "outcome").join(
+        records.select(_number(), fields.alias("new")), "number", "full"
     )
-    touched = partitions_in(changes.table, table)
-    rewritten = stored.where(in_partitions(table, touched))
-    unchanged = join_lookup(rewritten, changes.select("n_aih"), ["n_aih"], "left_anti")
-    store.update(table, unchanged.unionByName(changes.table), touched)
+    was, record = F.col("outcome"), F.coalesce("new", "old")
+    outcome = F.when(F.isnull("new"), was).when(was != "inserted", "updated").otherwise("inserted")
+    is_same = record.eqNullSafe(F.col("old")) & outcome.eqNullSafe(was)
+    merged = project_as(both, {"record": record, "outcome": outcome, "is_changed": ~is_same})
+    merged = materialize(merged.select("record.*", "outcome", "is_changed"))
+    touched = partitions_in(merged.where("is_changed"), table)
+    store.update(table, merged.where(in_partitions(table, touched)), touched)
