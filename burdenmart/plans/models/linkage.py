@@ -101,7 +101,12 @@ def link_patient_records(
     run. `is_undecided` marks a stay that is linked to no earlier one, although one agrees with it
     under some rule, however long ago and however common their values, and may be a living person's.
     """
-    linked = _with_patient_ids(data_dir, Store(spark, store_dir), reuse=False)
+    records, links = _records_and_links(data_dir, Store(spark, store_dir), reuse=False)
+    linked = (
+        join_lookup(records, Lookup.of_stored(links), ["stay_id"], "left")
+        .withColumn("patient_id", F.coalesce("patient_id", "stay_id"))
+        .fillna(False, ["is_undecided"])
+    )
     shown = ["n_aih", "dt_inter", "cnes", "nasc", "idade", "sexo", "munic_res", "diag_princ"]
     return linked.select("patient_id", "stay_id", *shown, "is_undecided")
 
@@ -145,14 +150,6 @@ def patients_by_disease(
     )
 
 
-def _with_patient_ids(data_dir: str, store: Store, reuse: bool) -> DataFrame:
-    records, links = _records_and_links(data_dir, store, reuse)
-    linked = join_lookup(records, Lookup.of_stored(links), ["stay_id"], "left")
-    return linked.withColumn("patient_id", F.coalesce("patient_id", "stay_id")).fillna(
-        False, ["is_undecided"]
-    )
-
-
 def _records_and_links(data_dir: str, store: Store, reuse: bool) -> tuple[DataFrame, DataFrame]:
     staging = Store(store.spark, data_dir)
     source = [staging.root, *sorted(versions(staging, RAW_SIH).values())]
@@ -169,7 +166,7 @@ def _records_and_links(data_dir: str, store: Store, reuse: bool) -> tuple[DataFr
 
 def _stay_links(records: DataFrame) -> DataFrame:
     """Only links, and pairs that a death may rule out, are looked into. Others mark their stay."""
-    stays = materialize(drop_null_keys(_identifying_fields(records), ["day"]).distinct())
+    stays = drop_null_keys(materialize(_identifying_fields(records).distinct()), ["day"])
     judged = _judged_pairs(stays)
     needs_a_look = F.col("is_link") | (F.col("past_death") & F.col("is_first"))
     examined = _without_known_dead(materialize(judged.where(needs_a_look)), stays)
@@ -249,11 +246,12 @@ def _people(judged: DataFrame, stays: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _identifying_fields(records: DataFrame) -> DataFrame:
     """The fields that rules compare, tidied and hashed, and null where they say nothing."""
-    has_birth_day = parse_date("nasc").isNotNull()
+    tidy_code = F.nullif(F.replace(F.upper(F.trim("diag_princ")), F.lit(".")), F.lit(""))
+    records = records.withColumns({"birth_day": parse_date("nasc"), "diagnosis": tidy_code})
+    has_birth_day = F.isnotnull("birth_day")
     month, day = F.substring("nasc", 5, 2), F.substring("nasc", 7, 2)
     stated_age = F.when(F.col("cod_idade") == AGE_IN_YEARS, parse_integer("idade"))
     stated_age = F.when(stated_age.between(0, MAX_AGE), stated_age)
-    diagnosis = F.nullif(F.replace(F.upper(F.trim("diag_princ")), F.lit(".")), F.lit(""))
     tidy = {
         "stay_id": "stay_id",
         "day": F.unix_date(parse_date("dt_inter")),
@@ -268,8 +266,8 @@ def _identifying_fields(records: DataFrame) -> DataFrame:
         # Home and facility go together, so their combination is what is common or rare.
         "route": F.concat_ws("/", "munic_res", "munic_mov", "cnes"),
         "treated_in": state_code("munic_mov"),
-        "diagnosis": diagnosis,
-        "category": diagnosis_category(diagnosis),
+        "diagnosis": "diagnosis",
+        "category": diagnosis_category("diagnosis"),
     }
     hashed = {field: F.when(F.isnotnull(field), F.xxhash64(field)) for field in _FIELDS}
     return project_as(records, tidy).withColumns(hashed)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
+from burdenmart.operators import joins
+from burdenmart.plans.models import linkage
 from burdenmart.plans.models.linkage import STAY_LINKS, link_patient_records, patients_by_disease
 from tests.builders import admission, number, write_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -225,3 +228,31 @@ def test_stored_links_are_used_again_only_for_the_same_staging(spark, data_dir_w
     assert store.rewrites(STAY_LINKS) == 0
     patients_by_disease(spark, data_dir_with(raw_sih=[admission()] * 2), store.root)
     assert store.rewrites(STAY_LINKS) == 1
+
+
+def test_stays_without_a_partner_are_not_stored_once_per_rule(spark, data_dir_with, monkeypatch):
+    births = (date(1940, 1, 1) + timedelta(days=at) for at in range(300))
+    rows = [
+        stay_on(at, at, nasc=f"{born:%Y%m%d}", munic_res=f"32{at:04}")
+        for at, born in enumerate(births, start=1)
+    ]
+    sizes, materialize = [], linkage.materialize
+
+    def counted(table):
+        stored = materialize(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", counted)
+    counts = patients_by_disease(spark, data_dir_with(raw_sih=rows))
+    assert rows_of(counts, "n_stays", "n_patients", "n_undecided") == [(300, 300, 0)]
+    assert sum(sizes) == 300
+
+
+def test_one_field_with_many_values_costs_one_shuffled_join(spark, data_dir_with, setting):
+    data_dir = data_dir_with(raw_sih=[stay_on(at, at + 1, cnes=str(at)) for at in range(400)])
+    setting(joins.BROADCAST_LIMIT_SETTING, "10000")
+    with patch.object(joins, "_salt_hot_keys", wraps=joins._salt_hot_keys) as salted:
+        linked = link_patient_records(spark, data_dir)
+    assert [call.args[2] for call in salted.call_args_list] == [["route"], ["stay_id"]]
+    assert [mark for _, mark in rows_of(linked, "n_aih", "is_undecided")] == [False] + [True] * 399
