@@ -14,7 +14,14 @@ from burdenmart.operators.lookups import PERIOD
 from burdenmart.operators.rows import aggregate_to_grain
 from burdenmart.plans.ingest.staging import open_staging
 from burdenmart.plans.records import with_numbers
-from burdenmart.session import materialize, releases_scratch, small_table
+from burdenmart.session import (
+    materialize,
+    releases_scratch,
+    short_scans,
+    small_table,
+    tasks_for,
+    temporary_settings,
+)
 from burdenmart.sources.store import Store, in_partitions
 from burdenmart.sources.tables import FILE_MONTH, INT, RAW_SIH, Table
 
@@ -52,7 +59,8 @@ def compact_staging(
     }
     rows = with_numbers(store.read(RAW_SIH).withColumn("file", F.col(_FILE)))
     after = aggregate_to_grain(rows, PERIOD, {**totals, "files_after": F.count_distinct("file")})
-    summary = join_null_safe(after, before, PERIOD)
+    n_rows = contents.agg(F.sum("count")).first()[0] or 0
+    summary = join_null_safe(_in_short_tasks(after, n_rows), before, PERIOD)
     return summary.select(*PERIOD, *totals, "files_before", "files_after")
 
 
@@ -81,4 +89,21 @@ def merge_small_files(store: Store, table: Table, contents: DataFrame, rows_per_
     rows = rows.where(in_partitions(table, needed))
     dealt = join_lookup(rows, tasks, table.partition_by, null_safe=True)
     task = (F.col("_first") + F.pmod("_draw", "_n_tasks")).cast("int")
-    store.update(table, dealt.repartitionById(n_tasks, task), list(needed))
+    # Spark packs the largest files into one task, which holds what it reads until it is dealt.
+    with short_scans(store.spark):
+        store.update(table, dealt.repartitionById(n_tasks, task), list(needed))
+
+
+def _in_short_tasks(counts: DataFrame, n_rows: int) -> DataFrame:
+    """Compute distinct counts over `n_rows` stored rows in tasks that don't grow with the table.
+
+    Unlike `repartition`, the settings let each task drop its repeats before the shuffle, so the
+    rows of a frequent value don't meet in one task.
+    """
+    spark = counts.sparkSession
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks_for(spark, n_rows)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with short_scans(spark), temporary_settings(spark, settings):
+        return materialize(counts)

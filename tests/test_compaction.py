@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from burdenmart.plans.ingest.compaction import compact_staging
+from burdenmart import session
+from burdenmart.plans.ingest.compaction import compact_staging, merge_small_files
 from burdenmart.session import small_table
-from burdenmart.sources.tables import RAW_SIH
+from burdenmart.sources.tables import FILE_MONTH, RAW_SIH
 from tests.builders import landed
 from tests.comparing import data_files, rewritten, rows_of
 from tests.stopping import stopped_before
@@ -23,6 +25,22 @@ def staged(spark, store):
     return rows_of(store.read(RAW_SIH))
 
 
+@pytest.fixture
+def most_tasks(spark, request):
+    """Tells how many tasks the test's widest stage has had so far."""
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def count():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    context.setLocalProperty("spark.jobGroup.id", request.node.nodeid)
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def compact(store):
     return rows_of(compact_staging(store.spark, store.root, store.root, rows_per_file=100), *SHOWN)
 
@@ -43,3 +61,27 @@ def test_a_stopped_compaction_is_completed_by_the_next(store, staged):
         compact(store)
     assert [files_after for *_, files_after in compact(store)] == [2, 1, 1]
     assert rows_of(store.read(RAW_SIH)) == staged
+
+
+def test_the_merge_reads_its_files_in_short_pieces(store, staged, setting, most_tasks):
+    # Spark counts each file as 16 MB, and would give all six crowded ones to one task.
+    setting("spark.sql.files.openCostInBytes", "16m")
+    setting("spark.sql.files.minPartitionNum", "1")
+    file = F.col("_metadata.file_path").alias("file")
+    merge_small_files(store, RAW_SIH, store.read(RAW_SIH).groupBy(*FILE_MONTH, file).count(), 100)
+    assert most_tasks() == 6
+    assert rows_of(store.read(RAW_SIH)) == staged
+
+
+def test_more_admission_numbers_are_counted_by_more_tasks(spark, store, monkeypatch, most_tasks):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    batch = [landed(n_aih=number) for number in [*map(str, range(180)), *["7", None] * 10]]
+    rows = ([row[name] for name in RAW_SIH.columns] for row in batch)
+    store.append(RAW_SIH, small_table(spark, rows, RAW_SIH.schema).coalesce(1))
+    shuffling = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    own = [spark.conf.get(name) for name in shuffling]
+
+    summary = compact_staging(spark, store.root, store.root)
+    assert rows_of(summary, "n_rows", "n_numbers") == [(200, 180)]
+    assert most_tasks() >= 200 / 5
+    assert [spark.conf.get(name) for name in shuffling] == own
